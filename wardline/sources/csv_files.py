@@ -1,7 +1,6 @@
 """Read a data set's CSV files as text, finding columns by header, never by position."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.functions.csv_text import split_record
@@ -9,7 +8,7 @@ from wardline.functions.sql import identifier, literal
 from wardline.layouts import Layout
 from wardline.sources.csv_lines import CsvLines, column_names
 from wardline.sources.files import Location
-from wardline.sources.lines import FILE_ORDER, csv_objects, read_lines
+from wardline.sources.lines import FILE_ORDER, csv_objects, read_lines, without_carriage_returns
 
 _UNEVEN_RECORD = "_uneven_record"
 
@@ -28,9 +27,10 @@ def read_data_set(spark: SparkSession, raw_folder: str, layout: Layout, *, multi
     all files must share one header. Without it, files of any size and column order are split freely.
     """
     root = Location(spark, raw_folder)
-    if not (root / layout.name).exists():
-        raise UnreadableInput(f"no folder {layout.name} in {root.path}")
-    rows = _read_whole_files(root / layout.name, layout) if multi_line else _read_split_files(root, layout)
+    folder = root / layout.name
+    if not folder.exists() or csv_objects(spark.read).text(folder.path).isEmpty():
+        raise UnreadableInput(f"no CSV files in {folder.path}")
+    rows = _read_whole_files(folder, layout) if multi_line else _read_split_files(root, layout)
     others = [name for name in rows.columns if name not in ("line_id", "line_no", "is_broken", *layout.columns)]
     return rows.selectExpr(
         "bigint(line_no) AS line_no" if "line_no" in rows.columns else "line_id AS line_no",
@@ -45,7 +45,7 @@ def count_records(spark: SparkSession, raw_folder: str, layout: Layout, *, multi
     root = Location(spark, raw_folder)
     if multi_line:
         return _record_reader(spark).schema("first_field string").csv((root / layout.name).path).count()
-    filled = read_lines(root, layout.name).where(r"line_text NOT IN ('', '\r')")
+    filled = without_carriage_returns(read_lines(root, layout.name)).where("line_text <> ''")
     return filled.selectExpr("count(*) - count(DISTINCT object_key)").first()[0]
 
 
@@ -74,8 +74,7 @@ def _read_whole_files(folder: Location, layout: Layout) -> DataFrame:
 
 
 def _read_split_files(root: Location, layout: Layout) -> DataFrame:
-    lines = read_lines(root, layout.name)
-    files = CsvLines(lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)")))
+    files = CsvLines(without_carriage_returns(read_lines(root, layout.name)))
     required = ", ".join(map(literal, _required_headers(layout)))
     gaps = files.headers.selectExpr("object_key", f"array_except(array({required}), header) AS lacking")
     if unfit := gaps.where("array_size(lacking) > 0").first():

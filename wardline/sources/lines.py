@@ -5,6 +5,7 @@ object, so that one very large object can be written and read by many tasks.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 
 from wardline.sources.files import Location
 
@@ -36,6 +37,11 @@ def read_lines(root: Location, folder: str) -> DataFrame:
     )
 
 
+def without_carriage_returns(lines: DataFrame) -> DataFrame:
+    """Lines as a reader wants them, also from files with Windows line endings."""
+    return lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
+
+
 def write_lines(lines: DataFrame, folder: Location, *, split: bool) -> None:
     """Write each object's lines in order, each ended by a line feed.
 
