@@ -118,7 +118,7 @@ class _Draw(random.Random):
     def landing(self) -> list[dict]:
         objects = {
             "raw/results/a.csv": self.csv(RESULTS, 200),
-            "raw/results/2026/b c+%.csv": ["﻿" + self.csv(RESULTS, 0)[0], *self.csv(RESULTS, 20)[1:]],
+            "raw/results/2026/b c+%.csv": ["\ufeff" + self.csv(RESULTS, 0)[0], *self.csv(RESULTS, 20)[1:]],
             "raw/results/header only.csv": self.csv(RESULTS, 0),
             "raw/results/broken header.csv": ['Facility ID,"State', "1,BD", ""],
             "raw/results/repeats.csv": ["State,Extra,State,Extra,,STATE", "a,b,c,d,e,f", "a"],

@@ -33,7 +33,7 @@ def reversed_columns(text: str) -> str:
 def test_columns_are_found_by_header(spark, tmp_path, multi_line):
     text = samples.HOSPITALS_CSV.replace("\n", ",Phone No.\n", 1).replace(",Yes,4\n", ",Yes,4,0123\n")
     padded = "\n".join(line + "," * (at > 1) for at, line in enumerate(text.splitlines()))
-    raw = samples.write_files(tmp_path, {"hospitals/a.csv": "﻿" + reversed_columns(padded)})
+    raw = samples.write_files(tmp_path, {"hospitals/a.csv": "\ufeff" + reversed_columns(padded)})
     rows = read_data_set(spark, raw, HOSPITALS, multi_line=multi_line)
     assert rows.columns == ["line_no", *HOSPITALS.columns, "phone_no", "is_broken"]
     assert rows_of(rows.select("facility_id", "facility_name", "zip_code", "remarks", "phone_no")) == [

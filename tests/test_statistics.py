@@ -112,3 +112,10 @@ def test_a_frequent_value_is_found_in_a_nearly_empty_column(spark):
     cell = "CASE WHEN id % 5000 = 0 THEN 'looping' WHEN id % 50 = 0 THEN string(id) ELSE 'N/A' END AS cell"
     raw = spark.range(200_000, numPartitions=3).selectExpr(cell)
     assert rows_of(frequent_values(raw, ["cell"])) == [("cell", "looping", 40, 4000)]
+
+
+def test_counts_stay_close_when_there_are_far_more_values_than_the_sketch_holds(spark):
+    cell = "CASE WHEN id % 100 = 0 THEN 'just enough' WHEN id % 125 = 1 THEN 'too rare' ELSE string(id) END AS cell"
+    ((_, text, count, size),) = frequent_values(spark.range(500_000).selectExpr(cell), ["cell"]).collect()
+    assert (text, size) == ("just enough", 500_000)
+    assert 5_000 <= count <= 5_250

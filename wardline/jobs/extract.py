@@ -2,14 +2,16 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.catalog import query
 from wardline.functions.sql import literal, named
-from wardline.layouts import DATA_SETS
+from wardline.layouts import DATA_SETS, Layout
 from wardline.operators.frames import small_frame, stack
+from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import checkpoint, work_folder
 from wardline.sources.csv_lines import belongs_to
 from wardline.sources.files import Location
@@ -60,12 +62,13 @@ def fetch(lines: DataFrame, raw_folder: str, *, multi_line: bool) -> Extracted:
         .selectExpr(f"CASE {data_set} END AS data_set", "*", "'fetched' AS status")
     )
     present = {name for (name,) in objects.select("data_set").distinct().collect()}
+
+    def copy(layout: Layout, folder: Location) -> None:
+        name = F.expr(f"substr(object_key, {len(layout.prefix) + 1})")
+        write_lines(lines.where(belongs_to(layout)).withColumn("object_key", name), folder, split=not multi_line)
+
     with StagedOutputs(spark, raw_folder) as staged:
-        for layout in DATA_SETS:
-            if layout.name in present:
-                name = F.expr(f"substr(object_key, {len(layout.prefix) + 1})")
-                own = lines.where(belongs_to(layout)).withColumn("object_key", name)
-                write_lines(own, staged / layout.name, split=not multi_line)
+        in_parallel(spark, *(partial(copy, each, staged / each.name) for each in DATA_SETS if each.name in present))
         staged.publish(*sorted(present))
 
     missing = [layout.name for layout in DATA_SETS if layout.name not in present]

@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardline.functions.sql import literal, named
-from wardline.jobs.transform import Processed, read_processed
-from wardline.layouts import DATA_SETS, TOO_FEW_TO_REPORT
+from wardline.jobs.transform import Processed, read_processed, read_raw
+from wardline.layouts import TOO_FEW_TO_REPORT
 from wardline.operators.frames import small_frame, stack
 from wardline.plans.rules import breaks, rate_out_of_range
-from wardline.sources.csv_files import read_data_set
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +53,7 @@ class Verdict:
 
 def run_gate(spark: SparkSession, raw_folder: str, processed_folder: str, *, multi_line: bool = True) -> Verdict:
     """Check the processed Parquet outputs, on their own and against the raw CSV files."""
-    results, hospitals = (read_data_set(spark, raw_folder, layout, multi_line=multi_line) for layout in DATA_SETS)
-    return check_quality(results, hospitals, read_processed(spark, processed_folder))
+    return check_quality(*read_raw(spark, raw_folder, multi_line=multi_line), read_processed(spark, processed_folder))
 
 
 def check_quality(raw_results: DataFrame, raw_hospitals: DataFrame, processed: Processed) -> Verdict:

@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalog import query
+from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import work_folder
+from wardline.plans.rules import RESULT_RULES, keeps_all
 from wardline.plans.triage import triage_results
 from wardline.sources.snapshots import RowCountMismatch, Snapshot
 from wardline.sources.tables import RawTables
@@ -23,10 +25,13 @@ def split_feed(feed: DataFrame, root: str) -> Snapshot:
     up to the feed's records.
     """
     draft = Snapshot.latest(feed.sparkSession, root).draft()
-    with triage_results(feed.distinct(), accept="reasons = ''") as (accepted, rejected):
-        draft.replace(ACCEPTED, accepted)
-        draft.replace(QUARANTINE, rejected)
-    records = feed.select("record_id").distinct().count()
+    accepted, rejected = triage_results(feed.distinct(), accept=keeps_all(RESULT_RULES))
+    records, *_ = in_parallel(
+        feed.sparkSession,
+        feed.select("record_id").distinct().count,
+        lambda: draft.replace(ACCEPTED, accepted),
+        lambda: draft.replace(QUARANTINE, rejected),
+    )
     good, bad = draft.row_count(ACCEPTED), draft.row_count(QUARANTINE)
     if good + bad != records:
         draft.discard()

@@ -11,6 +11,7 @@ from wardline.functions.sql import literal, one_of
 from wardline.jobs.warehouse import FACT_PARTITION
 from wardline.operators.frames import stack
 from wardline.operators.merge import merge
+from wardline.operators.parallel import in_parallel
 from wardline.operators.picks import first_per_key, last_per_key
 from wardline.operators.scratch import checkpoint, work_folder
 from wardline.plans.cleaning import loadable_results
@@ -79,13 +80,16 @@ def upsert_facts(feed: DataFrame, root: str) -> DataFrame:
     `merge_action` and the `record_id` that it came from.
     """
     draft = Snapshot.latest(feed.sparkSession, root).draft()
-    with triage_results(feed) as (records, rejected):
-        touched = _window_sizes(records).keys()
-        changes = merge(draft.read(FACT_READMISSION, touched), latest_records(records), FACT_KEY)
-        merged = checkpoint(changes.drop("previous", "issued_at"))
-        draft.replace(FACT_READMISSION, fact_table(merged), FACT_PARTITION, only=touched)
-        draft.replace(REJECTED_RESULTS, rejected.distinct())
-        _extend_dimensions(draft, records)
+    records, rejected = triage_results(feed)
+    touched = _window_sizes(records).keys()
+    changes = merge(draft.read(FACT_READMISSION, touched), latest_records(records), FACT_KEY)
+    merged = checkpoint(changes.drop("previous", "issued_at"))
+    in_parallel(
+        feed.sparkSession,
+        lambda: draft.replace(FACT_READMISSION, fact_table(merged), FACT_PARTITION, only=touched),
+        lambda: draft.replace(REJECTED_RESULTS, rejected.distinct()),
+        lambda: _extend_dimensions(draft, records),
+    )
     published = draft.commit()
     untouched = published.read(FACT_READMISSION, published.partition_sizes(FACT_READMISSION).keys() - touched)
     return stack([merged, untouched.selectExpr("*", "'kept' AS merge_action")])
@@ -100,15 +104,15 @@ def upsert_facilities(hospital_feed: DataFrame, root: str) -> DataFrame:
     draft = Snapshot.latest(hospital_feed.sparkSession, root).draft()
     target = draft.read(DIM_FACILITY)
     promoted = f"merge_action = 'updated' AND previous.record_source = {literal(FROM_RESULTS)}"
-    with triage_hospitals(hospital_feed) as (valid, rejected):
-        updates = last_per_key(facility_rows(valid, "issued_at", "record_id"), ["facility_id"], VERSION)
-        merged = checkpoint(
-            merge(target, updates, ["facility_id"]).selectExpr(
-                *target.columns, f"IF({promoted}, 'promoted', merge_action) AS merge_action"
-            )
-        )
-        draft.replace(DIM_FACILITY, merged.drop("merge_action"))
-        draft.replace(REJECTED_HOSPITALS, rejected.distinct())
+    action = f"IF({promoted}, 'promoted', merge_action) AS merge_action"
+    valid, rejected = triage_hospitals(hospital_feed)
+    updates = last_per_key(facility_rows(valid, "issued_at", "record_id"), ["facility_id"], VERSION)
+    merged = checkpoint(merge(target, updates, ["facility_id"]).selectExpr(*target.columns, action))
+    in_parallel(
+        hospital_feed.sparkSession,
+        lambda: draft.replace(DIM_FACILITY, merged.drop("merge_action")),
+        lambda: draft.replace(REJECTED_HOSPITALS, rejected.distinct()),
+    )
     draft.commit()
     return merged
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from wardline.functions.sql import identifier, named
 from wardline.layouts import DATA_SETS, HOSPITALS, RESULTS
 from wardline.operators.cleaning import blank_missing, malformed
 from wardline.operators.frames import small_frame
+from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, as_processed, typed_results
 from wardline.sources.csv_files import read_data_set
 from wardline.sources.staging import StagedOutputs
@@ -41,8 +43,13 @@ def transform(
     spark: SparkSession, raw_folder: str, processed_folder: str, *, multi_line: bool = True, lenient: bool = False
 ) -> Transformed:
     """Read both data sets' CSV files by header and write them as `write_processed` does."""
-    results, hospitals = (read_data_set(spark, raw_folder, layout, multi_line=multi_line) for layout in DATA_SETS)
-    return write_processed(results, hospitals, processed_folder, lenient=lenient)
+    return write_processed(*read_raw(spark, raw_folder, multi_line=multi_line), processed_folder, lenient=lenient)
+
+
+def read_raw(spark: SparkSession, raw_folder: str, *, multi_line: bool = True) -> list[DataFrame]:
+    """The results and the hospitals of a raw folder, as text."""
+    reads = (partial(read_data_set, spark, raw_folder, layout, multi_line=multi_line) for layout in DATA_SETS)
+    return in_parallel(spark, *reads)
 
 
 def write_processed(results: DataFrame, hospitals: DataFrame, folder: str, *, lenient: bool = False) -> Transformed:
@@ -65,8 +72,8 @@ def write_processed(results: DataFrame, hospitals: DataFrame, folder: str, *, le
     }
     left_out = ["is_broken"] if lenient else ["is_broken", "has_malformed"]
     with StagedOutputs(spark, folder) as staged:
-        for name, rows in outputs.items():
-            rows.drop(*left_out).write.parquet((staged / name).path)
+        writes = (partial(rows.drop(*left_out).write.parquet, (staged / name).path) for name, rows in outputs.items())
+        in_parallel(spark, *writes)
         faults = [f"{name}: {fault}" for name, own in counts.items() for fault in own.faults()]
         if written := lenient or not faults:
             staged.publish(*outputs)

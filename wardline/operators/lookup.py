@@ -28,10 +28,7 @@ class Lookup:
         row_bytes = f"octet_length({as_text}) + {_BYTES_PER_CELL * len(table.columns)}"
         size = Observation()
         self.keys = list(keys)
-        self.table = checkpoint(
-            table.observe(size, *named(rows="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)"))
-        )
-        self.row_count = size.get["rows"]
+        self.table = checkpoint(table.observe(size, *named(bytes=f"coalesce(sum(bigint({row_bytes})), 0)")))
         self.fits_broadcast = size.get["bytes"] <= _broadcast_limit(table.sparkSession)
 
     def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:

@@ -16,8 +16,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     Columns are picked one by one, so that Spark reads only those that the caller goes on to use.
     """
     others = [name for name in rows.columns if name not in keys]
-    picks = {name: f"min_by({identifier(name)}, {order})" for name in others}
-    return rows.groupBy(*keys).agg(*named(**picks))
+    picks = {name: f"min_by({identifier(name)}, _order)" for name in others}
+    return rows.selectExpr("*", f"{order} AS _order").groupBy(*keys).agg(*named(**picks))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

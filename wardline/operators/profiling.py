@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import cells
-from wardline.functions.sql import named
+from wardline.functions.sql import identifier, named
 from wardline.functions.text import as_if_numeric
+from wardline.operators.cleaning import blank_missing
 from wardline.operators.frames import small_frame
 from wardline.operators.picks import top_per_group
 from wardline.operators.quantiles import describe
@@ -17,7 +18,8 @@ _PRESENT = f"NOT {cells.is_missing('cell_text')}"
 
 def cell_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each text occurs in each column: `column_name`, `cell_text`, `row_count`."""
-    return _cells(raw, columns).groupBy("column_name", "cell_text").agg(*named(row_count="count(*)"))
+    every_cell = raw.unpivot([], list(columns), "column_name", "cell_text")
+    return every_cell.groupBy("column_name", "cell_text").agg(*named(row_count="count(*)"))
 
 
 def column_shapes(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,31 +82,23 @@ def leading_zero_damage(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(raw: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFrame:
-    """The texts that fill at least one in `one_in` of a column's non-missing cells.
+    """The texts that fill at least one in `one_in` of a column's non-missing cells, in one scan.
 
-    A first scan keeps a Misra-Gries sketch per column, which cannot miss such a text. A second
-    counts only the sketch's candidates, so rare texts are never shuffled.
+    Each column has a frequent-items sketch whose counts are never too low, and too high by under
+    a twentieth of that share. So no such text is missed, and none much rarer is listed.
     """
-    present = raw.selectExpr(*(f"{cells.text(name)} AS {name}" for name in columns))
-    sketches = present.stat.freqItems(list(columns), support=0.5 / one_in).toDF(*columns)
-    # At most 2 * one_in candidates per column.
-    candidates = _cells(sketches, columns).selectExpr(
-        "column_name", "explode(cell_text) AS cell_text", "true AS is_candidate"
+    most_listed = 2 * one_in
+    sketches = {
+        name: f"struct(count({cell}) AS cells, approx_top_k({cell}, {most_listed}, {60 * one_in}) AS top)"
+        for name, cell in zip(columns, map(identifier, columns), strict=True)
+    }
+    return (
+        blank_missing(raw)
+        .select(*named(**sketches))
+        .unpivot([], list(columns), "column_name", "sketch")
+        .selectExpr("column_name", "inline(sketch.top) AS (cell_text, approx_count)", "sketch.cells AS column_cells")
+        .where(f"cell_text IS NOT NULL AND approx_count * {one_in} >= column_cells")
     )
-    counts = (
-        _cells(present, columns)
-        .where("cell_text IS NOT NULL")
-        .join(F.broadcast(candidates), ["column_name", "cell_text"], "left")
-        .groupBy("column_name", *named(cell_text="IF(is_candidate, cell_text, NULL)"))
-        .agg(*named(approx_count="count(*)"))
-    )
-    return counts.selectExpr("*", "sum(approx_count) OVER (PARTITION BY column_name) AS column_cells").where(
-        f"cell_text IS NOT NULL AND approx_count * {one_in} >= column_cells"
-    )
-
-
-def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.unpivot([], list(columns), "column_name", "cell_text")
 
 
 def _for_every_column(profile: DataFrame, columns: Sequence[str], zero_filled: list[str]) -> DataFrame:

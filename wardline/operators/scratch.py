@@ -6,8 +6,6 @@ Everything goes to the shared folder that the session names in `spark.checkpoint
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,16 +28,6 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors within the block. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path that every executor can reach."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

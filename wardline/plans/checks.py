@@ -11,6 +11,7 @@ from wardline.functions.sql import any_of, named
 from wardline.functions.text import squashed, unpadded
 from wardline.operators.cleaning import blank_missing, keep
 from wardline.operators.constraints import count_violations
+from wardline.operators.frames import stack
 from wardline.operators.lookup import flag_members, lookup
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import typed_hospitals, typed_results
@@ -83,18 +84,22 @@ def audit_candidates(results: DataFrame, hospitals: DataFrame) -> DataFrame:
 
 def repeated_keys(feed: DataFrame) -> DataFrame:
     """The fact keys of a typed feed with several rows. One version means that the repeats agree."""
-    values = ", ".join(name for name in FACT_COLUMNS if name not in FACT_KEY)
-    rows = feed.selectExpr(*FACT_KEY, "record_id", "delivery_id", "issued_at", f"struct({values}) AS content")
-    keys = rows.groupBy(*FACT_KEY).agg(
-        *named(
-            stored_rows="count(*)",
-            records="count(DISTINCT record_id)",
-            deliveries="count(DISTINCT delivery_id)",
-            versions="count(DISTINCT content)",
-            latest_record_id=f"max_by(record_id, {VERSION})",
-        )
+    # Three distinct counts in one aggregate would shuffle every row four times, at its full width.
+    per_delivery = (
+        feed.groupBy(*FACT_KEY, "delivery_id", "record_id", "issued_at")
+        .count()
+        .groupBy(*FACT_KEY, "delivery_id")
+        .agg(*named(stored_rows="sum(count)", records="count(*)", latest=f"max({VERSION})"))
+    )
+    versions = feed.select(*FACT_COLUMNS).distinct().selectExpr(*FACT_KEY, "true AS is_version")
+    figures = named(
+        stored_rows="sum(stored_rows)",
+        records="sum(records)",
+        deliveries="count(delivery_id)",
+        versions="count(is_version)",
+        latest_record_id="max(latest).record_id",
     )
-    return keys.where("stored_rows > 1")
+    return stack([per_delivery, versions]).groupBy(*FACT_KEY).agg(*figures).where("stored_rows > 1")
 
 
 def orphan_facilities(feed: DataFrame, hospitals: DataFrame) -> DataFrame:

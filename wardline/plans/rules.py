@@ -41,6 +41,11 @@ def breaks(*rules: str) -> str:
     return any_of(RESULT_RULES[rule] for rule in rules)
 
 
+def keeps_all(rules: dict[str, str]) -> str:
+    """Whether a row breaks none of the rules. Never null."""
+    return f"NOT {any_of(rules.values())}"
+
+
 def broken_rules(rules: dict[str, str]) -> str:
     """The names of all the rules that a row breaks, joined by commas; empty if there is none."""
     names = (f"IF({broken}, '{rule}', NULL)" for rule, broken in rules.items())

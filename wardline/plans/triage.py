@@ -1,16 +1,14 @@
 """Part typed rows into those to go on with and those to set aside, parsing each row only once."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wardline.layouts import HOSPITALS, RESULTS, Layout
 from wardline.operators.cleaning import raw_cells, raw_name
-from wardline.operators.scratch import cached
+from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import typed_hospitals, typed_results
-from wardline.plans.rules import HOSPITAL_RULES, IS_LOADABLE, RESULT_RULES, broken_rules
+from wardline.plans.rules import HOSPITAL_RULES, IS_LOADABLE, RESULT_RULES, broken_rules, keeps_all
 
 
 class Triage(NamedTuple):
@@ -20,25 +18,22 @@ class Triage(NamedTuple):
     rejected: DataFrame
 
 
-def triage_results(raw: DataFrame, accept: str = IS_LOADABLE) -> AbstractContextManager[Triage]:
-    """A context in which raw results are parted by a condition on their typed values and `reasons`."""
-    typed = typed_results(raw).selectExpr("*", f"{broken_rules(RESULT_RULES)} AS reasons")
-    return _triage(raw, typed, RESULTS, accept)
+def triage_results(raw: DataFrame, accept: str = IS_LOADABLE) -> Triage:
+    """Part raw results by a condition on their typed values."""
+    return _triage(raw, typed_results(raw), RESULTS, RESULT_RULES, accept)
 
 
-def triage_hospitals(raw: DataFrame) -> AbstractContextManager[Triage]:
-    """A context in which raw hospital rows are parted by whether they break any rule."""
-    typed = typed_hospitals(raw).selectExpr("*", f"{broken_rules(HOSPITAL_RULES)} AS reasons")
-    return _triage(raw, typed, HOSPITALS, "reasons = ''")
+def triage_hospitals(raw: DataFrame) -> Triage:
+    """Part raw hospital rows by whether they break any rule."""
+    return _triage(raw, typed_hospitals(raw), HOSPITALS, HOSPITAL_RULES, keeps_all(HOSPITAL_RULES))
 
 
-@contextmanager
-def _triage(raw: DataFrame, typed: DataFrame, layout: Layout, accept: str) -> Iterator[Triage]:
+def _triage(raw: DataFrame, typed: DataFrame, layout: Layout, rules: dict[str, str], accept: str) -> Triage:
     envelope = [name for name in raw.columns if name not in layout.columns]
-    rejection = f"IF({accept}, NULL, struct({', '.join(raw_cells(layout))}, reasons)) AS rejection"
-    judged = typed.selectExpr("*", rejection).drop("reasons", "has_malformed", *map(raw_name, layout.columns))
-    with cached(judged) as rows:
-        yield Triage(
-            rows.where("rejection IS NULL").drop("rejection"),
-            rows.where("rejection IS NOT NULL").selectExpr(*envelope, "rejection.*"),
-        )
+    rejection = f"struct({', '.join(raw_cells(layout))}, {broken_rules(rules)} AS reasons)"
+    judged = typed.selectExpr("*", f"IF({accept}, NULL, {rejection}) AS rejection")
+    rows = checkpoint(judged.drop("has_malformed", *map(raw_name, layout.columns)))
+    return Triage(
+        rows.where("rejection IS NULL").drop("rejection"),
+        rows.where("rejection IS NOT NULL").selectExpr(*envelope, "rejection.*"),
+    )

@@ -7,6 +7,7 @@ or killed. One writer at a time is expected; a second one fails when it comes to
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
@@ -103,11 +104,13 @@ class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else does.
 
     `partition_by` is an expression whose text is safe in a path, such as a date or a bucket number.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, base: Snapshot):
         super().__init__(base.root, base.version + 1, dict(base.schemas), list(base.parts), dict(base.properties))
         self._folder = RunFolder(base.root / "data", prefix=f"v{self.version}-")
+        self._lock = threading.Lock()
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: str | None = None, only: Collection[str] | None = None
@@ -146,7 +149,8 @@ class Draft(Snapshot):
 
     def _swap(self, old: list[Part], new: list[Part]) -> None:
         dropped = set(old)
-        self.parts = [part for part in self.parts if part not in dropped] + new
+        with self._lock:
+            self.parts = [part for part in self.parts if part not in dropped] + new
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[Part]:
         """Write the rows, then count them again from the files."""
@@ -155,8 +159,7 @@ class Draft(Snapshot):
         self.schemas[table] = rows.schema.toNullable()
         sent = Observation()
         if partition_by:
-            # A rebalance gives each partition few files, yet splits a partition too large for a task.
-            rows = rows.withColumn("part", F.expr(f"string({partition_by})")).hint("rebalance", "part")
+            rows = rows.withColumn("part", F.expr(partition_by))
         writer = rows.observe(sent, *named(rows="count(*)")).write
         writer.parquet(folder, partitionBy="part" if partition_by else None)
 

@@ -1,0 +1,37 @@
+"""Streamed tables are stored in buckets of facilities, so that a batch rewrites only those it touches."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardline.sources.snapshots import Draft
+
+BUCKETS_SETTING = "spark.wardline.buckets"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A spread of the facilities over `count` partitions, by the hash of their id."""
+
+    count: int
+
+    @staticmethod
+    def of(draft: Draft) -> "Buckets":
+        """The draft's buckets. The first batch fixes their number, from `spark.wardline.buckets`."""
+        spark = draft.root.spark
+        wanted = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        return Buckets(draft.properties.setdefault("buckets", wanted))
+
+    @property
+    def number(self) -> str:
+        """The expression for a row's bucket."""
+        return f"int(pmod(xxhash64(facility_id), {self.count}))"
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows fall into."""
+        return {str(number) for (number,) in rows.selectExpr(self.number).distinct().collect()}
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each bucket's rows together to get few files. Spark splits a bucket that is too large."""
+        return rows.withColumn("_bucket", F.expr(self.number)).hint("rebalance", "_bucket").drop("_bucket")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 
 from wardline.operators.lookup import Lookup
 from wardline.operators.ordered import last_before
-from wardline.operators.scratch import cached
+from wardline.operators.parallel import in_parallel
+from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys
 from wardline.plans.cleaning import loadable_results
-from wardline.plans.history import penalty_change
+from wardline.plans.history import KEY_AND_RATIO, penalty_change
 from wardline.plans.rules import FACT_KEY
 from wardline.sources.snapshots import Draft
-from wardline.streaming.feed import facility_bucket, stored_like, touched_buckets
+from wardline.streaming.buckets import Buckets
+from wardline.streaming.feed import stored_like
 
 PENALTY_CHANGES = "penalty_changes"
 _VERSIONS = "ratio_versions"
@@ -21,15 +23,19 @@ def update_penalty_changes(draft: Draft, batch: DataFrame) -> None:
 
     A late record takes its place among its key's versions, so it can add a change or withdraw one.
     """
-    arriving = loadable_results(batch).selectExpr("record_id", *FACT_KEY, "issued_at", "excess_readmission_ratio")
-    with cached(arriving):
-        draft.append(_VERSIONS, arriving, facility_bucket(draft))
-        keys = Lookup(arriving.selectExpr(*FACT_KEY, "true AS in_batch").distinct(), FACT_KEY)
-    touched = touched_buckets(draft, keys.table)
+    buckets = Buckets.of(draft)
+    arriving = checkpoint(loadable_results(batch).select("record_id", "issued_at", *KEY_AND_RATIO))
+    keys, touched, _ = in_parallel(
+        draft.root.spark,
+        lambda: Lookup(arriving.selectExpr(*FACT_KEY, "true AS in_batch").distinct(), FACT_KEY),
+        lambda: buckets.touched_by(arriving),
+        lambda: draft.append(_VERSIONS, buckets.gather(arriving), buckets.number),
+    )
     versions = draft.read(_VERSIONS, touched)
     changes = threshold_crossings(keys.onto(versions, "inner").drop("in_batch"), find_hot_keys(versions, FACT_KEY))
     standing = keys.onto(stored_like(draft, PENALTY_CHANGES, changes, touched)).where("in_batch IS NULL")
-    draft.replace(PENALTY_CHANGES, standing.drop("in_batch").unionByName(changes), facility_bucket(draft), only=touched)
+    current = buckets.gather(standing.drop("in_batch").unionByName(changes))
+    draft.replace(PENALTY_CHANGES, current, buckets.number, only=touched)
 
 
 def threshold_crossings(versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:

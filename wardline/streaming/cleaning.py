@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardline.operators.frames import stack
+from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, typed_results
 from wardline.plans.rules import FACT_KEY
 from wardline.plans.triage import triage_results
@@ -16,9 +17,8 @@ QUARANTINE = "quarantine"
 def update_cleaned(draft: Draft, batch: DataFrame) -> None:
     """Append the batch's new records: typed to `processed` if loadable, else raw to `quarantine`."""
     fresh = batch.distinct().join(known_records(draft, batch, PROCESSED, QUARANTINE), "record_id", "left_anti")
-    with triage_results(fresh) as (loadable, rejected):
-        draft.append(PROCESSED, loadable)
-        draft.append(QUARANTINE, rejected)
+    loadable, rejected = triage_results(fresh)
+    in_parallel(draft.root.spark, lambda: draft.append(PROCESSED, loadable), lambda: draft.append(QUARANTINE, rejected))
 
 
 def destinations(snapshot: Snapshot) -> DataFrame:

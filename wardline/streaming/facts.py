@@ -4,12 +4,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from wardline.operators.parallel import in_parallel
 from wardline.operators.picks import last_per_key
 from wardline.plans.rules import FACT_KEY, VERSION
 from wardline.plans.star import FACT_READMISSION, fact_table
 from wardline.plans.triage import triage_results
 from wardline.sources.snapshots import Draft
-from wardline.streaming.feed import facility_bucket, known_records, stored_like, touched_buckets
+from wardline.streaming.buckets import Buckets
+from wardline.streaming.feed import known_records, stored_like
 
 REJECTED = "rejected_results"
 
@@ -23,15 +25,27 @@ class Rewritten(NamedTuple):
 
 def update_facts(draft: Draft, batch: DataFrame) -> None:
     """Merge the batch's loadable records into `fact_readmission`, and set the others aside."""
-    with triage_results(batch) as (loadable, rejected):
-        merge_latest(draft, FACT_READMISSION, fact_table(loadable, "record_id", "issued_at"))
-        draft.append(REJECTED, rejected.distinct().join(known_records(draft, rejected, REJECTED), "record_id", "anti"))
+    loadable, rejected = triage_results(batch)
+
+    def set_aside() -> None:
+        known = known_records(draft, rejected, REJECTED)
+        draft.append(REJECTED, rejected.distinct().join(known, "record_id", "left_anti"))
+
+    versions = fact_table(loadable, "record_id", "issued_at")
+    in_parallel(draft.root.spark, lambda: merge_latest(draft, FACT_READMISSION, versions), set_aside)
 
 
 def merge_latest(draft: Draft, table: str, records: DataFrame) -> Rewritten:
-    """Leave in a bucketed table the latest of each fact key's stored and arriving versions."""
-    touched = touched_buckets(draft, records)
+    """Leave in a bucketed table the latest of each fact key's stored and arriving versions.
+
+    The batch is first reduced to one row per key, so a looping sender weighs on no bucket. The
+    stored rows are then shuffled once, by bucket, for both the merge and the write.
+    """
+    buckets = Buckets.of(draft)
+    touched = buckets.touched_by(records)
     before = stored_like(draft, table, records, touched)
-    latest = last_per_key(before.unionByName(records), FACT_KEY, VERSION)
-    draft.replace(table, latest, facility_bucket(draft), only=touched)
+    candidates = before.unionByName(last_per_key(records, FACT_KEY, VERSION))
+    placed = candidates.selectExpr("*", f"{buckets.number} AS bucket").repartitionById(buckets.count, "bucket")
+    latest = last_per_key(placed, ["bucket", *FACT_KEY], VERSION).drop("bucket")
+    draft.replace(table, latest, buckets.number, only=touched)
     return Rewritten(before, draft.read(table, touched))

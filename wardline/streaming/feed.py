@@ -15,8 +15,6 @@ from wardline.operators.frames import stack
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.sources.tables import SCHEMAS
 
-BUCKETS_SETTING = "spark.wardline.buckets"
-
 # Brings a draft's tables up to date with one batch of raw feed rows.
 Update = Callable[[Draft, DataFrame], None]
 
@@ -66,21 +64,6 @@ def known_records(snapshot: Snapshot, batch: DataFrame, *tables: str) -> DataFra
     return stack(stored).where(F.col("record_id").between(lowest, highest))
 
 
-def facility_bucket(draft: Draft) -> str:
-    """The partition of a facility's rows. A batch rewrites only the buckets that it touches.
-
-    The number of buckets is fixed by the first batch, from `spark.wardline.buckets`.
-    """
-    spark = draft.root.spark
-    wanted = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    return f"pmod(xxhash64(facility_id), {draft.properties.setdefault('buckets', wanted)})"
-
-
-def touched_buckets(draft: Draft, rows: DataFrame) -> set[str]:
-    """The buckets that these rows fall into."""
-    return {str(bucket) for (bucket,) in rows.selectExpr(facility_bucket(draft)).distinct().collect()}
-
-
 def stored_like(snapshot: Snapshot, table: str, like: DataFrame, partitions: set[str] | None = None) -> DataFrame:
     """A table's stored rows; before the first batch, an empty frame with the columns of `like`."""
     return snapshot.read(table, partitions) if table in snapshot else like.limit(0)

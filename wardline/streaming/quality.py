@@ -6,7 +6,8 @@ from wardline.functions.figures import utc_day
 from wardline.functions.sql import named
 from wardline.operators.cleaning import blank_missing
 from wardline.operators.lookup import Lookup
-from wardline.operators.scratch import cached
+from wardline.operators.parallel import in_parallel
+from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import typed_results
 from wardline.plans.rules import IS_LOADABLE
 from wardline.plans.tallies import summed
@@ -34,22 +35,25 @@ def daily_quality_updater(hospitals: DataFrame) -> Update:
     listed = Lookup(blank_missing(hospitals).selectExpr("facility_id", "true AS is_listed").distinct(), ["facility_id"])
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        records = (
+        records = checkpoint(
             listed.onto(typed_results(batch))
             .groupBy("record_id", *named(issue_date=utc_day("issued_at"), **_RECORD_FLAGS))
             .agg(*named(copies="count(*)"))
             .join(known_records(draft, batch, _SEEN).selectExpr("*", "true AS is_known"), "record_id", "left")
         )
-        with cached(records):
-            days = records.groupBy("issue_date").agg(
-                *named(
-                    stored_rows="sum(copies)",
-                    records="count_if(is_known IS NULL)",
-                    **{name: f"count_if(is_known IS NULL AND {name})" for name in _RECORD_FLAGS},
-                )
+        days = records.groupBy("issue_date").agg(
+            *named(
+                stored_rows="sum(copies)",
+                records="count_if(is_known IS NULL)",
+                **{name: f"count_if(is_known IS NULL AND {name})" for name in _RECORD_FLAGS},
             )
-            both = stored_like(draft, DAILY_QUALITY, days).unionByName(days)
-            draft.replace(DAILY_QUALITY, both.groupBy("issue_date").agg(*named(**summed(*days.columns[1:]))))
-            draft.append(_SEEN, records.where("is_known IS NULL").select("record_id"))
+        )
+        both = stored_like(draft, DAILY_QUALITY, days).unionByName(days)
+        totals = both.groupBy("issue_date").agg(*named(**summed(*days.columns[1:])))
+        in_parallel(
+            draft.root.spark,
+            lambda: draft.replace(DAILY_QUALITY, totals),
+            lambda: draft.append(_SEEN, records.where("is_known IS NULL").select("record_id")),
+        )
 
     return update

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wardline.functions.sql import named
 from wardline.operators.frames import stack
 from wardline.operators.lookup import Lookup
-from wardline.operators.scratch import cached
+from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import loadable_results
 from wardline.plans.history import KEY_AND_RATIO
 from wardline.plans.tallies import AVG_EXCESS_RATIO, PENALTY_RATE, tally
@@ -27,8 +27,8 @@ def state_summary_updater(facilities: DataFrame) -> Update:
     states = Lookup(facilities.select("facility_id", "state"), ["facility_id"])
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        with cached(loadable_results(batch).select(*KEY_AND_RATIO, "record_id", "issued_at")) as records:
-            before, after = merge_latest(draft, _LATEST, states.onto(records))
+        records = checkpoint(loadable_results(batch).select(*KEY_AND_RATIO, "record_id", "issued_at"))
+        before, after = merge_latest(draft, _LATEST, states.onto(records))
         signed = stack([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
         reported = signed.where("excess_readmission_ratio IS NOT NULL")
         per_facility = tally(reported, "state", "start_date", "facility_id", "sign")
@@ -40,8 +40,9 @@ def state_summary_updater(facilities: DataFrame) -> Update:
             stack(terms)
             .groupBy("state", "start_date")
             .agg(*named(**sums, ratio_sum="CAST(sum(sign * ratio_sum) AS DECIMAL(22,4))"))
+            .where("reported_results > 0")
         )
-        draft.replace(STATE_SUMMARY, totals.where("reported_results > 0").selectExpr("*", AVG_EXCESS_RATIO, PENALTY_RATE))
+        draft.replace(STATE_SUMMARY, totals.selectExpr("*", AVG_EXCESS_RATIO, PENALTY_RATE))
 
     return update
 
