@@ -17,7 +17,8 @@ HOT_ID = "0007"
 _MISSING = [None, "", "N/A", "NA", "NaN", "null", "-1.#IND"]
 _IDS = [f"{number:04}" for number in range(1, 61)]
 _ODD_IDS = ["7", "07", " 0007", "0007 ", "0", "000", "12A", "012A", "12a", "٠١", " ", "na", *_MISSING]
-_ODD_TEXT = ['A, "B"', "É clinic", "é CLINIC", "ＡＢ", "😀", "x\\", "two\nlines", "cr\rhere", " ", " NA", "#1", *_MISSING]
+_CSV_TRAPS = ['A, "B"', '"', '""', '"NA"', "x\\", "two\nlines", "cr\rhere", "\n", "\r\n", "\0", "\ufeff", "#1"]
+_ODD_TEXT = ["É clinic", "é CLINIC", "ＡＢ", "😀", " ", " NA", *_CSV_TRAPS, *_MISSING]
 _ODD_COUNTS = ["200.0", " 12 ", "+7", "-3", "0", "-0", "2147483647", "-2147483648", "0000000000012", *_MISSING]
 _BAD_COUNTS = ["2147483648", "1.5", "1e3", "12.", "1,200", "\t5", "5\n", "٣", "too few to report", "Not Available"]
 _ODD_DECIMALS = ["1", "1.00004", "1.00005", "-0.00005", " 0.5 ", "0", "-0.0", "100.00004", "999.99994", *_MISSING]

@@ -91,8 +91,8 @@ def test_types_are_inferred_from_all_cells_of_all_files(spark):
         "a": ["ID,Zip,Beds,Share,Opened,Open?,Note,Huge", f"007,007,1,1,7/1/2022,True,1,{2**63}", '"broken'],
         "b": ["Share,Note,NOTE,Beds", "0.5,x,,N/A"],
     }
-    lines = [(f"{key}{at}", key, text) for key, own in objects.items() for at, text in enumerate(own)]
-    rows = CsvLines(small_frame(spark, lines, SCHEMAS["landing_lines"].replace("bigint", "string"))).read_inferred(["ID"])
+    lines = [(10 * ord(key) + at, key, text) for key, own in objects.items() for at, text in enumerate(own)]
+    rows = CsvLines(small_frame(spark, lines, SCHEMAS["landing_lines"])).read_inferred(["ID"])
     assert rows.columns[2:] == ["id", "zip", "beds", "share", "opened", "open", "note", "huge", "note_"]
     assert [row[2:] for row in sorted(rows.collect())] == [
         ("007", 7, 1, 1.0, date(2022, 7, 1), True, "1", 2.0**63, None),

@@ -243,7 +243,8 @@ def test_commands_for_looking_around(run, refreshed, small_dir, tmp_path, capsys
 
     assert "ZETA CLINIC" in shown("sql", "SELECT * FROM vw_worst_25_facilities", warehouse=refreshed[0] / "warehouse")
     assert "Too Few to Report" in shown("profile", raw=refreshed[0] / "raw")
-    assert "Address|Dual Eligible Share|Remarks" in shown("check-layout", bucket=samples.write_bucket(tmp_path), exit_code=1)
+    bucket = samples.write_bucket(tmp_path)
+    assert "Address|Dual Eligible Share|Remarks" in shown("check-layout", bucket=bucket, exit_code=1)
     assert "preview_rows: The first five" in shown("queries")
     assert "row_no" in shown("query", "preview_rows", data=small_dir)
     assert not shown("query", "no_such_query", data=small_dir, exit_code=1)

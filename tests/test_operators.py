@@ -80,6 +80,12 @@ def test_scans_carry_over_between_slices(skewed, as_if_huge, configure, keys):
     assert rows_of(last_before(skewed, keys, [F.desc("id")], "rare", "last")) == rows_of(lasts)
 
 
+def test_a_hot_group_is_scanned_by_many_tasks(spark, as_if_huge, configure):
+    configure({"spark.sql.shuffle.partitions": 10})
+    one_group = spark.range(5000).selectExpr("id", "id * 0 AS key")
+    assert largest_task_share(running_total(one_group, ["key"], ["id"], "1", "place").where("place > 0")) < 0.15
+
+
 def test_describe_matches_numpy(spark, as_if_huge):
     draw = random.Random(3)
     groups = {"tied": [draw.randint(0, 60) / 4 for _ in range(500)], "four": [1.0, 2.0, 3.0, 4.0], None: [0.1] * 3}
@@ -105,7 +111,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
 
 def test_picks_take_whole_rows_even_where_they_are_null(spark):
-    rows = small_frame(spark, [("k", 1, None, "a"), ("k", 2, "x", "b"), ("k", 3, "y", None)], "k string, n int, p string, q string")
+    values = [("k", 1, None, "a"), ("k", 2, "x", "b"), ("k", 3, "y", None)]
+    rows = small_frame(spark, values, "k string, n int, p string, q string")
     assert rows_of(first_per_key(rows, ["k"], "n")) == [("k", 1, None, "a")]
     assert rows_of(last_per_key(rows, ["k"], "n")) == [("k", 3, "y", None)]
 

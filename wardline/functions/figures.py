@@ -18,6 +18,11 @@ def exact_sum(value: str) -> str:
     return f"sum(CAST({value} AS DECIMAL(8,4)))"
 
 
+def varies(value: str) -> str:
+    """Whether a group has two different values. The variance of equal doubles may not be exactly 0."""
+    return f"(min({value}) < max({value}))"
+
+
 def wilson_limits(hits: str, trials: str, z: float) -> tuple[str, str]:
     """The lower and upper Wilson score limits of a share."""
     k, n, squared = f"double({hits})", f"double({trials})", f"{z * z!r}D"

@@ -25,12 +25,12 @@ def split_feed(feed: DataFrame, root: str) -> Snapshot:
     up to the feed's records.
     """
     draft = Snapshot.latest(feed.sparkSession, root).draft()
-    accepted, rejected = triage_results(feed.distinct(), accept=keeps_all(RESULT_RULES))
+    accepted, rejected = triage_results(feed, accept=keeps_all(RESULT_RULES))
     records, *_ = in_parallel(
         feed.sparkSession,
         feed.select("record_id").distinct().count,
-        lambda: draft.replace(ACCEPTED, accepted),
-        lambda: draft.replace(QUARANTINE, rejected),
+        lambda: draft.replace(ACCEPTED, accepted.distinct()),
+        lambda: draft.replace(QUARANTINE, rejected.distinct()),
     )
     good, bad = draft.row_count(ACCEPTED), draft.row_count(QUARANTINE)
     if good + bad != records:

@@ -14,7 +14,7 @@ from wardline.operators.merge import merge
 from wardline.operators.parallel import in_parallel
 from wardline.operators.picks import first_per_key, last_per_key
 from wardline.operators.scratch import checkpoint, work_folder
-from wardline.plans.cleaning import loadable_results
+from wardline.plans.cleaning import loadable_results, typed_results
 from wardline.plans.history import first_facts, latest_records
 from wardline.plans.rules import FACT_KEY, VERSION
 from wardline.plans.star import (
@@ -81,12 +81,17 @@ def upsert_facts(feed: DataFrame, root: str) -> DataFrame:
     """
     draft = Snapshot.latest(feed.sparkSession, root).draft()
     records, rejected = triage_results(feed)
-    touched = _window_sizes(records).keys()
-    changes = merge(draft.read(FACT_READMISSION, touched), latest_records(records), FACT_KEY)
-    merged = checkpoint(changes.drop("previous", "issued_at"))
-    in_parallel(
+    touched = _window_sizes(typed_results(feed)).keys()
+
+    def merge_windows() -> DataFrame:
+        changes = merge(draft.read(FACT_READMISSION, touched), latest_records(records), FACT_KEY)
+        rows = checkpoint(changes.drop("previous", "issued_at"))
+        draft.replace(FACT_READMISSION, fact_table(rows), FACT_PARTITION, only=touched)
+        return rows
+
+    merged, *_ = in_parallel(
         feed.sparkSession,
-        lambda: draft.replace(FACT_READMISSION, fact_table(merged), FACT_PARTITION, only=touched),
+        merge_windows,
         lambda: draft.replace(REJECTED_RESULTS, rejected.distinct()),
         lambda: _extend_dimensions(draft, records),
     )

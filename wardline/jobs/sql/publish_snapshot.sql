@@ -4,7 +4,8 @@ WITH attempts AS (
     FROM load_attempts
 ),
 sizes AS (
-    SELECT from_feed::INT + 1 AS visible_attempt, [count(DISTINCT facility_id), count(DISTINCT measure_id), count(measure_id)] AS sizes
+    SELECT from_feed::INT + 1 AS visible_attempt,
+           [count(DISTINCT facility_id), count(DISTINCT measure_id), count(measure_id)] AS sizes
     FROM (SELECT from_feed, facility_id, measure_id FROM all_results
           UNION ALL
           SELECT from_feed, facility_id, NULL FROM all_hospitals)

@@ -67,11 +67,14 @@ def _farthest(points: DataFrame, columns: Sequence[str], centres: Centres) -> np
 
 
 def _nearest(columns: Sequence[str], centres: Centres) -> str:
-    options = (
-        f"struct({_squared_distance(columns, at)} AS distance, {number} AS number)" for number, at in centres.items()
+    """The number of a point's nearest centre. The point's own length adds the same to each distance."""
+    scores = (
+        " + ".join([f"{float(at @ at)!r}D", *(f"{-2 * x!r}D * {name}" for name, x in zip(columns, at.tolist()))])
+        for at in centres.values()
     )
-    return f"array_min(array({', '.join(options)})).number"
+    listed = f"array({', '.join(scores)})"
+    return f"array({', '.join(map(str, centres))})[int(array_position({listed}, array_min({listed}))) - 1]"
 
 
 def _squared_distance(columns: Sequence[str], centre: np.ndarray) -> str:
-    return " + ".join(f"pow({column} - {at!r}D, 2)" for column, at in zip(columns, centre.tolist(), strict=True))
+    return " + ".join(f"pow({column} - {at!r}D, 2)" for column, at in zip(columns, centre.tolist()))

@@ -8,10 +8,9 @@ hold, which takes one small row per slice.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardline.functions.sql import named
 from wardline.operators.picks import Order
 from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys
@@ -63,49 +62,47 @@ def last_before(
     return scanned.withColumn(name, F.expr(found)).drop("_earlier_slices", "_earlier_rows")
 
 
-def _scan(
-    rows: DataFrame, keys: Sequence[str], order: Order, fold: str, value: str, hot: HotKeys | None
-) -> DataFrame:
+def _scan(rows: DataFrame, keys: Sequence[str], order: Order, fold: str, value: str, hot: HotKeys | None) -> DataFrame:
     """Fold `value` over the earlier rows of a row's slice, and over its group's earlier slices."""
-    if not keys:
-        return _scan_slices(rows, keys, order, fold, value)
     if hot is None:
         hot = find_hot_keys(rows, keys)
+    if not keys:
+        return _scan_slices(_cut(rows, order, hot.tasks), keys, order, fold, value)
     ordinary = rows.where(f"NOT {hot.is_hot}") if hot else rows
-    scanned = ordinary.withColumns(
-        {
-            "_earlier_rows": F.expr(fold.format(value)).over(_before(keys, order)),
-            "_earlier_slices": F.lit(None),
-        }
-    )
-    if hot:
-        return scanned.unionByName(_scan_slices(rows.where(hot.is_hot), keys, order, fold, value))
-    return scanned
+    earlier_rows = F.expr(fold.format(value)).over(_frame(keys, order, last=-1))
+    scanned = ordinary.withColumns({"_earlier_rows": earlier_rows, "_earlier_slices": F.lit(None)})
+    if not hot:
+        return scanned
+    slices = _cut(rows.where(hot.is_hot), [*keys, *order], hot.tasks)
+    return scanned.unionByName(_scan_slices(slices, keys, order, fold, value))
 
 
-def _scan_slices(rows: DataFrame, keys: Sequence[str], order: Order, fold: str, value: str) -> DataFrame:
+def _cut(rows: DataFrame, order: Order, tasks: int) -> DataFrame:
+    """Add `_slice`, which never falls along `order`, and give each slice a task of its own."""
+    count = max(2, min(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    sliced = rows.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id())
+    return sliced.repartitionById(count, "_slice")
+
+
+def _scan_slices(slices: DataFrame, keys: Sequence[str], order: Order, fold: str, value: str) -> DataFrame:
     slice_keys = [*keys, "_slice"]
-    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    folded = F.expr(fold.format(value))
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
+    scanned = checkpoint(
+        slices.withColumns(
             {
-                "_earlier_rows": F.expr(fold.format(value)).over(_before(slice_keys, order)),
-                "_so_far": F.expr(fold.format(value)).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-                "_is_last": F.lead(F.lit(False), 1, True).over(in_slice),
+                "_earlier_rows": folded.over(_frame(slice_keys, order, last=-1)),
+                "_so_far": folded.over(_frame(slice_keys, order, last=0)),
+                "_is_last": F.lead(F.lit(False), 1, True).over(Window.partitionBy(*slice_keys).orderBy(*order)),
                 "_slice_id": F.struct(*slice_keys),
             }
         )
     )
-    carried = sliced.where("_is_last").select(
-        *named(_slice_id="_slice_id"),
-        F.expr(fold.format("_so_far")).over(_before(keys, ["_slice"])).alias("_earlier_slices"),
-    )
-    # There are no more slices than shuffle partitions and hot groups together.
-    return sliced.join(F.broadcast(carried), "_slice_id").drop("_slice", "_slice_id", "_so_far", "_is_last")
+    earlier_slices = F.expr(fold.format("_so_far")).over(_frame(keys, ["_slice"], last=-1))
+    carried = scanned.where("_is_last").select("_slice_id", earlier_slices.alias("_earlier_slices"))
+    # One row per slice of a group: no more than shuffle partitions and hot groups together.
+    return scanned.join(F.broadcast(carried), "_slice_id").drop("_slice", "_slice_id", "_so_far", "_is_last")
 
 
-def _before(keys: Sequence[str], order: Order) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _frame(keys: Sequence[str], order: Order, last: int) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)

@@ -5,11 +5,14 @@ Everything goes to the shared folder that the session names in `spark.checkpoint
 
 import functools
 import tempfile
+import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_choosing_folder = threading.Lock()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -34,13 +37,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or _single_machine_folder().name)
-    return context.getCheckpointDir()
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    with _choosing_folder:
+        current = context.getCheckpointDir() or ""
+        if shared and f"{urlparse(shared).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(shared)
+        elif not current:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(_single_machine_folder().name)
+        return context.getCheckpointDir()
 
 
 @functools.cache

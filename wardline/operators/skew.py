@@ -26,6 +26,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the rows of all these keys need together."""
+        return sum(self.tasks_by_hash.values())
+
     @property
     def is_hot(self) -> str:
         """The condition that picks the rows of these keys."""
@@ -34,7 +39,7 @@ class HotKeys:
 
 def key_hash(columns: Sequence[str]) -> str:
     """One long that stands for a key of any types, nulls included."""
-    return f"xxhash64({', '.join(columns)})"
+    return f"xxhash64({', '.join(columns) or 'NULL'})"
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalog import query
 from wardline.functions.figures import rounded_quotient
-from wardline.functions.measures import condition_name, measure_code
-from wardline.functions.sql import any_of, named
+from wardline.functions.measures import CODES_BY_STANDARD_ID, condition_name, measure_code
+from wardline.functions.sql import any_of, literal, named
 from wardline.functions.text import squashed, unpadded
 from wardline.operators.cleaning import blank_missing, keep
 from wardline.operators.constraints import count_violations
@@ -15,6 +15,7 @@ from wardline.operators.frames import stack
 from wardline.operators.lookup import flag_members, lookup
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import typed_hospitals, typed_results
+from wardline.plans.history import read_history
 from wardline.plans.rules import FACT_KEY, IS_LOADABLE, VERSION, breaks, rate_out_of_range
 from wardline.plans.star import (
     DATA_CONSTRAINTS,
@@ -46,23 +47,23 @@ def gate_deliveries(feed: DataFrame, hospitals: DataFrame) -> DataFrame:
         "range_violations": breaks("ratio", "rate", "discharges", "readmissions"),
     }
     flags = {**failures, "bad_windows": breaks("window")}
-    flagged = feed.select("delivery_id", "facility_id", "measure_id", "start_date", "end_date", *named(**flags))
-    deliveries = (
-        flag_members(flagged, hospitals, "facility_id", "is_listed")
+    figures = (
+        feed.select("delivery_id", "facility_id", "measure_id", "start_date", "end_date", *named(**flags))
         .groupBy("delivery_id")
         .agg(
             *named(
                 row_count="count(*)",
-                surplus_rows="count(*) - count(DISTINCT struct(facility_id, measure_id))",
-                orphan_rows="count_if(NOT is_listed)",
+                surplus_rows="count(*) - count(DISTINCT nvl(facility_id, ''), nvl(measure_id, ''))",
                 one_window="min(start_date) = max(start_date) AND min(end_date) = max(end_date)",
                 **{name: f"count_if({name})" for name in flags},
             )
         )
     )
+    senders = flag_members(feed.groupBy("delivery_id", "facility_id").count(), hospitals, "facility_id", "is_listed")
+    orphans = senders.groupBy("delivery_id").agg(*named(orphan_rows="sum(IF(is_listed, 0, count))"))
     window_ok = "(bad_windows = 0 AND one_window)"
     failed = any_of([f"NOT {window_ok}", *(f"{name} > 0" for name in (*failures, "surplus_rows"))])
-    return deliveries.selectExpr(
+    return figures.join(orphans, "delivery_id").selectExpr(
         "delivery_id",
         "row_count",
         "bad_rows",
@@ -178,6 +179,35 @@ def facility_conflicts(results: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
+def measure_gaps(history: DataFrame) -> DataFrame:
+    """The facilities and windows that lack a row for some measure.
+
+    A facility is meant to send all six measures, if only as unreported. A gap is therefore a row
+    that was lost or could not be loaded, which no check on the rows that did arrive can show.
+    """
+    absent = (
+        f"IF(bool_or(measure_id = {literal(measure_id)}), NULL, {literal(code)})"
+        for measure_id, code in CODES_BY_STANDARD_ID.items()
+    )
+    figures = named(measures="count(*)", missing_codes=f"concat_ws(',', {', '.join(absent)})")
+    return history.groupBy("facility_id", "start_date").agg(*figures).where("missing_codes <> ''")
+
+
+def small_counts(results: DataFrame, fewest: int = 11) -> DataFrame:
+    """Per measure, the published counts from 1 to just below `fewest`.
+
+    Counts that small could identify a patient and are meant to be suppressed. Exposed readmissions
+    FAIL. Few discharges only bound the readmissions, and WARN.
+    """
+    exposed = {
+        f"small_{name}": f"count_if(number_of_{name} BETWEEN 1 AND {fewest - 1})"
+        for name in ("readmissions", "discharges")
+    }
+    figures = named(counted="count(number_of_readmissions)", suppressed="count_if(is_suppressed)", **exposed)
+    status = "CASE WHEN small_readmissions > 0 THEN 'FAIL' WHEN small_discharges > 0 THEN 'WARN' ELSE 'PASS' END"
+    return results.groupBy("measure_id").agg(*figures).selectExpr("*", f"{status} AS status")
+
+
 @query
 def quality_gate_per_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate each delivery on its own, so that good batches can load while bad ones are held back."""
@@ -229,3 +259,15 @@ def find_facility_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     results = blank_missing(raw.results)
     return facility_conflicts(results, facility_dimension(results, typed_hospitals(raw.hospitals)))
+
+
+@query
+def find_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities and windows for which neither file nor feed has a loadable row of every measure."""
+    return measure_gaps(read_history(spark, data_dir))
+
+
+@query
+def check_small_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed shows patient counts below 11, which should not reach an export."""
+    return small_counts(typed_results(RawTables(spark, data_dir).result_feed))

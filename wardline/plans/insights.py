@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.catalog import query
-from wardline.functions.figures import exact_sum, rounded_quotient, wilson_limits
+from wardline.functions.figures import exact_sum, rounded_quotient, varies, wilson_limits
 from wardline.functions.measures import standard_code
 from wardline.functions.sql import named
 from wardline.operators.frames import small_frame, stack
@@ -85,7 +85,7 @@ def condition_spread(facts: DataFrame) -> DataFrame:
         ),
         "min_ratio": "min(excess_readmission_ratio)",
         "max_ratio": "max(excess_readmission_ratio)",
-        "stddev_ratio": "stddev_samp(excess_readmission_ratio)",
+        "stddev_ratio": f"stddev_samp(excess_readmission_ratio) * int({varies('excess_readmission_ratio')})",
     }
     spread = facts.where("is_reported").groupBy("measure_id").agg(*named(**figures))
     return spread.selectExpr(MEASURE_CODE, CONDITION_NAME, *figures)
@@ -190,6 +190,30 @@ def rate_intervals(star: Star, z: float = 1.96) -> DataFrame:
     return limits.withColumn("verdict", F.expr(verdict)).drop("national")
 
 
+def excess_readmissions(star: Star) -> DataFrame:
+    """Per state, how many more patients were predicted to return than were expected to.
+
+    A reported fact with discharges and both rates contributes discharges times the difference of
+    its rates. `excess_readmissions` adds up the positive differences, `net_readmissions` all.
+    """
+    gap = "(predicted_readmission_rate - expected_readmission_rate)"
+    patients = f"IF(number_of_discharges > 0, number_of_discharges * {gap}, NULL)"
+    states = tally_states(
+        star,
+        sized_results=f"count({patients})",
+        total_discharges=f"sum(IF({patients} IS NULL, NULL, number_of_discharges))",
+        excess=f"sum(IF({gap} > 0, {patients}, NULL))",
+        net=f"sum({patients})",
+    )
+    return states.selectExpr(
+        "state",
+        "sized_results",
+        "total_discharges",
+        f"{rounded_quotient('excess', '100', precision=18)} AS excess_readmissions",
+        f"{rounded_quotient('net', '100', precision=18)} AS net_readmissions",
+    )
+
+
 @query
 def insight_national_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national totals, mean ratio and penalty rate."""
@@ -247,3 +271,9 @@ def penalty_by_hospital_trait(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence limits on state penalty rates, so that a small state is not taken for an outlier."""
     return rate_intervals(Star.read(spark, data_dir))
+
+
+@query
+def estimate_excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratios turned into patients: readmissions beyond the expected number, per state."""
+    return excess_readmissions(Star.read(spark, data_dir))

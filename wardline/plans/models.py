@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.catalog import query
+from wardline.functions.figures import varies
 from wardline.functions.sql import named
 from wardline.operators.clustering import k_means
 from wardline.operators.picks import first_per_key
@@ -131,7 +132,8 @@ def profile_clusters(facts: DataFrame, clusters: int = 5) -> DataFrame:
     facilities = checkpoint(
         facility_ratios(facts).selectExpr("facility_id", *(f"double({name}) AS {name}" for name in ratios))
     )
-    scales = facilities.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in ratios)).first()
+    moments = (f"struct(avg({name}), IF({varies(name)}, stddev_pop({name}), 0))" for name in ratios)
+    scales = facilities.selectExpr(*moments).first()
     profiles = facilities.selectExpr(
         "facility_id",
         f"{' + '.join(f'int({name} IS NOT NULL)' for name in ratios)} AS reported_measures",

@@ -27,7 +27,8 @@ result_shapes AS (
     SELECT *,
            nullif(regexp_extract(COLUMNS('number_of_.*|footnote'), '^ *([+-]?[0-9]+)(\.0+)? *$', 1), '') AS "whole_\0",
            nullif(regexp_extract(COLUMNS('(.*)_readmission_rat.*'), '^ *([+-]?[0-9]+(\.[0-9]+)?) *$', 1), '') AS "\1",
-           try_strptime(regexp_extract(COLUMNS('(.*)_date'), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'), '%m/%d/%Y') AS "\1_day"
+           try_strptime(regexp_extract(COLUMNS('(.*)_date'), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'), '%m/%d/%Y')
+               AS "\1_day"
     FROM result_text
 ),
 result_values AS (
@@ -127,7 +128,8 @@ load_attempts AS (
         SELECT 1 FROM (
             SELECT from_feed FROM all_results WHERE NOT is_loadable
             UNION ALL
-            SELECT from_feed FROM all_results GROUP BY from_feed, facility_id, measure_id, start_date HAVING count(*) > 1
+            SELECT from_feed FROM all_results
+            GROUP BY from_feed, facility_id, measure_id, start_date HAVING count(*) > 1
             UNION ALL
             SELECT from_feed FROM all_hospitals GROUP BY from_feed, facility_id HAVING count(*) > 1
             UNION ALL
@@ -150,7 +152,8 @@ quality_violations AS (
             count(*) - count(DISTINCT [facility_id, measure_id]),
             (SELECT count(*) - count(DISTINCT [facility_id]) FROM hospitals),
             count(*) FILTER (is_reported AND (exact_predicted IS NULL OR exact_expected IS NULL)),
-            (SELECT count(*) FROM results AS r ANTI JOIN hospitals AS h ON r.facility_id IS NOT DISTINCT FROM h.facility_id),
+            (SELECT count(*) FROM results AS r
+             ANTI JOIN hospitals AS h ON r.facility_id IS NOT DISTINCT FROM h.facility_id),
             count(*) FILTER (exact_ratio <= 0),
             count(*) FILTER (exact_predicted NOT BETWEEN 0 AND 100),
             count(*) FILTER (exact_expected NOT BETWEEN 0 AND 100),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.catalog import query
+from wardline.functions.figures import varies
 from wardline.functions.measures import CODES_BY_STANDARD_ID
 from wardline.functions.sql import any_of, literal, named
 from wardline.operators.frames import small_frame
@@ -26,7 +27,7 @@ def measure_correlations(facts: DataFrame) -> DataFrame:
         f"{literal(code_a)}, {literal(code_b)}, {a}, {b}"
         for (code_a, a), (code_b, b) in combinations(sorted(RATIO_COLUMNS.items()), 2)
     ]
-    correlation = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
+    correlation = f"IF({varies('a')} AND {varies('b')}, covar_pop(a, b) / sqrt(var_pop(a) * var_pop(b)), NULL)"
     return (
         facility_ratios(facts)
         .selectExpr(*(f"double({name}) AS {name}" for name in RATIO_COLUMNS.values()))

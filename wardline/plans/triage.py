@@ -1,12 +1,14 @@
-"""Part typed rows into those to go on with and those to set aside, parsing each row only once."""
+"""Part raw rows into those to go on with and those to set aside.
+
+Each side reads the input for itself, which is cheaper than storing a typed copy for both to share.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wardline.layouts import HOSPITALS, RESULTS, Layout
-from wardline.operators.cleaning import raw_cells, raw_name
-from wardline.operators.scratch import checkpoint
+from wardline.operators.cleaning import keep, raw_cells, raw_name
 from wardline.plans.cleaning import typed_hospitals, typed_results
 from wardline.plans.rules import HOSPITAL_RULES, IS_LOADABLE, RESULT_RULES, broken_rules, keeps_all
 
@@ -30,10 +32,7 @@ def triage_hospitals(raw: DataFrame) -> Triage:
 
 def _triage(raw: DataFrame, typed: DataFrame, layout: Layout, rules: dict[str, str], accept: str) -> Triage:
     envelope = [name for name in raw.columns if name not in layout.columns]
-    rejection = f"struct({', '.join(raw_cells(layout))}, {broken_rules(rules)} AS reasons)"
-    judged = typed.selectExpr("*", f"IF({accept}, NULL, {rejection}) AS rejection")
-    rows = checkpoint(judged.drop("has_malformed", *map(raw_name, layout.columns)))
     return Triage(
-        rows.where("rejection IS NULL").drop("rejection"),
-        rows.where("rejection IS NOT NULL").selectExpr(*envelope, "rejection.*"),
+        keep(typed, accept).drop("has_malformed", *map(raw_name, layout.columns)),
+        keep(typed, f"NOT ({accept})").selectExpr(*envelope, *raw_cells(layout), f"{broken_rules(rules)} AS reasons"),
     )

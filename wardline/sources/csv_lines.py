@@ -82,7 +82,7 @@ class CsvLines:
             raise ValueError(f"over {MOST_COLUMNS} different column names: do the files have headers?")
         return [row.name for row in names]
 
-    def read(self, columns: Mapping[str, str]) -> DataFrame:
+    def read(self, columns: Mapping[str, str], *, with_broken: bool = True) -> DataFrame:
         """One row per non-empty data line: `line_id`, `object_key`, the columns, and `is_broken`.
 
         `columns` maps headers to column names; where a header repeats, the first counts. Cells are
@@ -90,7 +90,7 @@ class CsvLines:
         """
         places = ", ".join(f"int(array_position(header, {literal(header)})) - 1" for header in columns)
         records = self._records(f"array({places}) AS places").where("line_text <> ''")
-        picked = records.selectExpr(
+        picked = (records if with_broken else keep(records, "NOT is_broken")).selectExpr(
             "line_id",
             "object_key",
             *(f"IF(is_broken, NULL, get(fields, places[{at}])) AS _{at}" for at in range(len(columns))),
@@ -109,7 +109,7 @@ class CsvLines:
         The columns under `text_headers` stay text, which is what saves an id's leading zeros.
         """
         columns = column_names(self.header_names(), {})
-        rows = checkpoint(keep(self.read(columns), "NOT is_broken").drop("is_broken"))
+        rows = self.read(columns, with_broken=False).drop("is_broken")
         types = _infer_types(rows, [name for header, name in columns.items() if header not in text_headers])
         parsed = {name: _INFERRED_TYPES[fitting](identifier(name)) for name, fitting in types.items() if fitting}
         return rows.select(*named(**{name: parsed.get(name, identifier(name)) for name in rows.columns}))
@@ -145,4 +145,4 @@ def _infer_types(rows: DataFrame, columns: list[str]) -> dict[str, str | None]:
         f"WHEN count({parse('cell')}) = count(*) THEN '{name}'" for name, parse in _INFERRED_TYPES.items()
     )
     filled = rows.unpivot([], [identifier(name) for name in columns], "name", "cell").where("cell IS NOT NULL")
-    return dict(filled.groupBy("name").agg(*named(fitting=f"CASE {branches} END")).collect())
+    return dict(filled.distinct().groupBy("name").agg(*named(fitting=f"CASE {branches} END")).collect())

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.scratch import checkpoint
 from wardline.sources.snapshots import Draft
 
 BUCKETS_SETTING = "spark.wardline.buckets"
@@ -33,5 +34,5 @@ class Buckets:
         return {str(number) for (number,) in rows.selectExpr(self.number).distinct().collect()}
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each bucket's rows together to get few files. Spark splits a bucket that is too large."""
-        return rows.withColumn("_bucket", F.expr(self.number)).hint("rebalance", "_bucket").drop("_bucket")
+        """Line records up by bucket, which makes for few files, in tasks of equal size."""
+        return checkpoint(rows).repartitionByRange(F.expr(self.number), "record_id")

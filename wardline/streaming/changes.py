@@ -5,44 +5,46 @@ from pyspark.sql import DataFrame
 from wardline.operators.lookup import Lookup
 from wardline.operators.ordered import last_before
 from wardline.operators.parallel import in_parallel
-from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys
-from wardline.plans.cleaning import loadable_results
+from wardline.plans.cleaning import loadable_results, typed_results
 from wardline.plans.history import KEY_AND_RATIO, penalty_change
 from wardline.plans.rules import FACT_KEY
 from wardline.sources.snapshots import Draft
 from wardline.streaming.buckets import Buckets
-from wardline.streaming.feed import stored_like
+from wardline.streaming.feed import new_records
 
 PENALTY_CHANGES = "penalty_changes"
 _VERSIONS = "ratio_versions"
 
 
 def update_penalty_changes(draft: Draft, batch: DataFrame) -> None:
-    """Work out `penalty_changes` again for the fact keys in the batch, and for no others.
+    """Add the batch's records to their fact keys' versions, and work out those keys' changes again.
 
-    A late record takes its place among its key's versions, so it can add a change or withdraw one.
+    A late record takes its place among the versions, so it can add a change or withdraw one.
     """
     buckets = Buckets.of(draft)
-    arriving = checkpoint(loadable_results(batch).select("record_id", "issued_at", *KEY_AND_RATIO))
+    arriving = loadable_results(batch).select("record_id", "issued_at", *KEY_AND_RATIO)
     keys, touched, _ = in_parallel(
         draft.root.spark,
-        lambda: Lookup(arriving.selectExpr(*FACT_KEY, "true AS in_batch").distinct(), FACT_KEY),
-        lambda: buckets.touched_by(arriving),
-        lambda: draft.append(_VERSIONS, buckets.gather(arriving), buckets.number),
+        lambda: Lookup(typed_results(batch).selectExpr(*FACT_KEY, "true AS in_batch").distinct(), FACT_KEY),
+        lambda: buckets.touched_by(batch),
+        lambda: draft.append(_VERSIONS, buckets.gather(new_records(arriving, draft, _VERSIONS, batch)), buckets.number),
     )
     versions = draft.read(_VERSIONS, touched)
-    changes = threshold_crossings(keys.onto(versions, "inner").drop("in_batch"), find_hot_keys(versions, FACT_KEY))
-    standing = keys.onto(stored_like(draft, PENALTY_CHANGES, changes, touched)).where("in_batch IS NULL")
-    current = buckets.gather(standing.drop("in_batch").unionByName(changes))
-    draft.replace(PENALTY_CHANGES, current, buckets.number, only=touched)
-
-
-def threshold_crossings(versions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The records that are penalized while their key's record before them is not, or the reverse."""
-    ordered = last_before(
-        versions.distinct(), FACT_KEY, ["issued_at", "record_id"], "struct(excess_readmission_ratio)", "previous", hot
-    )
+    hot = find_hot_keys(versions, FACT_KEY)
+    if PENALTY_CHANGES in draft and keys.fits_broadcast:
+        standing = keys.onto(draft.read(PENALTY_CHANGES, touched)).where("in_batch IS NULL").drop("in_batch")
+        changes = standing.unionByName(threshold_crossings(keys.onto(versions, "inner"), hot))
+    else:
+        # Picking out this many keys would shuffle every version, which is all that redoing them costs.
+        changes = threshold_crossings(versions, hot)
+    draft.replace(PENALTY_CHANGES, buckets.gather(changes), buckets.number, only=touched)
+
+
+def threshold_crossings(records: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Of distinct records, those penalized while their key's previous one is not, or the reverse."""
+    previous = "struct(excess_readmission_ratio)"
+    ordered = last_before(records, FACT_KEY, ["issued_at", "record_id"], previous, "previous", hot)
     return (
         ordered.where("previous IS NOT NULL")
         .selectExpr(

@@ -8,7 +8,7 @@ from wardline.plans.cleaning import FLAGS, typed_results
 from wardline.plans.rules import FACT_KEY
 from wardline.plans.triage import triage_results
 from wardline.sources.snapshots import Draft, Snapshot
-from wardline.streaming.feed import known_records
+from wardline.streaming.feed import new_records
 
 PROCESSED = "processed"
 QUARANTINE = "quarantine"
@@ -16,9 +16,12 @@ QUARANTINE = "quarantine"
 
 def update_cleaned(draft: Draft, batch: DataFrame) -> None:
     """Append the batch's new records: typed to `processed` if loadable, else raw to `quarantine`."""
-    fresh = batch.distinct().join(known_records(draft, batch, PROCESSED, QUARANTINE), "record_id", "left_anti")
-    loadable, rejected = triage_results(fresh)
-    in_parallel(draft.root.spark, lambda: draft.append(PROCESSED, loadable), lambda: draft.append(QUARANTINE, rejected))
+    loadable, rejected = triage_results(batch)
+    in_parallel(
+        draft.root.spark,
+        lambda: draft.append(PROCESSED, new_records(loadable, draft, PROCESSED, batch)),
+        lambda: draft.append(QUARANTINE, new_records(rejected, draft, QUARANTINE, batch)),
+    )
 
 
 def destinations(snapshot: Snapshot) -> DataFrame:

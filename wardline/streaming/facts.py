@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from wardline.operators.parallel import in_parallel
 from wardline.operators.picks import last_per_key
+from wardline.plans.history import latest_records
 from wardline.plans.rules import FACT_KEY, VERSION
-from wardline.plans.star import FACT_READMISSION, fact_table
+from wardline.plans.star import FACT_READMISSION
 from wardline.plans.triage import triage_results
 from wardline.sources.snapshots import Draft
 from wardline.streaming.buckets import Buckets
-from wardline.streaming.feed import known_records, stored_like
+from wardline.streaming.feed import new_records, stored_like
 
 REJECTED = "rejected_results"
 
@@ -26,25 +27,23 @@ class Rewritten(NamedTuple):
 def update_facts(draft: Draft, batch: DataFrame) -> None:
     """Merge the batch's loadable records into `fact_readmission`, and set the others aside."""
     loadable, rejected = triage_results(batch)
+    in_parallel(
+        draft.root.spark,
+        lambda: merge_latest(draft, FACT_READMISSION, latest_records(loadable), batch),
+        lambda: draft.append(REJECTED, new_records(rejected, draft, REJECTED, batch)),
+    )
 
-    def set_aside() -> None:
-        known = known_records(draft, rejected, REJECTED)
-        draft.append(REJECTED, rejected.distinct().join(known, "record_id", "left_anti"))
 
-    versions = fact_table(loadable, "record_id", "issued_at")
-    in_parallel(draft.root.spark, lambda: merge_latest(draft, FACT_READMISSION, versions), set_aside)
+def merge_latest(draft: Draft, table: str, arriving: DataFrame, batch: DataFrame) -> Rewritten:
+    """Leave in a bucketed table the later of each fact key's stored and arriving version.
 
-
-def merge_latest(draft: Draft, table: str, records: DataFrame) -> Rewritten:
-    """Leave in a bucketed table the latest of each fact key's stored and arriving versions.
-
-    The batch is first reduced to one row per key, so a looping sender weighs on no bucket. The
-    stored rows are then shuffled once, by bucket, for both the merge and the write.
+    `arriving` is the batch reduced to one row per key, so a looping sender weighs on no bucket.
+    The stored rows are shuffled once, by bucket, for both the merge and the write.
     """
     buckets = Buckets.of(draft)
-    touched = buckets.touched_by(records)
-    before = stored_like(draft, table, records, touched)
-    candidates = before.unionByName(last_per_key(records, FACT_KEY, VERSION))
+    touched = buckets.touched_by(batch)
+    before = stored_like(draft, table, arriving, touched)
+    candidates = before.unionByName(arriving)
     placed = candidates.selectExpr("*", f"{buckets.number} AS bucket").repartitionById(buckets.count, "bucket")
     latest = last_per_key(placed, ["bucket", *FACT_KEY], VERSION).drop("bucket")
     draft.replace(table, latest, buckets.number, only=touched)

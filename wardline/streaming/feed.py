@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.operators.frames import stack
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.sources.tables import SCHEMAS
 
@@ -51,17 +50,21 @@ def follow_feed(
     return arriving.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=f"{root}/progress")
 
 
-def known_records(snapshot: Snapshot, batch: DataFrame, *tables: str) -> DataFrame:
-    """The `record_id`s in these stored tables that could also be in the batch.
+def known_records(snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame:
+    """The `record_id`s in a stored table that could also be in the batch.
 
     Ids are given on receipt, so the batch's range of ids lets Parquet skip nearly all older files.
     """
     ids = batch.select("record_id")
-    stored = [snapshot.read(table).select("record_id") for table in tables if table in snapshot]
-    if not stored:
+    if table not in snapshot:
         return ids.limit(0)
     lowest, highest = ids.selectExpr("min(record_id)", "max(record_id)").first()
-    return stack(stored).where(F.col("record_id").between(lowest, highest))
+    return snapshot.read(table).select("record_id").where(F.col("record_id").between(lowest, highest))
+
+
+def new_records(rows: DataFrame, snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame:
+    """Of `rows`, which stem from the batch, one per record that the stored table does not hold yet."""
+    return rows.distinct().join(known_records(snapshot, table, batch), "record_id", "left_anti")
 
 
 def stored_like(snapshot: Snapshot, table: str, like: DataFrame, partitions: set[str] | None = None) -> DataFrame:

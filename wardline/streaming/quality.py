@@ -39,7 +39,7 @@ def daily_quality_updater(hospitals: DataFrame) -> Update:
             listed.onto(typed_results(batch))
             .groupBy("record_id", *named(issue_date=utc_day("issued_at"), **_RECORD_FLAGS))
             .agg(*named(copies="count(*)"))
-            .join(known_records(draft, batch, _SEEN).selectExpr("*", "true AS is_known"), "record_id", "left")
+            .join(known_records(draft, _SEEN, batch).selectExpr("*", "true AS is_known"), "record_id", "left")
         )
         days = records.groupBy("issue_date").agg(
             *named(

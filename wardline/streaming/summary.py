@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from wardline.functions.sql import named
 from wardline.operators.frames import stack
-from wardline.operators.lookup import Lookup
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import loadable_results
-from wardline.plans.history import KEY_AND_RATIO
+from wardline.plans.history import KEY_AND_RATIO, latest_records
 from wardline.plans.tallies import AVG_EXCESS_RATIO, PENALTY_RATE, tally
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.streaming.facts import merge_latest
@@ -24,11 +23,12 @@ def state_summary_updater(facilities: DataFrame) -> Update:
     What the touched buckets contributed before the batch is withdrawn, and what they contribute
     now is added. A facility lies in one bucket, so even the distinct facilities add up.
     """
-    states = Lookup(facilities.select("facility_id", "state"), ["facility_id"])
+    states = checkpoint(facilities.select("facility_id", "state"))
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        records = checkpoint(loadable_results(batch).select(*KEY_AND_RATIO, "record_id", "issued_at"))
-        before, after = merge_latest(draft, _LATEST, states.onto(records))
+        # The state is stored with each row, so that a row is withdrawn from the state it was added to.
+        arriving = latest_records(loadable_results(batch), KEY_AND_RATIO).join(states, "facility_id", "left")
+        before, after = merge_latest(draft, _LATEST, arriving, batch)
         signed = stack([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
         reported = signed.where("excess_readmission_ratio IS NOT NULL")
         per_facility = tally(reported, "state", "start_date", "facility_id", "sign")
