@@ -148,6 +148,14 @@ def test_transform_replaces_nothing_unless_lenient(spark, run, home, tmp_path, f
     assert run("load", processed=folders["processed"], warehouse=home / "warehouse") == 1
 
 
+@pytest.mark.parametrize("header", ["State,Facility ID", "Facility ID,State,Extra"])
+def test_transform_names_a_file_whose_header_differs(run, tmp_path, caplog, header):
+    samples.write_bucket(tmp_path)
+    samples.write_files(tmp_path, {"raw/results/other.csv": samples.RESULTS_CSV.replace("Facility ID,State", header)})
+    assert run("transform", raw=tmp_path / "raw", processed=tmp_path / "processed") == 1
+    assert ".csv has a header of its own" in caplog.text
+
+
 def test_the_processed_results_keep_their_columns_and_all_their_places(spark, refreshed):
     results = spark.read.parquet(str(refreshed[0] / "processed/results"))
     assert results.columns == ["line_no", *RESULTS.columns, "is_suppressed", "is_reported"]
@@ -230,7 +238,8 @@ def test_the_warehouse_goes_into_a_database_and_its_views_come_out(spark, run, h
     assert run("load-database", warehouse=home / "warehouse") == 1
     database = Database.of_session(spark)
     configure({URL_SETTING: database.url})
-    assert run("load-database", warehouse=home / "warehouse") == 0
+    assert run("load-database", "--with-views", warehouse=home / "warehouse") == 0
+    assert database.read("vw_worst_25_facilities").count() == 3
     database.execute('CREATE VIEW vw_top AS SELECT "facility_id" FROM dim_facility WHERE "overall_rating" > 3')
     assert run("export-database", target=tmp_path / "out") == 0
     assert samples.read_files(tmp_path / "out") == {"vw_top/part-00000000.csv": "facility_id\n010001\n01014F\n"}
@@ -248,4 +257,5 @@ def test_commands_for_looking_around(run, refreshed, small_dir, tmp_path, capsys
     assert "preview_rows: The first five" in shown("queries")
     assert "row_no" in shown("query", "preview_rows", data=small_dir)
     assert not shown("query", "no_such_query", data=small_dir, exit_code=1)
+    assert not shown("load", processed=tmp_path / "nowhere", warehouse=tmp_path / "out", exit_code=1)
     assert not shown("export", warehouse=tmp_path / "nowhere", target=tmp_path / "out", exit_code=1)

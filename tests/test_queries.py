@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of, select
 from wardline.catalog import all_queries, cross_check_sql
 
 with_sql = pytest.mark.parametrize(
@@ -28,3 +28,18 @@ def test_on_empty_tables(spark, empty_dir, query):
 
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in all_queries().values())
+
+
+def test_what_a_query_leaves_out_is_reported(spark, hostile_dir, caplog):
+    queries = all_queries()
+    ((unloadable,),) = select(hostile_dir, "SELECT count(*) FROM results WHERE NOT is_loadable")
+    queries["fact_readmission"](spark, hostile_dir)
+    assert caplog.messages[-1] == f"{unloadable} result rows are not loadable"
+
+    queries["dim_measure"](spark, hostile_dir)
+    assert caplog.messages[-1].endswith(r"unknown measure codes: '', 'HRRP', 'PN-HRRP\n', 'X'")
+
+    queries["read_hospitals_csv"](spark, hostile_dir)
+    broken = "is_broken AND line_text <> '' AND object_key ^@ 'raw/hospitals/'"
+    expected = select(hostile_dir, f"SELECT object_key, line_id FROM csv_records WHERE {broken} ORDER BY ALL")
+    assert rows_of(spark.read.parquet(caplog.messages[-1].split()[-1])) == expected

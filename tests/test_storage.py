@@ -108,3 +108,12 @@ def test_values_survive_the_database_and_a_reload_doubles_nothing(spark):
     assert views["everything"].dtypes == frame.dtypes
     assert views["everything"].rdd.getNumPartitions() == database.connections
     assert rows_of(views["everything"]) == rows_of(frame)
+
+
+def test_no_table_is_dropped_if_a_view_depends_on_one_of_them(spark):
+    database, tables = Database.of_session(spark), {"dimension": spark.range(2), "facts": spark.range(3)}
+    replace_tables(database, tables)
+    database.execute("CREATE VIEW of_someone_else AS SELECT * FROM dimension")
+    with pytest.raises(Exception, match="OF_SOMEONE_ELSE"):
+        replace_tables(database, tables)
+    assert [database.read(name).count() for name in tables] == [2, 3]

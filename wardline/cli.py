@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalog import all_queries
@@ -36,6 +37,14 @@ Command = Callable[[SparkSession, Arguments], bool | None]
 
 _ROWS_SHOWN = 100
 
+
+def positive_integer(text: str) -> int:
+    """An argument type for sizes and counts."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 _OPTIONS = {
     "bucket": {"required": True, "help": "location that holds raw/results/ and raw/hospitals/"},
     "raw": {"required": True, "help": "folder of CSV files, in results/ and hospitals/"},
@@ -56,11 +65,12 @@ _OPTIONS = {
         "help": "no cell holds a line break, so files may be split between tasks and differ in column order",
     },
     "lenient": {"action": "store_true", "help": "write the outputs even if cells are malformed"},
-    "records-per-file": {"type": int, "default": RECORDS_PER_FILE, "help": "size of each CSV file"},
-    "connections": {"type": int, "default": Database.connections, "help": "most connections at once"},
+    "records-per-file": {"type": positive_integer, "default": RECORDS_PER_FILE, "help": "size of each CSV file"},
+    "connections": {"type": positive_integer, "default": Database.connections, "help": "most connections at once"},
+    "with-views": {"action": "store_true", "help": "also store the rows of every view, as a table"},
     "split-by": {"help": "integer column by which to read in parallel those views that have it"},
     "interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
-    "files-per-batch": {"type": int, "help": "most files in one batch"},
+    "files-per-batch": {"type": positive_integer, "help": "most files in one batch"},
 }
 _POSITIONALS = {
     "name": {"help": "as `wardline queries` lists it"},
@@ -87,7 +97,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1 if arguments.run(start_session(), arguments) is False else 0
     except (UnreadableInput, NothingPublished, RowCountMismatch) as error:
         log.error("%s", error)
-        return 1
+    except AnalysisException as error:
+        log.error("%s", error.getMessage())
+    return 1
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -222,11 +234,11 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
     return Database(spark, url, args.connections)
 
 
-@_command("load-database", "warehouse", "connections")
+@_command("load-database", "warehouse", "connections", "with-views")
 def _load_database(spark: SparkSession, args: Arguments) -> None:
     """Copy the warehouse's tables into the database at spark.wardline.jdbc.url."""
-    target = _database(spark, args)
-    database.replace_tables(target, Warehouse.open(spark, args.warehouse).tables())
+    target, warehouse = _database(spark, args), Warehouse.open(spark, args.warehouse)
+    database.replace_tables(target, warehouse.tables() | (warehouse.views() if args.with_views else {}))
     _show(database.control_totals(target))
 
 

@@ -14,7 +14,7 @@ from wardline.operators.cleaning import blank_missing, malformed
 from wardline.operators.frames import small_frame
 from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, as_processed, typed_results
-from wardline.sources.csv_files import read_data_set
+from wardline.sources.csv_files import read_data_set, refusing_mixed_headers
 from wardline.sources.staging import StagedOutputs
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def transform(
     spark: SparkSession, raw_folder: str, processed_folder: str, *, multi_line: bool = True, lenient: bool = False
 ) -> Transformed:
     """Read both data sets' CSV files by header and write them as `write_processed` does."""
-    return write_processed(*read_raw(spark, raw_folder, multi_line=multi_line), processed_folder, lenient=lenient)
+    with refusing_mixed_headers():
+        return write_processed(*read_raw(spark, raw_folder, multi_line=multi_line), processed_folder, lenient=lenient)
 
 
 def read_raw(spark: SparkSession, raw_folder: str, *, multi_line: bool = True) -> list[DataFrame]:

@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.catalog import query
-from wardline.functions.sql import literal, named
+from wardline.functions.sql import literal
 from wardline.layouts import DATA_SETS, HOSPITALS, RESULTS, Layout
-from wardline.operators.scratch import checkpoint
+from wardline.operators.scratch import checkpoint, work_folder
 from wardline.plans.cleaning import typed_hospitals
 from wardline.sources.csv_lines import CsvLines, belongs_to
 from wardline.sources.tables import RawTables
@@ -16,7 +15,6 @@ from wardline.sources.tables import RawTables
 log = logging.getLogger(__name__)
 
 ID_HEADERS = ("Facility ID", "ZIP Code")
-_MOST_FILES_LOGGED = 100
 
 
 def data_set_files(lines: DataFrame, *layouts: Layout) -> CsvLines:
@@ -51,10 +49,15 @@ def layout_report(lines: DataFrame) -> DataFrame:
     ).selectExpr("*", "missing_headers = '' AND broken_lines = 0 AS readable")
 
 
-def broken_lines_per_file(rows: DataFrame) -> DataFrame:
-    """The files among `data_set_rows` that have broken lines: how many, and the first of them."""
-    broken = rows.where("is_broken").groupBy("object_key")
-    return broken.agg(*named(broken_lines="count(*)", first_line_id="min(line_id)"))
+def sound_rows(rows: DataFrame, report_folder: str) -> DataFrame:
+    """The unbroken lines among `data_set_rows`. Every broken one is listed in the report, with its file."""
+    stored = checkpoint(rows)
+    broken = stored.where("is_broken").select("object_key", "line_id")
+    lines, files = broken.selectExpr("count(*)", "count(DISTINCT object_key)").first()
+    if lines:
+        broken.write.parquet(report_folder)
+        log.warning("left out %d broken lines of %d files; they are listed in %s", lines, files, report_folder)
+    return stored.where("NOT is_broken")
 
 
 @query
@@ -65,12 +68,9 @@ def read_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def read_hospitals_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All hospital files of the raw zone, typed. Broken lines are left out and logged by file."""
-    rows = checkpoint(data_set_rows(RawTables(spark, data_dir).landing_lines, HOSPITALS))
-    worst_files = broken_lines_per_file(rows).orderBy(F.desc("broken_lines"), "object_key")
-    for file in worst_files.take(_MOST_FILES_LOGGED):
-        log.warning("%s has %d broken lines, the first with line id %s", *file)
-    return typed_hospitals(rows.where("NOT is_broken")).select("line_id", *HOSPITALS.columns)
+    """All hospital files of the raw zone, typed. Broken lines are left out and reported."""
+    rows = data_set_rows(RawTables(spark, data_dir).landing_lines, HOSPITALS)
+    return typed_hospitals(sound_rows(rows, work_folder(spark, "broken-lines"))).select("line_id", *HOSPITALS.columns)
 
 
 @query

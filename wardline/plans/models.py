@@ -33,6 +33,9 @@ CURRENT_WINDOW_START = date(2022, 7, 1)
 # A ratio's distance from 1, flattened beyond a quarter so that one gross error cannot steer a fit.
 _TAMED_RATIO = "tanh((double(excess_readmission_ratio) - 1) * 4)"
 
+# Predictions are cut to these places, so that the order in which tasks finish does not show in them.
+_PLACES = 6
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -82,7 +85,9 @@ def penalty_risk(history: DataFrame, window_start: date = CURRENT_WINDOW_START)
 
     mean_squared_error, both_occur = scored.selectExpr("avg(pow(risk - label, 2))", "max(label) > min(label)").first()
     roc_area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored) if both_occur else None
-    rows = scored.selectExpr("facility_id", "measure_id", "previous_ratio", "label = 1 AS is_penalized", "risk")
+    rows = scored.selectExpr(
+        "facility_id", "measure_id", "previous_ratio", "label = 1 AS is_penalized", f"round(risk, {_PLACES}) AS risk"
+    )
     return Predictions(rows, {"roc_area": roc_area, "mean_squared_error": mean_squared_error})
 
 
@@ -113,14 +118,17 @@ def estimated_ratings(facts: DataFrame, hospitals: DataFrame) -> Predictions:
     hashed = FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=32).transform(facilities)
     examples = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features").transform(hashed)
     training = examples.where("split = 'train'")
-    lowest, highest = training.selectExpr("min(overall_rating)", "max(overall_rating)").first()
+    size, lowest, highest = training.selectExpr("count(*)", "min(overall_rating)", "max(overall_rating)").first()
     if lowest == highest:
         predicted = examples.withColumn("prediction", F.lit(float(lowest or 3)))
     else:
-        predicted = LinearRegression(labelCol="overall_rating", regParam=0.01).fit(training).transform(examples)
+        # The fewer the facilities, the harder the weights are held back.
+        ridge = LinearRegression(labelCol="overall_rating", regParam=0.01 + 20 / size)
+        predicted = ridge.fit(training).transform(examples)
 
+    within_scale = "least(greatest(prediction, 1D), 5D)"
     rows = predicted.selectExpr(
-        "facility_id", "overall_rating", "split", "least(greatest(prediction, 1D), 5D) AS predicted_rating"
+        "facility_id", "overall_rating", "split", f"round({within_scale}, {_PLACES}) AS predicted_rating"
     )
     (error,) = rows.where("split = 'test'").selectExpr("sqrt(avg(pow(predicted_rating - overall_rating, 2)))").first()
     return Predictions(rows, {"root_mean_squared_error": error})

@@ -1,5 +1,11 @@
 """Read a data set's CSV files as text, finding columns by header, never by position."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,6 +46,17 @@ def read_data_set(spark: SparkSession, raw_folder: str, layout: Layout, *, multi
     )
 
 
+@contextmanager
+def refusing_mixed_headers() -> Iterator[None]:
+    """Raise `UnreadableInput` if a task meets a file whose header differs from its data set's."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if found := re.search(r"CSV header (?:does not conform|is not equal).*?CSV file: (\S+)", str(error), re.DOTALL):
+            raise UnreadableInput(f"{found[1]} has a header of its own, which only single-line files may") from error
+        raise
+
+
 def count_records(spark: SparkSession, raw_folder: str, layout: Layout, *, multi_line: bool = True) -> int:
     """The data records in a data set's files, whatever their headers say."""
     root = Location(spark, raw_folder)

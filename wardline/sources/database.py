@@ -32,20 +32,22 @@ class Database:
         If there is none, a new in-memory Derby database stands in. Only the process that opened it
         can see it, so that serves for trying a job out in local mode and not on a cluster.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        return Database(spark, url or f"jdbc:derby:memory:wardline_{uuid.uuid4().hex};create=true")
-
-    def execute(self, statement: str) -> None:
-        """Run one statement that returns no rows."""
-        with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+        if url := spark.conf.get(URL_SETTING, None):
+            return Database(spark, url)
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        return Database(spark, f"jdbc:derby:memory:wardline_{uuid.uuid4().hex};create=true")
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
 
     def drop(self, *names: str) -> None:
-        """Drop those of these tables and views that exist, in the order given."""
+        """Drop those of these tables and views that exist, or none if another view depends on one."""
         kinds = {name.lower(): kind for name, kind in self._objects()}
-        for name in names:
-            if name.lower() in kinds:
-                self.execute(f"DROP {kinds[name.lower()]} {name}")
+        self.execute(*(f"DROP {kinds[name.lower()]} {name}" for name in names if name.lower() in kinds))
 
     def views(self) -> list[str]:
         """The views of the connection's own schema, in name order."""
@@ -87,7 +89,7 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, pushDownPredicate=can_filter)
 
     def _objects(self) -> list[tuple[str, str]]:
-        with self._connection() as connection:
+        with self._transaction() as connection:
             listing = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
             objects = []
             while listing.next():
@@ -95,9 +97,14 @@ class Database:
         return [(name, kind) for name, kind in objects if kind in ("TABLE", "VIEW")]
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _transaction(self) -> Iterator:
         connection = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection(self.url)
         try:
+            connection.setAutoCommit(False)
             yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()

@@ -5,6 +5,7 @@ is recognised and skipped. The jobs keep their state in those tables rather than
 a correction or a copy may arrive any time later, so no watermark could ever let state expire.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 # Brings a draft's tables up to date with one batch of raw feed rows.
 Update = Callable[[Draft, DataFrame], None]
 
@@ -40,6 +43,7 @@ def follow_feed(
             draft = published.draft()
             update(draft, batch)
             published = draft.commit(batch_id=batch_id)
+            log.info("batch %d: %s", batch_id, {table: published.row_count(table) for table in published.schemas})
 
     reader = spark.readStream.schema(SCHEMAS["result_feed"]).option("recursiveFileLookup", True)
     if files_per_batch:
