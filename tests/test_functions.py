@@ -1,4 +1,4 @@
-"""The scalar building blocks, on deliberately awkward values."""
+"""The scalar building blocks, on awkward values made up for the tests."""
 
 from datetime import date
 from decimal import Decimal

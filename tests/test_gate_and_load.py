@@ -1,4 +1,4 @@
-"""Every quality check and load constraint catches its own fault, planted one at a time."""
+"""Every quality check and load constraint catches its own fault. The faults are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""The streaming jobs, with late, repeated and withdrawn records, restarts and replayed batches."""
+"""The streaming jobs, with late, repeated and withdrawn records, restarts and replayed batches.
+
+The records are made up for the tests.
+"""
 
 import os
 from datetime import date
@@ -82,6 +85,12 @@ def test_a_batch_counts_once_whether_it_failed_before_or_after_its_commit(spark,
     assert (rows_of(replayed.read("daily_quality")), replayed.version) == (expected, 2)
 
 
+def test_a_stream_does_not_start_on_tables_whose_progress_is_unknown(spark, deliver, tmp_path):
+    Snapshot.latest(spark, str(tmp_path / "out")).draft().commit(batch_id=7)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        deliver(update_cleaned, record(1, 1, "1.2"))
+
+
 def test_a_correction_withdraws_the_old_contribution(spark, deliver):
     update = state_summary_updater(small_frame(spark, [("010001", "AL")], "facility_id string, state string"))
 

@@ -82,7 +82,7 @@ _commands: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
 class Outcome(Protocol):
-    """What the pipeline's jobs return."""
+    """What a refresh and its stages return."""
 
     report: DataFrame
     succeeded: bool
@@ -95,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
         return 1 if arguments.run(start_session(), arguments) is False else 0
-    except (UnreadableInput, NothingPublished, RowCountMismatch) as error:
+    except (UnreadableInput, NothingPublished, RowCountMismatch, OSError) as error:
         log.error("%s", error)
     except AnalysisException as error:
         log.error("%s", error.getMessage())

@@ -8,14 +8,13 @@ from wardline.catalog import query
 from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import work_folder
 from wardline.plans.rules import RESULT_RULES, keeps_all
-from wardline.plans.triage import triage_results
+from wardline.plans.triage import QUARANTINE, triage_results
 from wardline.sources.snapshots import RowCountMismatch, Snapshot
 from wardline.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
 
 
 def split_feed(feed: DataFrame, root: str) -> Snapshot:

@@ -30,11 +30,10 @@ from wardline.plans.star import (
     read_facts,
 )
 from wardline.plans.tallies import tally
-from wardline.plans.triage import triage_hospitals, triage_results
+from wardline.plans.triage import REJECTED_RESULTS, triage_hospitals, triage_results
 from wardline.sources.snapshots import Draft, RowCountMismatch, Snapshot
 from wardline.sources.tables import RawTables
 
-REJECTED_RESULTS = "rejected_results"
 REJECTED_HOSPITALS = "rejected_hospitals"
 _BACKFILLED = "backfilled_windows"
 
@@ -123,6 +122,7 @@ def upsert_facilities(hospital_feed: DataFrame, root: str) -> DataFrame:
 
 
 def _window_sizes(facts: DataFrame) -> dict[str, int]:
+    """Rows per start date, of which the calendar allows only so many."""
     return dict(facts.groupBy(FACT_PARTITION).count().selectExpr(f"string({FACT_PARTITION})", "count").collect())
 
 

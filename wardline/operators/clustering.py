@@ -16,6 +16,8 @@ from wardline.operators.ordered import number_rows
 
 Centres = dict[int, np.ndarray]
 
+_MOST_STEPS = 300
+
 
 def k_means(points: DataFrame, key: str, columns: Sequence[str], k: int, settled: float = 0.98) -> DataFrame:
     """Add `cluster_no` (1 to k) and `centre_distance`, the distance to the cluster's own mean.
@@ -27,11 +29,12 @@ def k_means(points: DataFrame, key: str, columns: Sequence[str], k: int, settled
     size = ranked.count()
     cluster = f"int((_position - 1) * {k} DIV {max(size, 1)}) + 1"
     centres, _ = _step(ranked, columns, cluster, cluster)
-    while centres:
+    possible = ranked.select(*columns).distinct().limit(k).count()
+    for _ in range(_MOST_STEPS if size else 0):
         nearest = _nearest(columns, centres)
         following, moved = _step(ranked, columns, cluster, nearest)
-        if len(following) < k and (stray := _farthest(ranked, columns, following)) is not None:
-            following[min(set(range(1, k + 1)) - set(following))] = stray
+        if len(following) < possible:
+            following[min(set(range(1, k + 1)) - set(following))] = _farthest(ranked, columns, following)
             nearest = _nearest(columns, following)
             following, _ = _step(ranked, columns, nearest, nearest)
         elif moved <= (1 - settled) * size and len(following) == len(centres):
@@ -59,11 +62,10 @@ def _step(points: DataFrame, columns: Sequence[str], old: str, new: str) -> tupl
     return centres, sum(move.size for move in moves if move.old != move.new)
 
 
-def _farthest(points: DataFrame, columns: Sequence[str], centres: Centres) -> np.ndarray | None:
-    """The point farthest from any centre, to restart an empty cluster; none if all lie on one."""
+def _farthest(points: DataFrame, columns: Sequence[str], centres: Centres) -> np.ndarray:
+    """The point farthest from any centre, at which a cluster that ran empty starts again."""
     gap = f"array_min(array({', '.join(_squared_distance(columns, at) for at in centres.values())}))"
-    row = points.selectExpr(f"{gap} AS gap", *columns).orderBy(F.desc("gap"), *columns).first()
-    return np.array(row[1:]) if row.gap > 1e-20 else None
+    return np.array(points.orderBy(F.expr(gap).desc(), *columns).select(*columns).first())
 
 
 def _nearest(columns: Sequence[str], centres: Centres) -> str:

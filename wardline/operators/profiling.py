@@ -104,4 +104,5 @@ def frequent_values(raw: DataFrame, columns: Sequence[str], one_in: int = 100) -
 def _for_every_column(profile: DataFrame, columns: Sequence[str], zero_filled: list[str]) -> DataFrame:
     """Keep a row also for the columns that had nothing to profile."""
     listed = small_frame(profile.sparkSession, enumerate(columns, 1), "column_no int, column_name string")
+    # A profile has at most one row per column.
     return listed.join(F.broadcast(profile), "column_name", "left").fillna(0, zero_filled)

@@ -76,6 +76,7 @@ def state_summary(star: Star) -> DataFrame:
 
 def worst_facilities(star: Star, length: int = WORST_LIST_LENGTH) -> DataFrame:
     """The facilities with the highest ratio, each listed once with its worst condition."""
+    # Only the `length` rows of the list are broadcast.
     listed = star.facilities.join(F.broadcast(worst_list(star.facts, length)), "facility_id")
     ranked = listed.selectExpr(
         "bigint(national_rank) AS national_rank",

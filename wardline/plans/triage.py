@@ -12,6 +12,10 @@ from wardline.operators.cleaning import keep, raw_cells, raw_name
 from wardline.plans.cleaning import typed_hospitals, typed_results
 from wardline.plans.rules import HOSPITAL_RULES, IS_LOADABLE, RESULT_RULES, broken_rules, keeps_all
 
+# The tables in which jobs keep the results that they set aside.
+QUARANTINE = "quarantine"
+REJECTED_RESULTS = "rejected_results"
+
 
 class Triage(NamedTuple):
     """Every row is in exactly one: `accepted` typed, `rejected` as sent and with its `reasons`."""

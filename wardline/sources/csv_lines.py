@@ -109,10 +109,12 @@ class CsvLines:
         The columns under `text_headers` stay text, which is what saves an id's leading zeros.
         """
         columns = column_names(self.header_names(), {})
-        rows = self.read(columns, with_broken=False).drop("is_broken")
-        types = _infer_types(rows, [name for header, name in columns.items() if header not in text_headers])
-        parsed = {name: _INFERRED_TYPES[fitting](identifier(name)) for name, fitting in types.items() if fitting}
-        return rows.select(*named(**{name: parsed.get(name, identifier(name)) for name in rows.columns}))
+        types = {header: fitting for header, fitting in self._fitting_types().items() if header not in text_headers}
+        typed = {
+            name: _INFERRED_TYPES[types[header]](identifier(name)) if types.get(header) else identifier(name)
+            for header, name in columns.items()
+        }
+        return self.read(columns, with_broken=False).select("line_id", "object_key", *named(**typed))
 
     def structure(self) -> DataFrame:
         """Per object: its `header`, and its `data_lines`, `empty_lines`, `short_lines`, `broken_lines`."""
@@ -136,13 +138,14 @@ class CsvLines:
         split = data_lines.selectExpr("*", f"{split_record('line_text')} AS fields")
         return split.selectExpr("*", "fields IS NULL OR array_size(fields) > width AS is_broken")
 
-
-def _infer_types(rows: DataFrame, columns: list[str]) -> dict[str, str | None]:
-    """The first type whose parser reads every non-null cell of a column; none if it is text."""
-    if not columns:
-        return {}
-    branches = " ".join(
-        f"WHEN count({parse('cell')}) = count(*) THEN '{name}'" for name, parse in _INFERRED_TYPES.items()
-    )
-    filled = rows.unpivot([], [identifier(name) for name in columns], "name", "cell").where("cell IS NOT NULL")
-    return dict(filled.distinct().groupBy("name").agg(*named(fitting=f"CASE {branches} END")).collect())
+    def _fitting_types(self) -> dict[str, str | None]:
+        """Per header, the first type whose parser reads all its non-missing cells; none for text."""
+        first_mentions = "transform(header, (name, place) -> IF(array_position(header, name) > place, name, NULL))"
+        spellings = (
+            keep(self._records(f"{first_mentions} AS names"), "NOT is_broken")
+            .selectExpr("inline(arrays_zip(names, fields)) AS (name, cell)")
+            .where(f"name IS NOT NULL AND NOT {cells.is_missing('cell')}")
+            .distinct()
+        )
+        fits = (f"WHEN count({parse('cell')}) = count(*) THEN '{name}'" for name, parse in _INFERRED_TYPES.items())
+        return dict(spellings.groupBy("name").agg(*named(fitting=f"CASE {' '.join(fits)} END")).collect())

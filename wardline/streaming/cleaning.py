@@ -6,12 +6,11 @@ from wardline.operators.frames import stack
 from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, typed_results
 from wardline.plans.rules import FACT_KEY
-from wardline.plans.triage import triage_results
+from wardline.plans.triage import QUARANTINE, triage_results
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.streaming.feed import new_records
 
 PROCESSED = "processed"
-QUARANTINE = "quarantine"
 
 
 def update_cleaned(draft: Draft, batch: DataFrame) -> None:

@@ -9,13 +9,11 @@ from wardline.operators.picks import last_per_key
 from wardline.plans.history import latest_records
 from wardline.plans.rules import FACT_KEY, VERSION
 from wardline.plans.star import FACT_READMISSION
-from wardline.plans.triage import triage_results
+from wardline.plans.triage import REJECTED_RESULTS, triage_results
 from wardline.sources.snapshots import Draft
 from wardline.streaming.buckets import Buckets
 from wardline.streaming.feed import new_records, stored_like
 
-REJECTED = "rejected_results"
-
 
 class Rewritten(NamedTuple):
     """The rows of the buckets that a batch touched, as they were and as they are now."""
@@ -30,7 +28,7 @@ def update_facts(draft: Draft, batch: DataFrame) -> None:
     in_parallel(
         draft.root.spark,
         lambda: merge_latest(draft, FACT_READMISSION, latest_records(loadable), batch),
-        lambda: draft.append(REJECTED, new_records(rejected, draft, REJECTED, batch)),
+        lambda: draft.append(REJECTED_RESULTS, new_records(rejected, draft, REJECTED_RESULTS, batch)),
     )
 
 

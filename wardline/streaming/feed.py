@@ -36,6 +36,9 @@ def follow_feed(
     off the files that are there and ends. Either way the next start carries on from that point.
     """
     published = Snapshot.latest(spark, root)
+    progress = published.root / "progress"
+    if published.version and not progress.exists():
+        raise FileNotFoundError(f"{root} has tables but no {progress.path}, so it is unknown which files they include")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal published
@@ -51,7 +54,7 @@ def follow_feed(
     # By default Spark passes over a file that is a week older than the newest one it has seen.
     arriving = reader.option("maxFileAge", "36500d").parquet(inbox)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return arriving.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=f"{root}/progress")
+    return arriving.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=progress.path)
 
 
 def known_records(snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame:

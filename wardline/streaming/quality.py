@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from wardline.functions.figures import utc_day
 from wardline.functions.sql import named
 from wardline.operators.cleaning import blank_missing
-from wardline.operators.lookup import Lookup
 from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import typed_results
@@ -22,7 +21,6 @@ _RECORD_FLAGS = {
     "bad_records": f"NOT {IS_LOADABLE}",
     "suppressed_records": "is_suppressed",
     "unreported_records": "NOT is_reported",
-    "orphan_records": "facility_id IS NOT NULL AND is_listed IS NULL",
 }
 
 
@@ -32,24 +30,18 @@ def daily_quality_updater(hospitals: DataFrame) -> Update:
     `stored_rows` counts every arriving row. The other figures count a record once, in its day of
     issue, however late it comes.
     """
-    listed = Lookup(blank_missing(hospitals).selectExpr("facility_id", "true AS is_listed").distinct(), ["facility_id"])
+    listed = checkpoint(blank_missing(hospitals).selectExpr("facility_id", "true AS is_listed").distinct())
 
     def update(draft: Draft, batch: DataFrame) -> None:
         records = checkpoint(
-            listed.onto(typed_results(batch))
-            .groupBy("record_id", *named(issue_date=utc_day("issued_at"), **_RECORD_FLAGS))
+            typed_results(batch)
+            .groupBy("record_id", "facility_id", *named(issue_date=utc_day("issued_at"), **_RECORD_FLAGS))
             .agg(*named(copies="count(*)"))
             .join(known_records(draft, _SEEN, batch).selectExpr("*", "true AS is_known"), "record_id", "left")
         )
-        days = records.groupBy("issue_date").agg(
-            *named(
-                stored_rows="sum(copies)",
-                records="count_if(is_known IS NULL)",
-                **{name: f"count_if(is_known IS NULL AND {name})" for name in _RECORD_FLAGS},
-            )
-        )
-        both = stored_like(draft, DAILY_QUALITY, days).unionByName(days)
-        totals = both.groupBy("issue_date").agg(*named(**summed(*days.columns[1:])))
+        added = _figures_per_sender(records, listed)
+        both = stored_like(draft, DAILY_QUALITY, added).unionByName(added)
+        totals = both.groupBy("issue_date").agg(*named(**summed(*added.columns[1:])))
         in_parallel(
             draft.root.spark,
             lambda: draft.replace(DAILY_QUALITY, totals),
@@ -57,3 +49,15 @@ def daily_quality_updater(hospitals: DataFrame) -> Update:
         )
 
     return update
+
+
+def _figures_per_sender(records: DataFrame, listed: DataFrame) -> DataFrame:
+    """The daily figures with a row per day and facility, so that a looping sender is joined as one row."""
+    figures = {
+        "stored_rows": "sum(copies)",
+        "records": "count_if(is_known IS NULL)",
+        **{name: f"count_if(is_known IS NULL AND {name})" for name in _RECORD_FLAGS},
+    }
+    senders = records.groupBy("issue_date", "facility_id").agg(*named(**figures)).join(listed, "facility_id", "left")
+    orphans = "IF(facility_id IS NOT NULL AND is_listed IS NULL, records, 0) AS orphan_records"
+    return senders.selectExpr("issue_date", *figures, orphans)
