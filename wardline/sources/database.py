@@ -36,6 +36,9 @@ class Database:
             return Database(spark, url)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working folder. Errors still arrive as exceptions.
+        java_settings = getattr(spark._jvm, "java.lang.System").getProperties()
+        java_settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return Database(spark, f"jdbc:derby:memory:wardline_{uuid.uuid4().hex};create=true")
 
     def execute(self, *statements: str) -> None:
