@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -13,28 +14,30 @@ from wardline.layouts import HOSPITALS, RESULTS
 from wardline.operators.frames import small_frame
 from wardline.plans.landing import read_csv_inferred, read_hospitals_csv, read_results_csv
 from wardline.sources.csv_export import SortedCsv
-from wardline.sources.csv_files import UnreadableInput, count_records, read_data_set
-from wardline.sources.csv_lines import CsvLines
+from wardline.sources.csv_files import CsvFiles, UnreadableInput
+from wardline.sources.csv_lines import CsvLines, as_records
 from wardline.sources.files import Location
 from wardline.sources.tables import SCHEMAS
 
-either_reader = pytest.mark.parametrize("multi_line", [True, False], ids=["whole files", "split files"])
-
 HOSPITAL_HEADER = samples.HOSPITALS_CSV.splitlines()[0]
 
 
+@pytest.fixture(params=["128m", "100"], ids=["whole files", "split files"])
+def either_reader(request, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
+
+
 def reversed_columns(text: str) -> str:
     out = io.StringIO()
     csv.writer(out).writerows(row[::-1] for row in csv.reader(io.StringIO(text)))
     return out.getvalue()
 
 
-@either_reader
-def test_columns_are_found_by_header(spark, tmp_path, multi_line):
+def test_columns_are_found_by_header(spark, tmp_path, either_reader):
     text = samples.HOSPITALS_CSV.replace("\n", ",Phone No.\n", 1).replace(",Yes,4\n", ",Yes,4,0123\n")
     padded = "\n".join(line + "," * (at > 1) for at, line in enumerate(text.splitlines()))
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": "\ufeff" + reversed_columns(padded)})
-    rows = read_data_set(spark, raw, HOSPITALS, multi_line=multi_line)
+    rows = CsvFiles(spark, raw, HOSPITALS).read()
     assert rows.columns == ["line_no", *HOSPITALS.columns, "phone_no", "is_broken"]
     assert rows_of(rows.select("facility_id", "facility_name", "zip_code", "remarks", "phone_no")) == [
         ("010001", "ALPHA", "36301", None, "0123"),
@@ -44,37 +47,50 @@ def test_columns_are_found_by_header(spark, tmp_path, multi_line):
     ]
 
 
-@either_reader
-def test_short_lines_are_filled_and_long_ones_are_broken(spark, tmp_path, multi_line):
+def test_short_lines_are_filled_and_long_ones_are_broken(spark, tmp_path, either_reader):
     text = f'{HOSPITAL_HEADER}\n01,"A, B"\n\n02{",x" * 10}\n03{",x" * 9}\n'
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": text, "hospitals/notes.md": "not data"})
-    rows = sorted(read_data_set(spark, raw, HOSPITALS, multi_line=multi_line).collect())
+    rows = sorted(CsvFiles(spark, raw, HOSPITALS).read().collect())
     assert [row.is_broken for row in rows] == [False, True, False]
     assert (rows[0].facility_name, rows[0].state) == ("A, B", None)
-    assert count_records(spark, raw, HOSPITALS, multi_line=multi_line) == 3
+    assert CsvFiles(spark, raw, HOSPITALS).record_count() == 3
 
 
-@either_reader
-def test_absent_files_and_columns_are_refused(spark, tmp_path, multi_line):
+def test_absent_files_and_columns_are_refused(spark, tmp_path, either_reader):
     texts = {"a/results/a.csv": samples.RESULTS_CSV.replace("State", "STATE"), "b/results/notes.md": "not data"}
     samples.write_files(tmp_path, texts)
     for folder, complaint in [("a", r"columns \['State'\]"), ("b", "no CSV files"), ("c", "no CSV files")]:
         with pytest.raises(UnreadableInput, match=complaint):
-            read_data_set(spark, str(tmp_path / folder), RESULTS, multi_line=multi_line)
+            CsvFiles(spark, str(tmp_path / folder), RESULTS).read()
 
 
-def test_cells_may_hold_line_breaks(spark, tmp_path):
+def test_cells_may_hold_line_breaks(spark, tmp_path, either_reader):
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": f'{HOSPITAL_HEADER}\n01," a\n""b""\r\nc\\"{",x" * 8}\n'})
-    assert [row.facility_name for row in read_data_set(spark, raw, HOSPITALS).collect()] == [' a\n"b"\r\nc\\']
+    assert [row.facility_name for row in CsvFiles(spark, raw, HOSPITALS).read().collect()] == [' a\n"b"\r\nc\\']
+
+
+def test_records_are_rejoined_across_the_splits_of_a_large_file(spark, tmp_path, as_if_huge, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 900})
+    draw = random.Random(7)
+    names = ["x" + "".join(draw.choices(["\n", "\n\n", "\r\n", '"', ",", "a"], k=at % 7)) for at in range(300)]
+    out = io.StringIO()
+    csv.writer(out).writerows([HOSPITAL_HEADER.split(","), *(["01", name, name] for name in names)])
+    files = CsvFiles(spark, samples.write_files(tmp_path, {"hospitals/a.csv": out.getvalue()}), HOSPITALS)
+    assert [(row.facility_name, row.city) for row in sorted(files.read().collect())] == list(zip(names, names))
+    assert files.record_count() == len(names)
+
+
+def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_its_file(spark):
+    texts = ['"a', 'b"', '"never closed', *["plain"] * 30]
+    lines = small_frame(spark, [(at, "file", text) for at, text in enumerate(texts)], SCHEMAS["landing_lines"])
+    assert [row.line_text for row in sorted(as_records(lines, largest=100).collect())] == ['"a\nb"', *texts[2:]]
 
 
 def test_files_with_different_column_orders_are_never_read_by_position(spark, tmp_path):
     texts = {"results/a.csv": samples.RESULTS_CSV, "results/b.csv": reversed_columns(samples.RESULTS_CSV)}
     raw = samples.write_files(tmp_path, texts)
-    rows = read_data_set(spark, raw, RESULTS, multi_line=False).drop("line_no")
+    rows = CsvFiles(spark, raw, RESULTS).read().drop("line_no")
     assert (rows.count(), rows.distinct().count()) == (16, 8)
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_data_set(spark, raw, RESULTS).collect()
 
 
 def test_file_order_survives_splitting(spark, tmp_path, configure):
@@ -82,7 +98,7 @@ def test_file_order_survives_splitting(spark, tmp_path, configure):
     ids = [f"{number:05}" for number in range(900, 0, -1)]
     texts = {"hospitals/a.csv": ids[:100], "hospitals/b.csv": ids[100:]}
     raw = samples.write_files(tmp_path, {name: "\n".join([HOSPITAL_HEADER, *own]) for name, own in texts.items()})
-    rows = read_data_set(spark, raw, HOSPITALS, multi_line=False).orderBy("line_no")
+    rows = CsvFiles(spark, raw, HOSPITALS).read().orderBy("line_no")
     assert [row.facility_id for row in rows.collect()] == ids
 
 

@@ -86,9 +86,10 @@ def test_a_refresh_gives_the_reports_worked_out_by_hand(refreshed):
     assert samples.read_files(folder / "exports") == EXPORTS
 
 
-def test_a_second_refresh_from_split_files_gives_the_same_exports(run, home, tmp_path, as_if_huge):
+def test_a_second_refresh_from_split_files_gives_the_same_exports(run, home, tmp_path, as_if_huge, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 800})
     bucket = samples.write_bucket(tmp_path / "the bucket", results=samples.RESULTS_CSV.replace("\n", "\r\n"))
-    assert run("refresh", "--single-line", bucket=bucket, home=home) == 0
+    assert run("refresh", bucket=bucket, home=home) == 0
     assert len(samples.read_files(home / "raw/results")) > 1
     assert samples.read_files(home / "exports") == EXPORTS
 
@@ -118,7 +119,7 @@ def test_each_stage_runs_alone_and_further_views_are_exported(run, home, tmp_pat
 
 def test_extract_copies_lines_unchanged(spark, hostile_dir, tmp_path, as_if_huge):
     lines = RawTables(spark, hostile_dir).landing_lines
-    report = fetch(lines, str(tmp_path), multi_line=False).report.collect()
+    report = fetch(lines, str(tmp_path)).report.collect()
     sent = grouped((row.object_key, row.line_text + "\n") for row in sorted(lines.collect()))
     parts = grouped(
         ("raw/" + unquote(name.rpartition("/")[0].replace("object=", "")), text)
@@ -148,12 +149,14 @@ def test_transform_replaces_nothing_unless_lenient(spark, run, home, tmp_path, f
     assert run("load", processed=folders["processed"], warehouse=home / "warehouse") == 1
 
 
-@pytest.mark.parametrize("header", ["State,Facility ID", "Facility ID,State,Extra"])
-def test_transform_names_a_file_whose_header_differs(run, tmp_path, caplog, header):
+def test_transform_reads_each_file_by_its_own_header(spark, run, tmp_path):
     samples.write_bucket(tmp_path)
-    samples.write_files(tmp_path, {"raw/results/other.csv": samples.RESULTS_CSV.replace("Facility ID,State", header)})
-    assert run("transform", raw=tmp_path / "raw", processed=tmp_path / "processed") == 1
-    assert ".csv has a header of its own" in caplog.text
+    widened = "".join(f"Batch,{line}\n" for line in samples.RESULTS_CSV.splitlines())
+    samples.write_files(tmp_path, {"raw/results/other.csv": widened})
+    assert run("transform", raw=tmp_path / "raw", processed=tmp_path / "processed") == 0
+    results = spark.read.parquet(str(tmp_path / "processed/results")).drop("line_no")
+    assert rows_of(results.groupBy("batch").count()) == [(None, 8), ("Batch", 8)]
+    assert results.drop("batch").distinct().count() == 8
 
 
 def test_the_processed_results_keep_their_columns_and_all_their_places(spark, refreshed):

@@ -18,9 +18,9 @@ from wardline.operators.scratch import checkpoint
 from wardline.plans.landing import layout_report
 from wardline.session import start_session
 from wardline.sources.csv_export import RECORDS_PER_FILE
-from wardline.sources.csv_files import UnreadableInput, read_data_set
+from wardline.sources.csv_files import CsvFiles, UnreadableInput
+from wardline.sources.csv_lines import as_records
 from wardline.sources.database import URL_SETTING, Database
-from wardline.sources.lines import without_carriage_returns
 from wardline.sources.snapshots import NothingPublished, RowCountMismatch, Snapshot
 from wardline.sources.tables import read_table
 from wardline.streaming.changes import update_penalty_changes
@@ -59,11 +59,6 @@ _OPTIONS = {
     "out": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "views": {"type": Path, "help": "local folder of further views, one SELECT per <name>.sql"},
     "stages": {"nargs": "+", "choices": refresh.STAGES, "default": refresh.STAGES, "help": "run only these"},
-    "single-line": {
-        "dest": "multi_line",
-        "action": "store_false",
-        "help": "no cell holds a line break, so files may be split between tasks and differ in column order",
-    },
     "lenient": {"action": "store_true", "help": "write the outputs even if cells are malformed"},
     "records-per-file": {"type": positive_integer, "default": RECORDS_PER_FILE, "help": "size of each CSV file"},
     "connections": {"type": positive_integer, "default": Database.connections, "help": "most connections at once"},
@@ -135,29 +130,28 @@ def _reported(outcome: Outcome) -> bool:
     return outcome.succeeded
 
 
-@_command("refresh", "bucket", "home", "stages", "single-line")
+@_command("refresh", "bucket", "home", "stages")
 def _refresh(spark: SparkSession, args: Arguments) -> bool:
     """Extract, transform, check, load and export, up to the first failure."""
-    return _reported(refresh.refresh(spark, args.bucket, args.home, stages=args.stages, multi_line=args.multi_line))
+    return _reported(refresh.refresh(spark, args.bucket, args.home, stages=args.stages))
 
 
-@_command("extract", "bucket", "raw", "single-line")
+@_command("extract", "bucket", "raw")
 def _extract(spark: SparkSession, args: Arguments) -> bool:
     """Copy both data sets from a bucket to the raw folder."""
-    return _reported(extract.extract(spark, args.bucket, args.raw, multi_line=args.multi_line))
+    return _reported(extract.extract(spark, args.bucket, args.raw))
 
 
-@_command("transform", "raw", "processed", "single-line", "lenient")
+@_command("transform", "raw", "processed", "lenient")
 def _transform(spark: SparkSession, args: Arguments) -> bool:
     """Clean the raw CSV files into Parquet."""
-    options = {"multi_line": args.multi_line, "lenient": args.lenient}
-    return _reported(transform.transform(spark, args.raw, args.processed, **options))
+    return _reported(transform.transform(spark, args.raw, args.processed, lenient=args.lenient))
 
 
-@_command("quality", "raw", "processed", "single-line")
+@_command("quality", "raw", "processed")
 def _quality(spark: SparkSession, args: Arguments) -> bool:
     """Run the fifteen quality checks. Fails on a FAIL, never on a WARN."""
-    return _reported(quality.run_gate(spark, args.raw, args.processed, multi_line=args.multi_line))
+    return _reported(quality.run_gate(spark, args.raw, args.processed))
 
 
 @_command("load", "processed", "warehouse", "views")
@@ -178,17 +172,17 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 @_command("check-layout", "bucket")
 def _check_layout(spark: SparkSession, args: Arguments) -> bool:
-    """Check the headers and lines of a bucket's single-line CSV files. Fails if one is unreadable."""
-    report = checkpoint(layout_report(without_carriage_returns(extract.bucket_lines(spark, args.bucket))))
+    """Check the headers and records of a bucket's CSV files. Fails if one is unreadable."""
+    report = checkpoint(layout_report(as_records(extract.bucket_lines(spark, args.bucket))))
     _show(report.orderBy("readable", "object_key"))
     return report.where("NOT readable").isEmpty()
 
 
-@_command("profile", "raw", "single-line")
+@_command("profile", "raw")
 def _profile(spark: SparkSession, args: Arguments) -> None:
     """Show the shape, commonest values and numeric summary of every column of the raw CSV files."""
     for layout in DATA_SETS:
-        rows = read_data_set(spark, args.raw, layout, multi_line=args.multi_line).drop("line_no", "is_broken")
+        rows = CsvFiles(spark, args.raw, layout).read().drop("line_no", "is_broken")
         log.info("profile of %s", layout.name)
         _show(profiling.column_shapes(rows, rows.columns).orderBy("column_no"))
         _show(profiling.top_values(rows, rows.columns, limit=3).orderBy("column_name", "value_rank"))

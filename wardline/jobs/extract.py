@@ -15,7 +15,7 @@ from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import checkpoint, work_folder
 from wardline.sources.csv_lines import belongs_to
 from wardline.sources.files import Location
-from wardline.sources.lines import read_lines, write_lines
+from wardline.sources.lines import fits_a_task, read_lines, write_lines
 from wardline.sources.staging import StagedOutputs
 from wardline.sources.tables import SCHEMAS, RawTables
 
@@ -36,9 +36,9 @@ class Extracted:
         return not self.missing
 
 
-def extract(spark: SparkSession, bucket: str, raw_folder: str, *, multi_line: bool = True) -> Extracted:
+def extract(spark: SparkSession, bucket: str, raw_folder: str) -> Extracted:
     """Copy the `.csv` files under `<bucket>/raw/<data set>/` to `<raw_folder>/<data set>/`."""
-    return fetch(bucket_lines(spark, bucket), raw_folder, multi_line=multi_line)
+    return fetch(bucket_lines(spark, bucket), raw_folder, keep_small_whole=True)
 
 
 def bucket_lines(spark: SparkSession, bucket: str) -> DataFrame:
@@ -48,10 +48,11 @@ def bucket_lines(spark: SparkSession, bucket: str) -> DataFrame:
     return stack(found) if found else small_frame(spark, [], SCHEMAS["landing_lines"])
 
 
-def fetch(lines: DataFrame, raw_folder: str, *, multi_line: bool) -> Extracted:
+def fetch(lines: DataFrame, raw_folder: str, *, keep_small_whole: bool = False) -> Extracted:
     """Write each data set's objects from a bucket's lines, in place of the earlier copies.
 
-    If records may be `multi_line`, objects stay whole. Otherwise large ones are split into parts.
+    Objects are cut into parts so that all tasks get the same share. With `keep_small_whole`, a data
+    set whose objects each fit a task is not cut, which makes it quicker to read.
     """
     spark = lines.sparkSession
     data_set = " ".join(f"WHEN {belongs_to(layout)} THEN {literal(layout.name)}" for layout in DATA_SETS)
@@ -61,17 +62,18 @@ def fetch(lines: DataFrame, raw_folder: str, *, multi_line: bool) -> Extracted:
         .agg(*named(line_count="count(*)", byte_count="sum(octet_length(line_text) + 1L)"))
         .selectExpr(f"CASE {data_set} END AS data_set", "*", "'fetched' AS status")
     )
-    present = {name for (name,) in objects.select("data_set").distinct().collect()}
+    largest = dict(objects.groupBy("data_set").max("byte_count").collect())
 
     def copy(layout: Layout, folder: Location) -> None:
         name = F.expr(f"substr(object_key, {len(layout.prefix) + 1})")
-        write_lines(lines.where(belongs_to(layout)).withColumn("object_key", name), folder, split=not multi_line)
+        whole = keep_small_whole and fits_a_task(spark, largest[layout.name])
+        write_lines(lines.where(belongs_to(layout)).withColumn("object_key", name), folder, split=not whole)
 
     with StagedOutputs(spark, raw_folder) as staged:
-        in_parallel(spark, *(partial(copy, each, staged / each.name) for each in DATA_SETS if each.name in present))
-        staged.publish(*sorted(present))
+        in_parallel(spark, *(partial(copy, each, staged / each.name) for each in DATA_SETS if each.name in largest))
+        staged.publish(*sorted(largest))
 
-    missing = [layout.name for layout in DATA_SETS if layout.name not in present]
+    missing = [layout.name for layout in DATA_SETS if layout.name not in largest]
     if missing:
         log.error("extract failed: the bucket has no files of %s", " or ".join(missing))
     absences = small_frame(spark, [(name, None, 0, 0, "missing") for name in missing], _REPORT)
@@ -81,4 +83,4 @@ def fetch(lines: DataFrame, raw_folder: str, *, multi_line: bool) -> Extracted:
 @query
 def extract_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch both data sets from the raw zone into a work folder, and list what was fetched."""
-    return fetch(RawTables(spark, data_dir).landing_lines, work_folder(spark, "raw"), multi_line=False).report
+    return fetch(RawTables(spark, data_dir).landing_lines, work_folder(spark, "raw")).report

@@ -51,9 +51,9 @@ class Verdict:
         return not self.totals["FAIL"]
 
 
-def run_gate(spark: SparkSession, raw_folder: str, processed_folder: str, *, multi_line: bool = True) -> Verdict:
+def run_gate(spark: SparkSession, raw_folder: str, processed_folder: str) -> Verdict:
     """Check the processed Parquet outputs, on their own and against the raw CSV files."""
-    return check_quality(*read_raw(spark, raw_folder, multi_line=multi_line), read_processed(spark, processed_folder))
+    return check_quality(*read_raw(spark, raw_folder), read_processed(spark, processed_folder))
 
 
 def check_quality(raw_results: DataFrame, raw_hospitals: DataFrame, processed: Processed) -> Verdict:

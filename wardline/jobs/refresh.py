@@ -17,7 +17,7 @@ from wardline.jobs.transform import transform
 from wardline.layouts import DATA_SETS
 from wardline.operators.frames import small_frame
 from wardline.plans.star import TABLE_KEYS
-from wardline.sources.csv_files import UnreadableInput, count_records
+from wardline.sources.csv_files import CsvFiles, UnreadableInput
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,12 @@ class Refreshed:
     succeeded: bool
 
 
-def refresh(
-    spark: SparkSession, bucket: str, home: str, *, stages: Collection[str] = STAGES, multi_line: bool = True
-) -> Refreshed:
+def refresh(spark: SparkSession, bucket: str, home: str, *, stages: Collection[str] = STAGES) -> Refreshed:
     """Run the stages in order, up to the first that fails.
 
     Their outputs go to `raw/`, `processed/`, `warehouse/` and `exports/` under `home`.
     """
-    run = _Run(spark, bucket, home, multi_line)
+    run = _Run(spark, bucket, home)
     lines, succeeded = [], True
     for number, stage in enumerate(STAGES, 1):
         status, items = "skipped", None
@@ -59,22 +57,22 @@ def refresh(
 class _Run:
     """One method per stage. Each returns how many items it handled, or none if it failed."""
 
-    def __init__(self, spark: SparkSession, bucket: str, home: str, multi_line: bool):
-        self._spark, self._bucket, self._multi_line = spark, bucket, multi_line
+    def __init__(self, spark: SparkSession, bucket: str, home: str):
+        self._spark, self._bucket = spark, bucket
         self._raw, self._processed = f"{home}/raw", f"{home}/processed"
         self._warehouse, self._exports = f"{home}/warehouse", f"{home}/exports"
 
     def extract(self) -> int | None:
-        if not extract(self._spark, self._bucket, self._raw, multi_line=self._multi_line).succeeded:
+        if not extract(self._spark, self._bucket, self._raw).succeeded:
             return None
-        return sum(count_records(self._spark, self._raw, layout, multi_line=self._multi_line) for layout in DATA_SETS)
+        return sum(CsvFiles(self._spark, self._raw, layout).record_count() for layout in DATA_SETS)
 
     def transform(self) -> int | None:
-        outcome = transform(self._spark, self._raw, self._processed, multi_line=self._multi_line)
+        outcome = transform(self._spark, self._raw, self._processed)
         return sum(outcome.row_counts.values()) if outcome.succeeded else None
 
     def quality(self) -> int | None:
-        verdict = run_gate(self._spark, self._raw, self._processed, multi_line=self._multi_line)
+        verdict = run_gate(self._spark, self._raw, self._processed)
         return verdict.totals["PASS"] if verdict.succeeded else None
 
     def load(self) -> int | None:

@@ -14,7 +14,7 @@ from wardline.operators.cleaning import blank_missing, malformed
 from wardline.operators.frames import small_frame
 from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, as_processed, typed_results
-from wardline.sources.csv_files import read_data_set, refusing_mixed_headers
+from wardline.sources.csv_files import CsvFiles
 from wardline.sources.staging import StagedOutputs
 
 log = logging.getLogger(__name__)
@@ -39,18 +39,18 @@ class Transformed:
     succeeded: bool
 
 
-def transform(
-    spark: SparkSession, raw_folder: str, processed_folder: str, *, multi_line: bool = True, lenient: bool = False
-) -> Transformed:
+def transform(spark: SparkSession, raw_folder: str, processed_folder: str, *, lenient: bool = False) -> Transformed:
     """Read both data sets' CSV files by header and write them as `write_processed` does."""
-    with refusing_mixed_headers():
-        return write_processed(*read_raw(spark, raw_folder, multi_line=multi_line), processed_folder, lenient=lenient)
+    return write_processed(*read_raw(spark, raw_folder), processed_folder, lenient=lenient)
 
 
-def read_raw(spark: SparkSession, raw_folder: str, *, multi_line: bool = True) -> list[DataFrame]:
+def read_raw(spark: SparkSession, raw_folder: str) -> list[DataFrame]:
     """The results and the hospitals of a raw folder, as text."""
-    reads = (partial(read_data_set, spark, raw_folder, layout, multi_line=multi_line) for layout in DATA_SETS)
-    return in_parallel(spark, *reads)
+    return in_parallel(
+        spark,
+        lambda: CsvFiles(spark, raw_folder, RESULTS).read(),
+        lambda: CsvFiles(spark, raw_folder, HOSPITALS).read(),
+    )
 
 
 def write_processed(results: DataFrame, hospitals: DataFrame, folder: str, *, lenient: bool = False) -> Transformed:

@@ -1,15 +1,15 @@
 """Many-to-one joins that never send a hot key's rows to one task."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions.sql import identifier, named
 from wardline.operators.frames import small_frame
 from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys, key_hash
+from wardline.session import size_setting
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _BYTES_PER_CELL = 8
@@ -29,7 +29,7 @@ class Lookup:
         size = Observation()
         self.keys = list(keys)
         self.table = checkpoint(table.observe(size, *named(bytes=f"coalesce(sum(bigint({row_bytes})), 0)")))
-        self.fits_broadcast = size.get["bytes"] <= _broadcast_limit(table.sparkSession)
+        self.fits_broadcast = size.get["bytes"] <= size_setting(table.sparkSession, BROADCAST_SETTING)
 
     def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`. `how` is "left" or "inner"."""
@@ -70,9 +70,3 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     renamed = {key: f"_looked_up_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get(BROADCAST_SETTING).strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

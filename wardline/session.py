@@ -1,5 +1,6 @@
-"""The Spark session that the command line and the tests run in."""
+"""The Spark session that the command line and the tests run in, and its settings."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,3 +33,9 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
         }
     )
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as "128m" or "-1" in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

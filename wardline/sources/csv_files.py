@@ -1,20 +1,19 @@
-"""Read a data set's CSV files as text, finding columns by header, never by position."""
+"""Read a data set's CSV files as text, finding columns by header, never by position.
 
-import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+A quoted cell may hold line breaks. Spark's CSV source can then read a file only in one task, and it
+applies one header to all files. So it is used where that does no harm: when every file fits a task
+and all start with the same line. Anything else is read line by line, in as many tasks as it takes.
+"""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.functions.csv_text import split_record
 from wardline.functions.sql import identifier, literal
 from wardline.layouts import Layout
-from wardline.sources.csv_lines import CsvLines, column_names
+from wardline.sources.csv_lines import CsvLines, as_records, column_names
 from wardline.sources.files import Location
-from wardline.sources.lines import FILE_ORDER, csv_objects, read_lines, without_carriage_returns
+from wardline.sources.lines import FILE_ORDER, csv_objects, fits_a_task, read_lines
 
 _UNEVEN_RECORD = "_uneven_record"
 
@@ -23,87 +22,82 @@ class UnreadableInput(Exception):
     """A data set is absent, or lacks a column that it must have."""
 
 
-def read_data_set(spark: SparkSession, raw_folder: str, layout: Layout, *, multi_line: bool = True) -> DataFrame:
-    """Read `<raw_folder>/<data set>/`: `line_no`, the layout's columns, any others, and `is_broken`.
-
-    `line_no` is the files' own column of that name or else a value that sorts in file order.
-    `is_broken` marks a record whose fields cannot be told apart or outnumber its header's.
-
-    With `multi_line`, quoted cells may hold line breaks. Each file is then read by one task, and
-    all files must share one header. Without it, files of any size and column order are split freely.
-    """
-    root = Location(spark, raw_folder)
-    folder = root / layout.name
-    if not folder.exists() or csv_objects(spark.read).text(folder.path).isEmpty():
-        raise UnreadableInput(f"no CSV files in {folder.path}")
-    rows = _read_whole_files(folder, layout) if multi_line else _read_split_files(root, layout)
-    others = [name for name in rows.columns if name not in ("line_id", "line_no", "is_broken", *layout.columns)]
-    return rows.selectExpr(
-        "bigint(line_no) AS line_no" if "line_no" in rows.columns else "line_id AS line_no",
-        *(name if name in rows.columns else f"string(NULL) AS {name}" for name in layout.columns),
-        *map(identifier, others),
-        "is_broken",
-    )
-
-
-@contextmanager
-def refusing_mixed_headers() -> Iterator[None]:
-    """Raise `UnreadableInput` if a task meets a file whose header differs from its data set's."""
-    try:
-        yield
-    except (Py4JJavaError, PySparkException) as error:
-        if found := re.search(r"CSV header (?:does not conform|is not equal).*?CSV file: (\S+)", str(error), re.DOTALL):
-            raise UnreadableInput(f"{found[1]} has a header of its own, which only single-line files may") from error
-        raise
-
-
-def count_records(spark: SparkSession, raw_folder: str, layout: Layout, *, multi_line: bool = True) -> int:
-    """The data records in a data set's files, whatever their headers say."""
-    root = Location(spark, raw_folder)
-    if multi_line:
-        return _record_reader(spark).schema("first_field string").csv((root / layout.name).path).count()
-    filled = without_carriage_returns(read_lines(root, layout.name)).where("line_text <> ''")
-    return filled.selectExpr("count(*) - count(DISTINCT object_key)").first()[0]
-
-
-def _record_reader(spark: SparkSession) -> DataFrameReader:
-    return csv_objects(spark.read).options(header=True, multiLine=True, escape='"')
-
-
-def _read_whole_files(folder: Location, layout: Layout) -> DataFrame:
-    reader = _record_reader(folder.spark).options(enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN_RECORD)
-    headers = reader.csv(folder.path).columns
-    if lacking := [header for header in _required_headers(layout) if header not in headers]:
-        raise UnreadableInput(f"the files in {folder.path} lack the columns {lacking}")
-    names = column_names(headers, _known_columns(layout))
-    # Spark hands over the text of every record with too few or too many fields. Too few is fine.
-    fields = split_record(rf"regexp_replace({_UNEVEN_RECORD}, r'^[\r\n]+|[\r\n]+\z', '')")
-    schema = StructType([StructField(name, StringType()) for name in (*headers, _UNEVEN_RECORD)])
-    return (
-        reader.schema(schema)
-        .csv(folder.path)
-        .selectExpr(
+class CsvFiles:
+    """The files of `<raw_folder>/<data set>/`."""
+
+    def __init__(self, spark: SparkSession, raw_folder: str, layout: Layout):
+        self._layout = layout
+        self._root = Location(spark, raw_folder)
+        self._folder = self._root / layout.name
+        self._is_small_and_alike = self._inspect()
+
+    def read(self) -> DataFrame:
+        """One row per record: `line_no`, the layout's columns, any other columns, and `is_broken`.
+
+        `line_no` is the files' own column of that name or else a value that sorts in file order.
+        `is_broken` marks a record whose fields cannot be told apart or outnumber its header's.
+        """
+        rows = self._read_whole_files() if self._is_small_and_alike else self._read_by_lines()
+        declared = self._layout.columns
+        others = [name for name in rows.columns if name not in ("line_id", "line_no", "is_broken", *declared)]
+        return rows.selectExpr(
+            "bigint(line_no) AS line_no" if "line_no" in rows.columns else "line_id AS line_no",
+            *(name if name in rows.columns else f"string(NULL) AS {name}" for name in declared),
+            *map(identifier, others),
+            "is_broken",
+        )
+
+    def record_count(self) -> int:
+        """The data records in the files, whatever their headers say."""
+        if self._is_small_and_alike:
+            return self._reader().schema("first_field string").csv(self._folder.path).count()
+        filled = self._records().where("line_text <> ''")
+        return filled.selectExpr("count(*) - count(DISTINCT object_key)").first()[0]
+
+    def _inspect(self) -> bool:
+        """Whether every file fits a task and all have the same first line."""
+        count = 0
+        if self._folder.exists():
+            files = csv_objects(self._root.spark.read).format("binaryFile").load(self._folder.path)
+            count, largest = files.selectExpr("count_if(length > 0)", "max(length)").first()
+        if not count:
+            raise UnreadableInput(f"no CSV files in {self._folder.path}")
+        if not fits_a_task(self._root.spark, largest):
+            return False
+        first_lines = files.selectExpr(r"xxhash64(substring_index(string(content), '\n', 1)) AS line")
+        return count == 1 or first_lines.selectExpr("min(line) = max(line)").first()[0]
+
+    def _reader(self) -> DataFrameReader:
+        return csv_objects(self._root.spark.read).options(header=True, multiLine=True, escape='"')
+
+    def _records(self) -> DataFrame:
+        return as_records(read_lines(self._root, self._layout.name))
+
+    def _read_whole_files(self) -> DataFrame:
+        headers = self._reader().csv(self._folder.path).columns
+        if lacking := [header for header in self._required_headers() if header not in headers]:
+            raise UnreadableInput(f"the files in {self._folder.path} lack the columns {lacking}")
+        # Spark hands over the text of every record with too few or too many fields. Too few is fine.
+        fields = split_record(rf"regexp_replace({_UNEVEN_RECORD}, r'^[\r\n]+|[\r\n]+\z', '')")
+        schema = StructType([StructField(name, StringType()) for name in (*headers, _UNEVEN_RECORD)])
+        rows = self._reader().schema(schema).csv(self._folder.path, columnNameOfCorruptRecord=_UNEVEN_RECORD)
+        return rows.selectExpr(
             f"{FILE_ORDER} AS line_id",
-            *(f"{identifier(header)} AS {identifier(names[header])}" for header in headers),
+            *(f"{identifier(header)} AS {identifier(name)}" for header, name in self._names(headers).items()),
             f"{_UNEVEN_RECORD} IS NOT NULL AND coalesce(array_size({fields}) > {len(headers)}, true) AS is_broken",
         )
-    )
-
-
-def _read_split_files(root: Location, layout: Layout) -> DataFrame:
-    files = CsvLines(without_carriage_returns(read_lines(root, layout.name)))
-    required = ", ".join(map(literal, _required_headers(layout)))
-    gaps = files.headers.selectExpr("object_key", f"array_except(array({required}), header) AS lacking")
-    if unfit := gaps.where("array_size(lacking) > 0").first():
-        raise UnreadableInput(f"{unfit.object_key} lacks the columns {unfit.lacking}")
-    headers = files.header_names()
-    names = column_names(headers, _known_columns(layout))
-    return files.read({header: names[header] for header in headers}).drop("object_key")
-
 
-def _required_headers(layout: Layout) -> list[str]:
-    return [field.header for field in layout.fields if field.required]
+    def _read_by_lines(self) -> DataFrame:
+        files = CsvLines(self._records())
+        required = ", ".join(map(literal, self._required_headers()))
+        gaps = files.headers.selectExpr("object_key", f"array_except(array({required}), header) AS lacking")
+        if unfit := gaps.where("array_size(lacking) > 0").first():
+            raise UnreadableInput(f"{unfit.object_key} lacks the columns {unfit.lacking}")
+        return files.read(self._names(files.header_names())).drop("object_key")
 
+    def _required_headers(self) -> list[str]:
+        return [field.header for field in self._layout.fields if field.required]
 
-def _known_columns(layout: Layout) -> dict[str, str]:
-    return {"line_no": "line_no", **layout.columns_by_header}
+    def _names(self, headers: list[str]) -> dict[str, str]:
+        names = column_names(headers, {"line_no": "line_no", **self._layout.columns_by_header})
+        return {header: names[header] for header in headers}

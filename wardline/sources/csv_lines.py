@@ -1,4 +1,4 @@
-"""CSV objects whose records are single lines, each object read by its own header.
+"""CSV objects given as a table of lines, each object read by its own header.
 
 Spark's CSV source applies one file's header to all files and repairs bad quoting without a word.
 Here the headers are joined onto the lines, so every file may order its columns differently, any
@@ -9,16 +9,20 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.functions import cells
 from wardline.functions.csv_text import split_record
 from wardline.functions.sql import identifier, literal, named
 from wardline.layouts import Kind, Layout
 from wardline.operators.cleaning import keep
+from wardline.operators.frames import stack
 from wardline.operators.lookup import lookup
+from wardline.operators.ordered import running_total
 from wardline.operators.scratch import checkpoint
 
 MOST_COLUMNS = 2_000
+LARGEST_RECORD_BYTES = 64 * 2**20
 
 # The types that a column can be inferred as, narrowest first, each with its parser.
 _INFERRED_TYPES = {
@@ -48,8 +52,34 @@ def column_names(headers: Iterable[str], known: Mapping[str, str]) -> dict[str,
     return names
 
 
+def as_records(lines: DataFrame, largest: int = LARGEST_RECORD_BYTES) -> DataFrame:
+    """Rejoin the lines that a quoted line break parted, and drop Windows line endings.
+
+    A line with an odd number of quotes opens such a record, and the object's next odd line closes
+    it. A stretch of over `largest` bytes comes from a quote that is never closed. It is not gathered
+    in one task but left as separate lines, the first of which then shows as broken.
+    """
+    marked = lines.selectExpr("*", """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 AS odd""")
+    if not marked.where("odd = 1").isEmpty():
+        counted = running_total(marked, ["object_key"], ["line_id"], "odd", "odd_so_far")
+        stretch = "IF(odd = 1 OR odd_so_far % 2 = 1, (odd_so_far + 1) DIV 2, NULL) AS stretch"
+        lines = _join_stretches(checkpoint(counted.selectExpr(*lines.columns, stretch)), largest)
+    return lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
+
+
+def _join_stretches(lines: DataFrame, largest: int) -> DataFrame:
+    keys, columns = ["object_key", "stretch"], ("line_id", "object_key", "line_text")
+    parted = lines.where("stretch IS NOT NULL")
+    sizes = parted.groupBy(*keys).agg(*named(fits=f"sum(octet_length(line_text) + 1L) <= {largest}"))
+    sized = lookup(parted, sizes, keys)
+    in_order = "sort_array(collect_list(struct(line_id, line_text))).line_text"
+    record = named(line_id="min(line_id)", line_text=rf"array_join({in_order}, '\n')")
+    joined = sized.where("fits").groupBy(*keys).agg(*record)
+    return stack(rows.select(*columns) for rows in (lines.where("stretch IS NULL"), joined, sized.where("NOT fits")))
+
+
 class CsvLines:
-    """The lines of some CSV objects. An object's first line is its header.
+    """The lines of some CSV objects, one record each. An object's first line is its header.
 
     A line is broken if a quote stands anywhere but around a field, or if it has more fields than
     its header. A broken header has no fields.

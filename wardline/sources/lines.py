@@ -4,9 +4,9 @@ A written object is a folder `object=<name>/` of part files. Joined in name orde
 object, so that one very large object can be written and read by many tasks.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from wardline.session import size_setting
 from wardline.sources.files import Location
 
 # Sorts as the lines stand in their files, however Spark splits and packs those.
@@ -37,16 +37,16 @@ def read_lines(root: Location, folder: str) -> DataFrame:
     )
 
 
-def without_carriage_returns(lines: DataFrame) -> DataFrame:
-    """Lines as a reader wants them, also from files with Windows line endings."""
-    return lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
+def fits_a_task(spark: SparkSession, byte_count: int) -> bool:
+    """Whether Spark would give this much input to a single task anyway."""
+    return byte_count <= size_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def write_lines(lines: DataFrame, folder: Location, *, split: bool) -> None:
     """Write each object's lines in order, each ended by a line feed.
 
     With `split`, tasks get equal ranges of lines whatever the objects' sizes. Without it every
-    object stays in one part, as a reader of records that span lines needs it.
+    object stays in one part, which suits only objects that fit a task.
     """
     keyed = lines.selectExpr("object_key AS object", "line_id", "line_text")
     spread = keyed.repartitionByRange("object", "line_id") if split else keyed.repartition("object")
