@@ -17,6 +17,7 @@ from wardline.sources.csv_export import SortedCsv
 from wardline.sources.csv_files import CsvFiles, UnreadableInput
 from wardline.sources.csv_lines import CsvLines, as_records
 from wardline.sources.files import Location
+from wardline.sources.lines import read_lines, write_lines
 from wardline.sources.tables import SCHEMAS
 
 HOSPITAL_HEADER = samples.HOSPITALS_CSV.splitlines()[0]
@@ -102,6 +103,16 @@ def test_file_order_survives_splitting(spark, tmp_path, configure):
     assert [row.facility_id for row in rows.collect()] == ids
 
 
+def test_object_keys_survive_being_written_and_read(spark, tmp_path):
+    texts = {"in/plain.csv": "a\nb\n", "in/2026/é +%41=.csv": "c\n"}
+    root = Location(spark, samples.write_files(tmp_path / "dépôt 100%", texts))
+    lines = read_lines(root, "in")
+    write_lines(lines, root / "out", split=True)
+    expected = sorted((key, line) for key, text in texts.items() for line in text.splitlines())
+    assert rows_of(lines.drop("line_id")) == expected
+    assert rows_of(read_lines(root, "out").drop("line_id")) == [(f"out/{key}", line) for key, line in expected]
+
+
 def test_types_are_inferred_from_all_cells_of_all_files(spark):
     objects = {
         "a": ["ID,Zip,Beds,Share,Opened,Open?,Note,Huge", f"007,007,1,1,7/1/2022,True,1,{2**63}", '"broken'],

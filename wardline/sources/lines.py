@@ -14,8 +14,6 @@ FILE_ORDER = """named_struct(
     'file', _metadata.file_path, 'block', _metadata.file_block_start, 'row', monotonically_increasing_id()
 )"""
 
-_OBJECT_PART = r"object=([^/]+)/part-[^/]+\z"
-
 
 def csv_objects(reader: DataFrameReader) -> DataFrameReader:
     """Make a reader take the `.csv` files and the written objects at any depth of its folder."""
@@ -28,12 +26,16 @@ def read_lines(root: Location, folder: str) -> DataFrame:
     Only a line feed ends a line, so a carriage return stays in the text. Spark drops a byte order
     mark at the start of a file.
     """
-    depth = len([segment for segment in root.path.split("/") if segment])
-    path = _unescaped(f"regexp_replace(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}', '')")
-    name = _unescaped(f"regexp_extract(path, r'{_OBJECT_PART}', 1)")
-    lines = csv_objects(root.spark.read).text((root / folder).path, lineSep="\n")
-    return lines.selectExpr(f"{FILE_ORDER} AS line_id", f"{path} AS path", "value").selectExpr(
-        "line_id", f"concat(regexp_replace(path, r'{_OBJECT_PART}', ''), {name}) AS object_key", "value AS line_text"
+    # These run for every line, which is why they do without patterns.
+    below_root = f"octet_length(substring_index(_metadata.file_path, '/', {root.path.rstrip('/').count('/') + 1})) + 2"
+    path = f"string(substr(binary(_metadata.file_path), {below_root}))"
+    parent = "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)"
+    written_object = _unescaped(f"replace({parent}, '/object=', '/')")
+    return (
+        csv_objects(root.spark.read)
+        .text((root / folder).path, lineSep="\n")
+        .selectExpr(f"{FILE_ORDER} AS line_id", f"{_unescaped(path)} AS path", "value AS line_text")
+        .selectExpr("line_id", f"IF(endswith(path, '.txt'), {written_object}, path) AS object_key", "line_text")
     )
 
 
@@ -55,4 +57,4 @@ def write_lines(lines: DataFrame, folder: Location, *, split: bool) -> None:
 
 
 def _unescaped(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
