@@ -32,6 +32,11 @@ def hostile_dir(tmp_path_factory) -> str:
     return hostile.write_tables(tmp_path_factory.mktemp("hostile"), **hostile.tables())
 
 
+@pytest.fixture(scope="session")
+def acceptable_dir(tmp_path_factory) -> str:
+    return hostile.write_tables(tmp_path_factory.mktemp("acceptable"), **hostile.acceptable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return hostile.write_tables(tmp_path_factory.mktemp("empty"))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +22,8 @@ _CSV_TRAPS = ['A, "B"', '"', '""', '"NA"', "x\\", "two\nlines", "cr\rhere", "\n"
 _ODD_TEXT = ["É clinic", "é CLINIC", "ＡＢ", "😀", " ", " NA", *_CSV_TRAPS, *_MISSING]
 _ODD_COUNTS = ["200.0", " 12 ", "+7", "-3", "0", "-0", "2147483647", "-2147483648", "0000000000012", *_MISSING]
 _BAD_COUNTS = ["2147483648", "1.5", "1e3", "12.", "1,200", "\t5", "5\n", "٣", "too few to report", "Not Available"]
-_ODD_DECIMALS = ["1", "1.00004", "1.00005", "-0.00005", " 0.5 ", "0", "-0.0", "100.00004", "999.99994", *_MISSING]
+_NEAR_TIES = ["1.00004", "1.00005", "-0.00005", "1.00004" + "9" * 15, "100.00004", "999.99994" + "9" * 15]
+_ODD_DECIMALS = ["1", " 0.5 ", "0", "-0.0", *_NEAR_TIES, *_MISSING]
 _BAD_DECIMALS = ["999.99995", "1000", ".5", "1.", "1.02F", "1e0", "Infinity", "12%", "1" * 45]
 _ODD_DATES = ["7/1/2022", "2/29/2020", "2/28/2019", "2/28/2021", "1/1/1900", "12/31/9999", *_MISSING]
 _BAD_DATES = ["2/29/2021", "13/1/2020", "0/1/2020", "12/31/1899", "7/1/22", "2022-07-01", " 7/1/2022", "7/1/2022\n"]
@@ -58,6 +60,30 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     return made
 
 
+def acceptable_tables() -> dict[str, list[dict]]:
+    """The two current files, fit to pass the gate and load, with text and ratios that are hard to carry."""
+    texts = [text for text in _ODD_TEXT if text not in _MISSING]
+    hospitals = [
+        {"line_no": -at, "facility_id": text, "facility_name": text, "state": text, "remarks": text}
+        for at, text in enumerate(texts)
+    ]
+    cells = {
+        "facility_name": "Unlisted",
+        "state": "ZW",
+        "predicted_readmission_rate": "100",
+        "expected_readmission_rate": "0",
+        "number_of_readmissions": "Too Few to Report",
+        "start_date": "7/1/2022",
+        "end_date": "6/30/2025",
+    }
+    grid = product([*texts, "unlisted"], zip(CODES_BY_STANDARD_ID, _NEAR_TIES, strict=True))
+    results = [
+        {"line_no": at, "facility_id": text, "measure_id": measure, "excess_readmission_ratio": ratio.lstrip("-")}
+        for at, (text, (measure, ratio)) in enumerate(grid)
+    ]
+    return {"hospital_info": hospitals, "readmission_results": [cells | row for row in results]}
+
+
 class _Draw(random.Random):
     def mostly(self, usual: object, odd: list, bad: list = (), odds: float = 0.12) -> object:
         chance = self.random()

@@ -52,7 +52,7 @@ def test_short_lines_are_filled_and_long_ones_are_broken(spark, tmp_path, either
     text = f'{HOSPITAL_HEADER}\n01,"A, B"\n\n02{",x" * 10}\n03{",x" * 9}\n'
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": text, "hospitals/notes.md": "not data"})
     rows = sorted(CsvFiles(spark, raw, HOSPITALS).read().collect())
-    assert [row.is_broken for row in rows] == [False, True, False]
+    assert [(row.facility_id, row.is_broken) for row in rows] == [("01", False), (None, True), ("03", False)]
     assert (rows[0].facility_name, rows[0].state) == ("A, B", None)
     assert CsvFiles(spark, raw, HOSPITALS).record_count() == 3
 

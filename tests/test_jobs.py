@@ -248,6 +248,24 @@ def test_the_warehouse_goes_into_a_database_and_its_views_come_out(spark, run, h
     assert samples.read_files(tmp_path / "out") == {"vw_top/part-00000000.csv": "facility_id\n010001\n01014F\n"}
 
 
+@pytest.mark.parametrize(
+    ("command", "needs", "table", "rows"),
+    [
+        ("stream-clean", [], "processed", 2),
+        ("stream-facts", [], "fact_readmission", 1),
+        ("stream-quality", ["processed"], "daily_quality", 2),
+        ("stream-summary", ["warehouse"], "state_summary", 1),
+        ("stream-changes", [], "penalty_changes", 1),
+    ],
+)
+def test_a_stream_command_works_off_its_inbox_and_ends(spark, run, refreshed, tmp_path, command, needs, table, rows):
+    records = [samples.record(1, 1, "1.2"), samples.record(2, 2, "0.8")]
+    hostile.write_table(tmp_path / "inbox/a.parquet", "result_feed", records)
+    folders = {name: refreshed[0] / name for name in needs}
+    assert run(command, inbox=tmp_path / "inbox", target=tmp_path / "live", files_per_batch=1, **folders) == 0
+    assert Snapshot.latest(spark, str(tmp_path / "live")).row_count(table) == rows
+
+
 def test_commands_for_looking_around(run, refreshed, small_dir, tmp_path, capsys):
     def shown(*words: str, exit_code: int = 0, **options: object) -> str:
         assert run(*words, **options) == exit_code

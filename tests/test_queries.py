@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of, select
+from tests.compare import assert_matches_sql, rows_of, run_sql, select
 from wardline.catalog import all_queries, cross_check_sql
+from wardline.jobs.load import load_warehouse
 
 with_sql = pytest.mark.parametrize(
     "query", [pytest.param(query, id=name) for name, query in all_queries().items() if cross_check_sql(query)]
@@ -26,6 +27,17 @@ def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, cross_check_sql(query))
 
 
+@with_sql
+def test_the_hostile_tables_give_every_query_something_to_find(hostile_dir, query):
+    assert run_sql(hostile_dir, cross_check_sql(query)).fetchall()
+
+
+def test_awkward_but_valid_files_are_published(spark, acceptable_dir):
+    report = load_warehouse(spark, acceptable_dir)
+    assert report.first().published
+    assert_matches_sql(report, acceptable_dir, cross_check_sql(load_warehouse))
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in all_queries().values())
 

@@ -17,7 +17,6 @@ from wardline.operators import profiling
 from wardline.operators.scratch import checkpoint
 from wardline.plans.landing import layout_report
 from wardline.session import start_session
-from wardline.sources.csv_export import RECORDS_PER_FILE
 from wardline.sources.csv_files import CsvFiles, UnreadableInput
 from wardline.sources.csv_lines import as_records
 from wardline.sources.database import URL_SETTING, Database
@@ -60,7 +59,7 @@ _OPTIONS = {
     "views": {"type": Path, "help": "local folder of further views, one SELECT per <name>.sql"},
     "stages": {"nargs": "+", "choices": refresh.STAGES, "default": refresh.STAGES, "help": "run only these"},
     "lenient": {"action": "store_true", "help": "write the outputs even if cells are malformed"},
-    "records-per-file": {"type": positive_integer, "default": RECORDS_PER_FILE, "help": "size of each CSV file"},
+    "records-per-file": {"type": positive_integer, "help": "size of each CSV file"},
     "connections": {"type": positive_integer, "default": Database.connections, "help": "most connections at once"},
     "with-views": {"action": "store_true", "help": "also store the rows of every view, as a table"},
     "split-by": {"help": "integer column by which to read in parallel those views that have it"},

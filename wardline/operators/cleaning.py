@@ -70,4 +70,9 @@ def keep(rows: DataFrame, condition: str) -> DataFrame:
 def _unrounded(field: Field) -> str:
     if field.kind is not Kind.DECIMAL:
         return field.name
-    return f"IF({field.name} IS NULL, NULL, double({raw_name(field.name)})) AS {field.name}"
+    cell, value = raw_name(field.name), f"double({raw_name(field.name)})"
+    # The double nearest to 1.00004999999999999999 is 1.00005. Its neighbour still rounds as the text does.
+    rounds_wrongly = f"octet_length({cell}) > 15 AND NOT try_cast({value} AS {field.kind.value}) <=> {field.name}"
+    return f"""CASE
+        WHEN {field.name} IS NULL THEN NULL WHEN {rounds_wrongly} THEN {value} * {1 - 2**-52!r}D ELSE {value}
+    END AS {field.name}"""

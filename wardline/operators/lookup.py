@@ -9,7 +9,7 @@ from wardline.functions.sql import identifier, named
 from wardline.operators.frames import small_frame
 from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys, key_hash
-from wardline.session import size_setting
+from wardline.session import shuffle_partitions, size_setting
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _BYTES_PER_CELL = 8
@@ -56,7 +56,10 @@ def flag_members(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Dat
 
 
 def _salted(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
-    widths = small_frame(rows.sparkSession, hot.tasks_by_hash.items(), "_hash bigint, _tasks int")
+    # Salts are hashed onto the shuffle partitions, so a few for each partition is all that helps.
+    most = 4 * shuffle_partitions(rows.sparkSession)
+    salts = [(key, min(tasks, most)) for key, tasks in hot.tasks_by_hash.items()]
+    widths = small_frame(rows.sparkSession, salts, "_hash bigint, _tasks int")
     return (
         rows.withColumn("_hash", F.expr(key_hash(hot.columns)))
         .join(F.broadcast(widths), "_hash", "left")

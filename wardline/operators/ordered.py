@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.operators.picks import Order
 from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys
+from wardline.session import shuffle_partitions
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -79,7 +80,7 @@ def _scan(rows: DataFrame, keys: Sequence[str], order: Order, fold: str, value:
 
 def _cut(rows: DataFrame, order: Order, tasks: int) -> DataFrame:
     """Add `_slice`, which never falls along `order`, and give each slice a task of its own."""
-    count = max(2, min(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    count = max(2, min(tasks, shuffle_partitions(rows.sparkSession)))
     sliced = rows.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id())
     return sliced.repartitionById(count, "_slice")
 

@@ -39,3 +39,8 @@ def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as "128m" or "-1" in bytes."""
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most tasks that a shuffle is spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

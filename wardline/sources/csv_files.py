@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.functions.csv_text import split_record
-from wardline.functions.sql import identifier, literal
+from wardline.functions.sql import identifier, literal, named
 from wardline.layouts import Layout
 from wardline.sources.csv_lines import CsvLines, as_records, column_names
 from wardline.sources.files import Location
@@ -35,7 +35,8 @@ class CsvFiles:
         """One row per record: `line_no`, the layout's columns, any other columns, and `is_broken`.
 
         `line_no` is the files' own column of that name or else a value that sorts in file order.
-        `is_broken` marks a record whose fields cannot be told apart or outnumber its header's.
+        `is_broken` marks a record whose fields cannot be told apart or outnumber its header's. Its
+        cells are null.
         """
         rows = self._read_whole_files() if self._is_small_and_alike else self._read_by_lines()
         declared = self._layout.columns
@@ -81,11 +82,10 @@ class CsvFiles:
         fields = split_record(rf"regexp_replace({_UNEVEN_RECORD}, r'^[\r\n]+|[\r\n]+\z', '')")
         schema = StructType([StructField(name, StringType()) for name in (*headers, _UNEVEN_RECORD)])
         rows = self._reader().schema(schema).csv(self._folder.path, columnNameOfCorruptRecord=_UNEVEN_RECORD)
-        return rows.selectExpr(
-            f"{FILE_ORDER} AS line_id",
-            *(f"{identifier(header)} AS {identifier(name)}" for header, name in self._names(headers).items()),
-            f"{_UNEVEN_RECORD} IS NOT NULL AND coalesce(array_size({fields}) > {len(headers)}, true) AS is_broken",
-        )
+        is_broken = f"{_UNEVEN_RECORD} IS NOT NULL AND coalesce(array_size({fields}) > {len(headers)}, true)"
+        cells = {name: f"IF(_broken, NULL, {identifier(header)})" for header, name in self._names(headers).items()}
+        marked = rows.selectExpr("*", f"{FILE_ORDER} AS _order", f"{is_broken} AS _broken")
+        return marked.select(*named(line_id="_order", **cells, is_broken="_broken"))
 
     def _read_by_lines(self) -> DataFrame:
         files = CsvLines(self._records())
