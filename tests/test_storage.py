@@ -81,12 +81,12 @@ def test_staged_outputs_replace_all_or_none(spark, tmp_path):
     before = {"a/old.txt": "1", "b/old.txt": "2", "other/kept.txt": "3"}
     write_files(tmp_path, before)
     with pytest.raises(Exception, match="does not exist"), StagedOutputs(spark, str(tmp_path)) as staged:
-        (staged / "a/new.txt").create_text("4")
+        (staged / "a/new.txt").create(b"4")
         staged.publish("a", "b")
     assert read_files(tmp_path) == before
 
     with StagedOutputs(spark, str(tmp_path)) as staged:
-        (staged / "a/new.txt").create_text("5")
+        (staged / "a/new.txt").create(b"5")
         staged.publish("a")
     assert read_files(tmp_path) == {"a/new.txt": "5", "b/old.txt": "2", "other/kept.txt": "3"}
     assert [path.read_text() for path in tmp_path.glob("_replaced/*/a/old.txt")] == ["1"]

@@ -2,7 +2,8 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
 pass every node joins the neighbour, or itself, that hashes lowest, and the graph shrinks by a
-constant factor. So a chain of n nodes takes about log n passes, each smaller than the last.
+constant factor. So a chain of n nodes takes about log n passes, each smaller than the last. One
+hash serves a few passes in a row, which finishes stars and cliques of any size at once.
 """
 
 from itertools import count
@@ -13,6 +14,8 @@ from wardline.functions.sql import named
 from wardline.operators.lookup import Lookup
 from wardline.operators.scratch import written
 
+_PASSES_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges (`node`, `other`), leaving out those linked only to themselves.
@@ -21,10 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = written(_distinct_edges(edges))
     passes: list[Lookup] = []
-    for seed in count():
+    for done in count():
         if edges.isEmpty():
             break
-        passes.append(Lookup(_choose_leaders(edges, seed), ["node"]))
+        passes.append(Lookup(_choose_leaders(edges, done // _PASSES_PER_HASH), ["node"]))
         edges = written(_contract(edges, passes[-1]))
     if not passes:
         return edges.selectExpr("node", "other AS component")

@@ -13,6 +13,9 @@ from wardline.session import shuffle_partitions, size_setting
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _BYTES_PER_CELL = 8
+# The source partition is a salt that a retried task repeats and that separates exact copies.
+_ONE_SALT = "pmod(spark_partition_id(), _tasks)"
+_EVERY_SALT = "explode(sequence(0, _tasks - 1))"
 
 
 class Lookup:
@@ -38,9 +41,7 @@ class Lookup:
         hot = find_hot_keys(rows, self.keys)
         if not hot:
             return _join(rows, self.table, self.keys, how)
-        # The source partition is a salt that a retried task repeats and that separates exact copies.
-        spread = _salted(rows, hot, "pmod(spark_partition_id(), _tasks)")
-        copies = _salted(self.table, hot, "explode(sequence(0, _tasks - 1))")
+        spread, copies = _salted(rows, hot, _ONE_SALT), _salted(self.table, hot, _EVERY_SALT)
         return _join(spread, copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
@@ -49,6 +50,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).onto(rows, how)
 
 
+def fetch(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join a table too heavy to store or broadcast, shuffling it once and salting the hot keys of `rows`.
+
+    Rows of the table that share a key must be copies, and count once. A null key matches nothing.
+    """
+    if hot := find_hot_keys(rows, keys):
+        rows, table, keys = _salted(rows, hot, _ONE_SALT), _salted(table, hot, _EVERY_SALT), [*keys, "_salt"]
+    return rows.join(table.dropDuplicates(list(keys)), list(keys)).drop("_salt")
+
+
 def flag_members(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
     """Say in `flag` whether each row's key occurs in `others`. Never multiplies rows."""
     members = others.select(key).distinct().withColumn(flag, F.lit(True))

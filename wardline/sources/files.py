@@ -35,18 +35,19 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def read_text(self) -> str:
+    def read(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a small file that must not exist yet."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

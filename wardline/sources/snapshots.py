@@ -60,7 +60,7 @@ class Snapshot:
         manifests = [name for name in (folder / "manifests").names() if name.endswith(".json")]
         if not manifests:
             return Snapshot(folder, 0, {}, [], {})
-        manifest = json.loads((folder / f"manifests/{manifests[-1]}").read_text())
+        manifest = json.loads((folder / f"manifests/{manifests[-1]}").read())
         schemas = {table: StructType.fromJson(schema) for table, schema in manifest["schemas"].items()}
         parts = [Part(**part) for part in manifest["parts"]]
         return Snapshot(folder, manifest["version"], schemas, parts, manifest["properties"])
@@ -139,7 +139,7 @@ class Draft(Snapshot):
             "parts": [asdict(part) for part in self.parts],
         }
         pending = self._folder / "_manifest"
-        pending.create_text(json.dumps(manifest))
+        pending.create(json.dumps(manifest).encode())
         pending.move_to(self.root / f"manifests/{self.version:012}.json")
         return Snapshot(self.root, self.version, self.schemas, self.parts, self.properties)
 
