@@ -11,7 +11,10 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.session import changed_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 
 
@@ -25,9 +28,11 @@ def written(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, whose real size replaces the planner's estimate.
 
     Loops with joins need this: a checkpoint keeps the estimate, which is multiplied at every pass.
+    The shuffle files that led to the result are released at once, so a chain of steps does not pile them up.
     """
     folder = work_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    with changed_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,7 +1,8 @@
 """The Spark session that the command line and the tests run in, and its settings."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,17 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
     )
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the whole session until the block ends."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as "128m" or "-1" in bytes."""
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
