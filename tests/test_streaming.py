@@ -12,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests import hostile
 from tests.compare import rows_of
-from tests.samples import raw_hospitals, record
+from tests.metering import metered
+from tests.samples import frame, raw_hospitals, record
 from wardline.operators.frames import small_frame
 from wardline.sources.snapshots import Snapshot
 from wardline.streaming.changes import update_penalty_changes
 from wardline.streaming.cleaning import destinations, update_cleaned
+from wardline.streaming.deltas import current_rows
 from wardline.streaming.facts import update_facts
 from wardline.streaming.feed import follow_feed
 from wardline.streaming.quality import daily_quality_updater
@@ -54,16 +56,31 @@ def test_a_record_is_written_once_however_late_its_copy_comes(deliver):
     assert seen.read("quarantine").first().excess_readmission_ratio == "junk"
 
 
-def test_an_older_or_unloadable_version_never_replaces_a_fact(deliver, configure):
-    configure({"spark.wardline.buckets": 64})
-    first = deliver(update_facts, record(1, 3, "1.3"), record(2, 1, "0.7", facility_id="070002"), record(9, 9, "junk"))
-    configure({"spark.wardline.buckets": 5})
+def test_an_older_or_unloadable_version_never_replaces_a_fact(deliver):
+    deliver(update_facts, record(1, 3, "1.3"), record(2, 1, "0.7", facility_id="070002"), record(9, 9, "junk"))
     seen = deliver(update_facts, record(3, 2, "0.2"), record(4, None, "0.4"), record(9, 9, "junk"))
-    assert rows_of(seen.read("fact_readmission").select("record_id")) == [(1,), (2,)]
+    assert rows_of(current_rows(seen, "fact_readmission").select("record_id")) == [(1,), (2,)]
     assert rows_of(seen.read("rejected_results").select("record_id")) == [(9,)]
-    assert len([part for part in seen.parts if part in first.parts and part.table == "fact_readmission"]) == 1
-    seen = deliver(update_facts, record(5, 3, "N/A"))
-    assert rows_of(seen.read("fact_readmission").select("record_id", "is_reported")) == [(2, True), (5, False)]
+    for late in (record(5, 3, "N/A"), record(6, 1, "0.6"), record(7, 2, "0.7")):
+        seen = deliver(update_facts, late)
+        facts = current_rows(seen, "fact_readmission")
+        assert rows_of(facts.select("record_id", "is_reported")) == [(2, True), (5, False)]
+    assert seen.row_count("fact_readmission") == 3, "merging the first four parts drops their superseded rows"
+
+
+@pytest.mark.parametrize("job", ["facts", "summary", "changes"])
+def test_a_small_batch_over_many_facilities_writes_and_shuffles_little(spark, tmp_path, job):
+    facilities = small_frame(spark, [("0", "AL")], "facility_id string, state string")
+    update = {"facts": update_facts, "changes": update_penalty_changes}.get(job) or state_summary_updater(facilities)
+    draft = Snapshot.latest(spark, str(tmp_path)).draft()
+    template = frame(spark, "result_feed", [record(0, 1, "0.9")]).drop("record_id", "facility_id")
+    many = template.selectExpr("*", "explode(sequence(0L, 19999L)) AS record_id")
+    update(draft, many.selectExpr("*", "string(record_id) AS facility_id"))
+    batch = frame(spark, "result_feed", [record(20_000 + at, 2, "1.2", facility_id=str(300 * at)) for at in range(64)])
+    draft = draft.commit().draft()
+    with metered(spark) as used:
+        update(draft, batch)
+    assert 64 <= used.rows_written <= 2 * 64 and used.rows_shuffled < 20 * 64
 
 
 def test_a_batch_counts_once_whether_it_failed_before_or_after_its_commit(spark, deliver, tmp_path):
@@ -107,7 +124,7 @@ def test_a_correction_withdraws_the_old_contribution(spark, deliver):
 
 def test_a_late_record_adds_and_withdraws_penalty_changes(deliver):
     def changes(*records: dict) -> list[tuple]:
-        stored = deliver(update_penalty_changes, *records).read("penalty_changes")
+        stored = current_rows(deliver(update_penalty_changes, *records), "penalty_changes")
         return rows_of(stored.select("record_id", "old_ratio", "change_type"))
 
     other = {"measure_id": "READM-30-PN-HRRP"}

@@ -7,9 +7,10 @@ or killed. One writer at a time is expected; a second one fails when it comes to
 """
 
 import json
+import math
 import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -21,8 +22,9 @@ from wardline.functions.sql import named
 from wardline.operators.frames import small_frame
 from wardline.sources.files import Location, RunFolder
 
+MANIFESTS = "manifests"
 UNPARTITIONED = "all"
-_MOST_PARTS_PER_PARTITION = 16
+_PARTS_PER_MERGE = 4
 
 
 class NothingPublished(Exception):
@@ -57,10 +59,15 @@ class Snapshot:
     def latest(spark: SparkSession, root: str) -> "Snapshot":
         """What a reader sees now."""
         folder = Location(spark, root)
-        manifests = [name for name in (folder / "manifests").names() if name.endswith(".json")]
+        manifests = [name for name in (folder / MANIFESTS).names() if name.endswith(".json")]
         if not manifests:
             return Snapshot(folder, 0, {}, [], {})
-        manifest = json.loads((folder / f"manifests/{manifests[-1]}").read())
+        return Snapshot.of_manifest(folder, f"{MANIFESTS}/{manifests[-1]}")
+
+    @staticmethod
+    def of_manifest(folder: Location, key: str) -> "Snapshot":
+        """The version that one of the folder's manifests describes."""
+        manifest = json.loads((folder / key).read())
         schemas = {table: StructType.fromJson(schema) for table, schema in manifest["schemas"].items()}
         parts = [Part(**part) for part in manifest["parts"]]
         return Snapshot(folder, manifest["version"], schemas, parts, manifest["properties"])
@@ -103,7 +110,7 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else does.
 
-    `partition_by` is an expression whose text is safe in a path, such as a date or a bucket number.
+    `partition_by` is an expression whose text is safe in a path, such as a date.
     Different tables may be written from different threads.
     """
 
@@ -118,16 +125,20 @@ class Draft(Snapshot):
         """Put `rows` in place of the whole table, or of the partitions in `only`."""
         self._swap(self._parts_of(table, only), self._write(table, rows, partition_by))
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows. A partition that has gathered many parts has its smaller ones merged on the way."""
-        by_partition: dict[str, list[Part]] = {}
-        for part in sorted(self._parts_of(table), key=lambda part: part.rows):
-            by_partition.setdefault(part.partition, []).append(part)
-        crowded = [parts for parts in by_partition.values() if len(parts) >= _MOST_PARTS_PER_PARTITION]
-        small = [part for parts in crowded for part in parts[: len(parts) // 2]]
-        if small:
-            rows = rows.unionByName(self._read_parts(table, small))
-        self._swap(small, self._write(table, rows, partition_by))
+    def append(self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to an unpartitioned table.
+
+        Where several parts have about the same size they are merged, through `compact` if given. So
+        a table has few parts, and a row is rewritten only each time that its part grows several times over.
+        """
+        tiers: dict[int, list[Part]] = {}
+        for part in self._parts_of(table):
+            tiers.setdefault(int(math.log(part.rows, _PARTS_PER_MERGE)), []).append(part)
+        for parts in tiers.values():
+            if len(parts) >= _PARTS_PER_MERGE:
+                merged = self._read_parts(table, parts)
+                self._swap(parts, self._write(table, compact(merged) if compact else merged, None))
+        self._swap([], self._write(table, rows, None))
 
     def commit(self, **properties: Any) -> Snapshot:
         """Make this version the one that readers see."""
@@ -140,7 +151,7 @@ class Draft(Snapshot):
         }
         pending = self._folder / "_manifest"
         pending.create(json.dumps(manifest).encode())
-        pending.move_to(self.root / f"manifests/{self.version:012}.json")
+        pending.move_to(self.root / f"{MANIFESTS}/{self.version:012}.json")
         return Snapshot(self.root, self.version, self.schemas, self.parts, self.properties)
 
     def discard(self) -> None:

@@ -2,58 +2,51 @@
 
 from pyspark.sql import DataFrame
 
-from wardline.operators.lookup import Lookup
+from wardline.operators.frames import stack
+from wardline.operators.lookup import lookup
 from wardline.operators.ordered import last_before
 from wardline.operators.parallel import in_parallel
-from wardline.operators.skew import HotKeys, find_hot_keys
-from wardline.plans.cleaning import loadable_results, typed_results
+from wardline.operators.scratch import checkpoint
+from wardline.plans.cleaning import loadable_results
 from wardline.plans.history import KEY_AND_RATIO, penalty_change
 from wardline.plans.rules import FACT_KEY
 from wardline.sources.snapshots import Draft
-from wardline.streaming.buckets import Buckets
-from wardline.streaming.feed import new_records
+from wardline.streaming.deltas import WITHDRAWN, WRITTEN_IN, append_versions
+from wardline.streaming.feed import new_records, stored_like
 
 PENALTY_CHANGES = "penalty_changes"
 _VERSIONS = "ratio_versions"
 
 
 def update_penalty_changes(draft: Draft, batch: DataFrame) -> None:
-    """Add the batch's records to their fact keys' versions, and work out those keys' changes again.
+    """Put the batch's new records in their place among their fact keys' versions, and note what that changes.
 
-    A late record takes its place among the versions, so it can add a change or withdraw one.
+    Only a new record, and the one just after it, can gain or lose a change. So a batch writes at
+    most two rows per record. Read the table with `current_rows`.
     """
-    buckets = Buckets.of(draft)
     arriving = loadable_results(batch).select("record_id", "issued_at", *KEY_AND_RATIO)
-    keys, touched, _ = in_parallel(
+    new = checkpoint(new_records(arriving, draft, _VERSIONS, batch))
+    stored = lookup(stored_like(draft, _VERSIONS, new), new.select(*FACT_KEY).distinct(), FACT_KEY, "inner")
+    versions = stack([stored.selectExpr("*", "false AS is_new"), new.selectExpr("*", "true AS is_new")])
+    changes = _revised_crossings(versions).selectExpr("*", f"{draft.version}L AS {WRITTEN_IN}")
+    in_parallel(
         draft.root.spark,
-        lambda: Lookup(typed_results(batch).selectExpr(*FACT_KEY, "true AS in_batch").distinct(), FACT_KEY),
-        lambda: buckets.touched_by(batch),
-        lambda: draft.append(_VERSIONS, buckets.gather(new_records(arriving, draft, _VERSIONS, batch)), buckets.number),
+        lambda: draft.append(_VERSIONS, new),
+        lambda: append_versions(draft, PENALTY_CHANGES, changes, ["record_id"], WRITTEN_IN),
     )
-    versions = draft.read(_VERSIONS, touched)
-    hot = find_hot_keys(versions, FACT_KEY)
-    if PENALTY_CHANGES in draft and keys.fits_broadcast:
-        standing = keys.onto(draft.read(PENALTY_CHANGES, touched)).where("in_batch IS NULL").drop("in_batch")
-        changes = standing.unionByName(threshold_crossings(keys.onto(versions, "inner"), hot))
-    else:
-        # Picking out this many keys would shuffle every version, which is all that redoing them costs.
-        changes = threshold_crossings(versions, hot)
-    draft.replace(PENALTY_CHANGES, buckets.gather(changes), buckets.number, only=touched)
-
-
-def threshold_crossings(records: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Of distinct records, those penalized while their key's previous one is not, or the reverse."""
-    previous = "struct(excess_readmission_ratio)"
-    ordered = last_before(records, FACT_KEY, ["issued_at", "record_id"], previous, "previous", hot)
-    return (
-        ordered.where("previous IS NOT NULL")
-        .selectExpr(
-            "record_id",
-            *FACT_KEY,
-            "issued_at",
-            "previous.excess_readmission_ratio AS old_ratio",
-            "excess_readmission_ratio AS new_ratio",
-        )
-        .selectExpr("*", f"{penalty_change('old_ratio', 'new_ratio')} AS change_type")
-        .where("change_type IS NOT NULL")
+
+
+def _revised_crossings(versions: DataFrame) -> DataFrame:
+    """The new records that cross the threshold, and every older one whose predecessor is new."""
+    previous = "struct(excess_readmission_ratio, is_new)"
+    ordered = last_before(versions, FACT_KEY, ["issued_at", "record_id"], previous, "previous")
+    change_type = penalty_change("previous.excess_readmission_ratio", "excess_readmission_ratio")
+    return ordered.where(f"previous IS NOT NULL AND IF(is_new, {change_type} IS NOT NULL, previous.is_new)").selectExpr(
+        "record_id",
+        *FACT_KEY,
+        "issued_at",
+        "previous.excess_readmission_ratio AS old_ratio",
+        "excess_readmission_ratio AS new_ratio",
+        f"{change_type} AS change_type",
+        f"{change_type} IS NULL AS {WITHDRAWN}",
     )

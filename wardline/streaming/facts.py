@@ -1,48 +1,25 @@
 """Keep a fact table current. A late, older version never overwrites a newer one."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from wardline.operators.parallel import in_parallel
-from wardline.operators.picks import last_per_key
 from wardline.plans.history import latest_records
 from wardline.plans.rules import FACT_KEY, VERSION
 from wardline.plans.star import FACT_READMISSION
 from wardline.plans.triage import REJECTED_RESULTS, triage_results
 from wardline.sources.snapshots import Draft
-from wardline.streaming.buckets import Buckets
-from wardline.streaming.feed import new_records, stored_like
-
-
-class Rewritten(NamedTuple):
-    """The rows of the buckets that a batch touched, as they were and as they are now."""
-
-    before: DataFrame
-    after: DataFrame
+from wardline.streaming.deltas import append_versions
+from wardline.streaming.feed import new_records
 
 
 def update_facts(draft: Draft, batch: DataFrame) -> None:
-    """Merge the batch's loadable records into `fact_readmission`, and set the others aside."""
+    """Add the batch's latest loadable record of each key to `fact_readmission`, and set the unloadable ones aside.
+
+    The stored facts are not read. Read the table with `current_rows`.
+    """
     loadable, rejected = triage_results(batch)
     in_parallel(
         draft.root.spark,
-        lambda: merge_latest(draft, FACT_READMISSION, latest_records(loadable), batch),
+        lambda: append_versions(draft, FACT_READMISSION, latest_records(loadable), FACT_KEY, VERSION),
         lambda: draft.append(REJECTED_RESULTS, new_records(rejected, draft, REJECTED_RESULTS, batch)),
     )
-
-
-def merge_latest(draft: Draft, table: str, arriving: DataFrame, batch: DataFrame) -> Rewritten:
-    """Leave in a bucketed table the later of each fact key's stored and arriving version.
-
-    `arriving` is the batch reduced to one row per key, so a looping sender weighs on no bucket.
-    The stored rows are shuffled once, by bucket, for both the merge and the write.
-    """
-    buckets = Buckets.of(draft)
-    touched = buckets.touched_by(batch)
-    before = stored_like(draft, table, arriving, touched)
-    candidates = before.unionByName(arriving)
-    placed = candidates.selectExpr("*", f"{buckets.number} AS bucket").repartitionById(buckets.count, "bucket")
-    latest = last_per_key(placed, ["bucket", *FACT_KEY], VERSION).drop("bucket")
-    draft.replace(table, latest, buckets.number, only=touched)
-    return Rewritten(before, draft.read(table, touched))

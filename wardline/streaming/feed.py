@@ -74,6 +74,6 @@ def new_records(rows: DataFrame, snapshot: Snapshot, table: str, batch: DataFram
     return rows.distinct().join(known_records(snapshot, table, batch), "record_id", "left_anti")
 
 
-def stored_like(snapshot: Snapshot, table: str, like: DataFrame, partitions: set[str] | None = None) -> DataFrame:
+def stored_like(snapshot: Snapshot, table: str, like: DataFrame) -> DataFrame:
     """A table's stored rows; before the first batch, an empty frame with the columns of `like`."""
-    return snapshot.read(table, partitions) if table in snapshot else like.limit(0)
+    return snapshot.read(table) if table in snapshot else like.limit(0)

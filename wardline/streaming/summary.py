@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 
 from wardline.functions.sql import named
 from wardline.operators.frames import stack
+from wardline.operators.lookup import Lookup, lookup
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import loadable_results
 from wardline.plans.history import KEY_AND_RATIO, latest_records
+from wardline.plans.rules import FACT_KEY, VERSION
 from wardline.plans.tallies import AVG_EXCESS_RATIO, PENALTY_RATE, tally
 from wardline.sources.snapshots import Draft, Snapshot
-from wardline.streaming.facts import merge_latest
-from wardline.streaming.feed import Update
+from wardline.streaming.deltas import append_versions
+from wardline.streaming.feed import Update, stored_like
 
 STATE_SUMMARY = "state_summary"
 _LATEST = "latest_ratios"
@@ -20,16 +22,17 @@ _COUNTS = ("facilities_with_results", "reported_results", "penalized_results")
 def state_summary_updater(facilities: DataFrame) -> Update:
     """An update that applies each batch to `state_summary`, given the facility dimension.
 
-    What the touched buckets contributed before the batch is withdrawn, and what they contribute
-    now is added. A facility lies in one bucket, so even the distinct facilities add up.
+    What the batch's facilities contributed to their windows before is withdrawn, and what they
+    contribute now is added, so even the distinct facilities add up. Other facts are not touched.
     """
-    states = checkpoint(facilities.select("facility_id", "state"))
+    states = Lookup(facilities.select("facility_id", "state"), ["facility_id"])
 
     def update(draft: Draft, batch: DataFrame) -> None:
         # The state is stored with each row, so that a row is withdrawn from the state it was added to.
-        arriving = latest_records(loadable_results(batch), KEY_AND_RATIO).join(states, "facility_id", "left")
-        before, after = merge_latest(draft, _LATEST, arriving, batch)
-        signed = stack([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
+        arriving = states.onto(checkpoint(latest_records(loadable_results(batch), KEY_AND_RATIO)))
+        facts = checkpoint(_before_and_after(draft, arriving))
+        append_versions(draft, _LATEST, facts.where("NOT before <=> after").select("after.*"), FACT_KEY, VERSION)
+        signed = facts.selectExpr("stack(2, before, -1, after, 1) AS (fact, sign)").select("fact.*", "sign")
         reported = signed.where("excess_readmission_ratio IS NOT NULL")
         per_facility = tally(reported, "state", "start_date", "facility_id", "sign")
         terms = [per_facility.selectExpr("*", "1L AS facilities_with_results")]
@@ -47,6 +50,16 @@ def state_summary_updater(facilities: DataFrame) -> Update:
     return update
 
 
+def _before_and_after(draft: Draft, arriving: DataFrame) -> DataFrame:
+    """Each fact of the arriving facilities and windows: its stored version, if any, and its latest."""
+    touched = ["facility_id", "start_date"]
+    stored = lookup(stored_like(draft, _LATEST, arriving), arriving.select(*touched).distinct(), touched, "inner")
+    fact = f"struct({', '.join(arriving.columns)})"
+    versions = stack([stored.selectExpr("*", "true AS is_stored"), arriving.selectExpr("*", "false AS is_stored")])
+    picks = named(before=f"max_by({fact}, {VERSION}) FILTER (WHERE is_stored)", after=f"max_by({fact}, struct({VERSION}, is_stored))")
+    return versions.groupBy(*FACT_KEY).agg(*picks).select("before", "after")
+
+
 def live_state_summary(snapshot: Snapshot) -> DataFrame:
     """Facilities, results, mean ratio and penalty rate per state and window, as of the last batch."""
     return snapshot.read(STATE_SUMMARY).drop("ratio_sum")
