@@ -13,15 +13,18 @@ from wardline.layouts import DATA_SETS, Layout
 from wardline.operators.frames import small_frame, stack
 from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import checkpoint, work_folder
+from wardline.sources.copying import copy_files
 from wardline.sources.csv_lines import belongs_to
+from wardline.sources.csv_records import as_records
 from wardline.sources.files import Location
-from wardline.sources.lines import fits_a_task, read_lines, write_lines
+from wardline.sources.lines import TextObjects, write_lines
 from wardline.sources.staging import StagedOutputs
-from wardline.sources.tables import SCHEMAS, RawTables
+from wardline.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
 
 _REPORT = "data_set string, object_key string, line_count bigint, byte_count bigint, status string"
+_DATA_SET = "CASE " + " ".join(f"WHEN {belongs_to(each)} THEN {literal(each.name)}" for each in DATA_SETS) + " END"
 
 
 @dataclass(frozen=True)
@@ -37,47 +40,56 @@ class Extracted:
 
 
 def extract(spark: SparkSession, bucket: str, raw_folder: str) -> Extracted:
-    """Copy the `.csv` files under `<bucket>/raw/<data set>/` to `<raw_folder>/<data set>/`."""
-    return fetch(bucket_lines(spark, bucket), raw_folder, keep_small_whole=True)
+    """Copy every `.csv` file under `<bucket>/raw/<data set>/` to the same name under `<raw_folder>/<data set>/`.
 
-
-def bucket_lines(spark: SparkSession, bucket: str) -> DataFrame:
-    """The lines of the CSV objects under both data sets' prefixes."""
+    The copies are exact, and replace the data set's earlier ones once all have their source's size.
+    """
     root = Location(spark, bucket)
-    found = [read_lines(root, layout.prefix) for layout in DATA_SETS if (root / layout.prefix).exists()]
-    return stack(found) if found else small_frame(spark, [], SCHEMAS["landing_lines"])
+    found = {layout: [file for file in root.files(layout.prefix) if file.key.endswith(".csv")] for layout in DATA_SETS}
+    files = sorted((file for own in found.values() for file in own), key=lambda file: -file.size)
+    with StagedOutputs(spark, raw_folder) as staged:
+        source, target = root.path.rstrip("/"), (staged / "").path
+        copies = [(file.key, f"{source}/{file.key}", f"{target}/{file.key.removeprefix('raw/')}") for file in files]
+        copied = copy_files(spark, copies)
+        if (stored := copied.selectExpr("sum(byte_count)").first()[0] or 0) != sum(file.size for file in files):
+            raise OSError(f"copied {stored:,} bytes, which is not what {root.path} held when it was listed")
+        present = [layout.name for layout in DATA_SETS if found[layout]]
+        staged.publish(*present)
+    return _outcome(copied.withColumnRenamed("name", "object_key"), present)
 
 
-def fetch(lines: DataFrame, raw_folder: str, *, keep_small_whole: bool = False) -> Extracted:
-    """Write each data set's objects from a bucket's lines, in place of the earlier copies.
+def bucket_records(spark: SparkSession, bucket: str) -> DataFrame:
+    """The records of the CSV objects under both data sets' prefixes, as a table of lines."""
+    return as_records(TextObjects(Location(spark, bucket), [layout.prefix for layout in DATA_SETS]).lines)
 
-    Objects are cut into parts so that all tasks get the same share. With `keep_small_whole`, a data
-    set whose objects each fit a task is not cut, which makes it quicker to read.
-    """
+
+def fetch(lines: DataFrame, raw_folder: str) -> Extracted:
+    """Write each data set's objects from a bucket that is given as a table of lines, in place of the earlier copies."""
     spark = lines.sparkSession
-    data_set = " ".join(f"WHEN {belongs_to(layout)} THEN {literal(layout.name)}" for layout in DATA_SETS)
     objects = checkpoint(
         lines.where(" OR ".join(map(belongs_to, DATA_SETS)))
         .groupBy("object_key")
         .agg(*named(line_count="count(*)", byte_count="sum(octet_length(line_text) + 1L)"))
-        .selectExpr(f"CASE {data_set} END AS data_set", "*", "'fetched' AS status")
     )
-    largest = dict(objects.groupBy("data_set").max("byte_count").collect())
+    present = objects.selectExpr(f"sort_array(collect_set({_DATA_SET}))").first()[0]
 
     def copy(layout: Layout, folder: Location) -> None:
         name = F.expr(f"substr(object_key, {len(layout.prefix) + 1})")
-        whole = keep_small_whole and fits_a_task(spark, largest[layout.name])
-        write_lines(lines.where(belongs_to(layout)).withColumn("object_key", name), folder, split=not whole)
+        write_lines(lines.where(belongs_to(layout)).withColumn("object_key", name), folder)
 
     with StagedOutputs(spark, raw_folder) as staged:
-        in_parallel(spark, *(partial(copy, each, staged / each.name) for each in DATA_SETS if each.name in largest))
-        staged.publish(*sorted(largest))
+        in_parallel(spark, *(partial(copy, each, staged / each.name) for each in DATA_SETS if each.name in present))
+        staged.publish(*present)
+    return _outcome(objects, present)
+
 
-    missing = [layout.name for layout in DATA_SETS if layout.name not in largest]
+def _outcome(objects: DataFrame, present: list[str]) -> Extracted:
+    missing = [layout.name for layout in DATA_SETS if layout.name not in present]
     if missing:
         log.error("extract failed: the bucket has no files of %s", " or ".join(missing))
-    absences = small_frame(spark, [(name, None, 0, 0, "missing") for name in missing], _REPORT)
-    return Extracted(objects.unionByName(absences), missing)
+    absences = small_frame(objects.sparkSession, [(name, None, 0, 0, "missing") for name in missing], _REPORT)
+    fetched = objects.selectExpr(f"{_DATA_SET} AS data_set", "*", "'fetched' AS status")
+    return Extracted(fetched.unionByName(absences), missing)
 
 
 @query

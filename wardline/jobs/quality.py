@@ -2,16 +2,20 @@
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardline.functions.sql import literal, named
-from wardline.jobs.transform import Processed, read_processed, read_raw
-from wardline.layouts import TOO_FEW_TO_REPORT
+from wardline.jobs.transform import Processed, read_processed
+from wardline.layouts import HOSPITALS, RESULTS, TOO_FEW_TO_REPORT
 from wardline.operators.frames import small_frame, stack
+from wardline.operators.parallel import in_parallel
 from wardline.plans.rules import breaks, rate_out_of_range
+from wardline.sources.csv_files import CsvFiles
 
 log = logging.getLogger(__name__)
 
@@ -53,26 +57,35 @@ class Verdict:
 
 def run_gate(spark: SparkSession, raw_folder: str, processed_folder: str) -> Verdict:
     """Check the processed Parquet outputs, on their own and against the raw CSV files."""
-    return check_quality(*read_raw(spark, raw_folder), read_processed(spark, processed_folder))
+    results, hospitals = (CsvFiles(spark, raw_folder, layout) for layout in (RESULTS, HOSPITALS))
+    counters = (partial(results.consume, _count_results), partial(hospitals.consume, _count_hospitals))
+    return _check(read_processed(spark, processed_folder), *counters)
 
 
 def check_quality(raw_results: DataFrame, raw_hospitals: DataFrame, processed: Processed) -> Verdict:
-    """Run every check. They share one Spark query, whose result is a single row of figures."""
-    sentinels = f"count_if(number_of_readmissions = {literal(TOO_FEW_TO_REPORT)})"
-    parts = stack(
-        [
-            raw_results.select(*named(raw_results="count(*)", raw_sentinels=sentinels)),
-            raw_hospitals.select(*named(raw_hospitals="count(*)")),
-            _row_figures(processed.results),
-            _key_figures(processed),
-        ]
-    )
-    checks = _judge(parts.selectExpr(*(f"any_value({name}, true) AS {name}" for name in parts.columns)).first())
+    """Run every check on raw rows and what was made of them."""
+    return _check(processed, partial(_count_results, raw_results), partial(_count_hospitals, raw_hospitals))
+
+
+def _check(processed: Processed, *raw_counters: Callable[[], Row]) -> Verdict:
+    """Each input is reduced to a single row of figures, and the checks are judged on those."""
+    spark = processed.results.sparkSession
+    figures = in_parallel(spark, *raw_counters, _row_figures(processed.results).first, _key_figures(processed).first)
+    checks = _judge(Row(**{name: value for row in figures for name, value in row.asDict().items()}))
     totals = Counter(check.status for check in checks)
     summary = ", ".join(f"{totals[status]} {status}" for status in ("PASS", "FAIL", "WARN"))
     log.log(logging.ERROR if totals["FAIL"] else logging.INFO, "quality gate: %s", summary)
     lines = [(no, check.label, check.status, check.violations, check.detail) for no, check in enumerate(checks, 1)]
-    return Verdict(small_frame(raw_results.sparkSession, lines, _REPORT), totals)
+    return Verdict(small_frame(spark, lines, _REPORT), totals)
+
+
+def _count_results(raw: DataFrame) -> Row:
+    sentinels = f"count_if(number_of_readmissions = {literal(TOO_FEW_TO_REPORT)})"
+    return raw.select(*named(raw_results="count(*)", raw_sentinels=sentinels)).first()
+
+
+def _count_hospitals(raw: DataFrame) -> Row:
+    return raw.select(*named(raw_hospitals="count(*)")).first()
 
 
 def _row_figures(results: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from wardline.jobs.transform import transform
 from wardline.layouts import DATA_SETS
 from wardline.operators.frames import small_frame
 from wardline.plans.star import TABLE_KEYS
-from wardline.sources.csv_files import CsvFiles, UnreadableInput
+from wardline.sources.csv_files import UnreadableInput
+from wardline.sources.csv_records import count_records
+from wardline.sources.files import Location
+from wardline.sources.lines import TextObjects
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +41,19 @@ def refresh(spark: SparkSession, bucket: str, home: str, *, stages: Collection[s
     Their outputs go to `raw/`, `processed/`, `warehouse/` and `exports/` under `home`.
     """
     run = _Run(spark, bucket, home)
-    lines, succeeded = [], True
-    for number, stage in enumerate(STAGES, 1):
-        status, items = "skipped", None
+    statuses, items, succeeded = dict.fromkeys(STAGES, "skipped"), {}, True
+    for stage in STAGES:
         if succeeded and stage in stages:
             try:
-                items = getattr(run, stage)()
+                items[stage] = getattr(run, stage)()
             except UnreadableInput as error:
                 log.error("%s", error)
-            succeeded = items is not None
-            status = "done" if succeeded else "failed"
-        log.info("stage %s %s", stage, status)
-        lines.append((number, stage, status, items))
+            succeeded = items.get(stage) is not None
+            statuses[stage] = "done" if succeeded else "failed"
+        log.info("stage %s %s", stage, statuses[stage])
+    if statuses["extract"] == "done":
+        items["extract"] = run.raw_records()
+    lines = [(number, stage, statuses[stage], items.get(stage)) for number, stage in enumerate(STAGES, 1)]
     report = small_frame(spark, lines, "stage_no int, stage string, status string, item_count bigint")
     return Refreshed(report, succeeded)
 
@@ -61,15 +65,21 @@ class _Run:
         self._spark, self._bucket = spark, bucket
         self._raw, self._processed = f"{home}/raw", f"{home}/processed"
         self._warehouse, self._exports = f"{home}/warehouse", f"{home}/exports"
+        self._parsed_records: int | None = None
+
+    def raw_records(self) -> int:
+        """The data records in the raw folder. Copying parses nothing, so the transform's count is preferred."""
+        if self._parsed_records is not None:
+            return self._parsed_records
+        return count_records(TextObjects(Location(self._spark, self._raw), [layout.name for layout in DATA_SETS]).lines)
 
     def extract(self) -> int | None:
-        if not extract(self._spark, self._bucket, self._raw).succeeded:
-            return None
-        return sum(CsvFiles(self._spark, self._raw, layout).record_count() for layout in DATA_SETS)
+        return len(DATA_SETS) if extract(self._spark, self._bucket, self._raw).succeeded else None
 
     def transform(self) -> int | None:
         outcome = transform(self._spark, self._raw, self._processed)
-        return sum(outcome.row_counts.values()) if outcome.succeeded else None
+        self._parsed_records = sum(outcome.row_counts.values())
+        return self._parsed_records if outcome.succeeded else None
 
     def quality(self) -> int | None:
         verdict = run_gate(self._spark, self._raw, self._processed)

@@ -1,6 +1,7 @@
 """Clean both raw data sets and store them as Parquet: the processed layer."""
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.sql import identifier, named
-from wardline.layouts import DATA_SETS, HOSPITALS, RESULTS
+from wardline.layouts import DATA_SETS, HOSPITALS, RESULTS, Layout
 from wardline.operators.cleaning import blank_missing, malformed
 from wardline.operators.frames import small_frame
 from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, as_processed, typed_results
 from wardline.sources.csv_files import CsvFiles
+from wardline.sources.reports import write_report
 from wardline.sources.staging import StagedOutputs
 
 log = logging.getLogger(__name__)
@@ -36,21 +38,22 @@ class Transformed:
 
     report: DataFrame
     row_counts: dict[str, int]
+    with_broken_lines: list[Layout]
     succeeded: bool
 
 
 def transform(spark: SparkSession, raw_folder: str, processed_folder: str, *, lenient: bool = False) -> Transformed:
-    """Read both data sets' CSV files by header and write them as `write_processed` does."""
-    return write_processed(*read_raw(spark, raw_folder), processed_folder, lenient=lenient)
+    """Read both data sets' CSV files by header and write them as `write_processed` does.
 
-
-def read_raw(spark: SparkSession, raw_folder: str) -> list[DataFrame]:
-    """The results and the hospitals of a raw folder, as text."""
-    return in_parallel(
-        spark,
-        lambda: CsvFiles(spark, raw_folder, RESULTS).read(),
-        lambda: CsvFiles(spark, raw_folder, HOSPITALS).read(),
-    )
+    Broken lines are listed with their file and line number in a report under the processed folder.
+    """
+    files = {layout: CsvFiles(spark, raw_folder, layout) for layout in DATA_SETS}
+    outcome = _process(spark, {layout: own.consume for layout, own in files.items()}, processed_folder, lenient)
+    for layout in outcome.with_broken_lines:
+        report = write_report(files[layout].broken_lines(), processed_folder, f"broken-{layout.name}")
+        first = report.rows.orderBy("object_key", "line_number").first()
+        log.error("%s is broken at line %d; all such lines are in %s", first.object_key, first.line_number, report.path)
+    return outcome
 
 
 def write_processed(results: DataFrame, hospitals: DataFrame, folder: str, *, lenient: bool = False) -> Transformed:
@@ -60,31 +63,38 @@ def write_processed(results: DataFrame, hospitals: DataFrame, folder: str, *, le
     they are replaced all the same and the results carry `has_malformed`, for the load to refuse.
     Cells are counted while they are written, so the input is read once.
     """
-    spark = results.sparkSession
-    malformed_cells = {field.name: malformed(field) for field in RESULTS.fields}
-    counts = {
-        RESULTS.name: _CellCounts([*results.columns, *FLAGS], malformed_cells),
-        HOSPITALS.name: _CellCounts(hospitals.columns, {}),
-    }
-    typed = typed_results(blank_missing(results, leaving=RESULTS.columns), unrounded=True)
-    outputs = {
-        RESULTS.name: as_processed(counts[RESULTS.name].observe(typed)),
-        HOSPITALS.name: counts[HOSPITALS.name].observe(blank_missing(hospitals)),
-    }
+    sources = {RESULTS: lambda write: write(results), HOSPITALS: lambda write: write(hospitals)}
+    return _process(results.sparkSession, sources, folder, lenient)
+
+
+def _process(spark: SparkSession, sources: Mapping[Layout, Callable], folder: str, lenient: bool) -> Transformed:
+    """Each source hands its raw rows to a writer, as `CsvFiles.consume` does, and returns the writer's result."""
     left_out = ["is_broken"] if lenient else ["is_broken", "has_malformed"]
+
+    def write(layout: Layout, raw: DataFrame) -> _CellCounts:
+        if layout is RESULTS:
+            own = _CellCounts([*raw.columns, *FLAGS], {field.name: malformed(field) for field in RESULTS.fields})
+            rows = as_processed(own.observe(typed_results(blank_missing(raw, leaving=RESULTS.columns), unrounded=True)))
+        else:
+            own = _CellCounts(raw.columns, {})
+            rows = own.observe(blank_missing(raw))
+        rows.drop(*left_out).write.parquet((staged / layout.name).path, mode="overwrite")
+        return own
+
     with StagedOutputs(spark, folder) as staged:
-        writes = (partial(rows.drop(*left_out).write.parquet, (staged / name).path) for name, rows in outputs.items())
-        in_parallel(spark, *writes)
+        writes = (partial(source, partial(write, layout)) for layout, source in sources.items())
+        counts = dict(zip((layout.name for layout in sources), in_parallel(spark, *writes), strict=True))
         faults = [f"{name}: {fault}" for name, own in counts.items() for fault in own.faults()]
         if written := lenient or not faults:
-            staged.publish(*outputs)
+            staged.publish(*counts)
 
     for fault in faults:
         log.log(logging.WARNING if written else logging.ERROR, fault)
     row_counts = {name: own.rows for name, own in counts.items()}
     log.info("%s %s", "wrote" if written else "refused", row_counts)
     lines = [(name, *column, written) for name, own in counts.items() for column in own.per_column()]
-    return Transformed(small_frame(spark, lines, _REPORT), row_counts, written)
+    with_broken_lines = [layout for layout in sources if counts[layout.name].broken]
+    return Transformed(small_frame(spark, lines, _REPORT), row_counts, with_broken_lines, written)
 
 
 def read_processed(spark: SparkSession, folder: str) -> Processed:
@@ -117,6 +127,10 @@ class _CellCounts:
     def rows(self) -> int:
         return self._observation.get["rows"]
 
+    @property
+    def broken(self) -> int:
+        return self._observation.get["broken"]
+
     def per_column(self) -> list[tuple[str, int, int, int]]:
         """Each column's name, rows, null cells and malformed cells."""
         seen = self._observation.get
@@ -125,6 +139,6 @@ class _CellCounts:
 
     def faults(self) -> list[str]:
         faults = [f"{unread:,} malformed cells in {name}" for name, _, _, unread in self.per_column() if unread]
-        if broken := self._observation.get["broken"]:
-            faults.append(f"{broken:,} broken lines")
+        if self.broken:
+            faults.append(f"{self.broken:,} broken lines")
         return faults

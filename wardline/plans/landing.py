@@ -1,15 +1,21 @@
 """Read and check the CSV objects of the raw zone, whatever the order of their columns."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.catalog import query
-from wardline.functions.sql import literal
+from wardline.functions import cells
+from wardline.functions.sql import literal, named
 from wardline.layouts import DATA_SETS, HOSPITALS, RESULTS, Layout
-from wardline.operators.scratch import checkpoint, work_folder
+from wardline.operators.picks import top_per_group
+from wardline.operators.quantiles import describe
+from wardline.operators.scratch import checkpoint, written
 from wardline.plans.cleaning import typed_hospitals
-from wardline.sources.csv_lines import CsvLines, belongs_to
+from wardline.sources.csv_lines import CsvLines, belongs_to, inferred_type
+from wardline.sources.reports import write_report
 from wardline.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
@@ -49,15 +55,52 @@ def layout_report(lines: DataFrame) -> DataFrame:
     ).selectExpr("*", "missing_headers = '' AND broken_lines = 0 AS readable")
 
 
-def sound_rows(rows: DataFrame, report_folder: str) -> DataFrame:
-    """The unbroken lines among `data_set_rows`. Every broken one is listed in the report, with its file."""
-    stored = checkpoint(rows)
-    broken = stored.where("is_broken").select("object_key", "line_id")
-    lines, files = broken.selectExpr("count(*)", "count(DISTINCT object_key)").first()
+def report_broken_lines(files: CsvLines, report_folder: str | None) -> None:
+    """List every broken line with its file under `report_folder`, and log where."""
+    broken = checkpoint(files.broken())
+    lines, objects = broken.selectExpr("count(*)", "count(DISTINCT object_key)").first()
     if lines:
-        broken.write.parquet(report_folder)
-        log.warning("left out %d broken lines of %d files; they are listed in %s", lines, files, report_folder)
-    return stored.where("NOT is_broken")
+        report = write_report(broken, report_folder, "broken-lines")
+        log.warning("left out %d broken lines of %d files; they are listed in %s", lines, objects, report.path)
+
+
+def profile_files(files: CsvLines) -> DataFrame:
+    """Per file and column: inferred type, rows, missing cells, the ten commonest texts and a numeric summary.
+
+    Cells are counted once per distinct text, and everything else is derived from those counts.
+    """
+    keys, present = ["object_key", "column_no"], f"NOT {cells.is_missing('cell_text')}"
+    counts = written(files.cells().groupBy(*keys, "cell_text").agg(*named(times="count(*)")))
+    shapes = counts.groupBy(*keys).agg(
+        *named(
+            inferred_type=inferred_type("cell_text"),
+            row_count="sum(times)",
+            missing_count=f"sum(IF({present}, 0, times))",
+        )
+    )
+    commonest = top_per_group(counts.where(present), keys, [F.desc("times"), "cell_text"], 10, "place")
+    tops = commonest.groupBy(*keys).agg(*named(top="sort_array(collect_list(struct(place, cell_text, times)))"))
+    numbers = describe(counts, keys, cells.number("cell_text"), {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "times")
+    columns = files.headers.selectExpr("object_key", "posexplode(header) AS (place, column_name)").selectExpr(
+        "object_key", "place + 1 AS column_no", "column_name"
+    )
+    profiled = columns.join(shapes, keys, "left").join(tops, keys, "left").join(numbers, keys, "left")
+    return profiled.select(
+        *columns.columns,
+        *named(
+            inferred_type="nvl(inferred_type, 'empty')",
+            row_count="nvl(row_count, 0)",
+            missing_count="nvl(missing_count, 0)",
+            top_values="nvl(top.cell_text, array())",
+            top_counts="nvl(top.times, array())",
+            number_count="nvl(value_count, 0)",
+        ),
+        *numbers.drop(*keys, "value_count").columns,
+    )
+
+
+def _all_csv_files(spark: SparkSession, data_dir: str) -> CsvLines:
+    return CsvLines(RawTables(spark, data_dir).landing_lines.where("endswith(object_key, '.csv')"))
 
 
 @query
@@ -67,16 +110,26 @@ def read_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def read_hospitals_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_hospitals_csv(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
     """All hospital files of the raw zone, typed. Broken lines are left out and reported."""
-    rows = data_set_rows(RawTables(spark, data_dir).landing_lines, HOSPITALS)
-    return typed_hospitals(sound_rows(rows, work_folder(spark, "broken-lines"))).select("line_id", *HOSPITALS.columns)
+    files = data_set_files(RawTables(spark, data_dir).landing_lines, HOSPITALS)
+    report_broken_lines(files, report_folder)
+    rows = files.read(HOSPITALS.columns_by_header, with_broken=False)
+    return typed_hospitals(rows).select("line_id", *HOSPITALS.columns)
+
+
+@query
+def read_csv_inferred(spark: SparkSession, data_dir: str, text_headers: Collection[str] = ID_HEADERS) -> DataFrame:
+    """Every CSV file of the bucket with its columns and types inferred, and ids kept as text."""
+    return _all_csv_files(spark, data_dir).read_inferred(text_headers)
 
 
 @query
-def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All CSV files of the raw zone with their columns and types inferred, and ids kept as text."""
-    return data_set_files(RawTables(spark, data_dir).landing_lines, *DATA_SETS).read_inferred(ID_HEADERS)
+def profile_unknown_csv(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """A first look at every column of every CSV file of the bucket, assuming no layout. Broken lines are reported."""
+    files = _all_csv_files(spark, data_dir)
+    report_broken_lines(files, report_folder)
+    return profile_files(files)
 
 
 @query

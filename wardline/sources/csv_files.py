@@ -1,46 +1,102 @@
-"""Read a data set's CSV files as text, finding columns by header, never by position.
+"""Read CSV files of any size as text, finding columns by each file's own header, never by position.
 
-A quoted cell may hold line breaks. Spark's CSV source can then read a file only in one task, and it
-applies one header to all files. So it is used where that does no harm: when every file fits a task
-and all start with the same line. Anything else is read line by line, in as many tasks as it takes.
+There is one grammar, that of `wardline.functions.csv_text`, and any file may be split between tasks.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from collections.abc import Callable
+from functools import cached_property
+from typing import TypeVar
 
-from wardline.functions.csv_text import split_record
-from wardline.functions.sql import identifier, literal, named
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from wardline.functions.csv_text import has_odd_quotes
+from wardline.functions.sql import identifier, named
 from wardline.layouts import Layout
-from wardline.sources.csv_lines import CsvLines, as_records, column_names
+from wardline.operators.frames import small_frame
+from wardline.operators.scratch import written
+from wardline.sources.csv_lines import CsvLines, column_names, header_table
+from wardline.sources.csv_records import LINE_NUMBER, as_records, without_line_endings
 from wardline.sources.files import Location
-from wardline.sources.lines import FILE_ORDER, csv_objects, fits_a_task, read_lines
+from wardline.sources.lines import TextObjects
+from wardline.sources.snapshots import RowCountMismatch
+
+Result = TypeVar("Result")
 
-_UNEVEN_RECORD = "_uneven_record"
+_LINES = "line_id bigint, object_key string, line_text string"
 
 
 class UnreadableInput(Exception):
     """A data set is absent, or lacks a column that it must have."""
 
 
+def any_csv_files(spark: SparkSession, folder: str) -> CsvLines:
+    """All CSV files at any depth of a folder, whatever their layout."""
+    return CsvLines(as_records(_objects(Location(spark, folder), "").lines))
+
+
 class CsvFiles:
-    """The files of `<raw_folder>/<data set>/`."""
+    """The files of `<raw_folder>/<data set>/`.
+
+    Their rows have `line_no`, the layout's columns, any other columns, and `is_broken`. `line_no`
+    is the files' own column of that name or else a value that sorts in file order. `is_broken`
+    marks a record whose quoting is bad or whose fields outnumber its header's. Its cells are null.
+    """
 
     def __init__(self, spark: SparkSession, raw_folder: str, layout: Layout):
-        self._layout = layout
-        self._root = Location(spark, raw_folder)
-        self._folder = self._root / layout.name
-        self._is_small_and_alike = self._inspect()
+        self._spark, self._layout = spark, layout
+        self._objects = _objects(Location(spark, raw_folder), layout.name)
 
     def read(self) -> DataFrame:
-        """One row per record: `line_no`, the layout's columns, any other columns, and `is_broken`.
+        """One row per record, stored in the shared folder so that the text is not parsed again."""
+        return self.consume(written)
+
+    def consume(self, action: Callable[[DataFrame], Result]) -> Result:
+        """Run an action that reads all rows once, and may be run a second time.
 
-        `line_no` is the files' own column of that name or else a value that sorts in file order.
-        `is_broken` marks a record whose fields cannot be told apart or outnumber its header's. Its
-        cells are null.
+        Nearly always every line is a record, so the action first runs on that assumption, which
+        is checked in the same scan. If a line has an odd quote or repeats the header, the action
+        runs again on rejoined records, and every line must then be accounted for.
         """
-        rows = self._read_whole_files() if self._is_small_and_alike else self._read_by_lines()
+        seen, firsts = Observation(), self._objects.first_lines
+        if not any(line.count('"') % 2 for line in firsts.values()):
+            odd = has_odd_quotes("line_text")
+            counts = named(lines="count(*)", headers="count_if(line_text = first_line)", odd=f"count_if({odd})")
+            data_lines = self._objects.lines.observe(seen, *counts).where("line_text <> first_line")
+            first_lines = small_frame(self._spark, [(-1, *first) for first in firsts.items()], _LINES)
+            result = action(self._rows(without_line_endings(data_lines), without_line_endings(first_lines)))
+            if not seen.get["odd"] and seen.get["headers"] == len(firsts):
+                return result
+            lines = seen.get["lines"]
+        else:
+            lines = self._objects.lines.count()
+
+        used = Observation()
+        records = self._records.observe(used, *named(lines="sum(line_count)"))
+        result = action(self._rows(records, self._records.where(f"{LINE_NUMBER} = 1")))
+        if used.get["lines"] != lines:
+            raise RowCountMismatch(f"{self._layout.name}: {lines:,} lines, but the records hold {used.get['lines']:,}")
+        return result
+
+    def broken_lines(self) -> DataFrame:
+        """The `object_key`, `line_number` and `line_text` of every broken record."""
+        return CsvLines(self._records).broken().selectExpr("object_key", f"{LINE_NUMBER} AS line_number", "line_text")
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        return as_records(self._objects.lines)
+
+    def _rows(self, records: DataFrame, first_records: DataFrame) -> DataFrame:
+        files = CsvLines(records, header_table(first_records, number_repeats=True))
+        layouts = files.layouts()
+        for object_key, header in layouts:
+            if lacking := [each.header for each in self._layout.fields if each.required and each.header not in header]:
+                raise UnreadableInput(f"{object_key} lacks the columns {lacking}")
+        headers = dict.fromkeys(name for _, header in layouts for name in header)
+        names = column_names(headers, {"line_no": "line_no", **self._layout.columns_by_header})
+        rows = files.read({header: names[header] for header in headers})
+
         declared = self._layout.columns
-        others = [name for name in rows.columns if name not in ("line_id", "line_no", "is_broken", *declared)]
+        others = rows.drop("line_id", "object_key", "line_no", "is_broken", *declared).columns
         return rows.selectExpr(
             "bigint(line_no) AS line_no" if "line_no" in rows.columns else "line_id AS line_no",
             *(name if name in rows.columns else f"string(NULL) AS {name}" for name in declared),
@@ -48,56 +104,9 @@ class CsvFiles:
             "is_broken",
         )
 
-    def record_count(self) -> int:
-        """The data records in the files, whatever their headers say."""
-        if self._is_small_and_alike:
-            return self._reader().schema("first_field string").csv(self._folder.path).count()
-        filled = self._records().where("line_text <> ''")
-        return filled.selectExpr("count(*) - count(DISTINCT object_key)").first()[0]
-
-    def _inspect(self) -> bool:
-        """Whether every file fits a task and all have the same first line."""
-        count = 0
-        if self._folder.exists():
-            files = csv_objects(self._root.spark.read).format("binaryFile").load(self._folder.path)
-            count, largest = files.selectExpr("count_if(length > 0)", "max(length)").first()
-        if not count:
-            raise UnreadableInput(f"no CSV files in {self._folder.path}")
-        if not fits_a_task(self._root.spark, largest):
-            return False
-        first_lines = files.selectExpr(r"xxhash64(substring_index(string(content), '\n', 1)) AS line")
-        return count == 1 or first_lines.selectExpr("min(line) = max(line)").first()[0]
-
-    def _reader(self) -> DataFrameReader:
-        return csv_objects(self._root.spark.read).options(header=True, multiLine=True, escape='"')
 
-    def _records(self) -> DataFrame:
-        return as_records(read_lines(self._root, self._layout.name))
-
-    def _read_whole_files(self) -> DataFrame:
-        headers = self._reader().csv(self._folder.path).columns
-        if lacking := [header for header in self._required_headers() if header not in headers]:
-            raise UnreadableInput(f"the files in {self._folder.path} lack the columns {lacking}")
-        # Spark hands over the text of every record with too few or too many fields. Too few is fine.
-        fields = split_record(rf"regexp_replace({_UNEVEN_RECORD}, r'^[\r\n]+|[\r\n]+\z', '')")
-        schema = StructType([StructField(name, StringType()) for name in (*headers, _UNEVEN_RECORD)])
-        rows = self._reader().schema(schema).csv(self._folder.path, columnNameOfCorruptRecord=_UNEVEN_RECORD)
-        is_broken = f"{_UNEVEN_RECORD} IS NOT NULL AND coalesce(array_size({fields}) > {len(headers)}, true)"
-        cells = {name: f"IF(_broken, NULL, {identifier(header)})" for header, name in self._names(headers).items()}
-        marked = rows.selectExpr("*", f"{FILE_ORDER} AS _order", f"{is_broken} AS _broken")
-        return marked.select(*named(line_id="_order", **cells, is_broken="_broken"))
-
-    def _read_by_lines(self) -> DataFrame:
-        files = CsvLines(self._records())
-        required = ", ".join(map(literal, self._required_headers()))
-        gaps = files.headers.selectExpr("object_key", f"array_except(array({required}), header) AS lacking")
-        if unfit := gaps.where("array_size(lacking) > 0").first():
-            raise UnreadableInput(f"{unfit.object_key} lacks the columns {unfit.lacking}")
-        return files.read(self._names(files.header_names())).drop("object_key")
-
-    def _required_headers(self) -> list[str]:
-        return [field.header for field in self._layout.fields if field.required]
-
-    def _names(self, headers: list[str]) -> dict[str, str]:
-        names = column_names(headers, {"line_no": "line_no", **self._layout.columns_by_header})
-        return {header: names[header] for header in headers}
+def _objects(root: Location, folder: str) -> TextObjects:
+    objects = TextObjects(root, [folder])
+    if not objects.files:
+        raise UnreadableInput(f"no CSV files in {(root / folder).path}")
+    return objects

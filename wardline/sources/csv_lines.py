@@ -16,20 +16,19 @@ from wardline.functions.csv_text import split_record
 from wardline.functions.sql import identifier, literal, named
 from wardline.layouts import Kind, Layout
 from wardline.operators.cleaning import keep
-from wardline.operators.frames import stack
 from wardline.operators.lookup import lookup
-from wardline.operators.ordered import running_total
+from wardline.operators.picks import first_per_key
 from wardline.operators.scratch import checkpoint
 
-MOST_COLUMNS = 2_000
-LARGEST_RECORD_BYTES = 64 * 2**20
-
-# The types that a column can be inferred as, narrowest first, each with its parser.
-_INFERRED_TYPES = {
-    "bigint": lambda cell: f"CASE WHEN {cells.is_integer(cell)} THEN try_cast({cell} AS BIGINT) END",
-    "double": cells.number,
+# The kinds that a column can be inferred as, narrowest first, each with its parser. Integers of over
+# 38 digits stay text, because as doubles different ones would come out equal.
+_PARSERS = {
+    "integer": lambda cell: f"CASE WHEN {cells.is_integer(cell)} THEN try_cast({cell} AS BIGINT) END",
+    "long integer": lambda cell: f"CASE WHEN {cells.is_integer(cell)} THEN try_cast({cell} AS DECIMAL(38)) END",
+    "float": lambda cell: rf"CASE WHEN {cell} NOT RLIKE r'^[^.]*\d{{39}}' THEN {cells.number(cell)} END",
     "date": lambda cell: cells.typed(cell, Kind.DATE),
     "boolean": lambda cell: f"CASE lower({cell}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "text": cells.text,
 }
 
 
@@ -52,65 +51,44 @@ def column_names(headers: Iterable[str], known: Mapping[str, str]) -> dict[str,
     return names
 
 
-def as_records(lines: DataFrame, largest: int = LARGEST_RECORD_BYTES) -> DataFrame:
-    """Rejoin the lines that a quoted line break parted, and drop Windows line endings.
+def header_table(first_lines: DataFrame, *, number_repeats: bool = False) -> DataFrame:
+    """Each object's `header_id` and `header` fields, from its first line. A broken header has no fields.
 
-    A line with an odd number of quotes opens such a record, and the object's next odd line closes
-    it. A stretch of over `largest` bytes comes from a quote that is never closed. It is not gathered
-    in one task but left as separate lines, the first of which then shows as broken.
+    With `number_repeats`, a name's second column is called `<name>.1` and so on, so that none is lost.
     """
-    marked = lines.selectExpr("*", """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 AS odd""")
-    if not marked.where("odd = 1").isEmpty():
-        counted = running_total(marked, ["object_key"], ["line_id"], "odd", "odd_so_far")
-        stretch = "IF(odd = 1 OR odd_so_far % 2 = 1, (odd_so_far + 1) DIV 2, NULL) AS stretch"
-        lines = _join_stretches(checkpoint(counted.selectExpr(*lines.columns, stretch)), largest)
-    return lines.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)"))
+    text = r"regexp_replace(line_text, r'^\uFEFF', '') AS text"
+    split = first_lines.selectExpr("object_key", "line_id AS header_id", text).selectExpr(
+        "object_key", "header_id", f"coalesce({split_record('text')}, array()) AS header"
+    )
+    earlier = "nullif(array_size(filter(slice(header, 1, place), other -> other = name)), 0)"
+    numbered = F.expr(f"transform(header, (name, place) -> concat_ws('.', name, {earlier}))")
+    return split.withColumn("header", numbered) if number_repeats else split
 
 
-def _join_stretches(lines: DataFrame, largest: int) -> DataFrame:
-    keys, columns = ["object_key", "stretch"], ("line_id", "object_key", "line_text")
-    parted = lines.where("stretch IS NOT NULL")
-    sizes = parted.groupBy(*keys).agg(*named(fits=f"sum(octet_length(line_text) + 1L) <= {largest}"))
-    sized = lookup(parted, sizes, keys)
-    in_order = "sort_array(collect_list(struct(line_id, line_text))).line_text"
-    record = named(line_id="min(line_id)", line_text=rf"array_join({in_order}, '\n')")
-    joined = sized.where("fits").groupBy(*keys).agg(*record)
-    return stack(rows.select(*columns) for rows in (lines.where("stretch IS NULL"), joined, sized.where("NOT fits")))
+def inferred_type(cell: str) -> str:
+    """An aggregate: the first kind that every non-missing cell can be read as without loss."""
+    present = f"count_if(NOT {cells.is_missing(cell)})"
+    fits = (f"WHEN count({parse(cell)}) THEN '{kind}'" for kind, parse in _PARSERS.items())
+    return f"CASE {present} WHEN 0 THEN 'empty' {' '.join(fits)} END"
 
 
 class CsvLines:
     """The lines of some CSV objects, one record each. An object's first line is its header.
 
     A line is broken if a quote stands anywhere but around a field, or if it has more fields than
-    its header. A broken header has no fields.
+    its header. `headers` saves looking for the first lines where a `header_table` is at hand.
     """
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
-        first_lines = lines.groupBy("object_key").agg(
-            *named(
-                header_id="min(line_id)",
-                header_text=r"regexp_replace(min_by(line_text, line_id), r'^\uFEFF', '')",
-            )
-        )
-        self.headers = checkpoint(
-            first_lines.selectExpr(
-                "object_key", "header_id", f"coalesce({split_record('header_text')}, array()) AS header"
-            )
-        )
+    def __init__(self, lines: DataFrame, headers: DataFrame | None = None):
+        self._lines = lines.select("line_id", "object_key", "line_text")
+        if headers is None:
+            headers = checkpoint(header_table(first_per_key(self._lines, ["object_key"], "line_id")))
+        self.headers = headers
 
-    def header_names(self) -> list[str]:
-        """Every name in any header, in the order of first appearance."""
-        names = (
-            self.headers.selectExpr("object_key", "posexplode(header) AS (place, name)")
-            .groupBy("name")
-            .agg(*named(first_seen="min(struct(object_key, place))"))
-            .orderBy("first_seen")
-            .take(MOST_COLUMNS + 1)
-        )
-        if len(names) > MOST_COLUMNS:
-            raise ValueError(f"over {MOST_COLUMNS} different column names: do the files have headers?")
-        return [row.name for row in names]
+    def layouts(self) -> list[tuple[str, list[str]]]:
+        """Each distinct header after the first object that has it, in that order."""
+        firsts = self.headers.groupBy("header").agg(*named(object_key="min(object_key)"))
+        return sorted(firsts.select("object_key", "header").collect())
 
     def read(self, columns: Mapping[str, str], *, with_broken: bool = True) -> DataFrame:
         """One row per non-empty data line: `line_id`, `object_key`, the columns, and `is_broken`.
@@ -138,14 +116,32 @@ class CsvLines:
 
         The columns under `text_headers` stay text, which is what saves an id's leading zeros.
         """
-        columns = column_names(self.header_names(), {})
-        types = {header: fitting for header, fitting in self._fitting_types().items() if header not in text_headers}
+        columns = column_names((name for _, header in self.layouts() for name in header), {})
+        spellings = self.cells().where("is_first_of_name").select("column_name", "cell_text").distinct()
+        kinds = dict(spellings.groupBy("column_name").agg(*named(kind=inferred_type("cell_text"))).collect())
         typed = {
-            name: _INFERRED_TYPES[types[header]](identifier(name)) if types.get(header) else identifier(name)
+            name: _PARSERS.get("text" if header in text_headers else kinds.get(header), cells.text)(identifier(name))
             for header, name in columns.items()
         }
         return self.read(columns, with_broken=False).select("line_id", "object_key", *named(**typed))
 
+    def cells(self) -> DataFrame:
+        """Every cell of the non-empty, unbroken lines: `object_key`, `column_no`, `column_name`, `cell_text`.
+
+        The text is null beyond a short line. `is_first_of_name` is false where a header name repeats.
+        """
+        columns = """transform(header, (name, place) -> struct(
+            place + 1 AS column_no, name AS column_name, array_position(header, name) > place AS is_first_of_name))"""
+        sound = keep(self._records(f"{columns} AS columns").where("line_text <> ''"), "NOT is_broken")
+        paired = sound.selectExpr("object_key", "inline(arrays_zip(columns, fields)) AS (column, cell_text)")
+        return paired.select("object_key", "column.*", "cell_text")
+
+    def broken(self) -> DataFrame:
+        """The `object_key`, `line_id` and `line_text` of every broken line, headers included."""
+        records = self._records(with_headers=True).where("line_text <> ''")
+        broken = keep(records, "IF(line_id = header_id, width = 0, is_broken)")
+        return broken.select("object_key", "line_id", "line_text")
+
     def structure(self) -> DataFrame:
         """Per object: its `header`, and its `data_lines`, `empty_lines`, `short_lines`, `broken_lines`."""
         counts = (
@@ -162,20 +158,9 @@ class CsvLines:
         )
         return self.headers.drop("header_id").join(counts, "object_key", "left").fillna(0, counts.columns[1:])
 
-    def _records(self, *from_header: str) -> DataFrame:
+    def _records(self, *from_header: str, with_headers: bool = False) -> DataFrame:
         headers = self.headers.selectExpr("object_key", "header_id", "array_size(header) AS width", *from_header)
-        data_lines = lookup(self._lines, headers, ["object_key"], "inner").where("line_id <> header_id")
-        split = data_lines.selectExpr("*", f"{split_record('line_text')} AS fields")
+        lines = lookup(self._lines, headers, ["object_key"])
+        chosen = lines if with_headers else lines.where("line_id <> header_id")
+        split = chosen.selectExpr("*", f"{split_record('line_text')} AS fields")
         return split.selectExpr("*", "fields IS NULL OR array_size(fields) > width AS is_broken")
-
-    def _fitting_types(self) -> dict[str, str | None]:
-        """Per header, the first type whose parser reads all its non-missing cells; none for text."""
-        first_mentions = "transform(header, (name, place) -> IF(array_position(header, name) > place, name, NULL))"
-        spellings = (
-            keep(self._records(f"{first_mentions} AS names"), "NOT is_broken")
-            .selectExpr("inline(arrays_zip(names, fields)) AS (name, cell)")
-            .where(f"name IS NOT NULL AND NOT {cells.is_missing('cell')}")
-            .distinct()
-        )
-        fits = (f"WHEN count({parse('cell')}) = count(*) THEN '{name}'" for name, parse in _INFERRED_TYPES.items())
-        return dict(spellings.groupBy("name").agg(*named(fitting=f"CASE {' '.join(fits)} END")).collect())

@@ -1,10 +1,21 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A listed file. `key` is its path below the listing's root, and `uri` its full path as Spark spells it."""
+
+    key: str
+    uri: str
+    size: int
+    modified_ms: int
+
+
 class Location:
     """A path such as `/data/x`, `hdfs://...` or `s3a://...`. Table data never passes through here."""
 
@@ -18,6 +29,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path as Spark spells it in a scan's metadata."""
+        return _uri(self._path)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -27,6 +43,31 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def files(self, folder: str = "") -> list[StoredFile]:
+        """The files at any depth of one of this folder's folders, hidden ones included, in key order."""
+        start, found = self / folder, []
+        pending = [(f"{folder.strip('/')}/".lstrip("/"), start._path)] if start.exists() else []
+        while pending:
+            prefix, path = pending.pop()
+            for entry in self._system.listStatus(path):
+                own = entry.getPath()
+                key = prefix + own.getName()
+                if entry.isDirectory():
+                    pending.append((f"{key}/", own))
+                else:
+                    found.append(StoredFile(key, _uri(own), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def first_line(self) -> str:
+        """A text file's first line, without its line feed or a byte order mark."""
+        jvm, stream = self.spark._jvm, self._system.open(self._path)
+        try:
+            line = getattr(jvm, "org.apache.hadoop.io.Text")()
+            getattr(jvm, "org.apache.hadoop.util.LineReader")(stream, 4096, b"\n").readLine(line)
+            return bytes(line.copyBytes()).decode("utf-8-sig", errors="replace")
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -61,3 +102,7 @@ class RunFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+def _uri(path: JavaObject) -> str:
+    return path.toUri().toString().replace(":///", ":/", 1)

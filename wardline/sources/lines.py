@@ -1,60 +1,106 @@
 """Text objects as a table of lines: `line_id`, `object_key` and `line_text`.
 
-A written object is a folder `object=<name>/` of part files. Joined in name order they are the
-object, so that one very large object can be written and read by many tasks.
+An object is a `.csv` file, or a folder `object=<name>/` of part files that `write_lines` made.
+Joined in name order those are the object, so that many tasks can write one very large object.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-
-from wardline.session import size_setting
-from wardline.sources.files import Location
-
-# Sorts as the lines stand in their files, however Spark splits and packs those.
-FILE_ORDER = """named_struct(
-    'file', _metadata.file_path, 'block', _metadata.file_block_start, 'row', monotonically_increasing_id()
-)"""
-
-
-def csv_objects(reader: DataFrameReader) -> DataFrameReader:
-    """Make a reader take the `.csv` files and the written objects at any depth of its folder."""
-    return reader.options(recursiveFileLookup=True, pathGlobFilter="{*.csv,part-*.txt}")
-
-
-def read_lines(root: Location, folder: str) -> DataFrame:
-    """The lines of the CSV objects in `<root>/<folder>`, keyed by their path below `root`.
-
-    Only a line feed ends a line, so a carriage return stays in the text. Spark drops a byte order
-    mark at the start of a file.
-    """
-    # These run for every line, which is why they do without patterns.
-    below_root = f"octet_length(substring_index(_metadata.file_path, '/', {root.path.rstrip('/').count('/') + 1})) + 2"
-    path = f"string(substr(binary(_metadata.file_path), {below_root}))"
-    parent = "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)"
-    written_object = _unescaped(f"replace({parent}, '/object=', '/')")
-    return (
-        csv_objects(root.spark.read)
-        .text((root / folder).path, lineSep="\n")
-        .selectExpr(f"{FILE_ORDER} AS line_id", f"{_unescaped(path)} AS path", "value AS line_text")
-        .selectExpr("line_id", f"IF(endswith(path, '.txt'), {written_object}, path) AS object_key", "line_text")
-    )
-
-
-def fits_a_task(spark: SparkSession, byte_count: int) -> bool:
-    """Whether Spark would give this much input to a single task anyway."""
-    return byte_count <= size_setting(spark, "spark.sql.files.maxPartitionBytes")
-
-
-def write_lines(lines: DataFrame, folder: Location, *, split: bool) -> None:
-    """Write each object's lines in order, each ended by a line feed.
-
-    With `split`, tasks get equal ranges of lines whatever the objects' sizes. Without it every
-    object stays in one part, which suits only objects that fit a task.
-    """
+import re
+from collections.abc import Sequence
+from functools import cached_property, partial
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from wardline.operators.frames import small_frame, stack
+from wardline.operators.lookup import lookup
+from wardline.operators.parallel import in_parallel
+from wardline.operators.scratch import work_folder
+from wardline.sources.copying import copy_files
+from wardline.sources.files import Location, StoredFile
+
+_PART_OF_OBJECT = re.compile(r"(.*/|)object=([^/]*)/part-[^/]*\.txt")
+_SKIPPED_BY_SPARK = re.compile(r"(^|/)(\.|_[^/=]*(/|$))")
+
+# A `line_id` has decimal digits of their own for the file, the offset of the split, and the row.
+ROWS_PER_BLOCK = 10**10
+LINES_PER_FILE = 10**16 * ROWS_PER_BLOCK
+
+
+def object_key(file: StoredFile) -> str | None:
+    """The key of the CSV object that a file is, or is a part of; none for any other file."""
+    if part := _PART_OF_OBJECT.fullmatch(file.key):
+        return part[1] + unquote(part[2])
+    return file.key if file.key.endswith(".csv") else None
+
+
+class TextObjects:
+    """The non-empty CSV objects at any depth of some folders of `root`, keyed by their path below it."""
+
+    def __init__(self, root: Location, folders: Sequence[str] = ("",)):
+        self.root = root
+        self._by_folder = {
+            folder: [file for file in root.files(folder) if file.size and object_key(file)] for folder in folders
+        }
+        self.files = sorted(file for own in self._by_folder.values() for file in own)
+
+    @cached_property
+    def first_lines(self) -> dict[str, str]:
+        """Each object's first line, read from the start of its first file alone."""
+        firsts = {object_key(file): file for file in reversed(self.files)}
+        reads = (partial(lambda key: (self.root / key).first_line(), file.key) for file in firsts.values())
+        return dict(zip(firsts, in_parallel(self.root.spark, *reads), strict=True))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line, with its object's `first_line`. `line_id` sorts as the lines stand in their files.
+
+        Only a line feed ends a line, so a carriage return stays in the text. A byte order mark
+        at the start of a file is dropped.
+        """
+        spark = self.root.spark
+        scans, paths = self._scans()
+        listed = [
+            (paths[file], number, object_key(file), self.first_lines[object_key(file)])
+            for number, file in enumerate(self.files)
+        ]
+        known = small_frame(spark, listed, "path string, file_no int, object_key string, first_line string")
+        file_no = "nvl(file_no, raise_error(path || ' appeared while its folder was being read'))"
+        return lookup(stack(scans), known, ["path"]).selectExpr(
+            f"CAST({file_no} * {LINES_PER_FILE}BD + block * {ROWS_PER_BLOCK}BD + row AS DECIMAL(38)) AS line_id",
+            "object_key",
+            "line_text",
+            "first_line",
+        )
+
+    def _scans(self) -> tuple[list[DataFrame], dict[StoredFile, str]]:
+        """Spark skips hidden names even when asked for them, so those are read from copies in the shared folder."""
+        spark, paths = self.root.spark, {file: file.uri for file in self.files}
+        folders = [self.root / folder for folder, own in self._by_folder.items() if own]
+        hidden = [
+            file
+            for folder, own in self._by_folder.items()
+            for file in own
+            if _SKIPPED_BY_SPARK.search(file.key.removeprefix(folder))
+        ]
+        if hidden:
+            folders.append(Location(spark, work_folder(spark, "hidden-files")))
+            copies = {file: folders[-1] / f"{number}.csv" for number, file in enumerate(hidden)}
+            copy_files(spark, [(file.key, (self.root / file.key).path, copy.path) for file, copy in copies.items()])
+            paths |= {file: copy.uri for file, copy in copies.items()}
+        columns = (
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            f"monotonically_increasing_id() & {2**33 - 1} AS row",
+            "value AS line_text",
+        )
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "{*.csv,part-*.txt}", "lineSep": "\n"}
+        is_object = r"_metadata.file_path RLIKE r'\.csv$|/object=[^/]*/[^/]*$'"
+        scans = [spark.read.text(folder.path, **options).where(is_object).selectExpr(*columns) for folder in folders]
+        return scans or [small_frame(spark, [], "path string, block bigint, row bigint, line_text string")], paths
+
+
+def write_lines(lines: DataFrame, folder: Location) -> None:
+    """Write each object's lines in order, each ended by a line feed. Tasks get equal ranges of lines."""
     keyed = lines.selectExpr("object_key AS object", "line_id", "line_text")
-    spread = keyed.repartitionByRange("object", "line_id") if split else keyed.repartition("object")
-    ordered = spread.sortWithinPartitions("object", "line_id").drop("line_id")
-    ordered.write.partitionBy("object").text(folder.path, lineSep="\n")
-
-
-def _unescaped(text: str) -> str:
-    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
+    ordered = keyed.repartitionByRange("object", "line_id").sortWithinPartitions("object", "line_id")
+    ordered.drop("line_id").write.partitionBy("object").text(folder.path, lineSep="\n")
