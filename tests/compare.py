@@ -31,16 +31,22 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """The frame has the statement's columns and rows, in any order. Only doubles may differ at all."""
+    """The frame has the statement's columns, in their order and types, and its rows. Only doubles may differ at all."""
     relation = run_sql(data_dir, statement)
-    assert sorted(frame.columns) == sorted(relation.columns)
-    expected = sorted(relation.select(", ".join(f'"{name}"' for name in frame.columns)).fetchall(), key=_order)
+    assert frame.dtypes == list(zip(relation.columns, map(_spark_type, map(str, relation.types)), strict=True))
+    expected = sorted(relation.fetchall(), key=_order)
     actual = rows_of(frame)
     assert len(actual) == len(expected)
     for ours, theirs in zip(actual, expected, strict=True):
         assert all(map(_same, ours, theirs)), f"{frame.columns}\n{ours}\n{theirs}"
 
 
+def _spark_type(kind: str) -> str:
+    if kind.endswith("[]"):
+        return f"array<{_spark_type(kind[:-2])}>"
+    return {"VARCHAR": "string", "INTEGER": "int"}.get(kind, kind.lower())
+
+
 def _plain(value: object) -> object:
     return value.replace(tzinfo=None) - value.utcoffset() if isinstance(value, datetime) else value
 

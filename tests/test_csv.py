@@ -10,21 +10,24 @@ import pytest
 
 from tests import samples
 from tests.compare import rows_of
+from tests.metering import metered
 from wardline.layouts import HOSPITALS, RESULTS
 from wardline.operators.frames import small_frame
 from wardline.plans.landing import read_csv_inferred, read_hospitals_csv, read_results_csv
 from wardline.sources.csv_export import SortedCsv
 from wardline.sources.csv_files import CsvFiles, UnreadableInput
-from wardline.sources.csv_lines import CsvLines, as_records
+from wardline.sources.csv_lines import CsvLines
+from wardline.sources.csv_records import count_records
 from wardline.sources.files import Location
-from wardline.sources.lines import read_lines, write_lines
+from wardline.sources.lines import TextObjects, write_lines
+from wardline.sources.snapshots import RowCountMismatch
 from wardline.sources.tables import SCHEMAS
 
 HOSPITAL_HEADER = samples.HOSPITALS_CSV.splitlines()[0]
 
 
 @pytest.fixture(params=["128m", "100"], ids=["whole files", "split files"])
-def either_reader(request, configure):
+def any_split(request, configure):
     configure({"spark.sql.files.maxPartitionBytes": request.param})
 
 
@@ -34,7 +37,7 @@ def reversed_columns(text: str) -> str:
     return out.getvalue()
 
 
-def test_columns_are_found_by_header(spark, tmp_path, either_reader):
+def test_columns_are_found_by_header(spark, tmp_path, any_split):
     text = samples.HOSPITALS_CSV.replace("\n", ",Phone No.\n", 1).replace(",Yes,4\n", ",Yes,4,0123\n")
     padded = "\n".join(line + "," * (at > 1) for at, line in enumerate(text.splitlines()))
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": "\ufeff" + reversed_columns(padded)})
@@ -48,16 +51,16 @@ def test_columns_are_found_by_header(spark, tmp_path, either_reader):
     ]
 
 
-def test_short_lines_are_filled_and_long_ones_are_broken(spark, tmp_path, either_reader):
+def test_short_lines_are_filled_and_long_ones_are_broken(spark, tmp_path, any_split):
     text = f'{HOSPITAL_HEADER}\n01,"A, B"\n\n02{",x" * 10}\n03{",x" * 9}\n'
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": text, "hospitals/notes.md": "not data"})
     rows = sorted(CsvFiles(spark, raw, HOSPITALS).read().collect())
     assert [(row.facility_id, row.is_broken) for row in rows] == [("01", False), (None, True), ("03", False)]
     assert (rows[0].facility_name, rows[0].state) == ("A, B", None)
-    assert CsvFiles(spark, raw, HOSPITALS).record_count() == 3
+    assert count_records(TextObjects(Location(spark, raw)).lines) == 3
 
 
-def test_absent_files_and_columns_are_refused(spark, tmp_path, either_reader):
+def test_absent_files_and_columns_are_refused(spark, tmp_path, any_split):
     texts = {"a/results/a.csv": samples.RESULTS_CSV.replace("State", "STATE"), "b/results/notes.md": "not data"}
     samples.write_files(tmp_path, texts)
     for folder, complaint in [("a", r"columns \['State'\]"), ("b", "no CSV files"), ("c", "no CSV files")]:
@@ -65,7 +68,7 @@ def test_absent_files_and_columns_are_refused(spark, tmp_path, either_reader):
             CsvFiles(spark, str(tmp_path / folder), RESULTS).read()
 
 
-def test_cells_may_hold_line_breaks(spark, tmp_path, either_reader):
+def test_cells_may_hold_line_breaks(spark, tmp_path, any_split):
     raw = samples.write_files(tmp_path, {"hospitals/a.csv": f'{HOSPITAL_HEADER}\n01," a\n""b""\r\nc\\"{",x" * 8}\n'})
     assert [row.facility_name for row in CsvFiles(spark, raw, HOSPITALS).read().collect()] == [' a\n"b"\r\nc\\']
 
@@ -78,13 +81,45 @@ def test_records_are_rejoined_across_the_splits_of_a_large_file(spark, tmp_path,
     csv.writer(out).writerows([HOSPITAL_HEADER.split(","), *(["01", name, name] for name in names)])
     files = CsvFiles(spark, samples.write_files(tmp_path, {"hospitals/a.csv": out.getvalue()}), HOSPITALS)
     assert [(row.facility_name, row.city) for row in sorted(files.read().collect())] == list(zip(names, names))
-    assert files.record_count() == len(names)
 
 
-def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_its_file(spark):
-    texts = ['"a', 'b"', '"never closed', *["plain"] * 30]
-    lines = small_frame(spark, [(at, "file", text) for at, text in enumerate(texts)], SCHEMAS["landing_lines"])
-    assert [row.line_text for row in sorted(as_records(lines, largest=100).collect())] == ['"a\nb"', *texts[2:]]
+@pytest.mark.parametrize(
+    ("lines", "names", "broken"),
+    [
+        (["1,a", '2,A 5" WING', "3,c", '4,A 5" WING', "5,e"], ["a", None, "c", None, "e"], [3, 5]),
+        (["1,a", '2,"MERCY', "3,c", '4,"ST MARY"', "5,e"], ["a", None, "c", "ST MARY", "e"], [3]),
+        (['1,"open', '2,"b"', '3,shut"', '4,"d', "", 'e"'], [None, "b", None, "d\r\n\r\ne"], [2, 4]),
+        (['1,"', '"', '"', '",b', '3,"c', '","', '"'], ["\r\n", "b", "c\r\n"], []),
+        (["1,a", HOSPITAL_HEADER, "3,c"], ["a", "Facility Name", "c"], []),
+    ],
+    ids=["inch marks", "unclosed quote", "no record together", "quotes that could open or close", "repeated header"],
+)
+def test_bad_quoting_breaks_its_own_line_and_no_other(spark, tmp_path, any_split, lines, names, broken):
+    raw = samples.write_files(tmp_path, {"hospitals/a.csv": "\r\n".join([HOSPITAL_HEADER, *lines, ""])})
+    files = CsvFiles(spark, raw, HOSPITALS)
+    assert [(row.facility_name, row.is_broken) for row in sorted(files.read().collect())] == [(n, not n) for n in names]
+    assert rows_of(files.broken_lines()) == [("hospitals/a.csv", number, lines[number - 2]) for number in broken]
+
+
+def test_a_repeated_header_name_loses_no_column(spark, tmp_path, any_split):
+    raw = samples.write_files(tmp_path, {"hospitals/a.csv": f"{HOSPITAL_HEADER},State\n1,a,b,AL{',' * 7}WY"})
+    assert rows_of(CsvFiles(spark, raw, HOSPITALS).read().select("state", "state_1")) == [("AL", "WY")]
+
+
+def test_plain_files_are_read_once_and_a_multi_line_cell_moves_only_its_own_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    text = samples.RESULTS_CSV + samples.RESULTS_CSV.partition("\n")[2] * 4_000
+    samples.write_files(tmp_path, {"plain/results/a.csv": text, "parted/results/a.csv": text + '"two\nlines",01\n'})
+
+    def count(folder: str) -> int:
+        return CsvFiles(spark, str(tmp_path / folder), RESULTS).consume(lambda rows: rows.dropna("all").count())
+
+    with metered(spark) as plain:
+        assert count("plain") == 32_008
+    with metered(spark) as parted:
+        assert count("parted") == 32_009
+    assert len(text) <= plain.bytes_read < 1.2 * len(text)
+    assert max(plain.rows_shuffled, parted.rows_shuffled) < 100
 
 
 def test_files_with_different_column_orders_are_never_read_by_position(spark, tmp_path):
@@ -104,31 +139,32 @@ def test_file_order_survives_splitting(spark, tmp_path, configure):
 
 
 def test_object_keys_survive_being_written_and_read(spark, tmp_path):
-    texts = {"in/plain.csv": "a\nb\n", "in/2026/é +%41=.csv": "c\n"}
+    texts = {"in/plain.csv": "a\nb\n", "in/2026/é +%41=.csv": "c\n", "in/_late/.hidden.csv": "d\n"}
     root = Location(spark, samples.write_files(tmp_path / "dépôt 100%", texts))
-    lines = read_lines(root, "in")
-    write_lines(lines, root / "out", split=True)
+    lines = TextObjects(root, ["in"]).lines.drop("first_line")
+    write_lines(lines, root / "out")
     expected = sorted((key, line) for key, text in texts.items() for line in text.splitlines())
     assert rows_of(lines.drop("line_id")) == expected
-    assert rows_of(read_lines(root, "out").drop("line_id")) == [(f"out/{key}", line) for key, line in expected]
+    copies = TextObjects(root, ["out"]).lines.select("object_key", "line_text")
+    assert rows_of(copies) == [(f"out/{key}", line) for key, line in expected]
 
 
 def test_types_are_inferred_from_all_cells_of_all_files(spark):
     objects = {
         "a": ["ID,Zip,Beds,Share,Opened,Open?,Note,Huge", f"007,007,1,1,7/1/2022,True,1,{2**63}", '"broken'],
-        "b": ["Share,Note,NOTE,Beds", "0.5,x,,N/A"],
+        "b": ["Share,Note,NOTE,Beds,Huge,Vast", f"0.5,x,,N/A,{2**63 + 1},{10**38}"],
     }
     lines = [(10 * ord(key) + at, key, text) for key, own in objects.items() for at, text in enumerate(own)]
     rows = CsvLines(small_frame(spark, lines, SCHEMAS["landing_lines"])).read_inferred(["ID"])
-    assert rows.columns[2:] == ["id", "zip", "beds", "share", "opened", "open", "note", "huge", "note_"]
+    assert rows.columns[2:] == ["id", "zip", "beds", "share", "opened", "open", "note", "huge", "note_", "vast"]
     assert [row[2:] for row in sorted(rows.collect())] == [
-        ("007", 7, 1, 1.0, date(2022, 7, 1), True, "1", 2.0**63, None),
-        (None, None, None, 0.5, None, None, "x", None, None),
+        ("007", 7, 1, 1.0, date(2022, 7, 1), True, "1", 2**63, None, None),
+        (None, None, None, 0.5, None, None, "x", 2**63 + 1, None, str(10**38)),
     ]
 
 
 def test_the_inferred_read_of_the_raw_zone_loses_no_line_and_no_zero(spark, medium_dir, empty_dir):
-    inferred = read_csv_inferred(spark, medium_dir)
+    inferred = read_csv_inferred(spark, medium_dir).where("startswith(object_key, 'raw/')")
     declared = [read_results_csv(spark, medium_dir).where("NOT is_broken"), read_hospitals_csv(spark, medium_dir)]
     results, hospitals = (rows.select("line_id", "facility_id") for rows in declared)
     assert rows_of(inferred.select("line_id", "facility_id")) == rows_of(results.union(hospitals))
@@ -168,3 +204,10 @@ def test_export_gives_the_same_files_however_the_rows_are_split(spark, tmp_path,
 def test_an_empty_export_has_its_header(spark, tmp_path):
     SortedCsv(spark.range(0)).write(Location(spark, tmp_path))
     assert samples.read_files(tmp_path) == {"part-00000000.csv": "id\n"}
+
+
+def test_an_export_that_loses_a_file_is_noticed(spark, tmp_path, monkeypatch):
+    move = Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda file, to: None if to.path.endswith("1.csv") else move(file, to))
+    with pytest.raises(RowCountMismatch, match="wrote 9 records"):
+        SortedCsv(spark.range(9)).write(Location(spark, tmp_path), records_per_file=3)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import HOSPITALS_CSV, RESULTS_CSV, raw_hospitals, raw_results
+from wardline.jobs.drills import Stopped, load_unchecked
 from wardline.jobs.load import load_typed
 from wardline.jobs.quality import check_quality
 from wardline.jobs.transform import Processed
@@ -11,7 +12,7 @@ from wardline.jobs.warehouse import Warehouse
 from wardline.operators.cleaning import blank_missing
 from wardline.operators.constraints import count_violations
 from wardline.plans.cleaning import as_processed, typed_hospitals, typed_results
-from wardline.plans.star import BUILD_CONSTRAINTS, DATA_CONSTRAINTS, DIM_FACILITY
+from wardline.plans.star import BUILD_CONSTRAINTS, DATA_CONSTRAINTS, DIM_FACILITY, Star
 
 FIRST_RESULT, FIRST_HOSPITAL = (text.splitlines(keepends=True)[1] for text in (RESULTS_CSV, HOSPITALS_CSV))
 
@@ -105,12 +106,26 @@ def live(spark, tmp_path_factory):
     ],
     ids=lambda value: value[:17],
 )
-def test_a_refused_load_says_why_and_leaves_no_trace(spark, live, old, new, reason):
-    before = sorted(live.rglob("*"))
+def test_a_refused_load_says_why_and_leaves_no_data(spark, live, old, new, reason):
+    before = sorted(live.glob("[!_]*/**/*"))
     outcome = load(spark, live, old, new)
     assert not outcome.succeeded and any(reason in refusal for refusal in outcome.refusals)
     assert {row[1:] for row in outcome.report.collect()} == {(False, None)}
-    assert sorted(live.rglob("*")) == before
+    assert sorted(live.glob("[!_]*/**/*")) == before
+
+
+def test_a_refusal_lists_every_unknown_code(spark, live):
+    codes = [f"X{number:03}" for number in range(150)]
+    outcome = load(spark, live, FIRST_RESULT, "".join(FIRST_RESULT.replace("-HF-", f"-{code}-") for code in codes))
+    listed = spark.read.parquet(outcome.refusals[-1].split()[-1].removesuffix(")"))
+    assert sorted(row.measure_code for row in listed.collect()) == codes
+
+
+def test_a_stopped_load_leaves_both_dimensions_on_disk_and_nothing_visible(spark, small_dir, tmp_path):
+    with pytest.raises(Stopped):
+        load_unchecked(Star.read(spark, small_dir), str(tmp_path), stop_before="fact_readmission")
+    tables = {path.parent.name.partition("-")[0] for path in tmp_path.rglob("*.parquet")}
+    assert (tables, Warehouse.open(spark, str(tmp_path)).snapshot.version) == ({"dim_facility", "dim_measure"}, 0)
 
 
 def test_a_view_that_cannot_be_defined_refuses_the_load(spark, live):

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from tests.metering import metered
 from wardline.jobs.warehouse import Warehouse, write_star
-from wardline.plans import cleaning, profiles, rankings, reports
-from wardline.plans.star import Star
+from wardline.plans import cleaning, insights, profiles, rankings, reports
+from wardline.plans.star import Star, dim_facility, fact_readmission
 from wardline.sources.snapshots import Snapshot
 
 LARGEST_JIT_METHOD = 8000
@@ -51,10 +52,29 @@ def test_each_task_cuts_its_groups_before_the_shuffle(spark, small_dir, plan):
 
 def test_the_penalty_threshold_reaches_the_stored_files(spark, small_dir, tmp_path, plan):
     draft = Snapshot.latest(spark, str(tmp_path)).draft()
-    write_star(draft, Star.read(spark, small_dir))
+    write_star(draft, Star.read(spark, small_dir).tables())
     text = plan(reports.penalized_facilities(Warehouse(draft).star), "formatted")
     assert "GreaterThan(excess_readmission_ratio,1.0000)" in text
 
 
 def test_a_dimension_over_the_threshold_is_not_broadcast(spark, small_dir, plan, as_if_huge):
     assert "Broadcast" not in plan(reports.report_penalized_facilities(spark, small_dir))
+
+
+def test_the_measure_filter_of_a_slice_reaches_the_raw_file(spark, small_dir, plan):
+    text = plan(insights.insight_facility_slice(spark, small_dir), "formatted")
+    assert re.search(r"PushedFilters: .*In\(measure_id", text)
+
+
+def test_results_are_reduced_by_hash_before_the_dimension_sorts(spark, small_dir, plan):
+    over_results = plan(dim_facility(spark, small_dir)).rpartition("HashAggregate")[2]
+    assert "facility_name:string,facility_id:string,state:string>" in over_results and "Sort" not in over_results
+
+
+def test_defining_views_or_facts_starts_no_job(spark, small_dir, tmp_path):
+    draft = Snapshot.latest(spark, str(tmp_path)).draft()
+    write_star(draft, Star.read(spark, small_dir).tables())
+    with metered(spark) as used:
+        Warehouse(draft).register()
+        fact_readmission(spark, small_dir)
+    assert used.jobs == 0

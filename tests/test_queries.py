@@ -1,5 +1,7 @@
 """Every query that has cross-check SQL returns exactly what that SQL does."""
 
+import threading
+
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of, run_sql, select
@@ -42,16 +44,21 @@ def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in all_queries().values())
 
 
-def test_what_a_query_leaves_out_is_reported(spark, hostile_dir, caplog):
+def test_what_a_query_leaves_out_is_reported(spark, hostile_dir, tmp_path, caplog):
     queries = all_queries()
     ((unloadable,),) = select(hostile_dir, "SELECT count(*) FROM results WHERE NOT is_loadable")
-    queries["fact_readmission"](spark, hostile_dir)
+    earlier = set(threading.enumerate())
+    facts = queries["fact_readmission"](spark, hostile_dir)
+    (reporter,) = set(threading.enumerate()) - earlier
+    facts.collect()
+    reporter.join(timeout=30)
     assert caplog.messages[-1] == f"{unloadable} result rows are not loadable"
 
     queries["dim_measure"](spark, hostile_dir)
-    assert caplog.messages[-1].endswith(r"unknown measure codes: '', 'HRRP', 'PN-HRRP\n', 'X'")
+    assert r"unknown measure codes: '', 'HRRP', 'PN-HRRP\n', 'X' (4 in all" in caplog.messages[-1]
 
-    queries["read_hospitals_csv"](spark, hostile_dir)
+    queries["read_hospitals_csv"](spark, hostile_dir, report_folder=str(tmp_path))
     broken = "is_broken AND line_text <> '' AND object_key ^@ 'raw/hospitals/'"
     expected = select(hostile_dir, f"SELECT object_key, line_id FROM csv_records WHERE {broken} ORDER BY ALL")
-    assert rows_of(spark.read.parquet(caplog.messages[-1].split()[-1])) == expected
+    report = caplog.messages[-1].split()[-1]
+    assert str(tmp_path) in report and rows_of(spark.read.parquet(report).drop("line_text")) == expected

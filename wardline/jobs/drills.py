@@ -19,7 +19,7 @@ from wardline.sources.snapshots import Snapshot
 from wardline.sources.tables import RawTables
 
 
-class _Stopped(Exception):
+class Stopped(Exception):
     """Stands for a load that is killed: nothing is cleaned up after it."""
 
 
@@ -54,8 +54,8 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(checkpoint(modelled.facts), checkpoint(modelled.facilities))
     findings = []
     for run_no, stop_before in enumerate([FACT_READMISSION, None, None], 1):
-        with suppress(_Stopped):
-            _load_unchecked(star, root, stop_before)
+        with suppress(Stopped):
+            load_unchecked(star, root, stop_before)
         seen = Snapshot.latest(spark, root)
         findings += [
             _count_keys(seen, table).selectExpr(f"{run_no} AS run_no", f"{literal(table)} AS table_name", "*")
@@ -64,13 +64,15 @@ def restart_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(findings)
 
 
-def _load_unchecked(star: Star, root: str, stop_before: str | None) -> None:
+def load_unchecked(star: Star, root: str, stop_before: str | None = None) -> None:
+    """Publish a star without checking it, or raise `Stopped` with every table but `stop_before` written."""
+
     def stop(table: str) -> None:
         if table == stop_before:
-            raise _Stopped
+            raise Stopped
 
     draft = Snapshot.latest(star.facts.sparkSession, root).draft()
-    write_star(draft, star, before_table=stop)
+    write_star(draft, star.tables(), before_table=stop)
     draft.commit()
 
 

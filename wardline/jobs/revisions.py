@@ -1,14 +1,16 @@
 """Change a stored warehouse from the feeds, without rebuilding it.
 
 Each job is one commit, so a failure leaves the warehouse as it was and a rerun doubles nothing.
-Only the reporting windows that a feed touches are read and rewritten.
+Only the reporting windows that a feed touches are read and rewritten. A row that came from a feed
+is stored with its version, so feeds may be merged in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.catalog import query
 from wardline.functions.sql import literal, one_of
-from wardline.jobs.warehouse import FACT_PARTITION
+from wardline.jobs.warehouse import FACT_PARTITION, VERSION_COLUMNS
 from wardline.operators.frames import stack
 from wardline.operators.merge import merge
 from wardline.operators.parallel import in_parallel
@@ -37,6 +39,10 @@ from wardline.sources.tables import RawTables
 REJECTED_HOSPITALS = "rejected_hospitals"
 _BACKFILLED = "backfilled_windows"
 
+# A loaded row has a null version, which is before every other.
+_IS_NOT_OLDER = "struct(incoming.issued_at, incoming.record_id) >= struct(previous.issued_at, previous.record_id)"
+_WAS_FALLBACK = f"previous.record_source = {literal(FROM_RESULTS)}"
+
 
 def backfill(feed: DataFrame, root: str) -> Snapshot:
     """Add the latest loadable record of each fact key, except in the windows that were loaded.
@@ -47,7 +53,7 @@ def backfill(feed: DataFrame, root: str) -> Snapshot:
     added_before = set(draft.properties.get(_BACKFILLED, []))
     loaded = sorted(draft.partition_sizes(FACT_READMISSION).keys() - added_before)
     records = loadable_results(feed).where(f"NOT {one_of('string(start_date)', loaded)}")
-    additions = checkpoint(fact_table(latest_records(records)))
+    additions = checkpoint(fact_table(latest_records(records), *VERSION_COLUMNS))
     expected = _window_sizes(additions)
     draft.replace(FACT_READMISSION, additions, FACT_PARTITION, only=expected)
     stored = draft.partition_sizes(FACT_READMISSION)
@@ -75,50 +81,52 @@ def window_inventory(snapshot: Snapshot) -> DataFrame:
 def upsert_facts(feed: DataFrame, root: str) -> DataFrame:
     """Merge each fact key's latest loadable record into the stored facts. Nothing is deleted.
 
-    The other records are stored as `rejected_results`. Returns the new fact table with each row's
-    `merge_action` and the `record_id` that it came from.
+    A fact from a newer record is kept. The unloadable records are added to `rejected_results`.
+    Returns the new fact table with each row's `merge_action` and, unless kept, its `record_id`.
     """
     draft = Snapshot.latest(feed.sparkSession, root).draft()
     records, rejected = triage_results(feed)
     touched = _window_sizes(typed_results(feed)).keys()
 
     def merge_windows() -> DataFrame:
-        changes = merge(draft.read(FACT_READMISSION, touched), latest_records(records), FACT_KEY)
-        rows = checkpoint(changes.drop("previous", "issued_at"))
-        draft.replace(FACT_READMISSION, fact_table(rows), FACT_PARTITION, only=touched)
+        stored = draft.read(FACT_READMISSION, touched)
+        changes = merge(stored, latest_records(records), FACT_KEY, _IS_NOT_OLDER, VERSION_COLUMNS)
+        rows = checkpoint(changes.drop("previous"))
+        draft.replace(FACT_READMISSION, fact_table(rows, *VERSION_COLUMNS), FACT_PARTITION, only=touched)
         return rows
 
     merged, *_ = in_parallel(
         feed.sparkSession,
         merge_windows,
-        lambda: draft.replace(REJECTED_RESULTS, rejected.distinct()),
+        lambda: _set_aside(draft, REJECTED_RESULTS, rejected),
         lambda: _extend_dimensions(draft, records),
     )
     published = draft.commit()
     untouched = published.read(FACT_READMISSION, published.partition_sizes(FACT_READMISSION).keys() - touched)
-    return stack([merged, untouched.selectExpr("*", "'kept' AS merge_action")])
+    final = stack([merged, untouched.selectExpr("*", "'kept' AS merge_action")])
+    return fact_table(final, "merge_action", "IF(merge_action = 'kept', NULL, record_id) AS record_id")
 
 
 def upsert_facilities(hospital_feed: DataFrame, root: str) -> DataFrame:
     """Merge each facility's latest valid record into the stored dimension. Nothing is deleted.
 
-    Invalid records are stored as `rejected_hospitals`. Returns the new dimension with each row's
-    `merge_action`, which is 'promoted' where a fallback row got its hospital details.
+    A row from a newer record is kept. Invalid records are added to `rejected_hospitals`. Returns the
+    new dimension with each row's `merge_action`, which is 'promoted' where a fallback row got its details.
     """
     draft = Snapshot.latest(hospital_feed.sparkSession, root).draft()
-    target = draft.read(DIM_FACILITY)
-    promoted = f"merge_action = 'updated' AND previous.record_source = {literal(FROM_RESULTS)}"
-    action = f"IF({promoted}, 'promoted', merge_action) AS merge_action"
+    action = F.expr(f"IF(merge_action = 'updated' AND {_WAS_FALLBACK}, 'promoted', merge_action)")
     valid, rejected = triage_hospitals(hospital_feed)
-    updates = last_per_key(facility_rows(valid, "issued_at", "record_id"), ["facility_id"], VERSION)
-    merged = checkpoint(merge(target, updates, ["facility_id"]).selectExpr(*target.columns, action))
+    updates = last_per_key(facility_rows(valid, *VERSION_COLUMNS), ["facility_id"], VERSION)
+    wins = f"{_WAS_FALLBACK} OR {_IS_NOT_OLDER}"
+    changes = merge(draft.read(DIM_FACILITY), updates, ["facility_id"], wins, VERSION_COLUMNS)
+    merged = checkpoint(changes.withColumn("merge_action", action).drop("previous"))
     in_parallel(
         hospital_feed.sparkSession,
         lambda: draft.replace(DIM_FACILITY, merged.drop("merge_action")),
-        lambda: draft.replace(REJECTED_HOSPITALS, rejected.distinct()),
+        lambda: _set_aside(draft, REJECTED_HOSPITALS, rejected),
     )
     draft.commit()
-    return merged
+    return merged.drop(*VERSION_COLUMNS)
 
 
 def _window_sizes(facts: DataFrame) -> dict[str, int]:
@@ -126,13 +134,18 @@ def _window_sizes(facts: DataFrame) -> dict[str, int]:
     return dict(facts.groupBy(FACT_PARTITION).count().selectExpr(f"string({FACT_PARTITION})", "count").collect())
 
 
+def _set_aside(draft: Draft, table: str, rejected: DataFrame) -> None:
+    records = rejected.distinct()
+    draft.append(table, records.join(draft.read(table), "record_id", "left_anti") if table in draft else records)
+
+
 def _extend_dimensions(draft: Draft, records: DataFrame) -> None:
-    """Give new facilities a fallback row and new measures theirs, or the views would lose facts."""
+    """Give new measures a row, and new facilities one from their first record, or the views would lose facts."""
     if DIM_FACILITY in draft:
-        known = draft.read(DIM_FACILITY)
         senders = first_per_key(fallback_rows(records, "record_id"), ["facility_id"], "record_id")
-        new = senders.drop("record_id").join(known, "facility_id", "left_anti")
-        draft.append(DIM_FACILITY, new.to(known.schema))
+        is_earlier = f"{_WAS_FALLBACK} AND incoming.record_id < previous.record_id"
+        merged = merge(draft.read(DIM_FACILITY), senders, ["facility_id"], is_earlier)
+        draft.replace(DIM_FACILITY, merged.drop("merge_action", "previous"))
     if DIM_MEASURE in draft:
         draft.replace(DIM_MEASURE, measure_dimension(stack([draft.read(DIM_MEASURE), records])))
 

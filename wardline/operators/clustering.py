@@ -16,8 +16,6 @@ from wardline.operators.ordered import number_rows
 
 Centres = dict[int, np.ndarray]
 
-_MOST_STEPS = 300
-
 
 def k_means(points: DataFrame, key: str, columns: Sequence[str], k: int, settled: float = 0.98) -> DataFrame:
     """Add `cluster_no` (1 to k) and `centre_distance`, the distance to the cluster's own mean.
@@ -30,7 +28,8 @@ def k_means(points: DataFrame, key: str, columns: Sequence[str], k: int, settled
     cluster = f"int((_position - 1) * {k} DIV {max(size, 1)}) + 1"
     centres, _ = _step(ranked, columns, cluster, cluster)
     possible = ranked.select(*columns).distinct().limit(k).count()
-    for _ in range(_MOST_STEPS if size else 0):
+    # Every step lowers the squared distances, so the loop ends.
+    while size:
         nearest = _nearest(columns, centres)
         following, moved = _step(ranked, columns, cluster, nearest)
         if len(following) < possible:

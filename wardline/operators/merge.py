@@ -4,27 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from wardline.operators.frames import stack
 
-def merge(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def merge(target: DataFrame, updates: DataFrame, keys: Sequence[str], wins: str, stamps: Sequence[str] = ()) -> DataFrame:
     """Replace or insert whole rows of `target` by key, nulls included. Nothing is deleted.
 
-    Returns the target's columns; `merge_action`, which is kept, inserted, unchanged or updated;
-    `previous`, the struct of the row's former values; and any further columns of `updates`.
+    An update replaces a row only where `wins`, a condition on the structs `incoming` and `previous`.
+    A column that one side lacks is null there. Returns all columns, `previous`, and `merge_action`:
+    kept, inserted, updated, or unchanged if nothing but the `stamps` differs.
     """
-    values = [name for name in target.columns if name not in keys]
-    further = [name for name in updates.columns if name not in target.columns]
+    columns = stack([target, updates]).schema.toNullable()
+    values = [name for name in columns.names if name not in keys]
     row = f"struct({', '.join(values)})"
-    paired = target.selectExpr(*keys, f"{row} AS previous").join(
-        updates.selectExpr(*keys, f"{row} AS incoming", *further), list(keys), "full"
+    previous, incoming = (rows.to(columns) for rows in (target, updates))
+    paired = previous.selectExpr(*keys, f"{row} AS previous").join(
+        incoming.selectExpr(*keys, f"{row} AS incoming"), list(keys), "full"
     )
-    action = """CASE
-        WHEN incoming IS NULL THEN 'kept'
+    is_same = " AND ".join(f"previous.{name} <=> incoming.{name}" for name in values if name not in stamps)
+    action = f"""CASE
         WHEN previous IS NULL THEN 'inserted'
-        WHEN previous <=> incoming THEN 'unchanged'
+        WHEN incoming IS NULL OR ({wins}) IS NOT TRUE THEN 'kept'
+        WHEN {is_same} THEN 'unchanged'
         ELSE 'updated'
     END"""
     merged = (
-        name if name in keys else f"IF(incoming IS NULL, previous.{name}, incoming.{name}) AS {name}"
-        for name in target.columns
+        name if name in keys else f"IF(merge_action = 'kept', previous.{name}, incoming.{name}) AS {name}"
+        for name in columns.names
     )
-    return paired.selectExpr(*merged, f"{action} AS merge_action", "previous", *further)
+    return paired.selectExpr("*", f"{action} AS merge_action").selectExpr(*merged, "merge_action", "previous")

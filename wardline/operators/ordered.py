@@ -25,6 +25,11 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
     Equal rows take consecutive numbers, and even a long run of them is shared between tasks.
     """
+    return number_and_count(rows, order, name)[0]
+
+
+def number_and_count(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """`number_rows`, and how many rows there are, which numbering them has shown anyway."""
     placed = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
@@ -35,7 +40,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sizes = dict(placed.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1)
     number = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _place"
-    return placed.withColumn(name, F.expr(number)).drop("_slice", "_place")
+    return placed.withColumn(name, F.expr(number)).drop("_slice", "_place"), sum(sizes.values())
 
 
 def running_total(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalog import query
 from wardline.functions.figures import utc_day
-from wardline.functions.sql import named, one_of
+from wardline.functions.sql import named
 from wardline.operators.cleaning import blank_missing
 from wardline.operators.frames import stack
-from wardline.operators.lookup import flag_members
+from wardline.operators.lookup import flag_members, lookup
 from wardline.operators.picks import first_per_key, last_per_key
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import loadable_results, typed_results
@@ -57,9 +57,8 @@ def penalty_change(old_ratio: str, new_ratio: str) -> str:
 def pending_changes(facts: DataFrame, records: DataFrame) -> DataFrame:
     """The facts that their latest correction would put on, take off, or move on the penalized list."""
     old = checkpoint(first_facts(facts).selectExpr(*FACT_KEY, "excess_readmission_ratio AS old_ratio"))
-    # Most of a feed is about other windows. Those records go before the rest of their cells is parsed.
-    windows = [window for (window,) in old.selectExpr("string(start_date)").distinct().collect()]
-    corrections = records.where(one_of("string(start_date)", windows))
+    # Most of a feed is about other windows. Those records go before they are shuffled.
+    corrections = lookup(records, old.select("start_date").distinct(), ["start_date"], "inner")
     new = latest_records(corrections, KEY_AND_RATIO).withColumnRenamed("excess_readmission_ratio", "new_ratio")
     moved = f"IF({is_penalized('old_ratio')} AND old_ratio <> new_ratio, 'moved', NULL)"
     change_type = f"coalesce({penalty_change('old_ratio', 'new_ratio')}, {moved}) AS change_type"

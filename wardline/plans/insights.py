@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wardline.catalog import query
 from wardline.functions.figures import exact_sum, rounded_quotient, varies, wilson_limits
-from wardline.functions.measures import standard_code
-from wardline.functions.sql import named
+from wardline.functions.measures import CODES_BY_STANDARD_ID, standard_code
+from wardline.functions.sql import named, one_of
 from wardline.operators.frames import small_frame, stack
 from wardline.operators.scratch import checkpoint
+from wardline.plans.cleaning import loadable_results
 from wardline.plans.reports import penalized_facilities, worst_list
 from wardline.plans.rules import is_penalized
-from wardline.plans.star import Star, read_facts
+from wardline.plans.star import Star, fact_table, read_facts
 from wardline.plans.tallies import (
     AVG_EXCESS_RATIO,
     CONDITION_NAME,
@@ -25,6 +26,7 @@ from wardline.plans.tallies import (
     tally_facilities,
     tally_states,
 )
+from wardline.sources.tables import RawTables
 
 HOSPITAL_TRAITS = ("hospital_type", "hospital_ownership", "emergency_services", "overall_rating")
 
@@ -44,11 +46,14 @@ def national_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def _of_measures(results: DataFrame, measure_codes: Collection[str]) -> DataFrame:
+    chosen = (measure_id for measure_id, code in CODES_BY_STANDARD_ID.items() if code in measure_codes)
+    return results.where(one_of("measure_id", chosen)) if measure_codes else results
+
+
 def facility_slice(star: Star, measure_codes: Collection[str] = (), states: Collection[str] = ()) -> DataFrame:
     """The penalized results of some conditions and states. An empty choice filters nothing."""
-    facts, facilities = star.facts, star.facilities
-    if measure_codes:
-        facts = facts.where(F.expr(standard_code("measure_id")).isin(*measure_codes))
+    facts, facilities = _of_measures(star.facts, measure_codes), star.facilities
     if states:
         facilities = facilities.where(F.col("state").isin(*states))
     return penalized_facilities(Star(facts, facilities)).selectExpr(
@@ -228,7 +233,10 @@ def insight_facility_slice(
     states: Collection[str] = ("BD", "ZW", "QV"),
 ) -> DataFrame:
     """The penalized results for one choice of the dashboard's condition and state filters."""
-    return facility_slice(Star.read(spark, data_dir), measure_codes, states)
+    raw = RawTables(spark, data_dir)
+    # A measure id reads the same raw and typed, so the scan can drop the others before any cell is parsed.
+    facts = fact_table(loadable_results(_of_measures(raw.results, measure_codes)))
+    return facility_slice(Star(facts, Star.read(spark, data_dir).facilities), measure_codes, states)
 
 
 @query

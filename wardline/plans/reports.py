@@ -54,7 +54,9 @@ def worst_list(facts: DataFrame, length: int = WORST_LIST_LENGTH) -> DataFrame:
 def penalized_facilities(star: Star) -> DataFrame:
     """Every fact with a ratio above 1, with its facility and condition."""
     details = star.facilities.selectExpr(*_FACILITY_DETAILS, "record_source")
-    return lookup(star.facts.where(is_penalized()), details, ["facility_id"], "inner").selectExpr(
+    # Spark sizes a stored dimension and splits a skewed join by itself, so a view over one starts no job.
+    join = DataFrame.join if star.is_stored else lookup
+    return join(star.facts.where(is_penalized()), details, ["facility_id"], "inner").selectExpr(
         *details.columns,
         MEASURE_CODE,
         CONDITION_NAME,

@@ -1,8 +1,11 @@
 """The star schema: readmission facts with a facility and a measure dimension."""
 
 import logging
+import threading
+from contextlib import suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wardline.catalog import query
@@ -17,6 +20,7 @@ from wardline.operators.picks import first_per_key
 from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import loadable_results, typed_hospitals, typed_results
 from wardline.plans.rules import FACT_KEY, IS_LOADABLE, RATING_OUT_OF_RANGE
+from wardline.sources.reports import write_report
 from wardline.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
@@ -68,15 +72,19 @@ BUILD_CONSTRAINTS = (
     RowCheck("flags_not_null", FACT_READMISSION, any_null("is_suppressed", "is_reported")),
 )
 
-_MOST_CODES_NAMED = 100
+_CODES_IN_MESSAGE = 20
 
 
 @dataclass(frozen=True)
 class Star:
-    """Facts and their facilities. Every fact's facility is there exactly once."""
+    """Facts and their facilities. Every fact's facility is there exactly once.
+
+    `is_stored` says that both are plain Parquet tables, whose sizes Spark knows.
+    """
 
     facts: DataFrame
     facilities: DataFrame
+    is_stored: bool = False
 
     @staticmethod
     def from_typed(results: DataFrame, hospitals: DataFrame) -> "Star":
@@ -107,6 +115,12 @@ def fact_table(results: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def counted_facts(results: DataFrame, left_out: Observation) -> DataFrame:
+    """The facts of typed results. The first action on them counts the unloadable `rows` into `left_out`."""
+    flagged = fact_table(results, f"{IS_LOADABLE} AS is_loadable")
+    return flagged.observe(left_out, *named(rows="count_if(NOT is_loadable)")).where("is_loadable").drop("is_loadable")
+
+
 def facility_rows(hospitals: DataFrame, *extra: str) -> DataFrame:
     """Typed hospital rows in the columns of the facility dimension, and any `extra` ones."""
     return hospitals.selectExpr(
@@ -133,10 +147,12 @@ def fallback_rows(results: DataFrame, *extra: str) -> DataFrame:
 
 def facility_dimension(results: DataFrame, hospitals: DataFrame) -> DataFrame:
     """One row per facility id: its first hospital row or, so that no fact is lost, its first result."""
+    # Picking text needs a sort. This hash aggregate first leaves one row per spelling of a facility.
+    spellings = results.groupBy("facility_id", "facility_name", "state").agg(*named(line_no="min(line_no)"))
     candidates = stack(
         [
             facility_rows(hospitals, "false AS is_fallback", "line_no AS hospital_line"),
-            fallback_rows(results, "true AS is_fallback", "line_no AS result_line"),
+            fallback_rows(spellings, "true AS is_fallback", "line_no AS result_line"),
         ]
     )
     order = ("is_fallback", "hospital_line", "result_line")
@@ -151,13 +167,14 @@ def measure_dimension(results: DataFrame) -> DataFrame:
     return coded.selectExpr("*", f"{condition_name('measure_code')} AS condition_name")
 
 
-def unknown_code_complaint(measures: DataFrame) -> str | None:
-    """Why this measure dimension may not be loaded, naming the codes; none if all are known."""
-    unknown = keep(measures, "condition_name IS NULL").select("measure_code").distinct()
-    codes = [repr(code) for (code,) in unknown.orderBy("measure_code").take(_MOST_CODES_NAMED + 1)]
-    if len(codes) > _MOST_CODES_NAMED:
-        codes[-1] = f"and {unknown.count() - _MOST_CODES_NAMED:,} more"
-    return f"unknown measure codes: {', '.join(codes)}" if codes else None
+def unknown_code_complaint(measures: DataFrame, report_folder: str | None) -> str | None:
+    """Why this measure dimension may not be loaded; none if all codes are known. Stores the list of the others."""
+    unknown = keep(measures, "condition_name IS NULL").select("measure_code")
+    if unknown.isEmpty():
+        return None
+    path, codes = write_report(unknown.distinct(), report_folder, "unknown-codes")
+    first = ", ".join(repr(code) for (code,) in codes.orderBy("measure_code").take(_CODES_IN_MESSAGE))
+    return f"unknown measure codes: {first} ({codes.count():,} in all, listed in {path})"
 
 
 @query
@@ -167,21 +184,25 @@ def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def dim_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measure id in the results with its code and condition. Logs the unknown codes."""
+def dim_measure(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """Every measure id in the results with its code and condition. Reports the unknown codes."""
     measures = checkpoint(measure_dimension(RawTables(spark, data_dir).results))
-    if complaint := unknown_code_complaint(measures):
+    if complaint := unknown_code_complaint(measures, report_folder):
         log.warning("a load would be refused for %s", complaint)
     return measures
 
 
 @query
 def fact_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: every loadable result, unmerged. Logs how many rows were not loadable."""
+    """The fact table: every loadable result, unmerged. Once it is read, logs how many rows were not loadable."""
     left_out = Observation()
-    results = typed_results(RawTables(spark, data_dir).results)
-    flagged = fact_table(results, f"{IS_LOADABLE} AS is_loadable")
-    rows = checkpoint(flagged.observe(left_out, *named(rows="count_if(NOT is_loadable)")))
-    count = left_out.get["rows"]
-    log.log(logging.WARNING if count else logging.INFO, "%d result rows are not loadable", count)
-    return rows.where("is_loadable").drop("is_loadable")
+    facts = counted_facts(typed_results(RawTables(spark, data_dir).results), left_out)
+    threading.Thread(target=_log_when_counted, args=[left_out], name="unloadable-results", daemon=True).start()
+    return facts
+
+
+def _log_when_counted(left_out: Observation) -> None:
+    # The wait ends in an error if the session stops before anyone has read the rows.
+    with suppress(Py4JError):
+        count = left_out.get["rows"]
+        log.log(logging.WARNING if count else logging.INFO, "%d result rows are not loadable", count)
