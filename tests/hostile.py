@@ -12,7 +12,12 @@ from wardline.functions.measures import CODES_BY_STANDARD_ID
 from wardline.layouts import HOSPITALS, RESULTS, Layout
 from wardline.sources.tables import SCHEMAS
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
 
 HOT_ID = "0007"
 _MISSING = [None, "", "N/A", "NA", "NaN", "null", "-1.#IND"]
@@ -27,11 +32,12 @@ _ODD_DECIMALS = ["1", " 0.5 ", "0", "-0.0", *_NEAR_TIES, *_MISSING]
 _BAD_DECIMALS = ["999.99995", "1000", ".5", "1.", "1.02F", "1e0", "Infinity", "12%", "1" * 45]
 _ODD_DATES = ["7/1/2022", "2/29/2020", "2/28/2019", "2/28/2021", "1/1/1900", "12/31/9999", *_MISSING]
 _BAD_DATES = ["2/29/2021", "13/1/2020", "0/1/2020", "12/31/1899", "7/1/22", "2022-07-01", " 7/1/2022", "7/1/2022\n"]
+_FOLDERS = ["", "run 1 ", "RUN 1", *(f"run {number}" for number in range(20))]
 _EPOCH = datetime(2026, 1, 30, 22, tzinfo=UTC)
 
 
 def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
-    """Write all five raw tables. Those not given are empty."""
+    """Write all raw tables. Those not given are empty."""
     for table in SCHEMAS:
         write_table(folder / f"{table}.parquet", table, rows_by_table.get(table, []))
     return str(folder)
@@ -53,6 +59,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "result_feed": draw.feed([draw.result([f"07/01/{year}" for year in range(2019, 2024)]) for _ in range(2500)]),
         "hospital_feed": draw.feed([draw.hospital([*_IDS[20:], "0900", "0901"]) for _ in range(400)]),
         "landing_lines": draw.landing(),
+        "store_versions": [{"version_id": 3 * at, **draw.store_version()} for at in range(200)],
+        "store_files": [{"file_id": at, **draw.store_file()} for at in range(1500)],
     }
     made["readmission_results"] += [{**row, "line_no": 5000 + at} for at, row in enumerate(made["result_feed"][:40])]
     for rows in made.values():
@@ -142,6 +150,20 @@ class _Draw(random.Random):
             records.append({"record_id": 2 * at - 9, "delivery_id": delivery, **envelope, **row})
         return records + self.sample(records, len(records) // 10) + [records[5]] * 60
 
+    def store_version(self) -> dict:
+        folders = self.choices([None, *_FOLDERS], k=self.randint(0, 3))
+        return {"store_id": self.store(25), "started_at": self.june(), "published_at": self.june(), "folders": folders}
+
+    def store_file(self) -> dict:
+        folder, size = self.choice(_FOLDERS), self.mostly(self.randint(0, 9), [None, 2**40])
+        return {"store_id": self.store(30), "folder": folder, "size_bytes": size, "modified_at": self.june()}
+
+    def store(self, stores: int) -> int:
+        return 0 if self.random() < 1 / 3 else self.randint(1, stores)
+
+    def june(self) -> datetime | None:
+        return self.mostly(datetime(2026, 6, self.randint(14, 24), tzinfo=UTC), [None], odds=0.2)
+
     def landing(self) -> list[dict]:
         objects = {
             "raw/results/a.csv": self.csv(RESULTS, 200),

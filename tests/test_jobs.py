@@ -2,23 +2,28 @@
 
 import csv
 import io
+import itertools
 import shutil
 from decimal import Decimal
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests import hostile, samples
 from tests.brute_force import grouped
 from tests.compare import rows_of, run_sql
 from wardline.catalog import cross_check_sql
 from wardline.cli import main
-from wardline.jobs.export import export_all_views
-from wardline.jobs.extract import fetch
+from wardline.jobs.database import publish_reports, refresh_database_reports
+from wardline.jobs.export import export_all_views, export_views
+from wardline.jobs.extract import extract, fetch
 from wardline.jobs.refresh import refresh
 from wardline.jobs.warehouse import Warehouse
 from wardline.layouts import RESULTS
 from wardline.plans import reports
+from wardline.plans.star import Star
 from wardline.sources.database import URL_SETTING, Database
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.sources.tables import RawTables
@@ -87,10 +92,11 @@ def test_a_refresh_gives_the_reports_worked_out_by_hand(refreshed):
 
 
 def test_a_second_refresh_from_split_files_gives_the_same_exports(run, home, tmp_path, as_if_huge, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 800})
-    bucket = samples.write_bucket(tmp_path / "the bucket", results=samples.RESULTS_CSV.replace("\n", "\r\n"))
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    texts = {"results/_late.csv": samples.RESULTS_CSV.replace("\n", "\r\n"), "hospitals/a.csv": samples.HOSPITALS_CSV}
+    bucket = tmp_path / "the bucket"
+    samples.write_files(bucket / "raw", texts)
     assert run("refresh", bucket=bucket, home=home) == 0
-    assert len(samples.read_files(home / "raw/results")) > 1
     assert samples.read_files(home / "exports") == EXPORTS
 
 
@@ -131,10 +137,33 @@ def test_extract_copies_lines_unchanged(spark, hostile_dir, tmp_path, as_if_huge
     }
 
 
+def test_extract_copies_every_object_byte_for_byte(spark, tmp_path):
+    texts = {
+        "results/marked.csv": "\ufeffa\r\nb\r\n",
+        "results/_late.csv": "no line ending",
+        "results/2026/.é %41+[1].csv": "\n\n",
+        "hospitals/empty.csv": "",
+    }
+    samples.write_files(tmp_path / "bucket/raw", {**texts, "results/a.csv.tmp": "x", "other/a.csv": "x"})
+    outcome = extract(spark, str(tmp_path / "bucket"), str(tmp_path / "raw"))
+    copies = (path for path in (tmp_path / "raw").rglob("*") if path.is_file())
+    assert {str(path.relative_to(tmp_path / "raw")): path.read_bytes().decode() for path in copies} == texts
+    assert outcome.succeeded and rows_of(outcome.report.drop("data_set", "status")) == sorted(
+        (f"raw/{key}", len(text.splitlines()), len(text.encode())) for key, text in texts.items()
+    )
+
+
+def test_an_unclosed_quote_stops_the_refresh_and_is_named(spark, tmp_path, caplog):
+    results = samples.RESULTS_CSV.replace("ZETA", '"ZETA').replace("GAMMA", '"GAMMA"')
+    outcome = refresh(spark, samples.write_bucket(tmp_path / "bucket", results=results), str(tmp_path / "home"))
+    assert [row[2:] for row in outcome.report.collect()][:3] == [("done", 12), ("failed", None), ("skipped", None)]
+    assert "results/current.csv is broken at line 7" in caplog.text
+
+
 def test_extract_replaces_earlier_copies_and_fails_without_a_data_set(run, home, tmp_path):
     bucket = samples.write_files(tmp_path / "bucket", {"raw/results/new.csv": "a\r\nb", "raw/hospitals/a.CSV": "c"})
     assert run("extract", bucket=bucket, raw=home / "raw") == 1
-    assert list(samples.read_files(home / "raw/results").values()) == ["a\r\nb\n"]
+    assert samples.read_files(home / "raw/results") == {"new.csv": "a\r\nb"}
     assert run("extract", bucket=tmp_path / "nowhere", raw=home / "raw") == 1
 
 
@@ -188,24 +217,92 @@ def _trimmed(value: Decimal) -> str:
     return f"{whole}.{places.rstrip('0') or 0}"
 
 
-def test_corrections_and_backfills_reach_the_views(spark, run, home, tmp_path):
+def test_corrections_reach_the_views_and_backfills_only_when_asked_for(spark, run, home, tmp_path):
     newcomer = {"facility_id": "090009", "state": "WY", "start_date": "7/1/2020"}
     records = [samples.record(1, 2, "0.8"), samples.record(2, 3, "junk"), samples.record(3, 1, "1.4", **newcomer)]
     hostile.write_table(tmp_path / "feed.parquet", "result_feed", records)
     options = {"feed": tmp_path / "feed.parquet", "warehouse": home / "warehouse"}
 
-    def penalized_per_state() -> dict[str, int]:
-        summary = reports.state_summary(Warehouse.open(spark, str(home / "warehouse")).star)
+    def penalized_per_state(*windows: str) -> dict[str, int]:
+        summary = reports.state_summary(Warehouse.open(spark, str(home / "warehouse"), windows).star)
         return {row.state: row.penalized_results for row in summary.collect()}
 
     assert [run("backfill", **options) for _ in range(2)] == [0, 0]
-    assert penalized_per_state() == {"AL": 3, "CT": 1, "WY": 1}
+    assert run("export", warehouse=home / "warehouse", target=tmp_path / "after") == 0
+    assert samples.read_files(tmp_path / "after") == EXPORTS
+    assert penalized_per_state("2020-07-01") == {"WY": 1}
     assert [run("upsert-results", **options) for _ in range(2)] == [0, 0]
-    assert penalized_per_state() == {"AL": 2, "CT": 1, "WY": 1}
+    assert penalized_per_state() == {"AL": 2, "CT": 1}
     rejected = Snapshot.latest(spark, str(home / "warehouse")).read("rejected_results")
     assert rows_of(rejected.select("excess_readmission_ratio", "reasons")) == [("junk", "malformed,bucket")]
 
 
+def test_feeds_merged_in_either_order_give_the_same_tables(spark, run, refreshed, tmp_path):
+    hospital = {"facility_id": "010099", "state": "GA"}
+    for name, number, day, ratio in [("newer", 10, 9, "1.3"), ("older", 20, 1, "0.7")]:
+        stranger = samples.record(number + 1, day, ratio, facility_id="090009", facility_name=name)
+        results = [samples.record(number, day, ratio), stranger, samples.record(number + 2, day, "junk")]
+        hostile.write_table(tmp_path / f"results/{name}.parquet", "result_feed", results)
+        hostile.write_table(tmp_path / f"hospitals/{name}.parquet", "hospital_feed", [stranger | hospital])
+
+    def merged(*names: str) -> Snapshot:
+        root = shutil.copytree(refreshed[0] / "warehouse", tmp_path / names[0])
+        for name, kind in itertools.product(names, ["results", "hospitals"]):
+            assert run(f"upsert-{kind}", feed=tmp_path / f"{kind}/{name}.parquet", warehouse=root) == 0
+        return Snapshot.latest(spark, str(root))
+
+    one, other = merged("newer", "older"), merged("older", "newer")
+    assert all(rows_of(one.read(table)) == rows_of(other.read(table)) for table in one.schemas)
+    assert rows_of(one.read("fact_readmission").select("record_id").dropna()) == [(10,), (11,)]
+    assert rows_of(one.read("dim_facility").dropna(subset="record_id").select("facility_name")) == [("newer",)] * 2
+
+
+def test_a_release_is_added_once_with_its_dimensions(spark, run, home, tmp_path):
+    later = samples.RESULTS_CSV.replace("/2021", "/2022").replace("070002", "080008").replace(",0,7,", ",-1,7,")
+    results = later + later.splitlines(keepends=True)[1] + samples.RESULTS_CSV.splitlines()[1] + '\n\n"broken\n'
+    bucket = samples.write_bucket(tmp_path / "release", results, samples.HOSPITALS_CSV.replace("01014F", "010099"))
+    tables = []
+    for attempt in range(2):
+        assert run("load-release", bucket=bucket, warehouse=home / "warehouse", out=tmp_path / str(attempt)) == 0
+        warehouse = Warehouse.open(spark, str(home / "warehouse"))
+        tables.append([rows_of(rows) for rows in warehouse.tables().values()])
+    assert tables[0] == tables[1]
+    assert rows_of(spark.read.parquet(str(tmp_path / "0"))) == [
+        ("raw/hospitals/current.csv", 4, 0, 0, 0, 0, 4, 0, 6),
+        ("raw/results/current.csv", 12, 1, 1, 1, 2, 7, Decimal("6.2001"), 15),
+    ]
+    facilities = warehouse.star.facilities.where("facility_id IN ('010099', '080008')")
+    expected = [("BETA", "hrrp_fallback"), ("DELTA", "hospital_info")]
+    assert rows_of(facilities.select("facility_name", "record_source")) == expected
+
+
+def test_expiry_lists_what_no_kept_version_uses_and_deletes_nothing(spark, run, home, tmp_path):
+    first = Snapshot.latest(spark, str(home / "warehouse"))
+    draft = first.draft()
+    draft.replace("dim_measure", first.read("dim_measure"))
+    draft.commit().draft().replace("never_published", spark.range(1))
+    assert run("export", warehouse=home / "warehouse", target=home / "exports") == 0
+    before = sorted(home.rglob("*"))
+
+    def deletable(name: str, **rule: object) -> set[str]:
+        folders = {"warehouse": home / "warehouse", "exports": home / "exports", "target": tmp_path / name}
+        assert run("plan-expiry", **folders, **rule) == 0
+        listed = pq.read_table(list((tmp_path / name).rglob("*.parquet")))["folder"].to_pylist()
+        return {folder.rpartition("/")[2].partition("-")[0] for folder in listed}
+
+    assert deletable("a", keep=1, cutoff="2999-01-01") == {"dim_measure", "never_published", *reports.VIEWS}
+    assert deletable("b", keep=2, cutoff="2999-01-01") == {"never_published"}
+    assert deletable("c", keep=1, cutoff="2000-01-01") == set()
+    assert sorted(home.rglob("*")) == before
+
+
+def test_an_export_of_several_files_holds_exactly_its_listed_records(spark, refreshed, tmp_path):
+    for name, export in export_views(spark, str(refreshed[0] / "warehouse"), str(tmp_path), records_per_file=2).items():
+        header, *records = (text for _, text in rows_of(export.records()))
+        files = [text.splitlines() for text in samples.read_files(tmp_path / name).values()]
+        assert files == [[header, *records[at : at + 2]] for at in range(0, len(records), 2)]
+
+
 def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(spark, run, home, tmp_path, monkeypatch):
     update = {"record_id": 1, "facility_id": "010099", "facility_name": "ZETA", "state": "GA"}
     hostile.write_table(tmp_path / "feed.parquet", "hospital_feed", [update, update | {"record_id": 2, "state": ""}])
@@ -241,11 +338,37 @@ def test_the_warehouse_goes_into_a_database_and_its_views_come_out(spark, run, h
     assert run("load-database", warehouse=home / "warehouse") == 1
     database = Database.of_session(spark)
     configure({URL_SETTING: database.url})
-    assert run("load-database", "--with-views", warehouse=home / "warehouse") == 0
-    assert database.read("vw_worst_25_facilities").count() == 3
+    assert [run("load-database", warehouse=home / "warehouse") for _ in range(2)] == [0, 0]
+    star = Warehouse.open(spark, str(home / "warehouse")).star
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        publish_reports(database, Star(star.facts.union(star.facts), star.facilities))
     database.execute('CREATE VIEW vw_top AS SELECT "facility_id" FROM dim_facility WHERE "overall_rating" > 3')
     assert run("export-database", target=tmp_path / "out") == 0
-    assert samples.read_files(tmp_path / "out") == {"vw_top/part-00000000.csv": "facility_id\n010001\n01014F\n"}
+    further = {"vw_top/part-00000000.csv": "facility_id\n010001\n01014F\n"}
+    assert samples.read_files(tmp_path / "out") == EXPORTS | further
+
+
+def test_the_database_changes_no_text_rounding_or_tie(spark, acceptable_dir, small_dir, empty_dir, hostile_dir):
+    for data_dir in (acceptable_dir, small_dir, empty_dir):
+        records = rows_of(refresh_database_reports(spark, data_dir))
+        assert [row[1:] for row in records if row[0] == 2] == rows_of(export_all_views(spark, data_dir))
+        assert not any("hospital_info" in row[3] for row in records if row[0] == 1) and records[0][0] == 1
+    assert refresh_database_reports(spark, hostile_dir).isEmpty()
+
+
+def test_any_csv_files_are_read_and_profiled_whole(spark, run, tmp_path):
+    files = samples.write_files(tmp_path / "in", {"x/a.csv": 'Code,Note\n007,"two\nlines"\n8,5" wide\n9,\n'})
+    assert run("read-csv", files=files, text_headers="Code", out=tmp_path / "rows") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows"))["code", "note"]) == [("007", "two\nlines"), ("9", None)]
+    assert run("profile", files=files, out=tmp_path / "profile") == 0
+    profile = spark.read.parquet(str(tmp_path / "profile"))
+    assert rows_of(profile["inferred_type", "missing_count", "p50"]) == [("integer", 0, 8.0), ("text", 1, None)]
+    (broken,) = (tmp_path / "profile/_reports").iterdir()
+    assert pq.read_table(broken)["line_text"].to_pylist() == ['8,5" wide']
+
+    bucket = samples.write_files(tmp_path / "bucket", {f"raw/results/{number}.csv": "State" for number in range(120)})
+    assert run("check-layout", bucket=bucket, out=tmp_path / "layout") == 1
+    assert spark.read.parquet(str(tmp_path / "layout")).count() == 120
 
 
 @pytest.mark.parametrize(
@@ -272,7 +395,7 @@ def test_commands_for_looking_around(run, refreshed, small_dir, tmp_path, capsys
         return capsys.readouterr().out
 
     assert "ZETA CLINIC" in shown("sql", "SELECT * FROM vw_worst_25_facilities", warehouse=refreshed[0] / "warehouse")
-    assert "Too Few to Report" in shown("profile", raw=refreshed[0] / "raw")
+    assert "Too Few to Report" in shown("profile", files=refreshed[0] / "raw")
     bucket = samples.write_bucket(tmp_path)
     assert "Address|Dual Eligible Share|Remarks" in shown("check-layout", bucket=bucket, exit_code=1)
     assert "preview_rows: The first five" in shown("queries")

@@ -1,8 +1,10 @@
 """The command line. Every command exits with 1 if its job failed or was refused, else with 0."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Protocol
 
@@ -10,20 +12,31 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalog import all_queries
-from wardline.jobs import database, export, extract, load, quality, quarantine, refresh, revisions, transform
+from wardline.jobs import (
+    database,
+    expiry,
+    export,
+    extract,
+    load,
+    quality,
+    quarantine,
+    refresh,
+    release,
+    revisions,
+    transform,
+)
 from wardline.jobs.warehouse import Warehouse
-from wardline.layouts import DATA_SETS
-from wardline.operators import profiling
 from wardline.operators.scratch import checkpoint
-from wardline.plans.landing import layout_report
+from wardline.plans import landing
 from wardline.session import start_session
-from wardline.sources.csv_files import CsvFiles, UnreadableInput
-from wardline.sources.csv_lines import as_records
+from wardline.sources.csv_export import RECORDS_PER_FILE
+from wardline.sources.csv_files import UnreadableInput, any_csv_files
 from wardline.sources.database import URL_SETTING, Database
 from wardline.sources.snapshots import NothingPublished, RowCountMismatch, Snapshot
 from wardline.sources.tables import read_table
 from wardline.streaming.changes import update_penalty_changes
 from wardline.streaming.cleaning import update_cleaned
+from wardline.streaming.deltas import current_rows
 from wardline.streaming.facts import update_facts
 from wardline.streaming.feed import Update, follow_feed
 from wardline.streaming.quality import daily_quality_updater
@@ -44,6 +57,17 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
+def window(text: str) -> str:
+    """An argument type for the start date of a reporting window."""
+    return date.fromisoformat(text).isoformat()
+
+
+def instant(text: str) -> datetime:
+    """An argument type for an ISO time, which is in UTC unless it says otherwise."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _OPTIONS = {
     "bucket": {"required": True, "help": "location that holds raw/results/ and raw/hospitals/"},
     "raw": {"required": True, "help": "folder of CSV files, in results/ and hospitals/"},
@@ -54,14 +78,20 @@ _OPTIONS = {
     "root": {"required": True, "help": "a warehouse, or the target of a quarantine or streaming job"},
     "feed": {"required": True, "help": "Parquet files of the feed"},
     "inbox": {"required": True, "help": "folder in which Parquet files of the result feed arrive"},
-    "data": {"required": True, "help": "folder of the five raw Parquet tables"},
+    "data": {"required": True, "help": "folder of the raw Parquet tables"},
+    "files": {"required": True, "help": "folder of CSV files of any layout, at any depth"},
+    "text-headers": {"nargs": "*", "default": landing.ID_HEADERS, "help": "columns to keep as text"},
+    "reports": {"help": "folder under which to keep lists of broken lines and the like"},
+    "windows": {"nargs": "+", "type": window, "help": "start dates that the views cover; by default the last load's"},
+    "exports": {"help": "folder of CSV exports"},
+    "keep": {"type": positive_integer, "default": 2, "help": "how many of the last versions to keep in any case"},
+    "cutoff": {"required": True, "type": instant, "help": "keep all that was in use at or after this time"},
     "out": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "views": {"type": Path, "help": "local folder of further views, one SELECT per <name>.sql"},
     "stages": {"nargs": "+", "choices": refresh.STAGES, "default": refresh.STAGES, "help": "run only these"},
     "lenient": {"action": "store_true", "help": "write the outputs even if cells are malformed"},
-    "records-per-file": {"type": positive_integer, "help": "size of each CSV file"},
+    "records-per-file": {"type": positive_integer, "default": RECORDS_PER_FILE, "help": "size of each CSV file"},
     "connections": {"type": positive_integer, "default": Database.connections, "help": "most connections at once"},
-    "with-views": {"action": "store_true", "help": "also store the rows of every view, as a table"},
     "split-by": {"help": "integer column by which to read in parallel those views that have it"},
     "interval": {"help": "keep running, with a batch every e.g. '1 minute'"},
     "files-per-batch": {"type": positive_integer, "help": "most files in one batch"},
@@ -124,6 +154,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    return Warehouse.open(spark, args.warehouse, args.windows)
+
+
 def _reported(outcome: Outcome) -> bool:
     _show(outcome.report)
     return outcome.succeeded
@@ -163,29 +197,49 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
     return _reported(load.load(spark, args.processed, args.warehouse, sql_views))
 
 
-@_command("export", "warehouse", "target", "records-per-file")
+@_command("export", "warehouse", "target", "records-per-file", "windows")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write every view of the warehouse as sorted CSV."""
-    export.export_views(spark, args.warehouse, args.target, args.records_per_file)
+    export.export_tables(spark, _warehouse(spark, args).views(), args.target, args.records_per_file)
 
 
-@_command("check-layout", "bucket")
+@_command("load-release", "bucket", "warehouse", "out")
+def _load_release(spark: SparkSession, args: Arguments) -> None:
+    """Add a new release's CSV files to the warehouse, and account for every line."""
+    _deliver(release.load_release(extract.bucket_records(spark, args.bucket), args.warehouse), args)
+
+
+@_command("plan-expiry", "warehouse", "exports", "keep", "cutoff", "target", "out")
+def _plan_expiry(spark: SparkSession, args: Arguments) -> None:
+    """List, under the target, the files of old versions and replaced exports that may be deleted."""
+    inventory = expiry.take_inventory(spark, args.warehouse, args.exports)
+    plan = expiry.plan_expiry(inventory, args.keep, args.cutoff, args.target)
+    log.info("the deletable files are listed in %s", plan.deletable.path)
+    _deliver(plan.summary.orderBy("store_id", "version_id"), args)
+
+
+@_command("check-layout", "bucket", "out")
 def _check_layout(spark: SparkSession, args: Arguments) -> bool:
     """Check the headers and records of a bucket's CSV files. Fails if one is unreadable."""
-    report = checkpoint(layout_report(as_records(extract.bucket_lines(spark, args.bucket))))
-    _show(report.orderBy("readable", "object_key"))
+    report = checkpoint(landing.layout_report(extract.bucket_records(spark, args.bucket)))
+    _deliver(report.orderBy("readable", "object_key"), args)
     return report.where("NOT readable").isEmpty()
 
 
-@_command("profile", "raw")
+@_command("profile", "files", "out", "reports")
 def _profile(spark: SparkSession, args: Arguments) -> None:
-    """Show the shape, commonest values and numeric summary of every column of the raw CSV files."""
-    for layout in DATA_SETS:
-        rows = CsvFiles(spark, args.raw, layout).read().drop("line_no", "is_broken")
-        log.info("profile of %s", layout.name)
-        _show(profiling.column_shapes(rows, rows.columns).orderBy("column_no"))
-        _show(profiling.top_values(rows, rows.columns, limit=3).orderBy("column_name", "value_rank"))
-        _show(profiling.numeric_summary(rows, rows.columns).where("value_count > 0"))
+    """Give the type, commonest values and numeric summary of every column of any CSV files."""
+    files = any_csv_files(spark, args.files)
+    _deliver(landing.profile_files(files).orderBy("object_key", "column_no"), args)
+    landing.report_broken_lines(files, args.reports or args.out)
+
+
+@_command("read-csv", "files", "text-headers", "out", "reports")
+def _read_csv(spark: SparkSession, args: Arguments) -> None:
+    """Read any CSV files into one table, inferring each column's type."""
+    files = any_csv_files(spark, args.files)
+    _deliver(files.read_inferred(args.text_headers), args)
+    landing.report_broken_lines(files, args.reports or args.out)
 
 
 @_command("quarantine", "feed", "target")
@@ -227,19 +281,18 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
     return Database(spark, url, args.connections)
 
 
-@_command("load-database", "warehouse", "connections", "with-views")
+@_command("load-database", "warehouse", "connections", "windows")
 def _load_database(spark: SparkSession, args: Arguments) -> None:
-    """Copy the warehouse's tables into the database at spark.wardline.jdbc.url."""
-    target, warehouse = _database(spark, args), Warehouse.open(spark, args.warehouse)
-    database.replace_tables(target, warehouse.tables() | (warehouse.views() if args.with_views else {}))
+    """Replace the tables and the four report views in the database at spark.wardline.jdbc.url."""
+    target = _database(spark, args)
+    database.publish_reports(target, _warehouse(spark, args).star)
     _show(database.control_totals(target))
 
 
 @_command("export-database", "target", "connections", "split-by", "records-per-file")
 def _export_database(spark: SparkSession, args: Arguments) -> None:
     """Write every view of the database at spark.wardline.jdbc.url as sorted CSV."""
-    views = database.read_views(_database(spark, args), args.split_by)
-    export.export_tables(spark, views, args.target, args.records_per_file)
+    database.export_database(_database(spark, args), args.target, args.split_by, args.records_per_file)
 
 
 _STREAM_OPTIONS = ("inbox", "target", "interval", "files-per-batch")
@@ -280,25 +333,27 @@ def _stream_changes(spark: SparkSession, args: Arguments) -> None:
     _follow(spark, args, update_penalty_changes)
 
 
-@_command("sql", "statement", "warehouse", "out")
+@_command("sql", "statement", "warehouse", "windows", "out")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run Spark SQL over the warehouse's tables and views."""
-    Warehouse.open(spark, args.warehouse).register()
+    _warehouse(spark, args).register()
     _deliver(spark.sql(args.statement), args)
 
 
 @_command("table", "table", "root", "out")
 def _table(spark: SparkSession, args: Arguments) -> None:
     """Read the latest published version of a stored table."""
-    _deliver(Snapshot.latest(spark, args.root).read(args.table), args)
+    _deliver(current_rows(Snapshot.latest(spark, args.root), args.table), args)
 
 
-@_command("query", "name", "data", "out")
+@_command("query", "name", "data", "out", "reports")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of raw tables."""
     if args.name not in all_queries():
         raise UnreadableInput(f"no query is named {args.name}; see `wardline queries`")
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    run = all_queries()[args.name]
+    options = {"report_folder": args.reports} if "report_folder" in inspect.signature(run).parameters else {}
+    _deliver(run(spark, args.data, **options), args)
 
 
 @_command("queries")

@@ -6,12 +6,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql.types import DecimalType, IntegralType
 
 from wardline.functions.sql import named
 from wardline.sources.snapshots import RowCountMismatch
 
 URL_SETTING = "spark.wardline.jdbc.url"
 BATCH_ROWS = 1_000
+_DEALING_PRIME = 1_009
+
+
+def quoted(column: str) -> str:
+    """A column name as the database's SQL must spell it."""
+    return '"' + column.replace('"', '""') + '"'
 
 
 @dataclass(frozen=True)
@@ -47,23 +54,35 @@ class Database:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
 
+    @property
+    def is_derby(self) -> bool:
+        """Derby spells a few things in its own way. Any other database is spoken to as PostgreSQL is."""
+        return self.url.startswith("jdbc:derby:")
+
     def drop(self, *names: str) -> None:
         """Drop those of these tables and views that exist, or none if another view depends on one."""
+        self.execute(*self.drop_statements(*names))
+
+    def drop_statements(self, *names: str) -> list[str]:
+        """A statement for each of these tables and views that exists."""
         kinds = {name.lower(): kind for name, kind in self._objects()}
-        self.execute(*(f"DROP {kinds[name.lower()]} {name}" for name in names if name.lower() in kinds))
+        return [f"DROP {kinds[name.lower()]} {name}" for name in names if name.lower() in kinds]
+
+    def rename_statement(self, table: str, name: str) -> str:
+        return f"RENAME TABLE {table} TO {name}" if self.is_derby else f"ALTER TABLE {table} RENAME TO {name}"
 
     def views(self) -> list[str]:
         """The views of the connection's own schema, in name order."""
         return sorted(name for name, kind in self._objects() if kind == "VIEW")
 
-    def create_table(self, name: str, rows: DataFrame) -> int:
-        """Create a table, fill it in batches, and check and return the number of rows that it holds.
+    def fill_table(self, name: str, rows: DataFrame) -> int:
+        """Fill a new or empty table in batches, and check and return the number of rows that it holds.
 
         The check also catches a task that was retried after it had committed its rows.
         """
         sent = Observation()
         spread = rows.repartition(self.connections).observe(sent, *named(rows="count(*)"))
-        spread.write.option("batchsize", BATCH_ROWS).jdbc(self.url, name, mode="errorifexists")
+        spread.write.option("batchsize", BATCH_ROWS).jdbc(self.url, name, mode="append")
         (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()
         if stored != sent.get["rows"]:
             raise RowCountMismatch(f"{name}: sent {sent.get['rows']:,} rows but found {stored:,}")
@@ -80,16 +99,31 @@ class Database:
         """
         reader = self._reader().options(dbtable=name, fetchsize=BATCH_ROWS)
         if split_by:
-            column = '"' + split_by.replace('"', '""') + '"'
+            column = quoted(split_by)
             low, high = self.query(f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}").first()
             bounds = {"lowerBound": low or 0, "upperBound": (high or 0) + 1}
             reader = reader.options(partitionColumn=split_by, numPartitions=self.connections, **bounds)
         return reader.load()
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Read a whole table or view in parallel, dealing out its rows by the digits of all their exact numbers.
+
+        This needs no evenly spread column. Without any such number, one task reads it.
+        """
+        whole, terms = self.read(name), []
+        for column in whole.schema:
+            kind = column.dataType
+            if isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and kind.precision <= 15:
+                digits = f"CAST({quoted(column.name)} * {10 ** getattr(kind, 'scale', 0)} AS BIGINT)"
+                terms.append(f"ABS(MOD(COALESCE({digits}, 0), {_DEALING_PRIME}))")
+        if not terms:
+            return whole
+        shares = [f"MOD({' + '.join(terms)}, {self.connections}) = {share}" for share in range(self.connections)]
+        return self._reader().option("fetchsize", BATCH_ROWS).jdbc(self.url, name, predicates=shares)
+
     def _reader(self) -> DataFrameReader:
         # Derby stores unbounded text as CLOB, which it cannot compare.
-        can_filter = not self.url.startswith("jdbc:derby:")
-        return self.spark.read.format("jdbc").options(url=self.url, pushDownPredicate=can_filter)
+        return self.spark.read.format("jdbc").options(url=self.url, pushDownPredicate=not self.is_derby)
 
     def _objects(self) -> list[tuple[str, str]]:
         with self._transaction() as connection:

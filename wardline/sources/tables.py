@@ -1,4 +1,4 @@
-"""The five raw Parquet tables of a data folder. Every data column is text, as it was sent."""
+"""The Parquet tables of a data folder: five of raw text, as it was sent, and two that describe earlier runs."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +19,10 @@ SCHEMAS = {
     "result_feed": _schema(f"record_id bigint, delivery_id bigint, {_TIMES}", RESULTS),
     "hospital_feed": _schema(f"record_id bigint, {_TIMES}", HOSPITALS),
     "landing_lines": "line_id bigint, object_key string, line_text string",
+    "store_versions": "version_id bigint, store_id bigint, started_at timestamp, published_at timestamp, "
+    "folders array<string>",
+    "store_files": "file_id bigint, store_id bigint, folder string, file_name string, size_bytes bigint, "
+    "modified_at timestamp",
 }
 
 
@@ -59,5 +63,15 @@ class RawTables:
         """The objects of a bucket, line by line. `line_id` is unique and gives the line order."""
         return self._read("landing_lines")
 
+    @cached_property
+    def store_versions(self) -> DataFrame:
+        """The log of warehouse versions and exports. `published_at` is null for a run that was never published."""
+        return self._read("store_versions")
+
+    @cached_property
+    def store_files(self) -> DataFrame:
+        """The data files of those stores. A version uses the files in its `folders`."""
+        return self._read("store_files")
+
     def _read(self, table: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{table}.parquet", table)
