@@ -1,21 +1,16 @@
 """Run numpy code over a column, a bounded block of whole values at a time."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardline.functions.sql import identifier
-from wardline.operators.scratch import work_folder
-from wardline.sources.files import Location
+from wardline.operators.shipping import ship_package
 
 MEGABYTE = 1 << 20
 
@@ -57,18 +52,3 @@ def blocks_of(values: pa.Array, block_bytes: int = MEGABYTE) -> Iterator[pa.Arra
         yield from blocks_of(values[len(values) // 2 :], block_bytes)
     elif len(values):
         yield values
-
-
-@functools.cache
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python workers import wardline, unless it already came as an archive."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{work_folder(spark, package.name)}.zip")
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.blocks import MEGABYTE, blocks_of, ship_package, text_of, with_computed
+from wardline.llm.blocks import MEGABYTE, blocks_of, text_of, with_computed
 from wardline.llm.ragged import Ragged
+from wardline.operators.shipping import ship_package
 
 UNDETERMINED = "und"
 MOST_MODEL_CELLS = 1 << 24

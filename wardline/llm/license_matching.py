@@ -27,7 +27,7 @@ class TemplateMatcher:
     def __init__(self, templates: Mapping[str, Sequence[str]]):
         self._licenses = np.array([name for name in sorted(templates) for _ in templates[name]], object)
         words = _split(pa.array([text for name in sorted(templates) for text in templates[name]], pa.string()))[1]
-        self._vocabulary = words.distinct
+        self._vocabulary, self._lengths = words.distinct, words.ids.lengths
         owners, terms, counts = _term_counts(words.ids.values, words.ids.owners)
         self._terms, columns = np.unique(terms, return_inverse=True)
 
@@ -35,11 +35,11 @@ class TemplateMatcher:
         licenses_using = np.bincount(np.unique(columns * len(templates) + license_numbers[owners]) // len(templates))
         self._rarity = 1 + np.log((1 + len(templates)) / (1 + np.append(licenses_using, 0)))
         weights = (1 + np.log(counts)) * self._rarity[columns]
-        self._norms = np.sqrt(np.bincount(owners, weights**2))
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
 
         by_term = np.argsort(columns, kind="stable")
         self._posted_templates = Ragged.of_lengths(owners[by_term], np.bincount(columns))
-        self._posted_weights = Ragged((weights / self._norms[owners])[by_term], self._posted_templates.offsets)
+        self._posted_weights = Ragged(weights[by_term], self._posted_templates.offsets)
 
     def match(self, texts: pa.Array, least_similarity: float) -> dict[str, pa.Array]:
         """Each text's `license` and `similarity`, or nulls. Of several matches the longest template wins."""
@@ -54,7 +54,7 @@ class TemplateMatcher:
 
         owners, templates, cosines = map(np.concatenate, zip(*matches, strict=True))
         cosines = cosines.round(12)
-        order = np.lexsort((templates, -cosines * self._norms[templates], owners))
+        order = np.lexsort((templates, -cosines * self._lengths[templates], owners))
         best = order[np.diff(owners[order], prepend=-1) != 0]
         names, similarities = np.full(len(texts), None), np.full(len(texts), np.nan)
         names[owners[best]], similarities[owners[best]] = self._licenses[templates[best]], cosines[best]

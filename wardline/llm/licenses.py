@@ -66,7 +66,8 @@ def scan_licenses(
     origin = """CASE WHEN is_license_file THEN 'license_file' WHEN own IS NOT NULL THEN 'header'
         WHEN inherited IS NOT NULL THEN 'inherited' END"""
     resolved = lookup(scanned, _inherited(scanned), ["directory"])
-    return resolved.select("row", *named(found="nvl(own, inherited)", origin=origin)).select("row.*", "found.*", "origin")
+    found = resolved.select("row", *named(found="nvl(own, inherited)", origin=origin))
+    return found.select("row.*", "found.*", "origin")
 
 
 def _inherited(scanned: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     nodes with as many others at a time, and fewer if they are long.
     """
     classes = _classes(docs, similarity, block_nodes)
-    return classes.selectExpr("key.doc_id", "n_shingles", "first.doc_id AS component_id", "key.doc_id <=> first.doc_id AS kept")
+    return classes.selectExpr(
+        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "key.doc_id <=> first.doc_id AS kept"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 512) -> DataFrame:
@@ -71,7 +73,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
     components = written(_components(candidates, similarity, block_nodes * _LEAST_WEIGHT))
 
     keyed = nodes.select("node", "fingerprint", "key", "copies").join(components, "node", "left")
-    shared = written(keyed.where("copies > 1 OR component IS NOT NULL").withColumn("component", F.expr("nvl(component, node)")))
+    grouped = keyed.where("copies > 1 OR component IS NOT NULL")
+    shared = written(grouped.selectExpr("fingerprint", "key", "nvl(component, node) AS component"))
     firsts = lookup(shared, shared.groupBy("component").agg(*named(first=_least("key"))), ["component"])
     classed = lookup(signed.drop("buckets"), firsts.select("fingerprint", "first"), ["fingerprint"])
     return classed.selectExpr("key", "n_shingles", "coalesce(first, key) AS first")
@@ -85,7 +88,8 @@ def _candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     entries = nodes.selectExpr("explode(buckets) AS bucket", "node")
     crowded = entries.groupBy("bucket").count().where("count > 1")
     sharing = fetch(entries, crowded, ["bucket"]).groupBy("node")
-    wanted = sharing.agg(*named(buckets="collect_list(bucket)", centrality="sum(count)")).join(nodes["node", "key"], "node")
+    placed = sharing.agg(*named(buckets="collect_list(bucket)", centrality="sum(count)"))
+    wanted = placed.join(nodes.select("node", "key"), "node")
     columns = "n_shingles bigint, sketch array<bigint>, parity array<bigint>"
     found = fetch(written(wanted), texts, ["key"]).drop("key")
     return with_computed(found, F.col("text"), functools.partial(_sketch, similarity), columns)
@@ -128,7 +132,7 @@ def _follow_leaders(candidates: DataFrame, similarity: Similarity, block_weight:
 
 
 def _suspect_groups(labelled: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """Bounded groups (`group`, `node`) that hold every pair which shares a bucket, not a label, and passes the sketches.
+    """Bounded groups (`group`, `node`) with every pair that shares a bucket but no label and passes the sketches.
 
     Nodes with the label of a bucket's leader fill its blocks -1, -2 and so on, which need not meet
     each other. The rest fill the blocks from 0, which meet all. A tile is two blocks that meet.
@@ -151,7 +155,8 @@ def _suspect_groups(labelled: DataFrame, similarity: Similarity, block_weight: i
         .agg(*named(members="sort_array(collect_list(struct(block, node, label, n_shingles, sketch, parity)), false)"))
         .where("size(members) > 1")
     )
-    found = with_computed(tiles, F.col("members"), functools.partial(verification.suspects, similarity), "nodes array<bigint>")
+    compare = functools.partial(verification.suspects, similarity)
+    found = with_computed(tiles, F.col("members"), compare, "nodes array<bigint>")
     groups = found.where("size(nodes) > 0").select("nodes").distinct()
     return groups.selectExpr("xxhash64(nodes) AS group", "nodes").selectExpr("group", "explode(nodes) AS node")
 
@@ -159,8 +164,10 @@ def _suspect_groups(labelled: DataFrame, similarity: Similarity, block_weight: i
 def _connect(groups: DataFrame, labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """Per member of a group: its `node`, its `label`, and the `root` label that exact links there lead to."""
     member = "struct(centrality, node, label, n_shingles, sketch, parity, text)"
-    gathered = groups.join(labelled, "node").groupBy("group").agg(*named(members=f"sort_array(collect_list({member}), false)"))
-    linked = with_computed(gathered, F.col("members"), functools.partial(verification.connect, similarity), "roots array<bigint>")
+    central_first = f"sort_array(collect_list({member}), false)"
+    gathered = groups.join(labelled, "node").groupBy("group").agg(*named(members=central_first))
+    connect = functools.partial(verification.connect, similarity)
+    linked = with_computed(gathered, F.col("members"), connect, "roots array<bigint>")
     return linked.selectExpr("inline(arrays_zip(members.node, members.label, roots)) AS (node, label, root)")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.sql import named
@@ -121,16 +121,18 @@ class NeighbourIndex:
         """Meet each cell with its queries, in blocks no larger than a cell."""
         # One row per cell, like the router itself.
         blocks = F.broadcast(asking.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {self.cell_rows})")))
-        queries = asking.join(blocks, "cell").selectExpr("cell", "pmod(xxhash64(id), blocks) AS block", "id", "vector", "floor")
-        points = self.points.join(blocks, "cell").selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block", "id", "vector")
+        queries = asking.join(blocks, "cell").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        points = self.points.join(blocks, "cell").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        met = queries.groupBy("cell", "block").cogroup(points.groupBy("cell", "block"))
         projection = self.router.projection
+        return met.applyInArrow(lambda block, cell: _search_block(projection, block, cell, k, quantile), _FOUND)
 
-        def search_block(queries: pa.Table, points: pa.Table) -> pa.Table:
-            cell = Cell(projection, points["id"].to_numpy(), points["vector"].combine_chunks())
-            ids, vectors, floors = queries["id"].to_numpy(), queries["vector"].combine_chunks(), queries["floor"].to_numpy()
-            return pa.table({"query_id": ids, "cell": queries["cell"], **cell.search(ids, vectors, floors, k, quantile)})
 
-        return queries.groupBy("cell", "block").cogroup(points.groupBy("cell", "block")).applyInArrow(search_block, _FOUND)
+def _search_block(projection: Projection, queries: pa.Table, points: pa.Table, k: int, quantile: float) -> pa.Table:
+    cell = Cell(projection, points["id"].to_numpy(), points["vector"].combine_chunks())
+    ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
+    found = cell.search(ids, queries["vector"].combine_chunks(), floors, k, quantile)
+    return pa.table({"query_id": ids, "cell": queries["cell"], **found})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return valid.groupBy("id").agg(*named(row="max(struct(vector, norm))")).select("id", "row.*")
 
 
-def _salted_vector():
+def _salted_vector() -> Column:
     return F.struct("vector", F.xxhash64("id").alias("salt"))
 
 
@@ -151,4 +153,5 @@ def _sample_projections(usable: DataFrame, projection: Projection, count: int, s
 
     chosen = usable.where(f"pmod(xxhash64('sample', id), {max(count, 1)}) < {size}")
     sample = with_computed(chosen, F.col("vector"), project, "projected array<double>").select("projected").limit(size)
-    return Ragged.of_lists(sample.toArrow()["projected"].combine_chunks()).values.reshape(-1, projection.matrix.shape[1])
+    projected = Ragged.of_lists(sample.toArrow()["projected"].combine_chunks())
+    return projected.values.reshape(-1, projection.matrix.shape[1])

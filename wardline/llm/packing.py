@@ -34,7 +34,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -
     if window < 1:
         raise ValueError("the window must hold at least one token")
     cut = functools.partial(_cut, window, end_id)
-    encoded = with_token_columns(docs.select("doc_id", "text"), tokenizer_path, cut, "total bigint, parts array<binary>")
+    encoded = with_token_columns(
+        docs.select("doc_id", "text"), tokenizer_path, cut, "total bigint, parts array<binary>"
+    )
     return encoded.selectExpr("doc_id", "total", "posexplode(parts) AS (part, ids)").selectExpr(
         "doc_id",
         f"part * {window}L AS start",
@@ -78,14 +80,17 @@ def pack_pieces(pieces: DataFrame, window: int, resolution: int = 1024) -> DataF
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
     """One row per `sequence_id`: its `ids`, padded to the window, and its pieces' `doc_ids` and `lengths` in order."""
-    pieces = packed.groupBy("sequence_id").agg(*named(parts="sort_array(collect_list(struct(offset, doc_id, length, ids)))"))
+    in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids)))"
+    pieces = packed.groupBy("sequence_id").agg(*named(parts=in_order))
     joined = "aggregate(parts.ids, X'', (before, ids) -> concat(before, ids))"
     padded = f"rpad({joined}, {window * ID_TYPE.itemsize}, X'{np.array(pad_id, ID_TYPE).tobytes().hex()}')"
     return pieces.selectExpr("sequence_id", f"{padded} AS ids", "parts.doc_id AS doc_ids", "parts.length AS lengths")
 
 
 def _cut(window: int, end_id: int, ids: Ragged) -> dict[str, np.ndarray | pa.Array]:
-    ended = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False), ids.lengths + 1)
+    ended = Ragged.of_lengths(
+        np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False), ids.lengths + 1
+    )
     counts = -(-ended.lengths // window)
     parts = Ragged.of_lengths(np.arange(counts.sum()), counts)
     starts = ended.offsets[parts.owners] + window * (parts.values - parts.offsets[parts.owners])

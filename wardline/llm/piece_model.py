@@ -105,7 +105,7 @@ class PieceEncoder:
         return Ragged(paths.values[mirrored], paths.offsets)
 
     def _pieces_ending(self, state: str, character: str) -> tuple[str, tuple[_Edge, ...]]:
-        """The next state, which is the longest suffix that begins a piece, and the pieces ending here, longest first."""
+        """The next state (the longest suffix that begins a piece) and the pieces that end here, longest first."""
         text = state + character
         suffixes = [text[start:] for start in range(len(text) + 1)]
         edges = [self._edges[suffix] for suffix in suffixes if suffix in self._edges]

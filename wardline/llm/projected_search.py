@@ -73,7 +73,8 @@ class Cell:
         found = []
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
             block = slice(start, start + _QUERIES_AT_ONCE)
-            found.append(_Search(self, ids[block], self.projection.dense(vectors[block]), floors[block], k).run(quantile))
+            search = _Search(self, ids[block], self.projection.dense(vectors[block]), floors[block], k)
+            found.append(search.run(quantile))
         return dict(zip(("found", "scores"), map(pa.concat_arrays, zip(*found, strict=True)), strict=True))
 
 

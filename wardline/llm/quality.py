@@ -92,10 +92,11 @@ def judge_quality(measured: DataFrame, estimates: DataFrame, coverage: float = 0
     )
     by_source = model.onto(described).withColumn("squared", F.expr(_squared_distance())).drop("estimate", "peers")
     by_language = model.onto(by_source.withColumnRenamed("language", "peers"))
+    cutoff = chi_square.quantile(coverage, _DIMENSIONS)
     return by_language.withColumn("squared", F.expr(f"coalesce(squared, {_squared_distance()})")).selectExpr(
         "row.*",
         "base_failed",
-        f"NOT base_failed AND coalesce(squared <= double('{chi_square.quantile(coverage, _DIMENSIONS)}'), true) AS kept",
+        f"NOT base_failed AND coalesce(squared <= double('{cutoff}'), true) AS kept",
         "sqrt(squared) AS distance",
     )
 

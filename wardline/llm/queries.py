@@ -78,6 +78,5 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = vocabulary_path(PIECE_MODEL)
     decoded = decode_pieces(encode_pieces(read_documents(spark, folder), model), model)
-    return decoded.select(
-        "doc_id", "ids", *named(n_pieces="array_size(ids)", decoded_crc32="crc32(decoded)", round_trip="decoded <=> text")
-    )
+    digests = named(n_pieces="array_size(ids)", decoded_crc32="crc32(decoded)", round_trip="decoded <=> text")
+    return decoded.select("doc_id", "ids", *digests)

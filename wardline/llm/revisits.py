@@ -83,7 +83,8 @@ def _captures(parsed: DataFrame) -> DataFrame:
     )
     # A generator keeps Spark from parsing the record again for each condition of the filter.
     addressed = described.selectExpr(f"inline(array(struct(*, {canonical_url('target_uri')} AS url)))")
-    return addressed.where("is_revisit OR is_response AND url IS NOT NULL AND captured_at IS NOT NULL").drop("is_revisit")
+    usable = addressed.where("is_revisit OR is_response AND url IS NOT NULL AND captured_at IS NOT NULL")
+    return usable.drop("is_revisit")
 
 
 def _outcome() -> str:

@@ -60,8 +60,12 @@ class Encoder:
         self._merger = None
         if _is_plain_byte_level(self._tokenizer):
             added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-            ranks = {_bytes_of(token): rank for token, rank in self._tokenizer.get_vocab().items() if token not in added}
-            self._merger = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+            ranks = {
+                _bytes_of(token): rank for token, rank in self._tokenizer.get_vocab().items() if token not in added
+            }
+            self._merger = tiktoken.Encoding(
+                "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+            )
             self._token_bytes = np.zeros(self._merger.n_vocab, np.int64)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
             self._token_bytes[list(added.values())] = [len(token.encode()) for token in added]
