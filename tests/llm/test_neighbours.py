@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import with_clashing_columns

@@ -8,10 +8,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.corpus import ODD_TEXTS, assert_others_untouched, odd_rows
-from wardline.llm.piece_model import PieceDecoder, PieceEncoder, parse_model
+from wardline.llm.piece_model import PieceDecoder, PieceEncoder, PieceModel
 from wardline.llm.queries import piece_round_trip, read_documents
 from wardline.llm.sentence_pieces import decode_pieces, encode_pieces
 from wardline.llm.vocabularies import PIECE_MODEL, vocabulary_path
@@ -19,6 +18,11 @@ from wardline.llm.vocabularies import PIECE_MODEL, vocabulary_path
 FRAGMENTS = [*" \n\t▁aé1.漢😀ﬁ\0", " ", "   ", "the", "re", "ing", "tion", "s", "<s>"]
 
 
+def editable(model_path: str):
+    definitions = pytest.importorskip("sentencepiece.sentencepiece_model_pb2", reason="editing a model needs protobuf")
+    return definitions.ModelProto.FromString(Path(model_path).read_bytes())
+
+
 @pytest.fixture(scope="module")
 def model_path() -> str:
     return vocabulary_path(PIECE_MODEL)
@@ -27,9 +31,9 @@ def model_path() -> str:
 @pytest.fixture(scope="module", params=["bpe", "unigram", "unigram without bytes"])
 def codecs(request, model_path) -> tuple[SentencePieceProcessor, PieceEncoder, PieceDecoder]:
     """The given BPE model, and unigram models with its pieces and made-up scores."""
-    model = ModelProto.FromString(Path(model_path).read_bytes())
+    model = editable(model_path)
     if request.param != "bpe":
-        model.trainer_spec.model_type, draw = TrainerSpec.UNIGRAM, random.Random(0)
+        model.trainer_spec.model_type, draw = model.trainer_spec.UNIGRAM, random.Random(0)
         for piece in model.pieces:
             piece.score = -draw.uniform(2, 12)
     if request.param == "unigram without bytes":
@@ -81,7 +85,7 @@ def test_the_sample_corpus_is_encoded_as_the_library_does(spark, small_dir, mode
 
 
 def test_a_model_whose_pieces_span_words_is_refused(model_path):
-    model = ModelProto.FromString(Path(model_path).read_bytes())
+    model = editable(model_path)
     model.pieces.add(piece="of▁the")
     with pytest.raises(ValueError, match="span words"):
-        parse_model(model.SerializeToString())
+        PieceModel(model.SerializeToString())

@@ -123,7 +123,7 @@ class NeighbourIndex:
         blocks = F.broadcast(asking.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {self.cell_rows})")))
         queries = asking.join(blocks, "cell").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
         points = self.points.join(blocks, "cell").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        met = queries.groupBy("cell", "block").cogroup(points.groupBy("cell", "block"))
+        met = queries.groupBy("cell", "block").cogroup(points.drop("blocks").groupBy("cell", "block"))
         projection = self.router.projection
         return met.applyInArrow(lambda block, cell: _search_block(projection, block, cell, k, quantile), _FOUND)
 

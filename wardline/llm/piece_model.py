@@ -18,13 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from wardline.llm.ragged import Ragged, Words
 
 MARK = "▁"
 
-_Kind = ModelProto.SentencePiece
 # How far below the worst piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 1 << 18
@@ -34,30 +32,39 @@ _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _Edge = tuple[int, str, float, tuple[int, ...]]
 
 
-def parse_model(serialized: bytes) -> ModelProto:
-    """Read a unigram or BPE model, and refuse one whose pieces cannot be found word by word."""
-    model = ModelProto.FromString(serialized)
-    if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
-        raise ValueError("only unigram and BPE models are supported")
-    if any(piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in model.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
-    if any(MARK in piece.piece.lstrip(MARK) for piece in model.pieces if piece.type == _Kind.NORMAL):
-        raise ValueError("models whose pieces span words are not supported")
-    return model
+class PieceModel:
+    """A unigram or BPE model: its ordinary `pieces` with their ids, and the library's handle on the rest."""
+
+    def __init__(self, serialized: bytes):
+        self.library = library = SentencePieceProcessor(model_proto=serialized)
+        numbers, special = range(len(library)), (library.is_control, library.is_unknown, library.is_byte)
+        self.pieces = {library.id_to_piece(n): n for n in numbers if not any(is_such(n) for is_such in special)}
+        self.has_bytes = any(map(library.is_byte, numbers))
+        scores = library.get_score(list(self.pieces.values()))
+        # Merge ranks are whole numbers from 0, and log-probabilities are not. A user-defined piece scores 0.
+        self.is_bpe = all(score.is_integer() for score in scores)
+        if scores.count(0) > self.is_bpe or any(map(library.is_unused, numbers)):
+            raise ValueError("models with user-defined or unused pieces are not supported")
+        if any(MARK in piece.lstrip(MARK) for piece in self.pieces):
+            raise ValueError("models whose pieces span words are not supported")
+
+    def surface(self, number: int) -> bytes:
+        """The bytes that an id stands for."""
+        piece = self.library.id_to_piece(number)
+        if self.library.is_byte(number):
+            return bytes.fromhex(piece[3:5])
+        return (piece.replace(MARK, " ") if piece in self.pieces else self.library.decode([number])).encode()
 
 
 class PieceEncoder:
     """Encodes blocks of texts. The library is used only to normalise them and mark their spaces."""
 
     def __init__(self, serialized: bytes):
-        model = parse_model(serialized)
-        self._library = SentencePieceProcessor(model_proto=serialized)
-        self._is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
-        self._has_bytes = model.trainer_spec.byte_fallback
+        model = PieceModel(serialized)
+        self._library, self._is_bpe, self._has_bytes = model.library, model.is_bpe, model.has_bytes
         self._edges: dict[str, _Edge] = {
-            piece.piece: (len(piece.piece), piece.piece, piece.score, (number,))
-            for number, piece in enumerate(model.pieces)
-            if piece.type == _Kind.NORMAL
+            piece: (len(piece), piece, model.library.get_score(number), (number,))
+            for piece, number in model.pieces.items()
         }
         self._scores = {piece: score for _, piece, score, _ in self._edges.values()}
         self._prefixes = {piece[:end] for piece in self._edges for end in range(len(piece) + 1)}
@@ -130,12 +137,11 @@ class PieceDecoder:
     """Decodes blocks of id lists by gathering each id's bytes."""
 
     def __init__(self, serialized: bytes):
-        model = parse_model(serialized)
-        surfaces = [_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
-        self._surfaces = Ragged.of_bytes(pa.array(surfaces, pa.binary()))
-        self._unknown = next(number for number, piece in enumerate(model.pieces) if piece.type == _Kind.UNKNOWN)
-        adds_mark = model.normalizer_spec.add_dummy_prefix or model.normalizer_spec.remove_extra_whitespaces
-        self._opens_with_mark = np.array([adds_mark and piece.piece.startswith(MARK) for piece in model.pieces])
+        model = PieceModel(serialized)
+        numbers, self._unknown = list(range(len(model.library))), model.library.unk_id()
+        self._surfaces = Ragged.of_bytes(pa.array(map(model.surface, numbers), pa.binary()))
+        adds_mark = model.library.normalize("a").startswith(MARK)
+        self._opens_with_mark = adds_mark & np.strings.startswith(model.library.id_to_piece(numbers), MARK)
 
     def decode(self, lists: pa.Array) -> list[str]:
         """The text of each list. A null or unlisted id is the unknown piece, and a stray byte U+FFFD."""
@@ -172,12 +178,6 @@ def _collapse_runs(ids: Ragged, unknown: int) -> Ragged:
     return Ragged.of_lengths(ids.values[keep], np.bincount(ids.owners[keep], minlength=len(ids)))
 
 
-def _surface(piece: _Kind, unknown: str) -> bytes:
-    if piece.type == _Kind.BYTE:
-        return bytes.fromhex(piece.piece[3:5])
-    return {_Kind.CONTROL: "", _Kind.UNKNOWN: unknown}.get(piece.type, piece.piece.replace(MARK, " ")).encode()
-
-
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.blocks import MEGABYTE, text_of, with_computed
-from wardline.llm.piece_model import PieceDecoder, PieceEncoder, parse_model
+from wardline.llm.piece_model import PieceDecoder, PieceEncoder, PieceModel
 from wardline.llm.vocabularies import read_vocabulary
 
 # The words of one block share one trie.
@@ -44,8 +44,9 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 def _shared_model(rows: DataFrame, model_path: str) -> Broadcast:
+    """Broadcast a model file, after refusing an unsupported one here rather than in every task."""
     serialized = read_vocabulary(rows.sparkSession, model_path)
-    parse_model(serialized)
+    PieceModel(serialized)
     return rows.sparkSession.sparkContext.broadcast(serialized)
 
 
