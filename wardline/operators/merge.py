@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from wardline.operators.frames import stack
 
 
-def merge(target: DataFrame, updates: DataFrame, keys: Sequence[str], wins: str, stamps: Sequence[str] = ()) -> DataFrame:
+def merge(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], wins: str, stamps: Sequence[str] = ()
+) -> DataFrame:
     """Replace or insert whole rows of `target` by key, nulls included. Nothing is deleted.
 
     An update replaces a row only where `wins`, a condition on the structs `incoming` and `previous`.

@@ -56,7 +56,10 @@ def _before_and_after(draft: Draft, arriving: DataFrame) -> DataFrame:
     stored = lookup(stored_like(draft, _LATEST, arriving), arriving.select(*touched).distinct(), touched, "inner")
     fact = f"struct({', '.join(arriving.columns)})"
     versions = stack([stored.selectExpr("*", "true AS is_stored"), arriving.selectExpr("*", "false AS is_stored")])
-    picks = named(before=f"max_by({fact}, {VERSION}) FILTER (WHERE is_stored)", after=f"max_by({fact}, struct({VERSION}, is_stored))")
+    picks = named(
+        before=f"max_by({fact}, {VERSION}) FILTER (WHERE is_stored)",
+        after=f"max_by({fact}, struct({VERSION}, is_stored))",
+    )
     return versions.groupBy(*FACT_KEY).agg(*picks).select("before", "after")
 
 
