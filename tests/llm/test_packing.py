@@ -13,7 +13,7 @@ from tests.brute_force import grouped
 from tests.compare import rows_of
 from tests.llm.corpus import assert_others_untouched, documents, odd_rows, prose, with_clashing_columns
 from wardline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from wardline.llm.packing_plan import filling_patterns, pack_greedily, plan_sequences, solve_repeats
+from wardline.llm.packing_plan import filling_patterns, length_weights, pack_greedily, plan_sequences, solve_repeats
 from wardline.llm.queries import packing_manifest, read_documents
 
 histograms = st.lists(st.sampled_from([0, 0, 1, 2, 50, 999, 10**6]), min_size=1, max_size=40).map(
@@ -35,10 +35,11 @@ def fills(rows, window: int) -> list[int]:
 def test_repeats_meet_the_conditions_for_a_least_squares_optimum(histogram):
     patterns = filling_patterns(histogram)
     matrix = (patterns[:, :, None] == np.arange(1, len(histogram))).sum(axis=1).T
-    repeats = solve_repeats(patterns, histogram)
-    gains = matrix.T @ (histogram[1:] - matrix @ repeats)
+    weights = length_weights(histogram)
+    repeats = solve_repeats(patterns, histogram, weights)
+    gains = matrix.T @ (weights[1:] * (histogram[1:] - matrix @ repeats)) / ((weights * histogram).max() or 1)
     assert (patterns.sum(axis=1) == len(histogram) - 1).all()
-    assert (repeats >= 0).all() and (gains < 0.26).all() and np.allclose(gains[repeats > 0], 0, atol=1e-3)
+    assert (repeats >= 0).all() and (gains < 1e-4).all() and np.allclose(gains[repeats > 0], 0, atol=1e-7)
 
 
 @given(histograms)

@@ -10,8 +10,8 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-# A gain under this many pieces would be lost in rounding anyway.
-_LEAST_GAIN = 0.25
+# The share of the first gradient at which the least squares count as solved.
+_TOLERANCE = 1e-4
 
 
 def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
@@ -20,7 +20,7 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     The capacity of a sequence is the histogram's last index, and `histogram[0]` must be 0.
     """
     patterns = filling_patterns(histogram)
-    repeats = solve_repeats(patterns, histogram)
+    repeats = solve_repeats(patterns, histogram, length_weights(histogram))
     left, plan = histogram.copy(), []
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         pattern = patterns[chosen][patterns[chosen] > 0]
@@ -40,20 +40,31 @@ def filling_patterns(histogram: np.ndarray) -> np.ndarray:
     return np.column_stack([first, second, third])[(first >= second) & (second >= third) & np.isin(third, lengths)]
 
 
-def solve_repeats(patterns: np.ndarray, histogram: np.ndarray, least_gain: float = _LEAST_GAIN) -> np.ndarray:
-    """The non-negative repeats whose pieces are nearest the histogram in least squares.
+def length_weights(histogram: np.ndarray) -> np.ndarray:
+    """How much a piece too many or too few counts.
+
+    A very frequent length counts by its relative error, or matching it would use up the short
+    pieces that all the others need.
+    """
+    usual = 2 * np.median(histogram[histogram > 0]) if histogram.any() else 1
+    return (usual / np.maximum(histogram, usual)) ** 2
+
+
+def solve_repeats(patterns: np.ndarray, histogram: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The non-negative repeats whose pieces are nearest the histogram in weighted least squares.
 
     This is Lawson and Hanson's active-set method. It uses at most one pattern per length, so
     rounding leaves few pieces over.
     """
-    active = _ActiveSet(patterns, len(histogram))
+    active = _ActiveSet(patterns, weights)
     first, second, third = np.ascontiguousarray(patterns.T)
-    least_gain, least_error = max(least_gain, 1e-7 * histogram.max()), np.inf
+    least_gain, least_error = _TOLERANCE * (weights * histogram).max(), np.inf
     while len(patterns):
         residual = histogram - active.pieces()
-        gains = residual.take(first) + residual.take(second) + residual.take(third)
+        weighted = weights * residual
+        gains = weighted.take(first) + weighted.take(second) + weighted.take(third)
         gains[active.members] = 0
-        best, error = gains.argmax(), residual @ residual
+        best, error = gains.argmax(), weighted @ residual
         # Every exact step lowers the error, so one that does not has reached the limit of double precision.
         if gains[best] < least_gain or error >= least_error:
             break
@@ -67,10 +78,10 @@ def solve_repeats(patterns: np.ndarray, histogram: np.ndarray, least_gain: float
 class _ActiveSet:
     """The patterns in use, their least-squares repeats, and a factor whose square is their inverse Gram matrix."""
 
-    def __init__(self, patterns: np.ndarray, size: int):
-        self.patterns, self.size = patterns, size
+    def __init__(self, patterns: np.ndarray, weights: np.ndarray):
+        self.patterns, self.weights, self.size = patterns, weights, len(weights)
         self.members, self.repeats = np.empty(0, np.intp), np.empty(0)
-        self._factor = np.zeros((size + 1, size + 1))
+        self._factor = np.zeros((self.size + 1, self.size + 1))
 
     def pieces(self) -> np.ndarray:
         """How many pieces of each length the current repeats use."""
@@ -81,8 +92,9 @@ class _ActiveSet:
         """Take in a pattern, then move toward the new optimum, dropping those whose repeats reach zero."""
         count = len(self.members)
         column = np.append(0, np.bincount(self.patterns[pattern], minlength=self.size)[1:])
-        along = column[self.patterns[self.members]].sum(axis=1) @ self._factor[:count, :count]
-        distance = np.sqrt(max(column @ column - along @ along, 1e-12))
+        weighted = self.weights * column
+        along = weighted[self.patterns[self.members]].sum(axis=1) @ self._factor[:count, :count]
+        distance = np.sqrt(max(weighted @ column - along @ along, 1e-14 * weighted @ column))
         direction = np.append(-(self._factor[:count, :count] @ along), 1) / distance
         self._factor[count, :count], self._factor[: count + 1, count] = 0, direction
         self.members, self.repeats = np.append(self.members, pattern), np.append(self.repeats, 0)
