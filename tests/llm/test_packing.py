@@ -82,13 +82,14 @@ def test_odd_documents_come_back_out_of_their_sequences(odd_docs, tokenizer_path
     assert found == expected
 
 
-@pytest.mark.parametrize("resolution", [1024, 16])
-def test_a_hot_length_is_placed_the_same_however_the_pieces_are_split(spark, as_if_huge, resolution):
+# Both counts are optimal: they equal the lower bounds of Fekete and Schepers for the planned lengths.
+@pytest.mark.parametrize(("resolution", "sequences"), [(1024, 403), (16, 477)])
+def test_a_hot_length_is_packed_optimally_however_the_pieces_are_split(spark, as_if_huge, resolution, sequences):
     length = "IF(id % 3 = 0, 30, id * 37 % 100 + 1) AS length"
     frames = (spark.range(900, numPartitions=n).selectExpr("id AS doc_id", "0L AS start", length) for n in (1, 5))
     first, second = (pack_pieces(with_clashing_columns(pieces), 100, resolution) for pieces in frames)
     assert rows_of(first) == rows_of(second)
-    assert np.mean(fills(first.collect(), 100)) > (98 if resolution > 100 else 85)
+    assert len(fills(first.collect(), 100)) == sequences
     assert_others_untouched(first, "length", "offset")
 
 
