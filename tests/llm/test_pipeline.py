@@ -4,6 +4,8 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import assert_others_untouched, documents, prose, with_clashing_columns
+from wardline.llm.__main__ import main
+from wardline.llm.queries import read_documents
 from wardline.operators.scratch import written
 
 
@@ -27,3 +29,8 @@ def test_each_stage_removes_its_own_faults_and_no_clean_document(spark, tmp_path
 def test_an_empty_corpus_runs_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["shard_manifest", "--data", small_dir, "--out", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == read_documents(spark, small_dir).count()
