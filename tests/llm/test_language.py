@@ -37,7 +37,8 @@ def test_scores_are_those_of_naive_bayes_on_unhashed_ngrams(spark):
             joint[language] = len(own) * math.exp(sum(n * math.log(share) for share, n in shares) / 3)
         predicted = trained.predict(pa.array([text]))
         assert predicted["lang_pred"][0] == max(joint, key=joint.get)
-        assert predicted["score"][0] == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+        unknown = len(LABELLED) / 1000 * 2 ** (-22 * ngram_counts(text, 2).total() / 3)
+        assert predicted["score"][0] == pytest.approx(max(joint.values()) / (sum(joint.values()) + unknown), rel=1e-4)
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
@@ -54,13 +55,18 @@ def test_a_text_is_judged_whole_and_apart_from_its_neighbours(model):
     assert together["score"] == pytest.approx([each["score"][0] for each in alone])
 
 
+def test_a_language_that_was_never_seen_scores_low(model):
+    scores = model.predict(pa.array(["καλημέρα σε όλους τους φίλους μας", prose(99, 6)]))["score"]
+    assert scores.round().tolist() == [0, 1]
+
+
 def test_odd_rows_all_get_a_result(model, odd_docs):
     result = identify_languages(odd_docs, model)
     rows = result.collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in model.languages and 0 < row.score <= 1) if has_letter else row.score == 0
+        assert (row.lang_pred in model.languages and 0 <= row.score <= 1) if has_letter else row.score == 0
         assert (row.lang_pred == "und") != has_letter
     assert_others_untouched(result, "score")
 
@@ -74,7 +80,8 @@ def test_unlabelled_and_letterless_rows_teach_nothing(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
-    assert {row[-2:] for row in identify_languages(docs, train_language_model(docs)).collect()} == {("aa", 0.5)}
+    rows = identify_languages(docs, train_language_model(docs)).collect()
+    assert [row[-2:] for row in rows] == [("aa", pytest.approx(0.5))] * 2
 
 
 def test_without_examples_nothing_is_determined(no_docs, odd_docs, model):

@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 MOST_MODEL_CELLS = 1 << 24
 
 _BLOCK_BYTES = MEGABYTE // 4
+# The prior of a language that was never seen, under which all buckets are equally likely.
+_UNKNOWN_PRIOR = 1e-3
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -69,10 +71,14 @@ class LanguageModel:
             for buckets in self.ngrams.buckets(characters):
                 for total, weights in zip(evidence, self.log_probabilities, strict=True):
                     total += np.add.reduceat(weights.take(buckets), characters.offsets[:-1])
+            ngram_count = sum(np.maximum(characters.lengths - fewer, 0) for fewer in range(self.ngrams.longest))
             # Each character lies in this many n-grams. Counting it once keeps short texts from looking certain.
-            joint = self.log_priors[:, None] + evidence / sum(range(self.ngrams.longest + 1))
+            overlap = sum(range(self.ngrams.longest + 1))
+            joint = self.log_priors[:, None] + evidence / overlap
+            unknown = np.log(_UNKNOWN_PRIOR) - ngram_count * np.log(1 << self.ngrams.bits) / overlap
+            total = np.logaddexp(np.logaddexp.reduce(joint), unknown)
             labels[has_letter] = np.array(self.languages, object)[joint.argmax(axis=0)[has_letter]]
-            scores[has_letter] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)[has_letter]
+            scores[has_letter] = np.exp(joint.max(axis=0) - total)[has_letter]
         return {"lang_pred": labels, "score": scores}
 
 
@@ -106,6 +112,7 @@ def train_language_model(docs: DataFrame, ngrams: NGrams = NGrams(), smoothing:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its posterior `score`, from 0 to 1, judging each whole `text` and nothing else.
 
+    A text that is like none of the languages gets the least unlike one, with a score near 0.
     A null text, a text without a letter, and any text under a model without languages give `und`
     and 0. Tied languages give the first in sort order. Every row stays, repeated or not, and so
     does every column but earlier ones of these two names. No rows give no rows.

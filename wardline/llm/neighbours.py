@@ -109,7 +109,8 @@ class NeighbourIndex:
 
         floors = at_home.select(*named(id="query_id", floor=f"coalesce(get(scores, {k - 1}), double('-inf'))"))
         reach = functools.partial(self.router.cells_in_reach, quantile)
-        routed = with_computed(asking.join(floors, "id"), F.struct("vector", "floor"), reach, "cells array<bigint>")
+        bounded, small_blocks = asking.join(floors, "id"), MEGABYTE // 16
+        routed = with_computed(bounded, F.struct("vector", "floor"), reach, "cells array<bigint>", small_blocks)
         travelling = written(routed).selectExpr("explode(array_remove(cells, cell)) AS cell", "id", "vector", "floor")
 
         hits = at_home.union(self._search_cells(travelling, k, quantile))

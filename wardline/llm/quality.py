@@ -91,7 +91,9 @@ def judge_quality(measured: DataFrame, estimates: DataFrame, coverage: float = 0
         *named(vector=f"IF({BASE_FAILED}, NULL, {_VECTOR})"),
     )
     by_source = model.onto(described).withColumn("squared", F.expr(_squared_distance())).drop("estimate", "peers")
-    by_language = model.onto(by_source.withColumnRenamed("language", "peers"))
+    # Languages are few, so their estimates can be broadcast even where those of all sources cannot.
+    languages = Lookup(model.table.where("json_array_length(peers) = 1"), ["peers"])
+    by_language = languages.onto(by_source.withColumnRenamed("language", "peers"))
     cutoff = chi_square.quantile(coverage, _DIMENSIONS)
     return by_language.withColumn("squared", F.expr(f"coalesce(squared, {_squared_distance()})")).selectExpr(
         "row.*",
