@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from wardline.llm.blocks import blocks_of
 from wardline.llm.ragged import Ragged, Words
 
 MARK = "▁"
@@ -26,6 +27,8 @@ MARK = "▁"
 # How far below the worst piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED = 1 << 18
+# Sorted words become Python objects only this many bytes at a time.
+_SUBTREE_BYTES = 1 << 18
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 # A piece that ends at a trie node: its length in characters, its text, its score and its ids.
@@ -74,11 +77,12 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; none for a null."""
-        normalized = [self._library.normalize(text or "") for text in texts.to_pylist()]
-        marked = Ragged.of_bytes(pa.array(normalized, pa.large_string()))
+        normalized = (self._library.normalize(text.as_py() or "").encode() for text in texts)
+        marked = Ragged.of_bytes(pa.array(normalized, pa.large_binary()))
         words = Words.cut_at(marked, _word_starts(marked.values))
         order = pc.sort_indices(words.distinct).to_numpy()
-        in_order = self.segment_sorted(words.distinct.take(order).cast(pa.large_string()).to_numpy(False).tolist())
+        subtrees = blocks_of(words.distinct.take(order).cast(pa.large_string()), _SUBTREE_BYTES)
+        in_order = Ragged.stack([self.segment_sorted(subtree.to_numpy(False).tolist()) for subtree in subtrees])
         ids = words.spell(in_order.take(np.argsort(order)))
         return ids if self._has_bytes else _collapse_runs(ids, self._library.unk_id())
 

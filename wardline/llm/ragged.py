@@ -1,5 +1,6 @@
 """Rows of varying length in two flat arrays: the bytes of texts, their words, their token ids."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,14 @@ class Ragged:
         values = lists.flatten().to_numpy(zero_copy_only=False)
         return cls.of_lengths(values, lists.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def stack(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of all parts, one after the other."""
+        if not parts:
+            return cls.of_lengths(np.empty(0, np.int32), [])
+        values, lengths = zip(*((part.values, part.lengths) for part in parts), strict=True)
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -7,7 +7,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.blocks import MEGABYTE, text_of, with_computed
+from wardline.llm.blocks import MEGABYTE, blocks_of, text_of, with_computed
 from wardline.llm.piece_model import PieceDecoder, PieceEncoder, PieceModel
 from wardline.llm.vocabularies import read_vocabulary
 
@@ -15,18 +15,21 @@ from wardline.llm.vocabularies import read_vocabulary
 _BLOCK_BYTES = 8 * MEGABYTE
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, *, decode_again: bool = False) -> DataFrame:
     """Add, or replace, `ids`: what SentencePiece gives for the whole `text`, without control pieces.
 
     A null text gives null and an empty one no ids. Of paths that tie, the one with the longer last
     piece wins. Every row, repeated or not, and every other column stays. No rows give no rows.
+    `decode_again` also adds what `decode_pieces` would, without a second Python worker per task.
     """
     model = _shared_model(docs, model_path)
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"ids": _encoder(model.value).encode(texts).to_lists(texts.is_null())}
+        ids = _encoder(model.value).encode(texts).to_lists(texts.is_null())
+        return {"ids": ids, **(_decode(model, ids) if decode_again else {})}
 
-    return with_computed(docs, text_of("text"), encode, "ids array<int>", _BLOCK_BYTES)
+    columns = "ids array<int>, decoded string" if decode_again else "ids array<int>"
+    return with_computed(docs, text_of("text"), encode, columns, _BLOCK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -35,12 +38,14 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     Null gives null, control pieces give nothing, a null or unlisted id counts as the unknown piece,
     and bytes that are not UTF-8 become U+FFFD. As in SentencePiece, a literal U+2581 returns as a space.
     """
-    model = _shared_model(encoded, model_path)
+    decode = functools.partial(_decode, _shared_model(encoded, model_path))
+    return with_computed(encoded, F.col("ids"), decode, "decoded string")
 
-    def decode(ids: pa.Array) -> dict[str, pa.Array]:
-        return {"decoded": pa.array(_decoder(model.value).decode(ids), pa.string(), mask=ids.is_null())}
 
-    return with_computed(encoded, F.col("ids"), decode, "decoded string")
+def _decode(model: Broadcast, ids: pa.Array) -> dict[str, pa.Array]:
+    decoder = _decoder(model.value)
+    texts = [pa.array(decoder.decode(block), pa.string(), mask=block.is_null()) for block in blocks_of(ids)]
+    return {"decoded": pa.concat_arrays(texts)}
 
 
 def _shared_model(rows: DataFrame, model_path: str) -> Broadcast:
