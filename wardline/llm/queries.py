@@ -9,7 +9,7 @@ from wardline.llm.near_duplicates import near_duplicate_classes
 from wardline.llm.neighbours import NeighbourIndex
 from wardline.llm.packing import cut_pieces, pack_pieces
 from wardline.llm.quality import assess_quality
-from wardline.llm.sentence_pieces import decode_pieces, encode_pieces
+from wardline.llm.sentence_pieces import encode_pieces
 from wardline.llm.sharding import assign_shards
 from wardline.llm.sketches import Similarity
 from wardline.llm.token_counts import count_tokens, length_histogram
@@ -76,7 +76,6 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = vocabulary_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read_documents(spark, folder), model), model)
+    decoded = encode_pieces(read_documents(spark, folder), vocabulary_path(PIECE_MODEL), decode_again=True)
     digests = named(n_pieces="array_size(ids)", decoded_crc32="crc32(decoded)", round_trip="decoded <=> text")
     return decoded.select("doc_id", "ids", *digests)
