@@ -17,6 +17,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_in_memory(rows: DataFrame) -> bool:
+    """Whether a frame is only a projection of a `small_frame`, which Spark evaluates without a job."""
+    plans = rows._jdf.queryExecution()
+    return plans.analyzed().collectLeaves().head().nodeName() == "LocalRelation" == plans.optimizedPlan().nodeName()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

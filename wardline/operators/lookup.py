@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.functions.sql import identifier, named
-from wardline.operators.frames import small_frame
+from wardline.operators.frames import is_in_memory, small_frame
 from wardline.operators.scratch import checkpoint
 from wardline.operators.skew import HotKeys, find_hot_keys, key_hash
 from wardline.session import shuffle_partitions, size_setting
@@ -29,10 +29,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         as_text = f"string(struct({', '.join(map(identifier, table.columns))}))"
         row_bytes = f"octet_length({as_text}) + {_BYTES_PER_CELL * len(table.columns)}"
-        size = Observation()
         self.keys = list(keys)
-        self.table = checkpoint(table.observe(size, *named(bytes=f"coalesce(sum(bigint({row_bytes})), 0)")))
-        self.fits_broadcast = size.get["bytes"] <= size_setting(table.sparkSession, BROADCAST_SETTING)
+        if is_in_memory(table):
+            self.table, size = table, sum(each for (each,) in table.selectExpr(row_bytes).collect())
+        else:
+            seen = Observation()
+            self.table = checkpoint(table.observe(seen, *named(bytes=f"coalesce(sum(bigint({row_bytes})), 0)")))
+            size = seen.get["bytes"]
+        self.fits_broadcast = size <= size_setting(table.sparkSession, BROADCAST_SETTING)
 
     def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's other columns to `rows`. `how` is "left" or "inner"."""

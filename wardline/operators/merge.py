@@ -8,7 +8,7 @@ from wardline.operators.frames import stack
 
 
 def merge(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], wins: str, stamps: Sequence[str] = ()
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], wins: str = "true", stamps: Sequence[str] = ()
 ) -> DataFrame:
     """Replace or insert whole rows of `target` by key, nulls included. Nothing is deleted.
 

@@ -8,6 +8,7 @@ from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.csv_text import has_odd_quotes
 from wardline.functions.sql import identifier, named
@@ -22,7 +23,7 @@ from wardline.sources.snapshots import RowCountMismatch
 
 Result = TypeVar("Result")
 
-_LINES = "line_id bigint, object_key string, line_text string"
+_FIRST_LINES = "object_key string, line_text string"
 
 
 class UnreadableInput(Exception):
@@ -57,24 +58,24 @@ class CsvFiles:
         is checked in the same scan. If a line has an odd quote or repeats the header, the action
         runs again on rejoined records, and every line must then be accounted for.
         """
-        seen, firsts = Observation(), self._objects.first_lines
-        if not any(line.count('"') % 2 for line in firsts.values()):
-            odd = has_odd_quotes("line_text")
+        lines, firsts = self._objects.lines, self._objects.first_lines
+        if any(line.count('"') % 2 for line in firsts.values()):
+            line_count, first_records = lines.count(), self._records.where(f"{LINE_NUMBER} = 1")
+        else:
+            first_records = without_line_endings(small_frame(self._spark, firsts.items(), _FIRST_LINES))
+            seen, odd = Observation(), has_odd_quotes("line_text")
             counts = named(lines="count(*)", headers="count_if(line_text = first_line)", odd=f"count_if({odd})")
-            data_lines = self._objects.lines.observe(seen, *counts).where("line_text <> first_line")
-            first_lines = small_frame(self._spark, [(-1, *first) for first in firsts.items()], _LINES)
-            result = action(self._rows(without_line_endings(data_lines), without_line_endings(first_lines)))
+            data_lines = lines.observe(seen, *counts).where("line_text <> first_line")
+            result = action(self._rows(without_line_endings(data_lines), first_records))
             if not seen.get["odd"] and seen.get["headers"] == len(firsts):
                 return result
-            lines = seen.get["lines"]
-        else:
-            lines = self._objects.lines.count()
+            line_count = seen.get["lines"]
 
         used = Observation()
         records = self._records.observe(used, *named(lines="sum(line_count)"))
-        result = action(self._rows(records, self._records.where(f"{LINE_NUMBER} = 1")))
-        if used.get["lines"] != lines:
-            raise RowCountMismatch(f"{self._layout.name}: {lines:,} lines, but the records hold {used.get['lines']:,}")
+        result = action(self._rows(records.where(f"{LINE_NUMBER} > 1"), first_records))
+        if used.get["lines"] != line_count:
+            raise RowCountMismatch(f"{self._layout.name}: {line_count:,} lines, but records of {used.get['lines']:,}")
         return result
 
     def broken_lines(self) -> DataFrame:
@@ -85,9 +86,10 @@ class CsvFiles:
     def _records(self) -> DataFrame:
         return as_records(self._objects.lines)
 
-    def _rows(self, records: DataFrame, first_records: DataFrame) -> DataFrame:
-        files = CsvLines(records, header_table(first_records, number_repeats=True))
-        layouts = files.layouts()
+    def _rows(self, data_records: DataFrame, first_records: DataFrame) -> DataFrame:
+        no_line = F.lit(-1)
+        files = CsvLines(data_records, header_table(first_records.withColumn("line_id", no_line), number_repeats=True))
+        layouts = sorted(files.headers.select("object_key", "header").collect())
         for object_key, header in layouts:
             if lacking := [each.header for each in self._layout.fields if each.required and each.header not in header]:
                 raise UnreadableInput(f"{object_key} lacks the columns {lacking}")
