@@ -38,13 +38,14 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
 
 @contextmanager
 def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the whole session until the block ends."""
+    """Change a setting of the whole session until the block ends. Of overlapping blocks, the first restores it."""
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before != value:
+            spark.conf.set(key, before)
 
 
 def size_setting(spark: SparkSession, key: str) -> int:

@@ -94,7 +94,7 @@ class TextObjects:
             "value AS line_text",
         )
         options = {"recursiveFileLookup": True, "pathGlobFilter": "{*.csv,part-*.txt}", "lineSep": "\n"}
-        is_object = r"_metadata.file_path RLIKE r'\.csv$|/object=[^/]*/[^/]*$'"
+        is_object = "endswith(_metadata.file_path, '.csv') OR contains(_metadata.file_path, '/object=')"
         scans = [spark.read.text(folder.path, **options).where(is_object).selectExpr(*columns) for folder in folders]
         return scans or [small_frame(spark, [], "path string, block bigint, row bigint, line_text string")], paths
 
