@@ -106,6 +106,11 @@ def test_a_repeated_header_name_loses_no_column(spark, tmp_path, any_split):
     assert rows_of(CsvFiles(spark, raw, HOSPITALS).read().select("state", "state_1")) == [("AL", "WY")]
 
 
+def test_a_header_name_may_hold_a_line_break(spark, tmp_path):
+    raw = samples.write_files(tmp_path, {"hospitals/a.csv": f'{HOSPITAL_HEADER},"Staffed\nBeds"\n1{"," * 10}40\n'})
+    assert rows_of(CsvFiles(spark, raw, HOSPITALS).read().select("facility_id", "staffed_beds")) == [("1", "40")]
+
+
 def test_plain_files_are_read_once_and_a_multi_line_cell_moves_only_its_own_lines(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1m"})
     text = samples.RESULTS_CSV + samples.RESULTS_CSV.partition("\n")[2] * 4_000

@@ -42,12 +42,15 @@ def key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns) or 'NULL'})"
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
     """Estimate key sizes from a sample and return the largest of those above the hot size.
 
     At most 10,000 are returned, so a key left out holds under a ten-thousandth of the rows.
+    A known `row_count` that is too small for any hot key saves the sample.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    if row_count is not None and row_count <= hot_rows:
+        return HotKeys(columns, {})
     hot_in_sample = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     largest = (
         rows.select(*columns)

@@ -44,7 +44,7 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, raw_folder: str, layout: Layout):
-        self._spark, self._layout = spark, layout
+        self._spark, self._layout, self._read = spark, layout, Observation()
         self._objects = _objects(Location(spark, raw_folder), layout.name)
 
     def read(self) -> DataFrame:
@@ -54,28 +54,28 @@ class CsvFiles:
     def consume(self, action: Callable[[DataFrame], Result]) -> Result:
         """Run an action that reads all rows once, and may be run a second time.
 
-        Nearly always every line is a record, so the action first runs on that assumption, which
-        is checked in the same scan. If a line has an odd quote or repeats the header, the action
-        runs again on rejoined records, and every line must then be accounted for.
+        Unless the start of a file shows otherwise, the action first runs on the assumption that
+        every line is a record, which is checked in the same scan. If a line has an odd quote or
+        repeats the header, it runs on rejoined records, which must then account for every line.
         """
-        lines, firsts = self._objects.lines, self._objects.first_lines
-        if any(line.count('"') % 2 for line in firsts.values()):
-            line_count, first_records = lines.count(), self._records.where(f"{LINE_NUMBER} = 1")
-        else:
-            first_records = without_line_endings(small_frame(self._spark, firsts.items(), _FIRST_LINES))
-            seen, odd = Observation(), has_odd_quotes("line_text")
-            counts = named(lines="count(*)", headers="count_if(line_text = first_line)", odd=f"count_if({odd})")
-            data_lines = lines.observe(seen, *counts).where("line_text <> first_line")
+        beginnings = self._objects.beginnings
+        firsts = {key: beginning.first_line for key, beginning in beginnings.items()}
+        first_records = without_line_endings(small_frame(self._spark, firsts.items(), _FIRST_LINES))
+        if not any(beginning.has_odd_quotes for beginning in beginnings.values()):
+            seen = Observation()
+            counts = named(headers="count_if(line_text = first_line)", odd=f"count_if({has_odd_quotes('line_text')})")
+            data_lines = self._objects.lines.observe(seen, *counts).where("line_text <> first_line")
             result = action(self._rows(without_line_endings(data_lines), first_records))
             if not seen.get["odd"] and seen.get["headers"] == len(firsts):
                 return result
-            line_count = seen.get["lines"]
 
-        used = Observation()
-        records = self._records.observe(used, *named(lines="sum(line_count)"))
-        result = action(self._rows(records.where(f"{LINE_NUMBER} > 1"), first_records))
-        if used.get["lines"] != line_count:
-            raise RowCountMismatch(f"{self._layout.name}: {line_count:,} lines, but records of {used.get['lines']:,}")
+        records, used = self._records, Observation()
+        if any(line.count('"') % 2 for line in firsts.values()):
+            first_records = records.where(f"{LINE_NUMBER} = 1")
+        data_records = records.observe(used, *named(lines="sum(line_count)")).where(f"{LINE_NUMBER} > 1")
+        result = action(self._rows(data_records, first_records))
+        if (held := used.get["lines"]) != (read := self._read.get["lines"]):
+            raise RowCountMismatch(f"{self._layout.name}: read {read:,} lines, but the records hold {held:,}")
         return result
 
     def broken_lines(self) -> DataFrame:
@@ -84,7 +84,7 @@ class CsvFiles:
 
     @cached_property
     def _records(self) -> DataFrame:
-        return as_records(self._objects.lines)
+        return as_records(self._objects.lines.observe(self._read, *named(lines="count(*)")))
 
     def _rows(self, data_records: DataFrame, first_records: DataFrame) -> DataFrame:
         no_line = F.lit(-1)

@@ -6,7 +6,7 @@ do not make a well-formed record together stay rows of their own, and those with
 then show as broken.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import csv_text
@@ -22,6 +22,7 @@ from wardline.sources.lines import LINES_PER_FILE, ROWS_PER_BLOCK
 LINE_NUMBER = f"bigint(line_id % {LINES_PER_FILE}BD)"
 
 _LINES_PER_PAGE = 64
+_ONE_LINE = ("line_id", "object_key", "line_text", "1L AS line_count")
 
 
 def as_records(lines: DataFrame) -> DataFrame:
@@ -29,17 +30,20 @@ def as_records(lines: DataFrame) -> DataFrame:
 
     The files are read once. `line_count` says how many lines a record took.
     """
-    numbered = _numbered(written(lines.withColumn("is_odd", F.expr(csv_text.has_odd_quotes("line_text")))))
+    marked, seen = lines.withColumn("is_odd", F.expr(csv_text.has_odd_quotes("line_text"))), Observation()
+    numbered = _numbered(written(marked.drop("first_line").observe(seen, *named(odd="count_if(is_odd)"))))
+    if not seen.get["odd"]:
+        return without_line_endings(numbered.selectExpr(*_ONE_LINE))
     pages = (
-        _spans(numbered.where("is_odd"))
+        _spans(numbered.where("is_odd"), seen.get["odd"])
         .withColumn("page", F.expr(f"explode(sequence(first div {_LINES_PER_PAGE}, last div {_LINES_PER_PAGE}))"))
         .groupBy("object_key", "page")
         .agg(*named(spans="collect_list(struct(first, last))"))
     )
     paged = lookup(numbered.selectExpr("*", f"number div {_LINES_PER_PAGE} AS page"), pages, ["object_key", "page"])
     span = "get(filter(spans, span -> number BETWEEN span.first AND span.last), 0).first AS span"
-    placed = paged.selectExpr("line_id", "object_key", "line_text", "1L AS line_count", span)
-    records = stack([placed.where("span IS NULL"), checkpoint(_joined(checkpoint(placed.where("span IS NOT NULL"))))])
+    placed = paged.selectExpr(*_ONE_LINE, span)
+    records = stack([placed.where("span IS NULL"), _joined(placed.where("span IS NOT NULL"))])
     return without_line_endings(records.drop("span"))
 
 
@@ -71,13 +75,13 @@ def _numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def _spans(odd_lines: DataFrame) -> DataFrame:
+def _spans(odd_lines: DataFrame, count: int) -> DataFrame:
     """The `first` and `last` line number wherever one odd line opens a cell and the next closes it."""
     keys, order = ["object_key"], ["number"]
     marks = odd_lines.select(
         *keys, *order, *named(opens=csv_text.opens_record("line_text"), closes=csv_text.closes_record("line_text"))
     )
-    hot = find_hot_keys(marks, keys)
+    hot = find_hot_keys(marks, keys, count)
     paired = last_before(marks, keys, order, "struct(number, opens)", "before", hot)
     linked = paired.withColumn("is_linked", F.expr("(closes AND before.opens) IS TRUE"))
     # A line such as `"` could do either. In a chain of those, every second link is a record.
@@ -89,10 +93,13 @@ def _spans(odd_lines: DataFrame) -> DataFrame:
 
 def _joined(parted: DataFrame) -> DataFrame:
     """One row for each span whose inner lines all keep a cell open. The lines of any other stay apart."""
-    keys = ["object_key", "span"]
-    fits = f"{csv_text.has_odd_quotes('line_text')} OR {csv_text.continues_record('line_text')}"
-    judged = lookup(parted, parted.groupBy(*keys).agg(*named(is_record=f"bool_and({fits})")), keys)
+    keys, seen = ["object_key", "span"], Observation()
+    fits = f"bool_and({csv_text.has_odd_quotes('line_text')} OR {csv_text.continues_record('line_text')})"
+    parted = checkpoint(parted.observe(seen, *named(all_fit=fits)))
     text = r"array_join(sort_array(collect_list(struct(line_id, line_text))).line_text, '\n')"
     record = named(line_id="min(line_id)", line_text=text, line_count="count(*)")
+    if seen.get["all_fit"]:
+        return parted.groupBy(*keys).agg(*record)
+    judged = lookup(parted, parted.groupBy(*keys).agg(*named(is_record=fits)), keys)
     whole = judged.where("is_record").groupBy(*keys).agg(*record)
     return stack([whole, judged.where("NOT is_record").drop("is_record")])

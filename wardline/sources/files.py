@@ -6,6 +6,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PEEK_BYTES = 64 * 1024
+
 
 class StoredFile(NamedTuple):
     """A listed file. `key` is its path below the listing's root, and `uri` its full path as Spark spells it."""
@@ -58,15 +60,16 @@ class Location:
                     found.append(StoredFile(key, _uri(own), entry.getLen(), entry.getModificationTime()))
         return sorted(found)
 
-    def first_line(self) -> str:
-        """A text file's first line, without its line feed or a byte order mark."""
-        jvm, stream = self.spark._jvm, self._system.open(self._path)
+    def first_lines(self) -> list[str]:
+        """The whole lines at the start of a text file, at least one, without line feeds or a byte order mark."""
+        stream, start = self._system.open(self._path), b""
         try:
-            line = getattr(jvm, "org.apache.hadoop.io.Text")()
-            getattr(jvm, "org.apache.hadoop.util.LineReader")(stream, 4096, b"\n").readLine(line)
-            return bytes(line.copyBytes()).decode("utf-8-sig", errors="replace")
+            while b"\n" not in start and (more := stream.readNBytes(_PEEK_BYTES)):
+                start += more
         finally:
             stream.close()
+        lines = start.decode("utf-8-sig", errors="replace").split("\n")
+        return lines[:-1] or lines
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""

@@ -7,6 +7,7 @@ Joined in name order those are the object, so that many tasks can write one very
 import re
 from collections.abc import Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,13 @@ ROWS_PER_BLOCK = 10**10
 LINES_PER_FILE = 10**16 * ROWS_PER_BLOCK
 
 
+class Beginning(NamedTuple):
+    """An object's first line, and whether any line near it has an odd number of quotes."""
+
+    first_line: str
+    has_odd_quotes: bool
+
+
 def object_key(file: StoredFile) -> str | None:
     """The key of the CSV object that a file is, or is a part of; none for any other file."""
     if part := _PART_OF_OBJECT.fullmatch(file.key):
@@ -44,11 +52,16 @@ class TextObjects:
         self.files = sorted(file for own in self._by_folder.values() for file in own)
 
     @cached_property
-    def first_lines(self) -> dict[str, str]:
-        """Each object's first line, read from the start of its first file alone."""
+    def beginnings(self) -> dict[str, Beginning]:
+        """How each object begins, read from the start of its first file alone."""
+
+        def peek(file: StoredFile) -> Beginning:
+            lines = (self.root / file.key).first_lines()
+            return Beginning(lines[0], any(line.count('"') % 2 for line in lines))
+
         firsts = {object_key(file): file for file in reversed(self.files)}
-        reads = (partial(lambda key: (self.root / key).first_line(), file.key) for file in firsts.values())
-        return dict(zip(firsts, in_parallel(self.root.spark, *reads), strict=True))
+        peeked = in_parallel(self.root.spark, *(partial(peek, file) for file in firsts.values()))
+        return dict(zip(firsts, peeked, strict=True))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -60,7 +73,7 @@ class TextObjects:
         spark = self.root.spark
         scans, paths = self._scans()
         listed = [
-            (paths[file], number, object_key(file), self.first_lines[object_key(file)])
+            (paths[file], number, object_key(file), self.beginnings[object_key(file)].first_line)
             for number, file in enumerate(self.files)
         ]
         known = small_frame(spark, listed, "path string, file_no int, object_key string, first_line string")
