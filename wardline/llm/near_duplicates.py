@@ -27,9 +27,10 @@ from wardline.operators.components import connected_components
 from wardline.operators.lookup import fetch, lookup
 from wardline.operators.scratch import written
 
-# A node counts as at least this many shingles, so a block is bounded in nodes as well as in text.
-_LEAST_WEIGHT = 2048
-_WEIGHT = f"greatest(n_shingles, {_LEAST_WEIGHT})"
+# A node weighs the bytes of its text but at least this, so a block is bounded in nodes as well as in text.
+_LEAST_WEIGHT = 8192
+# A leader's followers need not meet each other, so their groups can be this much smaller than a block.
+_GROUPS_PER_BLOCK = 16
 # Finds a row again even where ids are null or repeated.
 _ROW_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 
@@ -91,7 +92,8 @@ def _candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     placed = sharing.agg(*named(buckets="collect_list(bucket)", centrality="sum(count)"))
     wanted = placed.join(nodes.select("node", "key"), "node")
     columns = "n_shingles bigint, sketch array<bigint>, parity array<bigint>"
-    found = fetch(written(wanted), texts, ["key"]).drop("key")
+    weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
+    found = fetch(written(wanted), texts, ["key"]).drop("key").withColumn("weight", weight)
     return with_computed(found, F.col("text"), functools.partial(_sketch, similarity), columns)
 
 
@@ -104,7 +106,7 @@ def _components(candidates: DataFrame, similarity: Similarity, block_weight: int
     labels = candidates.select("node").join(roots, "node", "left").selectExpr("node", "coalesce(label, node) AS label")
     labelled = written(candidates.join(labels, "node"))
 
-    remaining = _connect(written(_suspect_groups(labelled, similarity, block_weight)), labelled, similarity)
+    remaining = _connect(_suspect_groups(labelled, similarity, block_weight), labelled, similarity)
     edges = roots.select("label", "other").union(remaining.select("label", "root")).toDF("node", "other")
     merged = connected_components(edges).withColumnRenamed("node", "label")
     placed = lookup(labelled["node", "label"], merged, ["label"])
@@ -113,9 +115,7 @@ def _components(candidates: DataFrame, similarity: Similarity, block_weight: int
 
 def _follow_leaders(candidates: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """Bounded groups (`group`, `node`) of a leader and nodes that are probably linked with it."""
-    members = candidates.selectExpr(
-        "explode(buckets) AS bucket", "node", "centrality", "sketch", f"{_WEIGHT} AS weight"
-    )
+    members = candidates.selectExpr("explode(buckets) AS bucket", "node", "centrality", "sketch", "weight")
     leaders = members.groupBy("bucket").agg(*named(leader="max(struct(centrality, node, sketch))"))
     flips = " + ".join(f"bit_count(sketch[{word}] ^ leader.sketch[{word}])" for word in range(sketches.SKETCH_WORDS))
     followers = written(
@@ -124,7 +124,7 @@ def _follow_leaders(candidates: DataFrame, similarity: Similarity, block_weight:
         .groupBy("node", "weight")
         .agg(*named(leader="max(struct(leader.centrality, leader.node)).node"))
     )
-    blocks = followers.groupBy("leader").agg(*named(blocks=f"ceil(sum(weight) / {block_weight})"))
+    blocks = followers.groupBy("leader").agg(*named(blocks=f"ceil({_GROUPS_PER_BLOCK} * sum(weight) / {block_weight})"))
     grouped = lookup(followers, blocks, ["leader"]).selectExpr(
         "xxhash64(leader, pmod(xxhash64(node), blocks)) AS group", "explode(array(node, leader)) AS node"
     )
@@ -134,11 +134,11 @@ def _follow_leaders(candidates: DataFrame, similarity: Similarity, block_weight:
 def _suspect_groups(labelled: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """Bounded groups (`group`, `node`) with every pair that shares a bucket but no label and passes the sketches.
 
-    Nodes with the label of a bucket's leader fill its blocks -1, -2 and so on, which need not meet
+    Nodes with a bucket's commonest label fill its blocks -1, -2 and so on, which need not meet
     each other. The rest fill the blocks from 0, which meet all. A tile is two blocks that meet.
     """
     members = labelled.selectExpr("explode(buckets) AS bucket", "*").drop("buckets", "text")
-    shares = members.groupBy("bucket", "label").agg(*named(weight=f"sum({_WEIGHT})"))
+    shares = members.groupBy("bucket", "label").agg(*named(weight="sum(weight)"))
     totals = shares.groupBy("bucket").agg(*named(main="max(struct(weight, label))", weight="sum(weight)"))
     divided = totals.where("weight > main.weight").selectExpr(
         "bucket",
@@ -165,7 +165,7 @@ def _connect(groups: DataFrame, labelled: DataFrame, similarity: Similarity) ->
     """Per member of a group: its `node`, its `label`, and the `root` label that exact links there lead to."""
     member = "struct(centrality, node, label, n_shingles, sketch, parity, text)"
     central_first = f"sort_array(collect_list({member}), false)"
-    gathered = groups.join(labelled, "node").groupBy("group").agg(*named(members=central_first))
+    gathered = fetch(written(groups), labelled, ["node"]).groupBy("group").agg(*named(members=central_first))
     connect = functools.partial(verification.connect, similarity)
     linked = with_computed(gathered, F.col("members"), connect, "roots array<bigint>")
     return linked.selectExpr("inline(arrays_zip(members.node, members.label, roots)) AS (node, label, root)")
