@@ -55,13 +55,13 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    return pack_with_checksums(read_documents(spark, folder))
+    return pack_pieces(document_pieces(read_documents(spark, folder)).drop("ids"), WINDOW)
 
 
-def pack_with_checksums(docs: DataFrame) -> DataFrame:
-    """Pack documents, carrying each piece's `ids_crc32` in place of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents cut for sequences of 1,024 tokens, with each piece's `ids` and their checksum."""
     pieces = cut_pieces(docs, vocabulary_path(BYTE_BPE), WINDOW, END_OF_DOCUMENT)
-    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), WINDOW)
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
