@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.language import identify_languages, train_language_model
 from wardline.llm.near_duplicates import drop_near_duplicates
+from wardline.llm.packing import pack_pieces
 from wardline.llm.quality import fit_peer_groups, judge_quality
-from wardline.llm.queries import pack_with_checksums, read_documents
+from wardline.llm.queries import WINDOW, document_pieces, read_documents
 from wardline.llm.sketches import Similarity
 from wardline.llm.text_statistics import measure_texts
 from wardline.operators.scratch import written
@@ -47,8 +48,11 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence, and return one row per piece. A null text is an empty one."""
-    return pack_with_checksums(docs)
+    """Place every token of every row in a sequence. A null text is an empty one.
+
+    Returns one row per piece, with its token ids. `assemble_sequences` makes padded sequences of them.
+    """
+    return pack_pieces(document_pieces(docs), WINDOW)
 
 
 STAGES = [
