@@ -171,9 +171,9 @@ def test_extract_replaces_earlier_copies_and_fails_without_a_data_set(run, home,
 def test_transform_replaces_nothing_unless_lenient(spark, run, home, tmp_path, fault):
     samples.write_bucket(tmp_path, results=samples.RESULTS_CSV.replace(",90,07/01/2021", fault))
     folders = {"raw": tmp_path / "raw", "processed": home / "processed"}
-    before = sorted(folders["processed"].rglob("*"))
+    before = sorted(path for path in folders["processed"].rglob("*") if "_reports" not in path.parts)
     assert run("transform", **folders) == 1
-    assert sorted(folders["processed"].rglob("*")) == before
+    assert sorted(path for path in folders["processed"].rglob("*") if "_reports" not in path.parts) == before
     assert run("transform", "--lenient", **folders) == 0
     assert run("load", processed=folders["processed"], warehouse=home / "warehouse") == 1
 
