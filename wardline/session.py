@@ -31,8 +31,6 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
-            # Opening a local file costs little, so a CSV file of a few megabytes is worth splitting.
-            "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.showConsoleProgress": "false",
         }
     )
