@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.llm.language import identify_languages, train_language_model
 from wardline.llm.near_duplicates import drop_near_duplicates
-from wardline.llm.packing import pack_pieces
 from wardline.llm.quality import fit_peer_groups, judge_quality
-from wardline.llm.queries import WINDOW, document_pieces, read_documents
+from wardline.llm.queries import packed_documents, read_documents
 from wardline.llm.sketches import Similarity
 from wardline.llm.text_statistics import measure_texts
 from wardline.operators.scratch import written
@@ -52,7 +51,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Returns one row per piece, with its token ids. `assemble_sequences` makes padded sequences of them.
     """
-    return pack_pieces(document_pieces(docs), WINDOW)
+    return packed_documents(docs)
 
 
 STAGES = [

@@ -13,8 +13,15 @@ from tests.brute_force import grouped
 from tests.compare import rows_of
 from tests.llm.corpus import assert_others_untouched, documents, odd_rows, prose, with_clashing_columns
 from wardline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from wardline.llm.packing_plan import filling_patterns, length_weights, pack_greedily, plan_sequences, solve_repeats
-from wardline.llm.queries import packing_manifest, read_documents
+from wardline.llm.packing_plan import (
+    affordable_sequences,
+    filling_patterns,
+    length_weights,
+    pack_greedily,
+    plan_sequences,
+    solve_repeats,
+)
+from wardline.llm.queries import packed_documents, packing_manifest, read_documents
 
 histograms = st.lists(st.sampled_from([0, 0, 1, 2, 50, 999, 10**6]), min_size=1, max_size=40).map(
     lambda counts: np.array([0, *counts])
@@ -58,8 +65,21 @@ def test_least_squares_finds_a_perfect_packing_that_greed_misses():
     assert sum(repeats for _, repeats in pack_greedily(histogram)) > 1.1 * 10**9
 
 
-def test_the_manifest_covers_every_token_with_little_padding(spark, medium_dir, tokenizer_path):
+def test_the_manifest_covers_every_token_once_with_bounded_padding_and_few_cuts(spark, medium_dir, tokenizer_path):
     library, rows = Tokenizer.from_file(tokenizer_path), packing_manifest(spark, medium_dir).collect()
+    starts, expected = grouped((row.doc_id, row.start) for row in rows), []
+    for doc in read_documents(spark, medium_dir).collect():
+        ids, cuts = np.array([*library.encode(doc.text).ids, 0], "<u4"), sorted({0, *starts[doc.doc_id]})
+        parts = zip(cuts, np.split(ids, cuts[1:]), strict=True)
+        expected += [(doc.doc_id, start, len(part), zlib.crc32(part), len(ids)) for start, part in parts if len(part)]
+    assert sorted(row[:5] for row in rows) == sorted(expected)
+    assert 1024 * (len(fills(rows, 1024)) - 1) < 1.002 * sum(row.length for row in rows)
+    assert sum(row.start % 1024 > 0 for row in rows) < 0.05 * len(starts)
+
+
+def test_whole_pieces_cover_every_token_with_little_padding(spark, medium_dir, tokenizer_path):
+    pieces = cut_pieces(read_documents(spark, medium_dir), tokenizer_path, 1024, 0)
+    library, rows = Tokenizer.from_file(tokenizer_path), pack_pieces(pieces.drop("ids"), 1024).collect()
     expected = []
     for doc in read_documents(spark, medium_dir).collect():
         ids = np.array([*library.encode(doc.text).ids, 0], "<u4")
@@ -93,6 +113,39 @@ def test_a_hot_length_is_packed_optimally_however_the_pieces_are_split(spark, as
     assert_others_untouched(first, "length", "offset")
 
 
+@given(histograms, st.sampled_from([0, 0.01, 0.3]))
+@settings(deadline=None, database=None)
+def test_as_many_sequences_stay_as_the_padding_allows(histogram, most_padding):
+    capacity, plan, tokens = len(histogram) - 1, plan_sequences(histogram), histogram @ np.arange(len(histogram))
+    gaps, repeats = np.array([(capacity - sum(pattern), count) for pattern, count in plan], int).reshape(-1, 2).T
+
+    def sequences(staying: int) -> int:
+        return -(-(tokens + gaps @ np.clip(staying - np.cumsum(repeats) + repeats, 0, repeats)) // capacity)
+
+    staying = affordable_sequences(plan, capacity, most_padding)
+    budget = -(-(tokens + int(tokens * most_padding)) // capacity)
+    assert sequences(staying) <= budget
+    assert staying == repeats.sum() or sequences(staying + 1) > budget
+
+
+def test_copies_that_nothing_complements_are_cut_and_lose_no_token(spark, as_if_huge, tokenizer_path, capsys):
+    texts = dict(enumerate([None, "", *(prose(at, 9 * at) for at in range(60)), *[prose(0, 260)] * 90]))
+    packed, library = packed_documents(documents(spark, texts.items())), Tokenizer.from_file(tokenizer_path)
+    rows = packed.collect()
+    assert np.mean(fills(rows, 1024)[:-1]) > 0.985 * 1024
+    assert any(row.start % 1024 for row in rows)
+    assert all((row.ids_crc32, 4 * row.length) == (zlib.crc32(row.ids), len(row.ids)) for row in rows)
+    by_document = grouped((row.doc_id, row) for row in sorted(rows))
+    for doc_id, text in texts.items():
+        own, ids = by_document[doc_id], np.array([*library.encode(text or "").ids, 0], "<u4")
+        assert b"".join(row.ids for row in own) == ids.tobytes()
+        assert [row.start for row in own] + [own[0].doc_tokens] == [0, *np.cumsum([row.length for row in own])]
+
+    packed.drop("ids").explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sorted("ids:binary" in scan for scan in scans) == [False, True]
+
+
 def test_a_piece_longer_than_the_window_is_refused(spark, tokenizer_path):
     with pytest.raises(ValueError, match="length from 1 to 8"):
         pack_pieces(cut_pieces(documents(spark, [(1, prose(1, 50))]), tokenizer_path, 16, 0), 8)
@@ -100,3 +153,4 @@ def test_a_piece_longer_than_the_window_is_refused(spark, tokenizer_path):
 
 def test_no_documents_give_no_pieces(no_docs, tokenizer_path):
     assert pack_pieces(cut_pieces(no_docs, tokenizer_path, 16, 0), 16).collect() == []
+    assert packed_documents(no_docs).collect() == []

@@ -1,10 +1,13 @@
-"""Pack documents into training sequences with little padding, cutting only those that exceed one.
+"""Pack documents into training sequences with little padding and few cuts.
 
 `cut_pieces` encodes, `pack_pieces` places and `assemble_sequences` concatenates. Placing works on
 lengths alone: a plan is solved on their histogram, and each piece finds its place by its rank.
+Lengths that nothing complements, as a large group of copies leaves them, can be cut once more.
 """
 
 import functools
+import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.sql import named
-from wardline.llm.packing_plan import Pattern, plan_sequences
+from wardline.llm.packing_plan import Pattern, affordable_sequences, plan_sequences
 from wardline.llm.ragged import Ragged
 from wardline.llm.runs import join_runs
 from wardline.llm.tokenizing import with_token_columns
-from wardline.operators.ordered import number_rows
+from wardline.operators.ordered import number_rows, running_total
 from wardline.operators.scratch import written
 
 ID_TYPE = np.dtype("<u4")
@@ -26,10 +29,10 @@ ID_TYPE = np.dtype("<u4")
 def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
     """Encode each whole `text`, append `end_id`, and cut the ids into full windows and one remainder.
 
-    Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and
-    `ids`, as little-endian unsigned 32-bit integers. A null or empty text gives one piece that
-    holds `end_id`. Every row is a document, even if its id is null or repeated. Other columns are
-    ignored, and no rows give no rows.
+    Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens`, and
+    `ids`, as little-endian unsigned 32-bit integers, with their `ids_crc32`. A null or empty text
+    gives one piece that holds `end_id`. Every row is a document, even if its id is null or
+    repeated. Other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
@@ -41,19 +44,26 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -
         "doc_id",
         f"part * {window}L AS start",
         f"length(ids) div {ID_TYPE.itemsize} AS length",
+        "crc32(ids) AS ids_crc32",
         "total AS doc_tokens",
         "ids",
     )
 
 
-def pack_pieces(pieces: DataFrame, window: int, resolution: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, window: int, resolution: int = 1024, most_padding: float | None = None) -> DataFrame:
     """Add, or replace, each piece's `sequence_id` and its `offset` there, both gapless from 0.
 
     `pieces` has `doc_id`, `start` and a `length` from 1 to `window`; other columns are carried along.
     Pieces of equal length take their places in order of `doc_id` and `start`, and repeated pieces
     each get one. A window above `resolution` is planned in coarser units, with lengths rounded up,
     so `resolution` alone bounds the histogram and the plan. No rows give no rows.
+
+    With `most_padding`, planned gaps add at most that share to the tokens, up to a whole sequence.
+    To that end the emptiest sequences, as few as possible, are laid end to end and cut at full
+    windows. A piece is cut at most once, and must have the columns of `cut_pieces`.
     """
+    if most_padding is not None and most_padding < 0:
+        raise ValueError("most_padding must not be negative")
     unit = -(-window // resolution)
     capacity = window // unit
     size = f"IF(length BETWEEN 1 AND {window}, least((length + {unit - 1}) div {unit}, {capacity}), 0)"
@@ -70,12 +80,18 @@ def pack_pieces(pieces: DataFrame, window: int, resolution: int = 1024) -> DataF
 
     narrow = stored.select("piece", "size", "row.doc_id", "row.start", "row.length")
     numbered = number_rows(narrow, ["size", "doc_id", "start", "piece"], "number")
-    placed = join_runs(numbered, _runs(plan_sequences(histogram), histogram), ["first_sequence", "position"])
-    earlier = Window.partitionBy("sequence_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    places = placed.withColumn("sequence_id", F.expr("first_sequence + in_run")).select(
-        "piece", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset")
+    plan = plan_sequences(histogram)
+    placed = join_runs(numbered, _runs(plan, histogram), ["first_sequence", "position"]).selectExpr(
+        "piece", "length", "first_sequence + in_run AS sequence_id", "position"
     )
-    return stored.join(places, "piece").select("row.*", "sequence_id", "offset")
+    staying = math.inf if most_padding is None else affordable_sequences(plan, capacity, most_padding)
+    ends = itertools.accumulate(repeats for _, repeats in plan)
+    loose_sizes = {size for (pattern, _), end in zip(plan, ends, strict=True) if end > staying for size in pattern}
+    if not loose_sizes:
+        return _side_by_side(stored, placed)
+    stays = F.col("sequence_id") < staying
+    relaid = _end_to_end(stored.where(F.col("size").isin(loose_sizes)), placed.where(~stays), staying, window)
+    return _side_by_side(stored, placed.where(stays)).union(relaid)
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -87,6 +103,33 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
     return pieces.selectExpr("sequence_id", f"{padded} AS ids", "parts.doc_id AS doc_ids", "parts.length AS lengths")
 
 
+def _side_by_side(stored: DataFrame, placed: DataFrame) -> DataFrame:
+    """The placed pieces, whole, in their planned sequences."""
+    earlier = Window.partitionBy("sequence_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    places = placed.select("piece", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
+    return stored.join(places, "piece").select("row.*", "sequence_id", "offset")
+
+
+def _end_to_end(stored: DataFrame, placed: DataFrame, first_sequence: int, window: int) -> DataFrame:
+    """The placed pieces as one stream that fills sequences from `first_sequence` on."""
+    stream = running_total(placed, [], ["sequence_id", "position"], "length", "stop")
+    parts = (
+        stream.selectExpr("piece", "stop - length AS origin", "stop")
+        .withColumn("turn", F.expr(f"explode(sequence(origin div {window}, (stop - 1) div {window}))"))
+        .selectExpr(
+            "piece",
+            f"{first_sequence}L + turn AS sequence_id",
+            f"greatest(origin - turn * {window}, 0) AS offset",
+            f"greatest(turn * {window} - origin, 0) AS skipped",
+            f"least(stop, (turn + 1) * {window}) - greatest(origin, turn * {window}) AS taken",
+        )
+    )
+    ids = F.expr(f"substr(row.ids, skipped * {ID_TYPE.itemsize} + 1, taken * {ID_TYPE.itemsize})")
+    part = F.col("row").withField("start", F.expr("row.start + skipped")).withField("length", F.col("taken"))
+    cut = stored.join(parts, "piece").withColumn("row", part.withField("ids", ids).withField("ids_crc32", F.crc32(ids)))
+    return cut.select("row.*", "sequence_id", "offset")
+
+
 def _cut(window: int, end_id: int, ids: Ragged) -> dict[str, np.ndarray | pa.Array]:
     ended = Ragged.of_lengths(
         np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False), ids.lengths + 1

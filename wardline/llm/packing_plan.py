@@ -18,6 +18,7 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     """Patterns of lengths, with repeat counts, that use exactly `histogram[n]` pieces of each length n.
 
     The capacity of a sequence is the histogram's last index, and `histogram[0]` must be 0.
+    The fullest patterns come first.
     """
     patterns = filling_patterns(histogram)
     repeats = solve_repeats(patterns, histogram, length_weights(histogram))
@@ -28,7 +29,22 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
         if count := min(round(repeats[chosen]), int((left[lengths] // uses).min())):
             left[lengths] -= count * uses
             plan.append((tuple(pattern.tolist()), count))
-    return plan + pack_greedily(left)
+    return sorted(plan + pack_greedily(left), key=lambda entry: -sum(entry[0]))
+
+
+def affordable_sequences(plan: list[tuple[Pattern, int]], capacity: int, most_padding: float) -> int:
+    """How many of the first sequences can keep their gaps, if the pieces of all others are laid end to end.
+
+    The budget is the sequences that the pieces would fill with the share `most_padding` added.
+    """
+    content = sum(sum(pattern) * repeats for pattern, repeats in plan)
+    padded = content + int(most_padding * content)
+    spare, count = padded + -padded % capacity - content, 0
+    for pattern, repeats in plan:
+        gap = capacity - sum(pattern)
+        staying = min(repeats, spare // gap) if gap else repeats
+        spare, count = spare - staying * gap, count + staying
+    return count
 
 
 def filling_patterns(histogram: np.ndarray) -> np.ndarray:

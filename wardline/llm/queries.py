@@ -17,6 +17,7 @@ from wardline.llm.vocabularies import BYTE_BPE, PIECE_MODEL, vocabulary_path
 from wardline.operators.scratch import written
 
 WINDOW = 1024
+MOST_PADDING = 0.002
 END_OF_DOCUMENT = 0
 SHARDS = 40
 
@@ -55,13 +56,13 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    return pack_pieces(document_pieces(read_documents(spark, folder)).drop("ids"), WINDOW)
+    return packed_documents(read_documents(spark, folder)).drop("ids")
 
 
-def document_pieces(docs: DataFrame) -> DataFrame:
-    """The documents cut for sequences of 1,024 tokens, with each piece's `ids` and their checksum."""
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """The documents' pieces, with their `ids`, placed in sequences of 1,024 tokens."""
     pieces = cut_pieces(docs, vocabulary_path(BYTE_BPE), WINDOW, END_OF_DOCUMENT)
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
+    return pack_pieces(pieces, WINDOW, most_padding=MOST_PADDING)
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
