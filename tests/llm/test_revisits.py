@@ -122,6 +122,10 @@ def test_canonical_urls(spark):
         "<http://example.com:8080/A/b?z=1&utm_medium=m&a=2#part>": "http://example.com:8080/A/b?a=2&z=1",
         "http://example.com:443/?gclid=1&": "http://example.com:443/",
         "http://[::1]:80?q": "http://[::1]/?q",
+        "http://example.com/%7euser/%41%2fb%c3%a9%?%61=%3d%z": "http://example.com/~user/A%2Fb%C3%A9%?a=%3D%z",
+        "http://example.com/%2541%40%5b%60": "http://example.com/%2541%40%5B%60",
+        "http://example.com/a/./b/../c//d/%2E%2e?up=../": "http://example.com/a/c//?up=../",
+        "http://example.com/../../a../.b/.": "http://example.com/a../.b/",
         "/relative": None,
         None: None,
     }

@@ -9,6 +9,9 @@ _BLANK_LINE = r"'\r\n\r\n'"
 _URL = r"(?s)^\s*<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:>\s]+)(?::(\d*))?([^?#>]*)(?:\?([^#>]*))?"
 # Query parameters that say how a visitor came, and not what they get.
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z_]*|gclid|fbclid|msclkid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and `-._~`, which mean the same as these characters (RFC 3986, 2.3).
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -52,14 +55,31 @@ def canonical_url(url: str) -> str:
     """One spelling for the URLs of one resource; null for text that is no absolute URL.
 
     Scheme and host are lower-cased. User details, a default port, the fragment and tracking
-    parameters go, the other parameters are sorted, and an empty path becomes `/`.
+    parameters go, the other parameters are sorted, and an empty path becomes `/`. Percent escapes
+    get one spelling, and the steps `.` and `..` of the path are resolved.
     """
     scheme, host, port, path, query = (f"regexp_extract({url}, {literal(_URL)}, {part})" for part in range(1, 6))
     stated_port = f"nullif(nullif({port}, ''), decode(lower({scheme}), 'http', '80', 'https', '443', ''))"
-    wanted = f"filter(split({query}, '&'), pair -> pair <> '' AND pair NOT RLIKE {literal(_TRACKING_PARAMETER)})"
+    pairs = f"split({_plain_escapes(query)}, '&')"
+    wanted = f"filter({pairs}, pair -> pair <> '' AND pair NOT RLIKE {literal(_TRACKING_PARAMETER)})"
     return f"""concat(
         nullif(lower({scheme}), ''), '://', trim(TRAILING '.' FROM lower({host})), nvl(':' || {stated_port}, ''),
-        nvl(nullif({path}, ''), '/'), nvl('?' || nullif(array_join(sort_array({wanted}), '&'), ''), ''))"""
+        {_resolved_path(_plain_escapes(path))}, nvl('?' || nullif(array_join(sort_array({wanted}), '&'), ''), ''))"""
+
+
+def _plain_escapes(text: str) -> str:
+    respelled = f"""CASE
+        WHEN part RLIKE '{_NEEDLESS_ESCAPE}' THEN string(unhex(substr(part, 2, 2))) || substr(part, 4)
+        WHEN part RLIKE '^{_ESCAPE}' THEN upper(left(part, 3)) || substr(part, 4)
+        ELSE part END"""
+    return f"array_join(transform(split({text}, '(?={_ESCAPE})'), part -> {respelled}), '')"
+
+
+def _resolved_path(path: str) -> str:
+    steps = f"split(substr(regexp_replace({path}, '/[.][.]?$', '$0/'), 2), '/')"
+    walk = """CASE step WHEN '.' THEN above WHEN '..' THEN slice(above, 1, greatest(size(above) - 1, 0))
+        ELSE above || array(step) END"""
+    return f"'/' || array_join(aggregate({steps}, CAST(array() AS array<string>), (above, step) -> {walk}), '/')"
 
 
 def _fields(head: str) -> str:
