@@ -57,6 +57,20 @@ def test_every_wording_is_found_as_a_comment_anywhere_in_a_text(name):
         assert licenses_of(header + prose(1, 50), f"{prose(2, 3000)}\n{header.upper()}") == [name, name]
 
 
+def test_current_tags_and_older_versions_are_told_apart():
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main() {}": "GPL-2.0",
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": "GPL-3.0",
+        "# SPDX-License-Identifier: LGPL-2.1+": "LGPL-2.1",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989": "GPL-1.0",
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "LGPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "CC-BY-ND-3.0",
+        "Licensed under CC BY-NC 2.0.": "CC-BY-NC-2.0",
+        "// Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    }
+    assert dict(zip(expected, licenses_of(*expected), strict=True)) == expected
+
+
 def test_a_grant_outweighs_a_reservation_and_a_name_does_not_hide_a_clause():
     named = TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Holder Ltd")
     assert licenses_of(f"All rights reserved.\n{named}", "All rights reserved. Released under the MIT License.") == [

@@ -96,7 +96,7 @@ def _breaks(data: Ragged, words: Words) -> np.ndarray:
     return breaks
 
 
-def _passages(breaks: np.ndarray, known: np.ndarray, at_once: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _passages(breaks: np.ndarray, known: np.ndarray, at_once: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of passages, as the positions of their words and whether each word opens one."""
     sentences = np.cumsum(breaks > _NOTHING)
     chosen = np.flatnonzero((2 * np.bincount(sentences, known) > np.bincount(sentences))[sentences])

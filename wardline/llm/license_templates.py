@@ -1,5 +1,6 @@
 """The wordings by which licences are recognised: their standard public notices, titles and short texts."""
 
+import itertools
 from collections.abc import Iterator
 
 _MIT = """
@@ -63,14 +64,31 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 
 # SPDX id, name, version and date of each GNU licence.
 _GNU_LICENSES = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3", "3 November 2008"),
 )
+# Licences that are recognised by their title, by SPDX id.
+_TITLES = {
+    "Apache-1.1": "Apache Software License, Version 1.1",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CDDL-1.0": "Common Development and Distribution License (CDDL) Version 1.0",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "EUPL-1.2": "European Union Public Licence v 1.2",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "Zlib": "zlib License",
+}
+# Creative Commons: the terms, their combinations, and each version's edition.
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 
 def _mentions(*names: str) -> list[str]:
@@ -78,6 +96,10 @@ def _mentions(*names: str) -> list[str]:
     return [f"{lead} {name}." for name in names for lead in leads]
 
 
+def _tag(spdx: str) -> str:
+    return f"SPDX-License-Identifier: {spdx}"
+
+
 def _wordings() -> Iterator[tuple[str, list[str]]]:
     yield "MIT", [_MIT, *_mentions("the MIT License")]
     yield "ISC", [_ISC, *_mentions("the ISC License")]
@@ -88,15 +110,19 @@ def _wordings() -> Iterator[tuple[str, list[str]]]:
     yield "MPL-2.0", [_MOZILLA, "Mozilla Public License Version 2.0", *_mentions("the Mozilla Public License 2.0")]
     yield "Unlicense", ["This is free and unencumbered software released into the public domain."]
     yield "CC0-1.0", ["CC0 1.0 Universal", *_mentions("CC0 1.0")]
+    for spdx, title in _TITLES.items():
+        yield spdx, [title, *_mentions(f"the {title}")]
     for spdx, name, version, date in _GNU_LICENSES:
-        title = f"{name}, Version {version}"
-        yield spdx, [_GNU.format(name, version), f"{title}, {date}", *_mentions(f"the {title}")]
-    for terms in _COMMONS_LICENSES:
-        name = "-".join(map(_COMMONS_TERMS.get, terms.split("-"))) + " 4.0 International"
-        yield f"CC-{terms}-4.0", [name, *_mentions(f"CC {terms} 4.0", f"a Creative Commons {name} License")]
+        title, tags = f"{name}, Version {version}", [_tag(f"{spdx}-only"), _tag(f"{spdx}-or-later")]
+        notices = [_GNU.format(name, version)] if "GPL" in spdx else []
+        yield spdx, [*notices, f"{title}, {date}", *_mentions(f"the {title}"), *tags]
+    for terms, (version, edition) in itertools.product(_COMMONS_LICENSES, _COMMONS_EDITIONS.items()):
+        name = "-".join(map(_COMMONS_TERMS.get, terms.split("-"))) + f" {version} {edition}"
+        name = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+        yield f"CC-{terms}-{version}", [name, *_mentions(f"CC {terms} {version}", f"a Creative Commons {name} License")]
 
 
 TEMPLATES: dict[str, list[str]] = {
-    **{spdx: [*wordings, f"SPDX-License-Identifier: {spdx}"] for spdx, wordings in _wordings()},
+    **{spdx: [*wordings, _tag(spdx)] for spdx, wordings in _wordings()},
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
