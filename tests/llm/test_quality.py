@@ -47,6 +47,12 @@ def test_counts_are_exact(texts):
         assert {name: measured[name][at] for name in STATISTICS} == counted_by_hand(text)
 
 
+def test_windows_stay_apart_where_their_numbers_would_overflow():
+    # With 2 ** 18 distinct words, the windows of texts 1,024 rows apart are equal modulo 2 ** 64.
+    texts = ["0 1 2", *[None] * 1023, "0 1 2", " ".join(map(str, range(2**18))) + " 7 8 9"]
+    assert measure_block(pa.array(texts))["n_repeat_words"].tolist() == [0] * 1025 + [6]
+
+
 def test_the_tightest_majority_is_the_best_of_all_subsets():
     draw = np.random.default_rng(0)
     points = np.vstack([draw.normal(size=(9, 2)) * 3, draw.normal(40, 9, (4, 2))])

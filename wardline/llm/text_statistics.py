@@ -53,9 +53,11 @@ def _characters(data: Ragged) -> dict[str, np.ndarray]:
     kind_of = np.full(256, len(kinds), np.uint8)
     for kind, members in enumerate(kinds):
         kind_of[list(members)] = kind
-    width = len(kinds) + 1
-    counts = np.bincount(data.owners * width + kind_of.take(data.values), minlength=len(data) * width)
-    *listed, uncounted, _ = counts.reshape(-1, width).T
+    found = kind_of.take(data.values)
+    marked = np.flatnonzero(found < len(kinds))
+    marks = Ragged(found.take(marked), np.searchsorted(marked, data.offsets))
+    counts = np.bincount(marks.owners * len(kinds) + marks.values, minlength=len(data) * len(kinds))
+    *listed, uncounted = counts.reshape(-1, len(kinds)).T
     return {"word_chars": data.lengths - uncounted, **dict(zip(_BYTE_KINDS, listed, strict=True))}
 
 
@@ -69,10 +71,14 @@ def _repeated_lines(data: Ragged) -> np.ndarray:
 def _repeated_words(words: Words) -> np.ndarray:
     ids, owners = words.ids, words.ids.owners
     starts = np.flatnonzero(np.arange(len(owners)) + REPEAT_WINDOW <= ids.offsets[owners + 1])
-    windows = owners[starts]
+    # A window is a number whose digits are its text and its words, renumbered before it could overflow.
+    windows, bound, base = owners[starts], len(ids), len(words.distinct)
     for place in range(REPEAT_WINDOW):
-        windows = dense_ids(windows * len(words.distinct) + ids.values[starts + place])
-    repeated = starts[np.bincount(windows)[windows] > 1]
+        if bound * base > np.iinfo(np.int64).max:
+            windows, bound = dense_ids(windows), len(windows)
+        windows, bound = windows * base + ids.values[starts + place], bound * base
+    ordered = np.sort(windows)
+    repeated = starts[pc.is_in(windows, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(False)]
     covered = np.zeros(len(owners), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
     return np.bincount(owners[covered], minlength=len(ids))
