@@ -33,6 +33,8 @@ def with_computed(
             for block in blocks_of(batch, block_bytes):
                 found = compute(block)
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
+        # Workers outlive their tasks, and would otherwise hold their peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     # The result is repeatable. The flag stops Spark from computing it again inside a pushed-down filter.
     function = F.arrow_udf(run, schema).asNondeterministic()

@@ -17,8 +17,8 @@ from wardline.llm.blocks import MEGABYTE, text_of, with_computed
 from wardline.llm.ragged import WHITESPACE, Ragged, Words, byte_table
 from wardline.llm.vocabularies import read_vocabulary
 
-# Large blocks repeat more of their words.
-_BLOCK_BYTES = 8 * MEGABYTE
+# Larger blocks repeat more of their words, but encoding one takes over ten times its size in memory.
+_BLOCK_BYTES = 2 * MEGABYTE
 # How the byte-level pre-tokenizer splits text. No match has white space after another character.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes that a byte-level vocabulary spells as themselves. The others follow in order from U+0100.
