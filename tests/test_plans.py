@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from tests.compare import rows_of
 from tests.metering import metered
 from wardline.jobs.warehouse import Warehouse, write_star
-from wardline.plans import cleaning, insights, profiles, rankings, reports
+from wardline.plans import checks, cleaning, insights, profiles, rankings, reports
 from wardline.plans.star import Star, dim_facility, fact_readmission
 from wardline.sources.snapshots import Snapshot
 
@@ -78,3 +79,18 @@ def test_defining_views_or_facts_starts_no_job(spark, small_dir, tmp_path):
         Warehouse(draft).register()
         fact_readmission(spark, small_dir)
     assert used.jobs == 0
+
+
+def test_a_looping_sender_is_reduced_before_it_meets_the_hospital_file(spark, configure):
+    # The hospital file looks small to the planner, but turns out too large to broadcast.
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": -1})
+    feed = spark.range(20_000, numPartitions=4).selectExpr(
+        "id AS record_id",
+        "IF(id % 10 = 9, '02', '1') AS facility_id",
+        "IF(id = 0, NULL, string(id % 2)) AS facility_name",
+        "IF(id < 5, 'NY', 'AL') AS state",
+    )
+    hospitals = spark.range(1, 4).selectExpr("concat('0', id) AS facility_id")
+    with metered(spark) as used:
+        assert rows_of(checks.orphan_facilities(feed, hospitals)) == [("1", 18_000, None, "NY", "01")]
+    assert used.rows_shuffled < 100

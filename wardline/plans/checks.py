@@ -106,9 +106,17 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
 def orphan_facilities(feed: DataFrame, hospitals: DataFrame) -> DataFrame:
     """The senders that the hospital file lacks, each with the id it may have meant, padding aside."""
     listed = hospitals.where("facility_id IS NOT NULL").select("facility_id").distinct()
+    # Picking text needs a sort. This hash aggregate first leaves one row per spelling of a facility.
+    spellings = (
+        feed.where("facility_id IS NOT NULL")
+        .groupBy("facility_id", "facility_name", "state")
+        .agg(*named(row_count="count(*)", record_id="min(record_id)"))
+    )
     first_sent = {name: f"min_by({name}, record_id)" for name in ("facility_name", "state")}
-    senders = feed.groupBy("facility_id").agg(*named(row_count="count(*)", **first_sent))
-    orphans = senders.where("facility_id IS NOT NULL").join(listed, "facility_id", "left_anti")
+    senders = spellings.groupBy("facility_id").agg(*named(row_count="sum(row_count)", **first_sent))
+    # Spark may move an anti join below the aggregates, which sends all rows of a looping sender to one task.
+    flagged = senders.join(listed.selectExpr("*", "true AS is_listed"), "facility_id", "left")
+    orphans = flagged.where("is_listed IS NULL").drop("is_listed")
     bare_id = named(bare_id=unpadded("facility_id"))
     meant = listed.groupBy(*bare_id).agg(*named(probable_id="min(facility_id)"))
     probable = orphans.select("*", *bare_id).join(meant, "bare_id", "left")
