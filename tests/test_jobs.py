@@ -19,6 +19,7 @@ from wardline.cli import main
 from wardline.jobs.database import publish_reports, refresh_database_reports
 from wardline.jobs.export import export_all_views, export_views
 from wardline.jobs.extract import extract, fetch
+from wardline.jobs.quarantine import split_feed
 from wardline.jobs.refresh import refresh
 from wardline.jobs.warehouse import Warehouse
 from wardline.layouts import RESULTS
@@ -334,6 +335,19 @@ def test_a_feed_is_quarantined_and_exported(spark, run, tmp_path):
     assert ratios == [["-1.0", "-1.0"], ["1.2"]]
 
 
+@pytest.mark.parametrize("records", [1_000, 3_000])
+def test_a_longer_feed_is_split_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, configure, records):
+    configure({"spark.wardline.distinctRowsPerTask": 200})
+    template = samples.frame(spark, "result_feed", [samples.record(0, 1, "1.2")])
+    feed = template.drop("record_id", "excess_readmission_ratio").selectExpr(
+        "*", f"explode(concat(sequence(1L, {records}L), sequence(1L, 50L))) AS record_id"
+    )
+    half_bad = feed.selectExpr("*", "IF(record_id % 2 = 0, '1.2', '-1') AS excess_readmission_ratio")
+    split = split_feed(half_bad, str(tmp_path))
+    assert (split.row_count("accepted"), split.row_count("quarantine")) == (records // 2, records // 2)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) <= 200
+
+
 def test_the_warehouse_goes_into_a_database_and_its_views_come_out(spark, run, home, tmp_path, configure):
     assert run("load-database", warehouse=home / "warehouse") == 1
     database = Database.of_session(spark)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import groups_of
 from tests.compare import rows_of
+from tests.metering import metered
 from wardline.operators.clustering import k_means
 from wardline.operators.components import connected_components
 from wardline.operators.constraints import ForeignKey, RowCheck, UniqueKey, count_violations
+from wardline.operators.copies import Copies
 from wardline.operators.frames import small_frame
 from wardline.operators.lookup import Lookup, flag_members
 from wardline.operators.merge import merge
@@ -59,6 +61,15 @@ def test_lookup_spreads_exact_copies_of_one_key(spark, as_if_huge):
     assert largest_task_share(flagged) < 0.5
 
 
+def test_copies_of_a_hot_key_go_before_the_shuffle_and_differing_rows_stay(spark, skewed, configure):
+    configure({"spark.wardline.hotKeyRows": 300})
+    rows, copies = skewed.select("key", "rare"), Copies(skewed, ["key"])
+    with metered(spark) as used:
+        kept = rows_of(copies.drop_from(rows))
+    assert kept == rows_of(rows.distinct())
+    assert used.rows_shuffled < 1100
+
+
 def test_number_rows_follows_the_order(skewed, as_if_huge):
     plain = skewed.selectExpr("*", "bigint(row_number() OVER (ORDER BY key DESC NULLS FIRST, id))")
     assert rows_of(number_rows(skewed, [F.desc_nulls_first("key"), "id"], "place")) == rows_of(plain)

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.catalog import query
+from wardline.operators.copies import Copies
 from wardline.operators.parallel import in_parallel
 from wardline.operators.scratch import work_folder
 from wardline.plans.rules import RESULT_RULES, keeps_all
@@ -25,11 +26,12 @@ def split_feed(feed: DataFrame, root: str) -> Snapshot:
     """
     draft = Snapshot.latest(feed.sparkSession, root).draft()
     accepted, rejected = triage_results(feed, accept=keeps_all(RESULT_RULES))
+    copies = Copies(feed, ["record_id"])
     records, *_ = in_parallel(
         feed.sparkSession,
-        feed.select("record_id").distinct().count,
-        lambda: draft.replace(ACCEPTED, accepted.distinct()),
-        lambda: draft.replace(QUARANTINE, rejected.distinct()),
+        copies.drop_from(feed.select("record_id")).count,
+        lambda: draft.replace(ACCEPTED, copies.drop_from(accepted)),
+        lambda: draft.replace(QUARANTINE, copies.drop_from(rejected)),
     )
     good, bad = draft.row_count(ACCEPTED), draft.row_count(QUARANTINE)
     if good + bad != records:

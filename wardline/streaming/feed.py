@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.operators.copies import Copies
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.sources.tables import SCHEMAS
 
@@ -71,7 +72,10 @@ def known_records(snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame
 
 def new_records(rows: DataFrame, snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame:
     """Of `rows`, which stem from the batch, one per record that the stored table does not hold yet."""
-    return rows.distinct().join(known_records(snapshot, table, batch), "record_id", "left_anti")
+    records = Copies(batch, ["record_id"]).drop_from(rows)
+    # Spark may move an anti join below the dropping of copies, and then shuffles the rows twice.
+    known = known_records(snapshot, table, batch).selectExpr("*", "true AS _is_known")
+    return records.join(known, "record_id", "left").where("_is_known IS NULL").drop("_is_known")
 
 
 def stored_like(snapshot: Snapshot, table: str, like: DataFrame) -> DataFrame:
