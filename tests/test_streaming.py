@@ -83,6 +83,24 @@ def test_a_small_batch_over_many_facilities_writes_and_shuffles_little(spark, tm
     assert 64 <= used.rows_written <= 2 * 64 and used.rows_shuffled < 20 * 64
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_the_stored_versions_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def batch(first_id: int, size: int, day: int, ratio: str):
+        template = frame(spark, "result_feed", [record(0, day, ratio)]).drop("record_id", "facility_id")
+        numbered = template.selectExpr("*", f"explode(sequence({first_id}L, {first_id + size - 1}L)) AS record_id")
+        return numbered.selectExpr("*", "string(IF(record_id % 10 = 0, 0, record_id % 10000)) AS facility_id")
+
+    draft = Snapshot.latest(spark, str(tmp_path)).draft()
+    update_penalty_changes(draft, batch(0, 10_000, 1, "0.9"))
+    draft = draft.commit().draft()
+    with metered(spark) as used:
+        update_penalty_changes(draft, batch(10_000, 1_000, 2, "1.2"))
+    changes = current_rows(draft.commit(), "penalty_changes").select("record_id", "change_type")
+    assert rows_of(changes) == [(10_000 + at, "entered") for at in range(1_000) if at % 10 or not at]
+    assert used.rows_shuffled < 1.5 * 10_000
+
+
 def test_a_batch_counts_once_whether_it_failed_before_or_after_its_commit(spark, deliver, tmp_path):
     update = daily_quality_updater(raw_hospitals(spark))
 

@@ -54,6 +54,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).onto(rows, how)
 
 
+def narrow(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others` if those keys can be broadcast, and otherwise all rows.
+
+    For a step that shuffles by these keys and ignores the rest: a shuffling join would cost more than it saves.
+    """
+    (key_count,) = others.selectExpr(f"approx_count_distinct({key_hash(keys)})").first()
+    if key_count * _BYTES_PER_CELL * len(keys) > size_setting(rows.sparkSession, BROADCAST_SETTING):
+        return rows
+    wanted = Lookup(others.select(*keys).distinct(), keys)
+    return wanted.onto(rows, "inner") if wanted.fits_broadcast else rows
+
+
 def fetch(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join a table too heavy to store or broadcast, shuffling it once and salting the hot keys of `rows`.
 

@@ -100,10 +100,9 @@ def _scan_slices(slices: DataFrame, keys: Sequence[str], order: Order, fold: str
                 "_earlier_rows": folded.over(_frame(slice_keys, order, last=-1)),
                 "_so_far": folded.over(_frame(slice_keys, order, last=0)),
                 "_is_last": F.lead(F.lit(False), 1, True).over(Window.partitionBy(*slice_keys).orderBy(*order)),
-                "_slice_id": F.struct(*slice_keys),
             }
         )
-    )
+    ).withColumn("_slice_id", F.struct(*slice_keys))
     earlier_slices = F.expr(fold.format("_so_far")).over(_frame(keys, ["_slice"], last=-1))
     carried = scanned.where("_is_last").select("_slice_id", earlier_slices.alias("_earlier_slices"))
     # One row per slice of a group: no more than shuffle partitions and hot groups together.

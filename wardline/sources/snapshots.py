@@ -125,8 +125,8 @@ class Draft(Snapshot):
         """Put `rows` in place of the whole table, or of the partitions in `only`."""
         self._swap(self._parts_of(table, only), self._write(table, rows, partition_by))
 
-    def append(self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add rows to an unpartitioned table.
+    def append(self, table: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add rows to an unpartitioned table, and return a frame that reads just those from their files.
 
         Where several parts have about the same size they are merged, through `compact` if given. So
         a table has few parts, and a row is rewritten only each time that its part grows several times over.
@@ -138,7 +138,9 @@ class Draft(Snapshot):
             if len(parts) >= _PARTS_PER_MERGE:
                 merged = self._read_parts(table, parts)
                 self._swap(parts, self._write(table, compact(merged) if compact else merged, None))
-        self._swap([], self._write(table, rows, None))
+        added = self._write(table, rows, None)
+        self._swap([], added)
+        return self._read_parts(table, added)
 
     def commit(self, **properties: Any) -> Snapshot:
         """Make this version the one that readers see."""

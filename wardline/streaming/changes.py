@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 
 from wardline.operators.frames import stack
-from wardline.operators.lookup import lookup
+from wardline.operators.lookup import narrow
 from wardline.operators.ordered import last_before
-from wardline.operators.parallel import in_parallel
-from wardline.operators.scratch import checkpoint
 from wardline.plans.cleaning import loadable_results
 from wardline.plans.history import KEY_AND_RATIO, penalty_change
 from wardline.plans.rules import FACT_KEY
@@ -25,15 +23,12 @@ def update_penalty_changes(draft: Draft, batch: DataFrame) -> None:
     most two rows per record. Read the table with `current_rows`.
     """
     arriving = loadable_results(batch).select("record_id", "issued_at", *KEY_AND_RATIO)
-    new = checkpoint(new_records(arriving, draft, _VERSIONS, batch))
-    stored = lookup(stored_like(draft, _VERSIONS, new), new.select(*FACT_KEY).distinct(), FACT_KEY, "inner")
+    earlier = stored_like(draft, _VERSIONS, arriving)
+    new = draft.append(_VERSIONS, new_records(arriving, draft, _VERSIONS, batch))
+    stored = narrow(earlier, new, FACT_KEY)
     versions = stack([stored.selectExpr("*", "false AS is_new"), new.selectExpr("*", "true AS is_new")])
     changes = _revised_crossings(versions).selectExpr("*", f"{draft.version}L AS {WRITTEN_IN}")
-    in_parallel(
-        draft.root.spark,
-        lambda: draft.append(_VERSIONS, new),
-        lambda: append_versions(draft, PENALTY_CHANGES, changes, ["record_id"], WRITTEN_IN),
-    )
+    append_versions(draft, PENALTY_CHANGES, changes, ["record_id"], WRITTEN_IN)
 
 
 def _revised_crossings(versions: DataFrame) -> DataFrame:
