@@ -1,5 +1,6 @@
 """Snapshots, staged outputs and the database connection."""
 
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 
@@ -7,9 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import rows_of
-from tests.samples import read_files, write_files
-from wardline.jobs.database import read_views, replace_tables
+from tests.samples import RESULTS_CSV, raw_hospitals, raw_results, read_files, write_files
+from wardline.jobs.database import publish_reports, read_views, replace_tables
 from wardline.operators.frames import small_frame
+from wardline.plans.cleaning import typed_hospitals, typed_results
+from wardline.plans.report_schema import SUMMARIES
+from wardline.plans.star import Star
 from wardline.sources.database import Database
 from wardline.sources.snapshots import NothingPublished, RowCountMismatch, Snapshot
 from wardline.sources.staging import StagedOutputs
@@ -117,3 +121,24 @@ def test_no_table_is_dropped_if_a_view_depends_on_one_of_them(spark):
     with pytest.raises(Exception, match="OF_SOMEONE_ELSE"):
         replace_tables(database, tables)
     assert [database.read(name).count() for name in tables] == [2, 3]
+
+
+def test_the_summary_views_pile_up_no_warnings_in_the_database(spark):
+    # Made up for the test: one facility has nothing but the lowest ratio that can be stored.
+    text = RESULTS_CSV.replace("1.00004", "-999.9999").replace("1.00005", "-999.9999")
+    star = Star.from_typed(typed_results(raw_results(spark, text)), typed_hospitals(raw_hospitals(spark)))
+    database, warnings = Database.of_session(spark), []
+    publish_reports(database, star)
+    with closing(getattr(spark._jvm, "java.sql.DriverManager").getConnection(database.url)) as connection:
+        for name in SUMMARIES:
+            rows = connection.createStatement().executeQuery(f"SELECT * FROM {name}")
+            while rows.next():
+                if warning := rows.getWarnings():
+                    warnings.append((name, warning.getMessage()))
+    assert warnings == []
+    worst = database.read("vw_worst_25_facilities").select("facility_id", "worst_condition", "worst_excess_ratio")
+    assert rows_of(worst) == [
+        ("010001", "Heart attack", Decimal("1.1000")),
+        ("010099", "Pneumonia", Decimal("1.1000")),
+        ("070002", "Heart failure", Decimal("-999.9999")),
+    ]
