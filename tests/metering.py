@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Usage:
     jobs: int = 0
     bytes_read: int = 0
+    rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
 
@@ -32,5 +33,6 @@ def metered(spark: SparkSession) -> Iterator[Usage]:
     known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(context._jsc.sc().statusStore().lastStageAttempt, known):
         usage.bytes_read += stage.inputBytes()
+        usage.rows_read += stage.inputRecords()
         usage.rows_shuffled += stage.shuffleWriteRecords()
         usage.rows_written += stage.outputRecords()

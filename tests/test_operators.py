@@ -21,7 +21,7 @@ from wardline.operators.ordered import last_before, number_rows, running_total
 from wardline.operators.picks import first_per_key, last_per_key
 from wardline.operators.quantiles import describe
 from wardline.operators.scratch import work_folder
-from wardline.operators.skew import find_hot_keys
+from wardline.operators.skew import find_hot_keys, largest_key_rows
 
 
 @pytest.fixture
@@ -36,6 +36,14 @@ def largest_task_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize(
+    ("key", "rows"), [("id", 1), ("IF(id % 5 = 0, 7, id)", 40_000), ("IF(id % 5 = 0, NULL, id)", 40_000)]
+)
+def test_the_largest_key_stands_out_from_many_small_ones(spark, key, rows):
+    (estimate,) = spark.range(200_000).selectExpr(f"{key} AS key").selectExpr(largest_key_rows(["key"])).first()
+    assert estimate == pytest.approx(rows, rel=0.1, abs=500)
+
+
 def test_only_large_keys_are_hot(skewed, configure):
     assert not find_hot_keys(skewed, ["key"])
     configure({"spark.wardline.hotKeyRows": 300})

@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import hostile
 from tests.compare import rows_of
-from tests.metering import metered
+from tests.metering import Usage, metered
 from tests.samples import frame, raw_hospitals, record
 from wardline.operators.frames import small_frame
 from wardline.sources.snapshots import Snapshot
+from wardline.sources.tables import read_table
 from wardline.streaming.changes import update_penalty_changes
 from wardline.streaming.cleaning import destinations, update_cleaned
 from wardline.streaming.deltas import current_rows
@@ -42,6 +43,33 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def apply_batch(spark, tmp_path):
+    """Apply one file of records to the tables without a stream, and return what readers see and what it took."""
+
+    def run(update, records: list[dict]) -> tuple[Snapshot, Usage]:
+        draft = Snapshot.latest(spark, str(tmp_path / "out")).draft()
+        path = tmp_path / f"inbox/{draft.version}.parquet"
+        hostile.write_table(path, "result_feed", records)
+        with metered(spark) as used:
+            update(draft, read_table(spark, str(path), "result_feed"))
+        return draft.commit(), used
+
+    return run
+
+
+def thousand_records(first_id: int, day: int, ratio: str) -> list[dict]:
+    """One record for each of a thousand facilities. Ten are not loadable."""
+    return [record(first_id + at, day, ratio if at % 100 else "junk", facility_id=str(at)) for at in range(1000)]
+
+
+def odd_records() -> list[dict]:
+    """Records without an id, without cells or without a facility, and four different ones that share an id."""
+    without_id = [record(None, 1, "1.1"), record(None, 1, "junk")]
+    sharing = [record(3, 2, "0.8"), record(3, 3, "1.3"), record(3, 4, "junk"), record(3, 4, "trash")]
+    return [*without_id, {"record_id": 1}, record(2, 1, "1.2", facility_id=""), *sharing]
+
+
 def test_a_record_is_written_once_however_late_its_copy_comes(deliver):
     good, bad = record(5, 1, "1.2"), record(6, None, "junk")
     deliver(update_cleaned, good, good, bad)
@@ -56,6 +84,31 @@ def test_a_record_is_written_once_however_late_its_copy_comes(deliver):
     assert seen.read("quarantine").first().excess_readmission_ratio == "junk"
 
 
+def test_cleaning_reads_a_batch_once_per_output(apply_batch, configure):
+    configure({"spark.wardline.hotKeyRows": 100})
+    apply_batch(update_cleaned, thousand_records(0, 1, "0.9"))
+    seen, used = apply_batch(update_cleaned, thousand_records(1000, 2, "1.2"))
+    assert (seen.row_count("processed"), seen.row_count("quarantine")) == (1980, 20)
+    assert used.rows_read < 3100, "two passes over the batch, and the count of what was written"
+
+
+def test_copies_of_a_looping_record_go_before_the_shuffle(apply_batch, configure):
+    configure({"spark.wardline.hotKeyRows": 100})
+    looping = [record(1, 1, "1.2"), record(2, 1, "junk")] * 500
+    seen, used = apply_batch(update_cleaned, [*looping, record(3, 1, "0.9")])
+    assert (seen.row_count("processed"), seen.row_count("quarantine")) == (2, 1)
+    assert used.rows_shuffled < 100
+
+
+def test_cleaning_keeps_odd_records_and_takes_an_empty_batch(apply_batch):
+    for records in ([], odd_records() * 2, [], odd_records()):
+        seen, _ = apply_batch(update_cleaned, records)
+    shown = ("record_id", "string(excess_readmission_ratio)")
+    processed, quarantine = (rows_of(seen.read(table).selectExpr(*shown)) for table in ("processed", "quarantine"))
+    assert processed == [(None, "1.1000"), (None, "1.1000"), (3, "0.8000"), (3, "1.3000")]
+    assert quarantine == [(None, "junk"), (None, "junk"), (1, None), (2, "1.2"), (3, "junk"), (3, "trash")]
+
+
 def test_an_older_or_unloadable_version_never_replaces_a_fact(deliver):
     deliver(update_facts, record(1, 3, "1.3"), record(2, 1, "0.7", facility_id="070002"), record(9, 9, "junk"))
     seen = deliver(update_facts, record(3, 2, "0.2"), record(4, None, "0.4"), record(9, 9, "junk"))

Measure each batch once in stream_clean_results

Symptom: stream_clean_results read every batch up to eight times to write its two outputs.
Evidence: Each output took its own row count, hot-key sample and id range, and Spark decodes all columns of a streamed batch on every pass. On 2.8 million feed rows these were 16 of 38 scans and 15.2 million of 37.8 million rows read.
Fix: Observe the count, the id range and the size of the largest id on the pass that finds the rejected rows, and share them between both outputs. The rejected rows are checkpointed, and the sample is taken only when an id may be hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 1084 s, shuffle 2.32 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 3.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 5184 -> 5447 s, shuffle 15.46 -> 15.45 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 22.40 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1345 -> 1175 s, shuffle 2.27 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 3.72 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -16,13 +16,20 @@ _DEFAULT_TASK_ROWS = 500_000
 
 
 class Copies:
-    """A table whose rows repeat only as copies, measured once, to drop them from any frame made of its rows."""
+    """A table whose rows repeat only as copies, measured once, to drop them from any frame made of its rows.
 
-    def __init__(self, source: DataFrame, keys: Sequence[str]):
-        spark, row_count = source.sparkSession, source.count()
+    Given its `row_count` and the `most_copies` of one key, the table is read only if a key may be hot.
+    """
+
+    def __init__(
+        self, source: DataFrame, keys: Sequence[str], row_count: int | None = None, most_copies: int | None = None
+    ):
+        spark = source.sparkSession
+        if row_count is None:
+            row_count = source.count()
         task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
         self.keys = list(keys)
-        self.hot = find_hot_keys(source, keys, row_count)
+        self.hot = find_hot_keys(source, keys, row_count if most_copies is None else most_copies)
         self.tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows))
 
     def drop_from(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ HOT_ROWS_SETTING = "spark.wardline.hotKeyRows"
 _DEFAULT_HOT_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 10_000
+_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,20 @@ def key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns) or 'NULL'})"
 
 
+def largest_key_rows(columns: Sequence[str]) -> str:
+    """An aggregate that estimates the rows of the largest key from a few counters, however many keys there are.
+
+    Small keys fill hash buckets evenly, so a large one lifts its bucket above the mean by about its own size.
+    """
+    buckets = (f"count_if(pmod({key_hash(columns)}, {_BUCKETS}) = {each})" for each in range(_BUCKETS))
+    return f"greatest({', '.join(buckets)}) - count(*) DIV {_BUCKETS}"
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
     """Estimate key sizes from a sample and return the largest of those above the hot size.
 
     At most 10,000 are returned, so a key left out holds under a ten-thousandth of the rows.
-    A known `row_count` that is too small for any hot key saves the sample.
+    A known `row_count`, of all rows or of the largest key, that is too small for a hot key saves the sample.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     if row_count is not None and row_count <= hot_rows:

@@ -8,11 +8,15 @@ a correction or a copy may arrive any time later, so no watermark could ever let
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.functions.sql import named
 from wardline.operators.copies import Copies
+from wardline.operators.scratch import checkpoint
+from wardline.operators.skew import largest_key_rows
+from wardline.plans.triage import triage_results
 from wardline.sources.snapshots import Draft, Snapshot
 from wardline.sources.tables import SCHEMAS
 
@@ -21,6 +25,13 @@ log = logging.getLogger(__name__)
 # Brings a draft's tables up to date with one batch of raw feed rows.
 Update = Callable[[Draft, DataFrame], None]
 
+_ID_FIGURES = {
+    "row_count": "count(*)",
+    "most_copies": largest_key_rows(["record_id"]),
+    "lowest": "min(record_id)",
+    "highest": "max(record_id)",
+}
+
 
 def follow_feed(
     spark: SparkSession,
@@ -58,7 +69,25 @@ def follow_feed(
     return arriving.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=progress.path)
 
 
-def known_records(snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame:
+class BatchIds:
+    """The range of a batch's `record_id`s and how they repeat, measured once for all the tables that it goes to.
+
+    Spark cannot leave columns out when it reads a stream's batch, so even a count decodes every cell.
+    """
+
+    def __init__(self, batch: DataFrame, row_count: int, most_copies: int, lowest: int | None, highest: int | None):
+        self.range = (lowest, highest)
+        self.copies = Copies(batch, ["record_id"], row_count, most_copies)
+
+
+def triage_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, BatchIds]:
+    """A batch's loadable rows, rejected rows and ids. One pass stores the rejected rows and measures all ids."""
+    seen = Observation()
+    rejected = checkpoint(triage_results(batch.observe(seen, *named(**_ID_FIGURES))).rejected)
+    return triage_results(batch).accepted, rejected, BatchIds(batch, **seen.get)
+
+
+def known_records(snapshot: Snapshot, table: str, batch: DataFrame, measured: BatchIds | None = None) -> DataFrame:
     """The `record_id`s in a stored table that could also be in the batch.
 
     Ids are given on receipt, so the batch's range of ids lets Parquet skip nearly all older files.
@@ -66,15 +95,17 @@ def known_records(snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame
     ids = batch.select("record_id")
     if table not in snapshot:
         return ids.limit(0)
-    lowest, highest = ids.selectExpr("min(record_id)", "max(record_id)").first()
+    lowest, highest = measured.range if measured else ids.selectExpr("min(record_id)", "max(record_id)").first()
     return snapshot.read(table).select("record_id").where(F.col("record_id").between(lowest, highest))
 
 
-def new_records(rows: DataFrame, snapshot: Snapshot, table: str, batch: DataFrame) -> DataFrame:
+def new_records(
+    rows: DataFrame, snapshot: Snapshot, table: str, batch: DataFrame, ids: BatchIds | None = None
+) -> DataFrame:
     """Of `rows`, which stem from the batch, one per record that the stored table does not hold yet."""
-    records = Copies(batch, ["record_id"]).drop_from(rows)
+    records = (ids.copies if ids else Copies(batch, ["record_id"])).drop_from(rows)
     # Spark may move an anti join below the dropping of copies, and then shuffles the rows twice.
-    known = known_records(snapshot, table, batch).selectExpr("*", "true AS _is_known")
+    known = known_records(snapshot, table, batch, ids).selectExpr("*", "true AS _is_known")
     return records.join(known, "record_id", "left").where("_is_known IS NULL").drop("_is_known")
 
 
