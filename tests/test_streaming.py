@@ -92,11 +92,18 @@ def test_cleaning_reads_a_batch_once_per_output(apply_batch, configure):
     assert used.rows_read < 3100, "two passes over the batch, and the count of what was written"
 
 
-def test_copies_of_a_looping_record_go_before_the_shuffle(apply_batch, configure):
+@pytest.mark.parametrize(
+    ("update", "row_counts"),
+    [
+        (update_cleaned, {"processed": 2, "quarantine": 1}),
+        (update_facts, {"fact_readmission": 1, "rejected_results": 1}),
+    ],
+)
+def test_copies_of_a_looping_record_go_before_the_shuffle(apply_batch, configure, update, row_counts):
     configure({"spark.wardline.hotKeyRows": 100})
     looping = [record(1, 1, "1.2"), record(2, 1, "junk")] * 500
-    seen, used = apply_batch(update_cleaned, [*looping, record(3, 1, "0.9")])
-    assert (seen.row_count("processed"), seen.row_count("quarantine")) == (2, 1)
+    seen, used = apply_batch(update, [*looping, record(3, 1, "0.9")])
+    assert {table: seen.row_count(table) for table in seen.schemas} == row_counts
     assert used.rows_shuffled < 100
 
 
@@ -121,6 +128,25 @@ def test_an_older_or_unloadable_version_never_replaces_a_fact(deliver):
     assert seen.row_count("fact_readmission") == 3, "merging the first four parts drops their superseded rows"
 
 
+def test_the_fact_upsert_reads_a_batch_once_per_output(apply_batch, configure):
+    configure({"spark.wardline.hotKeyRows": 100})
+    apply_batch(update_facts, thousand_records(0, 1, "0.9"))
+    seen, used = apply_batch(update_facts, thousand_records(1000, 2, "1.2"))
+    facts = current_rows(seen, "fact_readmission").select("record_id")
+    assert rows_of(facts) == [(1000 + at,) for at in range(1000) if at % 100]
+    assert seen.row_count("rejected_results") == 20
+    assert used.rows_read < 3100, "two passes over the batch, and the count of what was written"
+
+
+def test_the_fact_upsert_keeps_odd_records_and_takes_an_empty_batch(apply_batch):
+    for records in ([], odd_records() * 2, [], odd_records()):
+        seen, _ = apply_batch(update_facts, records)
+    shown = ("record_id", "string(excess_readmission_ratio)")
+    assert rows_of(current_rows(seen, "fact_readmission").selectExpr(*shown)) == [(3, "1.3000")]
+    rejected = rows_of(seen.read("rejected_results").selectExpr(*shown))
+    assert rejected == [(None, "junk"), (None, "junk"), (1, None), (2, "1.2"), (3, "junk"), (3, "trash")]
+
+
 @pytest.mark.parametrize("job", ["facts", "summary", "changes"])
 def test_a_small_batch_over_many_facilities_writes_and_shuffles_little(spark, tmp_path, job):
     facilities = small_frame(spark, [("0", "AL")], "facility_id string, state string")

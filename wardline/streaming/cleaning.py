@@ -6,16 +6,17 @@ from wardline.operators.frames import stack
 from wardline.operators.parallel import in_parallel
 from wardline.plans.cleaning import FLAGS, typed_results
 from wardline.plans.rules import FACT_KEY
-from wardline.plans.triage import QUARANTINE
+from wardline.plans.triage import QUARANTINE, triage_results
 from wardline.sources.snapshots import Draft, Snapshot
-from wardline.streaming.feed import new_records, triage_batch
+from wardline.streaming.feed import new_records, rejected_and_ids
 
 PROCESSED = "processed"
 
 
 def update_cleaned(draft: Draft, batch: DataFrame) -> None:
     """Append the batch's new records: typed to `processed` if loadable, else raw to `quarantine`."""
-    loadable, rejected, ids = triage_batch(batch)
+    loadable = triage_results(batch).accepted
+    rejected, ids = rejected_and_ids(batch)
     in_parallel(
         draft.root.spark,
         lambda: draft.append(PROCESSED, new_records(loadable, draft, PROCESSED, batch, ids)),

Drop the measuring scans of stream_upsert_facts

Symptom: stream_upsert_facts read every batch up to five times, four of them to set the unloadable records aside.
Evidence: The row count, hot-key sample and id range for those records each decoded the whole batch. On 2.8 million feed rows these were 8 of 27 scans and 7.6 million of 29.5 million rows read.
Fix: Take those figures from the pass that finds the rejected rows. That pass is now a helper of its own, rejected_and_ids, so the facts are still written alongside it. Partition counts stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1158 -> 1050 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.72 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5280 -> 4861 s, shuffle 18.21 -> 18.20 GB, spill 0.00 -> 0.00 GB, read 34.97 -> 22.70 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1243 -> 1048 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.69 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from wardline.plans.star import FACT_READMISSION
 from wardline.plans.triage import REJECTED_RESULTS, triage_results
 from wardline.sources.snapshots import Draft
 from wardline.streaming.deltas import append_versions
-from wardline.streaming.feed import new_records
+from wardline.streaming.feed import new_records, rejected_and_ids
 
 
 def update_facts(draft: Draft, batch: DataFrame) -> None:
@@ -17,9 +17,14 @@ def update_facts(draft: Draft, batch: DataFrame) -> None:
 
     The stored facts are not read. Read the table with `current_rows`.
     """
-    loadable, rejected = triage_results(batch)
+    loadable = triage_results(batch).accepted
     in_parallel(
         draft.root.spark,
         lambda: append_versions(draft, FACT_READMISSION, latest_records(loadable), FACT_KEY, VERSION),
-        lambda: draft.append(REJECTED_RESULTS, new_records(rejected, draft, REJECTED_RESULTS, batch)),
+        lambda: _set_aside(draft, batch),
     )
+
+
+def _set_aside(draft: Draft, batch: DataFrame) -> None:
+    rejected, ids = rejected_and_ids(batch)
+    draft.append(REJECTED_RESULTS, new_records(rejected, draft, REJECTED_RESULTS, batch, ids))

@@ -80,11 +80,11 @@ class BatchIds:
         self.copies = Copies(batch, ["record_id"], row_count, most_copies)
 
 
-def triage_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, BatchIds]:
-    """A batch's loadable rows, rejected rows and ids. One pass stores the rejected rows and measures all ids."""
+def rejected_and_ids(batch: DataFrame) -> tuple[DataFrame, BatchIds]:
+    """In one pass over a batch, store the rows that are not loadable and measure the ids of all rows."""
     seen = Observation()
     rejected = checkpoint(triage_results(batch.observe(seen, *named(**_ID_FIGURES))).rejected)
-    return triage_results(batch).accepted, rejected, BatchIds(batch, **seen.get)
+    return rejected, BatchIds(batch, **seen.get)
 
 
 def known_records(snapshot: Snapshot, table: str, batch: DataFrame, measured: BatchIds | None = None) -> DataFrame:
