@@ -97,6 +97,7 @@ def test_cleaning_reads_a_batch_once_per_output(apply_batch, configure):
     [
         (update_cleaned, {"processed": 2, "quarantine": 1}),
         (update_facts, {"fact_readmission": 1, "rejected_results": 1}),
+        (update_penalty_changes, {"ratio_versions": 2, "penalty_changes": 1}),
     ],
 )
 def test_copies_of_a_looping_record_go_before_the_shuffle(apply_batch, configure, update, row_counts):
@@ -230,3 +231,23 @@ def test_a_late_record_adds_and_withdraws_penalty_changes(deliver):
     assert changes(*first) == [(2, Decimal("1.2"), "left"), untouched]
     assert changes(record(3, 2, "1"), record(2, 4, "0.9")) == [(3, Decimal("1.2"), "left"), untouched]
     assert changes(record(4, 3, "junk")) == [(3, Decimal("1.2"), "left"), untouched]
+
+
+def test_penalty_changes_measure_a_batch_in_one_pass(apply_batch, configure):
+    configure({"spark.wardline.hotKeyRows": 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    apply_batch(update_penalty_changes, thousand_records(0, 1, "0.9"))
+    seen, used = apply_batch(update_penalty_changes, thousand_records(1000, 2, "1.2"))
+    changes = current_rows(seen, "penalty_changes").select("record_id", "change_type")
+    assert rows_of(changes) == [(1000 + at, "entered") for at in range(1000) if at % 100]
+    assert used.rows_read < 8100, "two passes each over the batch and the versions, and the count of what was written"
+
+
+def test_penalty_changes_keep_odd_records_and_take_batches_with_nothing_new(apply_batch):
+    known, unloadable = [record(3, 2, "0.8")], [record(4, 1, "junk")]
+    for records in ([], odd_records() * 2, [], known, unloadable, odd_records()):
+        seen, _ = apply_batch(update_penalty_changes, records)
+    versions = rows_of(seen.read("ratio_versions").selectExpr("record_id", "string(excess_readmission_ratio)"))
+    assert versions == [(None, "1.1000"), (None, "1.1000"), (3, "0.8000"), (3, "1.3000")]
+    # A record without an id is new each time, so the change after it may be written again.
+    changes = seen.read("penalty_changes").select("record_id", "old_ratio", "change_type").distinct()
+    assert rows_of(changes) == [(3, Decimal("0.8"), "entered"), (3, Decimal("1.1"), "left")]

@@ -54,12 +54,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).onto(rows, how)
 
 
-def narrow(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_keys(keys: Sequence[str]) -> str:
+    """An aggregate that estimates how many different keys there are."""
+    return f"approx_count_distinct({key_hash(keys)})"
+
+
+def narrow(rows: DataFrame, others: DataFrame, keys: Sequence[str], key_count: int | None = None) -> DataFrame:
     """The rows whose key occurs in `others` if those keys can be broadcast, and otherwise all rows.
 
     For a step that shuffles by these keys and ignores the rest: a shuffling join would cost more than it saves.
+    A known `key_count`, the `distinct_keys` of `others`, saves a pass over them.
     """
-    (key_count,) = others.selectExpr(f"approx_count_distinct({key_hash(keys)})").first()
+    if key_count is None:
+        (key_count,) = others.selectExpr(distinct_keys(keys)).first()
     if key_count * _BYTES_PER_CELL * len(keys) > size_setting(rows.sparkSession, BROADCAST_SETTING):
         return rows
     wanted = Lookup(others.select(*keys).distinct(), keys)

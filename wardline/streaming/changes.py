@@ -1,16 +1,17 @@
 """Track every time a result crosses the penalty threshold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from wardline.functions.sql import named
 from wardline.operators.frames import stack
-from wardline.operators.lookup import narrow
+from wardline.operators.lookup import distinct_keys, narrow
 from wardline.operators.ordered import last_before
 from wardline.plans.cleaning import loadable_results
 from wardline.plans.history import KEY_AND_RATIO, penalty_change
 from wardline.plans.rules import FACT_KEY
 from wardline.sources.snapshots import Draft
 from wardline.streaming.deltas import WITHDRAWN, WRITTEN_IN, append_versions
-from wardline.streaming.feed import new_records, stored_like
+from wardline.streaming.feed import measure_ids, new_records, stored_like
 
 PENALTY_CHANGES = "penalty_changes"
 _VERSIONS = "ratio_versions"
@@ -24,8 +25,9 @@ def update_penalty_changes(draft: Draft, batch: DataFrame) -> None:
     """
     arriving = loadable_results(batch).select("record_id", "issued_at", *KEY_AND_RATIO)
     earlier = stored_like(draft, _VERSIONS, arriving)
-    new = draft.append(_VERSIONS, new_records(arriving, draft, _VERSIONS, batch))
-    stored = narrow(earlier, new, FACT_KEY)
+    records, seen = new_records(arriving, draft, _VERSIONS, measure_ids(batch)), Observation()
+    new = draft.append(_VERSIONS, records.observe(seen, *named(keys=distinct_keys(FACT_KEY))))
+    stored = narrow(earlier, new, FACT_KEY, seen.get["keys"])
     versions = stack([stored.selectExpr("*", "false AS is_new"), new.selectExpr("*", "true AS is_new")])
     changes = _revised_crossings(versions).selectExpr("*", f"{draft.version}L AS {WRITTEN_IN}")
     append_versions(draft, PENALTY_CHANGES, changes, ["record_id"], WRITTEN_IN)

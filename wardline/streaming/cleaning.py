@@ -19,8 +19,8 @@ def update_cleaned(draft: Draft, batch: DataFrame) -> None:
     rejected, ids = rejected_and_ids(batch)
     in_parallel(
         draft.root.spark,
-        lambda: draft.append(PROCESSED, new_records(loadable, draft, PROCESSED, batch, ids)),
-        lambda: draft.append(QUARANTINE, new_records(rejected, draft, QUARANTINE, batch, ids)),
+        lambda: draft.append(PROCESSED, new_records(loadable, draft, PROCESSED, ids)),
+        lambda: draft.append(QUARANTINE, new_records(rejected, draft, QUARANTINE, ids)),
     )
 
 

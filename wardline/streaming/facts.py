@@ -27,4 +27,4 @@ def update_facts(draft: Draft, batch: DataFrame) -> None:
 
 def _set_aside(draft: Draft, batch: DataFrame) -> None:
     rejected, ids = rejected_and_ids(batch)
-    draft.append(REJECTED_RESULTS, new_records(rejected, draft, REJECTED_RESULTS, batch, ids))
+    draft.append(REJECTED_RESULTS, new_records(rejected, draft, REJECTED_RESULTS, ids))

@@ -80,6 +80,11 @@ class BatchIds:
         self.copies = Copies(batch, ["record_id"], row_count, most_copies)
 
 
+def measure_ids(batch: DataFrame) -> BatchIds:
+    """Measure a batch's ids in a pass of its own."""
+    return BatchIds(batch, **batch.agg(*named(**_ID_FIGURES)).first().asDict())
+
+
 def rejected_and_ids(batch: DataFrame) -> tuple[DataFrame, BatchIds]:
     """In one pass over a batch, store the rows that are not loadable and measure the ids of all rows."""
     seen = Observation()
@@ -99,13 +104,11 @@ def known_records(snapshot: Snapshot, table: str, batch: DataFrame, measured: Ba
     return snapshot.read(table).select("record_id").where(F.col("record_id").between(lowest, highest))
 
 
-def new_records(
-    rows: DataFrame, snapshot: Snapshot, table: str, batch: DataFrame, ids: BatchIds | None = None
-) -> DataFrame:
-    """Of `rows`, which stem from the batch, one per record that the stored table does not hold yet."""
-    records = (ids.copies if ids else Copies(batch, ["record_id"])).drop_from(rows)
+def new_records(rows: DataFrame, snapshot: Snapshot, table: str, ids: BatchIds) -> DataFrame:
+    """Of `rows`, which stem from the measured batch, one per record that the stored table does not hold yet."""
+    records = ids.copies.drop_from(rows)
     # Spark may move an anti join below the dropping of copies, and then shuffles the rows twice.
-    known = known_records(snapshot, table, batch, ids).selectExpr("*", "true AS _is_known")
+    known = known_records(snapshot, table, rows, ids).selectExpr("*", "true AS _is_known")
     return records.join(known, "record_id", "left").where("_is_known IS NULL").drop("_is_known")
 
 
